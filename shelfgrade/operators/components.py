@@ -1,0 +1,61 @@
+"""Connected components, for things that are linked through the values that they share."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgrade.operators.joins import salted_join
+from shelfgrade.workspace import materialize
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Group the nodes of ``(node, link)`` rows that share links, through chains of any length.
+
+    The smallest node of a group is its root. Returns ``(node, root)`` for all nodes but the roots.
+    The nodes that share a link are tied to the smallest of them, so a link with n nodes makes
+    n - 1 edges and not all their pairs.
+    """
+    links = materialize(links.distinct())
+    hubs = (
+        links.groupBy("link")
+        .agg(F.min("node").alias("root"), F.count("*").alias("nodes"))
+        .where(F.col("nodes") > 1)
+    )
+    edges = salted_join(links, hubs, ["link"], salt_by="node")
+    return connected_components(edges.select("node", "root"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Reshape ``(node, root)`` edges, each leading to a smaller node, into one star for each group.
+
+    This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
+    (2014). Neither adds edges, and a chain takes a number of passes logarithmic in its length.
+    """
+    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    while not _only_stars(edges):
+        edges = materialize(_merge_roots(materialize(_skip_ahead(edges))))
+    return edges
+
+
+def _smallest_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
+def _skip_ahead(edges: DataFrame) -> DataFrame:
+    """Let every edge lead on to the smallest neighbour of its root."""
+    onward = _smallest_roots(edges).withColumnRenamed("node", "root")
+    moved = salted_join(edges, onward, ["root"], salt_by="node", how="left")
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
+
+
+def _merge_roots(edges: DataFrame) -> DataFrame:
+    """Tie every node, and all its other roots, to its smallest root."""
+    known = salted_join(edges, _smallest_roots(edges), ["node"], salt_by="root")
+    tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return known.select(tied.alias("node"), F.col("smallest").alias("root")).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a root is on no other edge."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "node"))
+    uses = ends.groupBy("node").agg(F.max("has_root").alias("has_root"), F.count("*").alias("edges"))
+    return uses.where((F.col("has_root") == 1) & (F.col("edges") > 1)).isEmpty()

@@ -1,0 +1,73 @@
+"""Joins that measure what they broadcast and stay balanced when one key holds most rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+
+BROADCAST_LIMIT_SETTING = "spark.shelfgrade.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+_BYTES_PER_FIELD = 16
+_SALT = "_salt"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure ``frame`` with one aggregate and tell whether a join may broadcast it.
+
+    The answer is no in a session that has switched broadcast joins off.
+    """
+    spark = frame.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("long")
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | StructType):
+            row_bytes += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(spark)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark ``frame`` for broadcast if it fits; otherwise its join shuffles as usual."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
+def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is not wanted, but only if that needs no shuffle.
+
+    This saves work on wide rows ahead of the exact join, which then moves only narrow results.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join for ``rows`` with hot keys and a ``table`` with few rows for each key.
+
+    The rows of a key are dealt out by the hash of ``salt_by``. A table row is copied only to the
+    salts that its key really got, so rare keys cost no copies. ``rows`` is evaluated twice.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(salt_by), F.lit(4 * salts)))
+    copies = salted.select(*on, _SALT).distinct().join(table, list(on))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Like `salted_join`, but ``rows`` stay where they are if the table fits a broadcast.
+
+    ``table`` is evaluated to measure it, so materialize one that is costly to compute.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, salt_by, how)

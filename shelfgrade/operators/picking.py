@@ -1,0 +1,42 @@
+"""Choosing rows within groups of any size.
+
+Every task reduces its own share of a group before the shuffle, so a hot key costs the receiving
+task a few rows for each sending task.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+Order = Sequence[Column | str]
+
+
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Keep the row of each key that is smallest by ``order``. Null is smaller than any value."""
+    return _pick(frame, keys, order, F.min_by)
+
+
+def last_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Keep the row of each key that is greatest by ``order``. Null is smaller than any value."""
+    return _pick(frame, keys, order, F.max_by)
+
+
+def nulls_last(*names: str) -> list[Column]:
+    """An order for `first_per_key` in which any value beats null."""
+    return [part for name in names for part in (F.isnull(name), F.col(name))]
+
+
+def top_per_key(frame: DataFrame, keys: Sequence[str], order: Order, places: int) -> DataFrame:
+    """Keep the first rows of each key and number them from 1 in ``place``.
+
+    Spark applies the cut ahead of the shuffle for up to 1,000 places, by default.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= places)
+
+
+def _pick(frame: DataFrame, keys: Sequence[str], order: Order, extreme: Callable) -> DataFrame:
+    others = F.struct(*(name for name in frame.columns if name not in keys))
+    picked = frame.groupBy(*keys).agg(extreme(others, F.struct(*order)).alias("picked"))
+    return picked.select(*(name if name in keys else f"picked.{name}" for name in frame.columns))

@@ -1,0 +1,124 @@
+"""Window functions over groups that are too large for one task.
+
+Spark's own windows send a whole group to one task. Here the rows are range-partitioned into slices
+of even size. Each function is evaluated inside every slice, and once more over one summary row for
+each slice of a group; the two results are then combined.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from shelfgrade.workspace import materialize
+
+_GROUP, _SLICE, _CARRIED = "_group", "_slice", "_carried"
+
+
+@dataclass(frozen=True)
+class SlicedFunction:
+    """A window function that can be put together from slices."""
+
+    value: Column
+    # Given a row's sort key, the aggregate that stands for a whole slice.
+    summary: Callable[[Column], Column]
+    # Given a value, an unordered window and the sort columns, the window expression.
+    over: Callable[[Column, WindowSpec, Sequence[str]], Column]
+    # Joins the result inside a slice with that of the other slices, which may be null.
+    combine: Callable[[Column, Column], Column]
+
+
+def sum_before(value: Column) -> SlicedFunction:
+    """The sum of ``value`` over the earlier rows of the group; 0 in its first row."""
+    return SlicedFunction(
+        value,
+        summary=lambda _: F.sum(value),
+        over=lambda item, window, order: F.sum(item).over(_earlier(window, order)),
+        combine=lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried),
+    )
+
+
+def rows_before() -> SlicedFunction:
+    """The position of a row in its group, counted from 0."""
+    return sum_before(F.lit(1))
+
+
+def group_total(value: Column) -> SlicedFunction:
+    """The sum of ``value`` over the whole group."""
+    return SlicedFunction(
+        value,
+        summary=lambda _: F.sum(value),
+        over=lambda item, window, _: F.sum(item).over(window),
+        combine=lambda inside, carried: F.coalesce(carried, inside),
+    )
+
+
+def group_size() -> SlicedFunction:
+    """The number of rows in the group."""
+    return group_total(F.lit(1))
+
+
+def previous(value: Column) -> SlicedFunction:
+    """The nearest non-null ``value`` among the earlier rows of the group."""
+    return _nearest(value, F.max_by, F.asc)
+
+
+def following(value: Column) -> SlicedFunction:
+    """The nearest non-null ``value`` among the later rows of the group."""
+    return _nearest(value, F.min_by, F.desc)
+
+
+def sliced_window(
+    frame: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    **functions: SlicedFunction,
+) -> DataFrame:
+    """Add one column for each of ``functions``.
+
+    ``order_by`` names columns that are sorted upwards and leave no ties within a group. With an
+    empty ``partition_by``, all rows are one group.
+    """
+    # The slice borders come from a sample, so they are fixed before two branches rely on them.
+    sliced = materialize(
+        frame.repartitionByRange(*partition_by, *order_by).withColumns(
+            {_GROUP: F.struct(*partition_by or [F.lit(0)]), _SLICE: F.spark_partition_id()}
+        )
+    )
+    sort_key = F.struct(*order_by)
+    summaries = sliced.groupBy(_GROUP, _SLICE).agg(
+        *(function.summary(sort_key).alias(name) for name, function in functions.items())
+    )
+    across = Window.partitionBy(_GROUP)
+    from_others = F.struct(
+        *(each.over(F.col(name), across, [_SLICE]).alias(name) for name, each in functions.items())
+    )
+    carried = (
+        summaries.withColumns({_CARRIED: from_others, "_slices": F.count("*").over(across)})
+        .where(F.col("_slices") > 1)
+        .select(_GROUP, _SLICE, _CARRIED)
+    )
+    inside = Window.partitionBy(_GROUP, _SLICE)
+    results = {
+        name: each.combine(each.over(each.value, inside, order_by), F.col(_CARRIED)[name])
+        for name, each in functions.items()
+    }
+    # Only the first and the last group of a slice reach beyond it: at most two rows for each slice.
+    joined = sliced.join(F.broadcast(carried), [_GROUP, _SLICE], "left")
+    return joined.withColumns(results).drop(_GROUP, _SLICE, _CARRIED)
+
+
+def _earlier(window: WindowSpec, order: Sequence[Column | str]) -> WindowSpec:
+    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _nearest(value: Column, outermost: Callable, direction: Callable) -> SlicedFunction:
+    return SlicedFunction(
+        value,
+        summary=lambda sort_key: outermost(value, F.when(value.isNotNull(), sort_key)),
+        over=lambda item, window, order: F.last(item, ignorenulls=True).over(
+            _earlier(window, [direction(name) for name in order])
+        ),
+        combine=F.coalesce,
+    )
