@@ -1,6 +1,6 @@
 """Counting hyphenation pieces where the text lies, one Arrow batch at a time."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 LEFT_MARGIN = 2
 RIGHT_MARGIN = 3
 
+# Rows of letters, gap and weight.
+Patterns = Sequence[tuple[str, int, int]]
+
 _WORDS_PER_CHUNK = 8192
 _ROOT = 1
 
@@ -22,8 +25,7 @@ class PatternTrie:
     State 0 means that no pattern goes on, and symbol 0 stands for any character that no pattern has.
     """
 
-    def __init__(self, patterns: Iterable[tuple[str, int, int]], exceptions: Mapping[str, int]):
-        patterns = list(patterns)
+    def __init__(self, patterns: Patterns, exceptions: Mapping[str, int]):
         prefixes = {text[:end] for text, _, _ in patterns for end in range(1, len(text) + 1)}
         states = {prefix: state for state, prefix in enumerate(["", *sorted(prefixes)], _ROOT)}
         alphabet = sorted({ord(prefix[-1]) for prefix in prefixes})
@@ -42,6 +44,13 @@ class PatternTrie:
             self.gaps_by_depth[len(text) - 1].add(gap)
             self.weights[gap, states[text]] = max(weight, self.weights[gap, states[text]])
 
+    @staticmethod
+    def most_bytes(patterns: Patterns) -> int:
+        """An upper bound on the size of the arrays, which have a row for each prefix of a pattern."""
+        letters = "".join(text for text, _, _ in patterns)
+        longest = max((len(text) for text, _, _ in patterns), default=0)
+        return 4 * (len(letters) + 2) * (len(set(letters)) + longest + 2)
+
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """Sum the pieces over the space-separated tokens of each text."""
         tokens = pc.split_pattern(texts, " ")

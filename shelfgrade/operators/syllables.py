@@ -11,9 +11,10 @@ from shelfgrade.functions.text import split_words, vowel_syllables
 from shelfgrade.operators.joins import lookup
 from shelfgrade.workspace import materialize
 
-# The largest published pattern sets need about a tenth of this.
-MAX_TRIE_BYTES = 256 * 1024 * 1024
-_BYTES_PER_ENTRY = 200
+# What may be collected and sent to every task. Published pattern sets stay far below all three.
+MAX_DICTIONARY_ROWS = 500_000
+_MAX_ENTRY_LENGTH = 100
+_MAX_TRIE_BYTES = 256 * 1024 * 1024
 
 
 class SyllableCounter(Protocol):
@@ -36,23 +37,14 @@ class Hyphenator:
     """Counts the pieces that Liang's algorithm cuts each lower-cased token into.
 
     ``patterns`` has ``(letters, gap, weight)`` rows and ``exceptions`` has ``(word, pieces)`` rows.
-    A dictionary measured to fit ``max_trie_bytes`` is broadcast, and texts are then counted where
+    A dictionary that is measured to be small goes to every task, and texts are then counted where
     they lie, with no shuffle. A larger one is joined to the tokens, which gives the same counts.
     """
 
-    def __init__(
-        self, patterns: DataFrame, exceptions: DataFrame, max_trie_bytes: int = MAX_TRIE_BYTES
-    ):
+    def __init__(self, patterns: DataFrame, exceptions: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS):
         self._patterns = usable_patterns(patterns)
         self._exceptions = exceptions
-        self._trie = None
-        entries = self._patterns.unionByName(exceptions, allowMissingColumns=True)
-        if _trie_bytes(entries) <= max_trie_bytes:
-            rows = entries.collect()
-            self._trie = PatternTrie(
-                [(row.letters, row.gap, row.weight) for row in rows if row.letters],
-                {row.word: row.pieces for row in rows if not row.letters},
-            )
+        self._trie = _trie_if_small(self._patterns, exceptions, max_rows)
 
     def count(self, frame: DataFrame, source: str, target: str) -> DataFrame:
         nested = _is_array(frame, source)
@@ -141,12 +133,14 @@ def _is_array(frame: DataFrame, column: str) -> bool:
     return isinstance(frame.schema[column].dataType, ArrayType)
 
 
-def _trie_bytes(entries: DataFrame) -> int:
-    """An upper bound on the memory that pattern and exception rows take as a `PatternTrie`."""
-    characters = entries.select("*", F.posexplode_outer(F.split("letters", "")).alias("at", "char"))
-    states = F.count("char")
-    cells_per_state = F.size(F.collect_set("char")) + F.zeroifnull(F.max("at")) + 3
-    entry_bytes = F.when(
-        F.zeroifnull("at") == 0, F.zeroifnull(F.octet_length("word")) + _BYTES_PER_ENTRY
-    )
-    return characters.agg(4 * states * cells_per_state + F.zeroifnull(F.sum(entry_bytes))).first()[0]
+def _trie_if_small(patterns: DataFrame, exceptions: DataFrame, max_rows: int) -> PatternTrie | None:
+    """Collect a bounded number of bounded rows, and build the trie if those were all."""
+    entries = patterns.union(exceptions.select("word", F.lit(None), "pieces"))
+    short_text = F.when(F.length("letters") <= _MAX_ENTRY_LENGTH, F.col("letters"))
+    rows = entries.select(short_text, "gap", "weight").coalesce(1).take(max_rows + 1)
+    if len(rows) > max_rows or any(text is None for text, _, _ in rows):
+        return None
+    pattern_rows = [(text, gap, weight) for text, gap, weight in rows if gap is not None]
+    if PatternTrie.most_bytes(pattern_rows) > _MAX_TRIE_BYTES:
+        return None
+    return PatternTrie(pattern_rows, {word: pieces for word, gap, pieces in rows if gap is None})

@@ -95,10 +95,10 @@ def test_ladders_climb_as_a_loop_would(spark, large_scale, books_per_row):
     assert_same_rows(reading_ladders(frame, books_per_row=books_per_row), expected)
 
 
-@pytest.mark.parametrize("max_trie_bytes", [10**8, 0], ids=["in place", "by joins"])
-def test_both_ways_of_hyphenating_agree_with_the_model(spark, archive, max_trie_bytes):
+@pytest.mark.parametrize("max_rows", [10**6, 0], ids=["in place", "by joins"])
+def test_both_ways_of_hyphenating_agree_with_the_model(spark, archive, max_rows):
     inputs, scorer = Archive(spark, archive), brute_force.Scorer.of(archive)
-    hyphenator = Hyphenator(inputs.read("hyphen_patterns"), inputs.read("hyphen_exceptions"), max_trie_bytes)
+    hyphenator = Hyphenator(inputs.read("hyphen_patterns"), inputs.read("hyphen_exceptions"), max_rows)
     texts = inputs.read("book_texts").select("text", F.array_remove(F.split("text", "\n"), "").alias("lines"))
     rows = hyphenator.count(hyphenator.count(texts, "text", "whole"), "lines", "by_line").collect()
     assert len(rows) == texts.count()
