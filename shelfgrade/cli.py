@@ -19,7 +19,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            for name, function in members:
                 parameters = list(inspect.signature(function).parameters)
                 if not name.startswith("_") and parameters[:2] == ["spark", "input_root"]:
                     jobs[name] = function

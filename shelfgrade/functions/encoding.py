@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.text import count_substring
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def decode_utf8(content: Column) -> Column:
@@ -41,7 +41,7 @@ def byte_counts(content: Column) -> dict[str, Column]:
 
 
 def encoding_class(content: Column) -> Column:
-    """Judge a file's encoding by its bytes alone."""
+    """Classify a file's encoding by its bytes alone."""
     text = content.cast("string")
     return (
         F.when(content.isNull(), "unreadable")

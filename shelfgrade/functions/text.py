@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 SENTENCE_BOUNDARY = r"(?<!\w\.\w.)(?<![A-Z][a-z]\.)(?<=[.?])\s"
 # The ASCII white space that \s stands for.
 WHITE_SPACE = " \t\n\x0b\f\r"
-VOWEL = "[aeiouyAEIOUY]"
+VOWELS = "aeiouyAEIOUY"
 
 
 def split_sentences(text: Column | str) -> Column:
@@ -39,13 +39,18 @@ def count_substring(text: Column | str, part: str) -> Column:
 
 def token_vowel_groups(token: Column | str) -> Column:
     """The syllables of one token, estimated as its runs of vowels, and at least one."""
-    return F.greatest(_matches(token, VOWEL + "+"), F.lit(1))
+    return F.greatest(_matches(token, f"[{VOWELS}]+"), F.lit(1))
 
 
 def vowel_syllables(text: Column | str) -> Column:
     """The sum of `token_vowel_groups` over a text, without building the tokens."""
-    tokens_with_vowel = _matches(text, VOWEL + "[^ ]*")
-    return _matches(text, VOWEL + "+") + word_count(text) - tokens_with_vowel
+    # A token has one syllable, and one more for each gap between two of its vowels.
+    return word_count(text) + _matches(text, f"[{VOWELS}][^{VOWELS} ]++(?=[{VOWELS}])")
+
+
+def divided_syllables(divided: Column | str) -> Column:
+    """The syllables of a dictionary entry that has a hyphen between them, such as ``ta-ble``."""
+    return (count_substring(divided, "-") + 1).cast("int")
 
 
 def letter_runs(text: Column | str) -> Column:

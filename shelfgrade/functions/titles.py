@@ -11,7 +11,8 @@ VOLUME_ENDING = r"(?i)[ ,;—-]+vol(ume|\.) ([0-9]+|[ivxlc]+)( \(of [0-9]+\))?\z
 
 def work_title(title: Column | str) -> Column:
     """The title without its volume number, if it has one."""
-    return F.regexp_replace(title, VOLUME_ENDING, "")
+    # Starting only at the first of several separators keeps a long run of padding linear.
+    return F.regexp_replace(title, "(?<![ ,;—-])" + VOLUME_ENDING, "")
 
 
 def edition_title(title: Column | str) -> Column:

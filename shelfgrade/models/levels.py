@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.scores import ratios
 from shelfgrade.workspace import materialize
 
+_POINTS_PER_TASK = 200_000
 _MAX_ITERATIONS = 100
 _SEEDS = range(20)
 # Sums of doubles depend on the order in which tasks finish. Rounding makes the scaling repeatable.
@@ -21,14 +22,7 @@ def cluster_levels(books: DataFrame, count: int = 5) -> DataFrame:
     """
     measures = list(ratios())
     point = F.array(*measures)
-    partitions = int(books.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The first centres are drawn by position, so every book gets one that depends only on its id.
-    points = materialize(
-        books.withColumns(ratios())
-        .select("book_id", *measures, "grade_level")
-        .repartition(partitions, "book_id")
-        .sortWithinPartitions("book_id")
-    )
+    points = _in_fixed_order(books.withColumns(ratios()).select("book_id", *measures, "grade_level"))
     few = [row.point for row in points.select(point.alias("point")).distinct().take(count + 1)]
     if len(few) > count:
         clustered = _k_means(_standardize(points, measures), count)
@@ -41,6 +35,13 @@ def cluster_levels(books: DataFrame, count: int = 5) -> DataFrame:
     return clustered.select("book_id", *measures, level.cast("int").alias("level"))
 
 
+def _in_fixed_order(points: DataFrame) -> DataFrame:
+    """The first centres are drawn by position, so give every book one that depends on the ids alone."""
+    points = materialize(points)
+    partitions = 1 + points.count() // _POINTS_PER_TASK
+    return materialize(points.repartition(partitions, "book_id").sortWithinPartitions("book_id"))
+
+
 def _standardize(points: DataFrame, measures: list[str]) -> DataFrame:
     moments = points.agg(
         *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in measures)

@@ -10,7 +10,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.text import count_substring
+from shelfgrade.functions.text import divided_syllables
 from shelfgrade.models.linear import fit_ridge, role
 from shelfgrade.workspace import materialize
 
@@ -25,9 +25,8 @@ def predict_syllables(words: DataFrame, divisions: DataFrame) -> DataFrame:
 
     Three sixteenths of the dictionary, chosen by a hash of the word, are held out as ``test``.
     """
-    label = (count_substring("divided", "-") + 1).cast("int").alias("label")
     held_out = F.md5("word").substr(1, 1).isin("0", "1", "2")
-    labelled = divisions.select("word", label)
+    labelled = divisions.select("word", divided_syllables("divided").alias("label"))
     examples = words.join(labelled, "word", "full_outer").fillna({"occurrences": 0})
     estimate = F.size(_vowel_runs()) + _learn_correction(labelled.where(~held_out))
     return examples.select(
@@ -62,7 +61,8 @@ def _learn_correction(training: DataFrame) -> Column:
         return F.lit(0.0)
     counter = CountVectorizerModel.from_vocabulary(cues, "cues", "features")
     model = fit_ridge(counter.transform(examples), _RIDGE_PENALTY)
-    weights = F.from_json(F.lit(json.dumps(dict(zip(cues, model.weights, strict=True)))), "map<string, double>")
+    by_cue = json.dumps(dict(zip(cues, model.weights, strict=True)))
+    weights = F.from_json(F.lit(by_cue), "map<string, double>")
     return F.aggregate(
         _cues(), F.lit(model.intercept), lambda total, cue: total + F.coalesce(weights[cue], F.lit(0.0))
     )

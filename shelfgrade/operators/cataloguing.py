@@ -12,6 +12,7 @@ from shelfgrade.functions.paths import (
     parse_book_id,
     parse_digits,
 )
+from shelfgrade.functions.records import RECORD_FIELDS
 from shelfgrade.operators.joins import broadcast_if_small, lookup
 from shelfgrade.operators.picking import first_per_key
 from shelfgrade.sources.schemas import RAW_CATALOG_COLUMNS
@@ -50,7 +51,7 @@ def attach_metadata(files: DataFrame, records: DataFrame) -> DataFrame:
     """
     named = (
         files.where(is_text_name("name"))
-        .drop("content")
+        .select("path", "name")
         .withColumn("id", F.when(~is_variant_name("name"), parse_book_id("name")))
     )
     reason = (
@@ -59,8 +60,9 @@ def attach_metadata(files: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.isnull("status"), "missing_metadata")
         .when(~F.col("usable"), F.col("status"))
     )
+    parsed = materialize(records.select("id", "status", "usable", *RECORD_FIELDS))
     # The issues of a serial share one id, and all files without an id share null.
-    matched = lookup(named, materialize(records), ["id"], salt_by="path", how="left")
+    matched = lookup(named, parsed, ["id"], salt_by="path", how="left")
     return matched.withColumn("reason", reason).drop("usable")
 
 

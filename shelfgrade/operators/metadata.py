@@ -40,11 +40,13 @@ def latest_files(members: DataFrame) -> DataFrame:
 
 
 def overlay_bundles(tree: DataFrame, members: DataFrame) -> DataFrame:
-    """Lay unpacked bundles over the tree. ``archive_path`` is null for the files that stay."""
-    versions = bundle_files(members).unionByName(
-        tree.select("path", "rdf_xml"), allowMissingColumns=True
-    )
-    return last_per_key(versions, ["path"], BUNDLE_ORDER).select("path", "archive_path", "rdf_xml")
+    """Lay unpacked bundles over the tree.
+
+    Each file keeps the `BUNDLE_ORDER` columns of its bundle, null if it came from none. A tree that
+    has them can take further bundles in any order.
+    """
+    versions = bundle_files(members).unionByName(tree, allowMissingColumns=True)
+    return last_per_key(versions, ["path"], BUNDLE_ORDER)
 
 
 def first_ebooks(tree: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def completeness(tree: DataFrame, site: str = DOWNLOAD_SITE) -> DataFrame:
         "records": F.lit(True),
         "no_title": F.size(ebook["titles"]) == 0,
         "no_creator": F.size(ebook["creators"]) == 0,
-        "no_subject": F.size(ebook["subjects"]) == 0,
+        "no_subject": ~ebook["has_subject"],
         "several_creators": F.size(ebook["creators"]) > 1,
         "no_weblink": extract_weblink(ebook, site).isNull(),
     }
@@ -190,10 +192,10 @@ def books_hiding_language(tree: DataFrame, language: str) -> DataFrame:
 
 def text_subjects(tree: DataFrame) -> DataFrame:
     """``(book_id, subjects)`` for the books that the metadata does not mark as other than text."""
-    types, subjects = F.col("ebook.types"), F.col("ebook.subjects")
+    subjects = F.col("ebook.subjects")
     listed = F.when(F.size(subjects) > 0, F.array_distinct(subjects)).otherwise(F.lit([ABSENT]))
     return (
         own_ebooks(tree)
-        .where((F.array_size(types) == 0) | F.array_contains(types, "Text"))
+        .where(~F.col("ebook.has_type") | F.array_contains("ebook.types", "Text"))
         .select(F.col("id").alias("book_id"), listed.alias("subjects"))
     )

@@ -1,4 +1,4 @@
-"""Comparing the local mirror with the upstream site, and surveying both trees."""
+"""Comparing the local mirror with the upstream site, and taking stock of both trees."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions import layout, scores
 from shelfgrade.functions.arrays import last_item, once, sum_items
-from shelfgrade.functions.text import sentence_lengths, split_sentences, split_words, word_count
-from shelfgrade.operators.scoring import count_sentences_and_words, count_texts, score_texts
+from shelfgrade.functions.text import (
+    sentence_count,
+    sentence_lengths,
+    split_sentences,
+    split_words,
+    word_count,
+)
+from shelfgrade.operators.scoring import add_scores, count_sentences_and_words, count_texts, score_texts
 from shelfgrade.operators.syllables import SyllableCounter
 
 LONG_SENTENCE_WORDS = 30
@@ -39,52 +45,43 @@ def score_bodies(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
     return score_texts(with_full_grade(bodies, syllables), syllables, "body")
 
 
-def score_chapters(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
-    """One scored row for each chapter of each body, with ``chapter_no`` counted from 1."""
-    chapters = layout.split_chapters(layout.cut_at_markers("text")["body"])
-    return score_texts(_numbered(texts, chapters, "chapter_no", "chapter"), syllables, "chapter")
+def count_chapters(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
+    """Replace ``text`` by ``counts``, an array with the three counts of each chapter of its body."""
+    return _count_pieces(texts, layout.split_chapters(layout.cut_at_markers("text")["body"]), syllables)
+
+
+def score_chapters(counted: DataFrame) -> DataFrame:
+    """One scored row for each chapter of `count_chapters`, with ``chapter_no`` counted from 1."""
+    chapters = _numbered(counted, F.col("counts"), "chapter_no", "chapter")
+    return add_scores(chapters.select("*", "chapter.*").drop("counts", "chapter"))
 
 
 def hardest_passage(texts: DataFrame, syllables: SyllableCounter, sentences: int = 10) -> DataFrame:
     """The run of consecutive sentences with the highest grade in each text, the earliest on ties."""
-    split = texts.withColumn("pieces", once(split_sentences("text"))).drop("text")
-    counted = syllables.count(split, "pieces", "syllables").withColumns(
-        {
-            "words": F.transform("pieces", word_count),
-            "sentence_count": F.least(F.size("pieces"), F.lit(sentences)).cast("long"),
-        }
-    )
-    length = F.col("sentence_count")
-
-    def passage(first: Column) -> Column:
-        words = sum_items(F.slice("words", first, sentences))
-        pieces = sum_items(F.slice("syllables", first, sentences))
-        return F.struct(
-            first.cast("long").alias("first_sentence"),
-            words.alias("word_count"),
-            pieces.alias("syllables_count"),
-        )
+    length = F.least(F.size("counts"), F.lit(sentences))
 
-    def grade(one: Column) -> Column:
-        return scores.grade_level(length, one["word_count"], one["syllables_count"])
+    def totals(start: Column) -> list[Column]:
+        passage = F.transform(F.sequence(start, start + length - 1), lambda at: F.get("counts", at))
+        return [length.cast("long"), sum_items(passage["word_count"]), sum_items(passage["syllables_count"])]
 
-    starts = F.sequence(F.lit(1), (F.size("words") - length + 1).cast("int"))
-    best = F.array_position("grades", F.array_max("grades")).cast("int")
+    starts = F.sequence(F.lit(0), F.size("counts") - length)
+    grades = F.transform(starts, lambda start: scores.grade_level(*totals(start)))
+    hardest = totals(F.col("first_sentence").cast("int") - 1)
     return (
-        counted.withColumn("passages", F.transform(starts, passage))
-        .withColumn("grades", F.transform("passages", grade))
-        .withColumn("hardest", once(F.element_at("passages", best)))
-        .select(
-            *(name for name in texts.columns if name != "text"),
-            "hardest.first_sentence",
-            "sentence_count",
-            "hardest.word_count",
-            "hardest.syllables_count",
-            F.array_max("grades").alias("grade_level"),
-        )
+        _count_pieces(texts, split_sentences("text"), syllables)
+        .withColumn("grades", once(grades))
+        .withColumn("first_sentence", once(F.array_position("grades", F.array_max("grades"))))
+        .withColumns(dict(zip(scores.COUNT_COLUMNS, hardest, strict=True)))
+        .withColumn("grade_level", F.array_max("grades"))
+        .drop("counts", "grades")
     )
 
 
+def measure_sentences(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``lengths``: the words in each of its sentences, in ascending order."""
+    return texts.withColumn("lengths", once(F.sort_array(sentence_lengths("text")))).drop("text")
+
+
 def sentence_profile(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by the spread of its sentence lengths; ``sentences`` is 0 for a blank one."""
     lengths = F.col("lengths")
@@ -102,8 +99,7 @@ def sentence_profile(texts: DataFrame) -> DataFrame:
         "max_words": last_item(lengths),
         "long_sentences": F.size(long_ones).cast("long"),
     }
-    measured = texts.withColumn("lengths", once(F.sort_array(sentence_lengths("text"))))
-    return measured.withColumns(profile).drop("text", "lengths")
+    return measure_sentences(texts).withColumns(profile).drop("lengths")
 
 
 def sampled_grade(
@@ -135,6 +131,20 @@ def sampled_grade(
     return counted.withColumn("estimated_grade", estimate).drop("sample", *scores.COUNT_COLUMNS)
 
 
+def _count_pieces(texts: DataFrame, pieces: Column, syllables: SyllableCounter) -> DataFrame:
+    """Replace ``text`` by ``counts``: the three counts of each of the ``pieces`` cut from it."""
+
+    def counts(piece: Column, piece_syllables: Column) -> Column:
+        return F.struct(
+            sentence_count(piece).alias("sentence_count"),
+            word_count(piece).alias("word_count"),
+            piece_syllables.alias("syllables_count"),
+        )
+
+    counted = syllables.count(texts.withColumn("pieces", once(pieces)).drop("text"), "pieces", "counts")
+    return counted.withColumn("counts", once(F.zip_with("pieces", "counts", counts))).drop("pieces")
+
+
 def _numbered(texts: DataFrame, pieces: Column, number: str, piece: str) -> DataFrame:
     rows = texts.select("*", F.posexplode(pieces).alias(number, piece)).drop("text")
     return rows.withColumn(number, F.col(number).cast("long") + 1)

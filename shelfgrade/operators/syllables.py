@@ -2,10 +2,11 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.hyphenation import LEFT_MARGIN, RIGHT_MARGIN, PatternTrie, piece_counter
 from shelfgrade.functions.text import split_words, vowel_syllables
 from shelfgrade.operators.joins import lookup
@@ -16,6 +17,8 @@ MAX_DICTIONARY_ROWS = 500_000
 _MAX_ENTRY_LENGTH = 100
 _MAX_TRIE_BYTES = 256 * 1024 * 1024
 
+_DIGEST_LENGTH = 64
+
 
 class SyllableCounter(Protocol):
     """A way to count the syllables of all space-separated tokens in a text."""
@@ -90,45 +93,52 @@ def sum_syllables(tokens: DataFrame, keys: list[str]) -> DataFrame:
 def weighted_gaps(words: DataFrame, patterns: DataFrame) -> DataFrame:
     """Join the substrings of each lower-case ``word`` to the patterns.
 
-    Gives one row for each match within the margins: the columns of ``words``, those of the pattern,
-    and ``place``, the number of the word's characters before the weighted gap.
+    Gives one row for each match within the margins, with the columns of both sides and ``place``,
+    the number of characters before the weighted gap. The word itself is replaced by ``word_key``, so
+    that a very long token is not copied once for each of its characters.
     """
     longest = patterns.agg(F.max(F.length("letters"))).first()[0] or 1
     dotted = F.concat(F.lit("."), "word", F.lit("."))
     # One scan yields the stretch that starts at each character, however long the token is.
     stretches = F.regexp_extract_all(dotted, F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
     substrings = (
-        words.withColumn("_length", F.length("word"))
+        words.withColumns({"word_key": _word_key("word"), "_length": F.length("word")})
         .select("*", F.posexplode(stretches).alias("_start", "_stretch"))
         .withColumn("_size", F.explode(F.sequence(F.lit(1), F.length("_stretch"))))
         .withColumn("letters", F.left("_stretch", "_size"))
+        .drop("word", "_stretch", "_size")
     )
-    place = F.col("_start") + F.col("gap") - 1
     return (
-        lookup(substrings, patterns, ["letters"], salt_by="word")
-        .where(place.between(LEFT_MARGIN, F.col("_length") - RIGHT_MARGIN))
-        .select(*words.columns, *patterns.columns, place.alias("place"))
+        lookup(substrings, patterns, ["letters"], salt_by="word_key")
+        .withColumn("place", F.col("_start") + F.col("gap") - 1)
+        .where(F.col("place").between(LEFT_MARGIN, F.col("_length") - RIGHT_MARGIN))
+        .drop("_start", "_length")
     )
 
 
 def word_syllables(words: DataFrame, patterns: DataFrame, exceptions: DataFrame) -> DataFrame:
     """``(word, syllables)`` for each distinct ``word``, by joins alone."""
     forms = words.select("word").distinct().withColumn("form", F.lower("word"))
-    gaps = weighted_gaps(forms.select(F.col("form").alias("word")).distinct(), patterns)
     breaks = (
-        gaps.groupBy(F.col("word").alias("form"), "place")
+        weighted_gaps(forms.select(F.col("form").alias("word")).distinct(), patterns)
+        .groupBy("word_key", "place")
         .agg(F.max("weight").alias("weight"))
-        .groupBy("form")
+        .groupBy("word_key")
         .agg(F.count_if(F.col("weight") % 2 == 1).alias("breaks"))
     )
-    syllables = F.coalesce("pieces", F.zeroifnull("breaks") + 1)
     return (
-        forms.join(breaks, "form", "left")
-        .join(exceptions.withColumnRenamed("word", "form"), "form", "left")
-        .select("word", syllables.alias("syllables"))
+        forms.join(exceptions.withColumnRenamed("word", "form"), "form", "left")
+        .withColumn("word_key", _word_key("form"))
+        .join(breaks, "word_key", "left")
+        .select("word", F.coalesce("pieces", F.zeroifnull("breaks") + 1).alias("syllables"))
     )
 
 
+def _word_key(word: str) -> Column:
+    """A short word itself, or the digest of a long one; a digest is longer than any short word."""
+    return F.when(F.length(word) < _DIGEST_LENGTH, F.col(word)).otherwise(text_digest(word))
+
+
 def _is_array(frame: DataFrame, column: str) -> bool:
     return isinstance(frame.schema[column].dataType, ArrayType)
 

@@ -108,29 +108,32 @@ def hard_word_glossary(
     A book's words are counted and ranked inside its row. Only the number of books that have each
     word takes a shuffle.
     """
-    tallied = books.select("book_id", once(tally(letter_words("text"))).alias("tally"))
-    counted = syllables.count(tallied.withColumn("words", F.col("tally.item")), "words", "pieces")
-    # The counts are negated so that one ascending sort puts the best entry first.
-    entries = F.zip_with(
-        "tally",
+    split = books.select("book_id", once(letter_runs("text")).alias("words"))
+    counted = syllables.count(split, "words", "pieces")
+    hard_words = F.zip_with(
+        "words",
         "pieces",
-        lambda entry, pieces: F.when(
-            pieces >= hard_from,
-            F.struct(
-                (-entry["count"]).alias("rarity"),
-                (-pieces).alias("brevity"),
-                entry["item"].alias("word"),
-            ),
+        lambda word, pieces: F.when(
+            pieces >= hard_from, F.struct(F.lower(word).alias("word"), pieces.alias("syllables"))
         ),
     )
-    hard = materialize(counted.select("book_id", F.sort_array(F.array_compact(entries)).alias("hard")))
-    spread = hard.select(F.explode("hard.word").alias("word")).groupBy("word").count()
-    kept = hard.select("book_id", F.posexplode(F.slice("hard", 1, size))).select(
+    # The numbers are negated so that one ascending sort puts the best entry first.
+    entries = F.transform(
+        tally(F.array_compact(hard_words)),
+        lambda entry: F.struct(
+            (-entry["count"]).alias("rarity"),
+            (-entry["item"]["syllables"]).alias("brevity"),
+            entry["item"]["word"].alias("word"),
+        ),
+    )
+    hard = materialize(counted.select("book_id", F.sort_array(entries).alias("entries")))
+    corpus_books = hard.select(F.explode("entries.word").alias("word")).groupBy("word").count()
+    kept = hard.select("book_id", F.posexplode(F.slice("entries", 1, size)).alias("index", "entry")).select(
         "book_id",
-        (F.col("pos") + 1).alias("place"),
-        "col.word",
-        (-F.col("col.brevity")).alias("syllables"),
-        (-F.col("col.rarity")).alias("occurrences"),
+        (F.col("index") + 1).alias("place"),
+        "entry.word",
+        (-F.col("entry.brevity")).alias("syllables"),
+        (-F.col("entry.rarity")).alias("occurrences"),
     )
-    glossary = lookup(kept, materialize(spread), ["word"], salt_by="book_id")
+    glossary = lookup(kept, materialize(corpus_books), ["word"], salt_by="book_id")
     return glossary.select(*kept.columns, F.col("count").alias("corpus_books"))

@@ -8,7 +8,7 @@ from shelfgrade.sources import tsv
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.results import write_catalog
 from shelfgrade.sources.schemas import RAW_CATALOG, RAW_CATALOG_COLUMNS
-from shelfgrade.sources.storage import write_table
+from shelfgrade.sources.storage import absolute, write_table
 from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.workspace import materialize, scratch_folder
 
@@ -19,9 +19,12 @@ _CURRENT_CATALOG = (
 
 def publish_catalog(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Replace the published ``catalog.tsv`` by the raw catalog, and return it as read back."""
-    target = f"{output_root or scratch_folder(spark, 'catalog')}/catalog.tsv"
-    tsv.write_catalog_tsv(Archive(spark, input_root).read("raw_catalog"), target)
-    return tsv.read_catalog_tsv(spark, target)
+    archive = Archive(spark, input_root)
+    output_root = output_root or scratch_folder(spark, "catalog")
+    if absolute(spark, input_root) == absolute(spark, output_root) and not archive.has_table("raw_catalog"):
+        raise ValueError("A tab-separated catalog cannot be published over itself")
+    tsv.write_catalog_tsv(archive.read("raw_catalog"), f"{output_root}/catalog.tsv")
+    return tsv.read_catalog_tsv(spark, f"{output_root}/catalog.tsv")
 
 
 def english_catalog(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:

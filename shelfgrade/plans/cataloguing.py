@@ -9,7 +9,26 @@ from shelfgrade.operators.metadata import book_records
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.storage import write_table
 from shelfgrade.sources.tsv import write_catalog_tsv
-from shelfgrade.workspace import materialize, scratch_folder
+from shelfgrade.workspace import materialize, scratch_folder, side_by_side
+
+
+def write_raw_catalog(
+    files: DataFrame, tree: DataFrame, output_root: str, limit: int | None = None, site: str = DOWNLOAD_SITE
+) -> DataFrame:
+    """Catalog a listing of book files against a metadata tree, and return the raw catalog.
+
+    Overwrites ``catalog.tsv``, its first rows as ``catalog_mini.tsv``, and the discarded files with
+    their reasons as ``rejects``. A ``limit`` counts accepted files only.
+    """
+    matched = materialize(cataloguing.attach_metadata(files, book_records(tree, site=site)))
+    raw = catalog.limit_catalog(cataloguing.accepted_files(matched), limit)
+    side_by_side(
+        files.sparkSession,
+        lambda: write_catalog_tsv(raw, f"{output_root}/catalog.tsv"),
+        lambda: write_catalog_tsv(catalog.mini_catalog(raw), f"{output_root}/catalog_mini.tsv"),
+        lambda: write_table(cataloguing.catalog_rejects(matched), f"{output_root}/rejects"),
+    )
+    return raw
 
 
 def build_catalog(
@@ -19,18 +38,11 @@ def build_catalog(
     limit: int | None = None,
     site: str = DOWNLOAD_SITE,
 ) -> DataFrame:
-    """Match the book files to their metadata and write the raw catalog, one row for each file.
-
-    Writes ``catalog.tsv``, its first rows as ``catalog_mini.tsv``, and the discarded files with
-    their reasons as ``rejects``. A ``limit`` counts accepted files only.
-    """
+    """Match the book files to their metadata; write the raw catalog, a mini catalog and the rejects."""
+    archive = Archive(spark, input_root)
     output_root = output_root or scratch_folder(spark, "catalog")
-    matched = materialize(_match_files(spark, input_root, site=site))
-    raw = catalog.limit_catalog(cataloguing.accepted_files(matched), limit)
-    write_table(cataloguing.catalog_rejects(matched), f"{output_root}/rejects")
-    write_catalog_tsv(raw, f"{output_root}/catalog.tsv")
-    write_catalog_tsv(catalog.mini_catalog(raw), f"{output_root}/catalog_mini.tsv")
-    return raw
+    files, tree = archive.read("mirror_files"), archive.spread("rdf_files")
+    return write_raw_catalog(files, tree, output_root, limit, site)
 
 
 def build_catalog_lenient(

@@ -32,24 +32,27 @@ def week_of(moment: str) -> str:
     return f"(DATE '1970-01-04' + (7 * floor((epoch_us({moment}) / 86400e6 - 3) / 7))::INT)"
 
 
+def pattern_matches(forms: str) -> str:
+    """Join distinct lower-case ``form`` rows to the patterns that weight a ``place`` within the margins."""
+    return f"""
+    WITH starts AS (SELECT *, unnest(range(1, length(form) + 3)) AS start FROM ({forms})),
+    stretches AS (
+        SELECT *, unnest(range(1, (SELECT max(length(letters)) + 1 FROM hyphen_patterns))) AS size
+        FROM starts)
+    SELECT *, start + gap - 2 AS place
+    FROM stretches JOIN hyphen_patterns
+        ON substr('.' || form || '.', start, size) = letters AND size = length(letters)
+    WHERE place BETWEEN 2 AND length(form) - 3"""
+
+
 def with_pieces(words: str) -> str:
     """Add ``syllables`` to a relation with a column ``word``."""
     return f"""
     WITH given AS MATERIALIZED ({words}),
-    starts AS (
-        SELECT form, unnest(range(1, length(form) + 3)) AS start
-        FROM (SELECT DISTINCT lower(word) AS form FROM given)),
-    stretches AS (
-        SELECT form, start,
-            unnest(range(1, (SELECT max(length(letters)) + 1 FROM hyphen_patterns))) AS size
-        FROM starts),
     gaps AS (
-        SELECT form, start + gap - 2 AS place, max(weight) AS weight
-        FROM stretches JOIN hyphen_patterns ON substr('.' || form || '.', start, size) = letters
-        GROUP BY ALL),
-    breaks AS (
-        SELECT form, count(*) AS break_count FROM gaps
-        WHERE weight % 2 = 1 AND place BETWEEN 2 AND length(form) - 3 GROUP BY form)
+        SELECT form, place, max(weight) AS weight
+        FROM ({pattern_matches("SELECT DISTINCT lower(word) AS form FROM given")}) GROUP BY ALL),
+    breaks AS (SELECT form, count(*) AS break_count FROM gaps WHERE weight % 2 = 1 GROUP BY form)
     SELECT given.*, coalesce(pieces, break_count + 1, 1)::BIGINT AS syllables
     FROM given
     LEFT JOIN breaks ON lower(given.word) = form

@@ -10,23 +10,33 @@ from shelfgrade.operators.cataloguing import files_per_book
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.bundles import expand_archives
 from shelfgrade.sources.storage import write_table
+from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.workspace import materialize, scratch_folder
 
+_MERGED_TREE = "path string, archive_path string, rdf_xml string, fetched_at timestamp, member_no bigint"
 
-def unpack_metadata_feed(
-    spark: SparkSession, input_root: str, output_root: str | None = None
-) -> DataFrame:
+
+def merged_tree(spark: SparkSession, output_root: str) -> VersionedTable:
+    """The table ``metadata_tree``, which `unpack_metadata_feed` keeps below ``output_root``."""
+    return VersionedTable(spark, f"{output_root}/metadata_tree", _MERGED_TREE)
+
+
+def unpack_metadata_feed(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Lay the fetched metadata bundles over the metadata tree.
 
-    The merged tree replaces ``rdf_files.parquet`` below ``output_root``, which can therefore serve
-    as an input root. Bundles that cannot be read are listed in ``unreadable_bundles``.
+    The result is the next version of ``metadata_tree``. It keeps what earlier runs unpacked, so their
+    bundles may be cleared from the input. Unreadable bundles are listed in ``unreadable_bundles``.
     """
     archive = Archive(spark, input_root)
     output_root = output_root or scratch_folder(spark, "metadata")
+    table = merged_tree(spark, output_root)
+    # Either input is enough, but a run without any metadata would empty the catalog.
+    needed = not archive.has("feed_archives") and table.last_version() < 0
+    unpacked_before = table.latest().where(F.isnotnull("archive_path"))
+    tree = archive.read("rdf_files", required=needed).unionByName(unpacked_before, allowMissingColumns=True)
     members = materialize(expand_archives(archive.spread("feed_archives", required=False)))
     write_table(metadata.unreadable_bundles(members), f"{output_root}/unreadable_bundles")
-    tree = metadata.overlay_bundles(archive.read("rdf_files", required=False), members)
-    return write_table(tree, Archive(spark, output_root).table_path("rdf_files"))
+    return table.write(metadata.overlay_bundles(tree, members)).select("path", "archive_path", "rdf_xml")
 
 
 def parse_rdf_books(spark: SparkSession, input_root: str) -> DataFrame:

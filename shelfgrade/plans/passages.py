@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.scores import COUNT_COLUMNS, SCORE_COLUMNS
-from shelfgrade.functions.text import sentence_lengths
 from shelfgrade.operators import passages
 from shelfgrade.operators.reports import approx_percentiles
 from shelfgrade.plans.corpus import Corpus
@@ -28,8 +27,8 @@ def score_book_bodies(spark: SparkSession, input_root: str) -> DataFrame:
 
 def chapter_readability(spark: SparkSession, input_root: str) -> DataFrame:
     """Score each chapter of each book, so that teachers can assign single chapters."""
-    corpus = Corpus(spark, input_root)
-    return passages.score_chapters(corpus.texts().select("book_id", "text"), corpus.hyphenator)
+    books = Corpus(spark, input_root).scored(passages.count_chapters)
+    return passages.score_chapters(books.select("book_id", "counts"))
 
 
 def hardest_passages(spark: SparkSession, input_root: str, sentences: int = 10) -> DataFrame:
@@ -54,6 +53,6 @@ def sentence_length_profile(spark: SparkSession, input_root: str) -> DataFrame:
 
 def approx_sentence_quantiles(spark: SparkSession, input_root: str) -> DataFrame:
     """Estimate the percentiles of sentence length over all English books."""
-    texts = Corpus(spark, input_root).texts()
-    lengths = texts.select(F.explode(sentence_lengths("text")).alias("value"))
+    books = Corpus(spark, input_root).measured(passages.measure_sentences)
+    lengths = books.select(F.explode("lengths").alias("value"))
     return approx_percentiles(lengths, [], SENTENCE_PERCENTS).toDF("percent", "sentences", "words")

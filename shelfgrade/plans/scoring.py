@@ -1,5 +1,7 @@
 """The scoring run, and its variations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shelfgrade.plans.corpus import Corpus
 from shelfgrade.sources import results, tsv
 from shelfgrade.sources.storage import write_table
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.workspace import materialize, scratch_folder
+from shelfgrade.workspace import materialize, scratch_folder, side_by_side
 
 MODES = ("full", "mini")
 
@@ -24,10 +26,17 @@ def write_results(
     raw: DataFrame, texts: DataFrame, syllables: SyllableCounter, output_root: str
 ) -> DataFrame:
     """Overwrite ``catalog``, ``missing_texts`` and ``reading_difficulty``; return the scores."""
-    catalog = results.write_catalog(distinct_catalog(raw), output_root)
-    write_table(missing_texts(catalog, texts), f"{output_root}/missing_texts")
-    books = scoring.score_books(catalog_copies(filter_language(raw)), texts, syllables)
-    return results.write_scores(books, output_root).select("id", *SCORE_COLUMNS)
+
+    def write_scores() -> DataFrame:
+        books = scoring.score_books(catalog_copies(filter_language(raw)), texts, syllables)
+        return results.write_scores(books, output_root)
+
+    def write_catalog() -> None:
+        catalog = results.write_catalog(distinct_catalog(raw), output_root)
+        write_table(missing_texts(catalog, texts), f"{output_root}/missing_texts")
+
+    scores, _ = side_by_side(raw.sparkSession, write_scores, write_catalog)
+    return scores.select("id", *SCORE_COLUMNS)
 
 
 def score_corpus(
@@ -92,8 +101,10 @@ def join_text_counts(spark: SparkSession, input_root: str, output_root: str | No
     keys = ["object_key", "id"]
     texts = corpus.spread("book_texts").withColumn("id", id_from_path("name")).select(*keys, "text")
     counted = materialize(scoring.count_texts(texts.where(F.isnotnull("text")), corpus.hyphenator))
-    tables = [write_table(counted.select(*keys, name), f"{output_root}/{name}") for name in COUNT_COLUMNS]
-    return scoring.join_counts(*tables, keys)
+    writes = (
+        partial(write_table, counted.select(*keys, name), f"{output_root}/{name}") for name in COUNT_COLUMNS
+    )
+    return scoring.join_counts(*side_by_side(spark, *writes), keys)
 
 
 def score_documents(spark: SparkSession, input_root: str) -> DataFrame:

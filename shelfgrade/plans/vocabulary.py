@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgrade.operators import vocabulary
+from shelfgrade.operators import dictionary, vocabulary
 from shelfgrade.plans.corpus import Corpus
 
 
@@ -18,6 +18,21 @@ def word_syllables(spark: SparkSession, input_root: str) -> DataFrame:
     return corpus.hyphenator.count(tokens, "word", "syllables")
 
 
+def pattern_usage(spark: SparkSession, input_root: str) -> DataFrame:
+    """Show which hyphenation patterns decide the English books' syllables, and which never matter."""
+    corpus = Corpus(spark, input_root)
+    tokens = vocabulary.token_vocabulary(corpus.texts())
+    exceptions = corpus.read("hyphen_exceptions", required=False)
+    return dictionary.pattern_usage(tokens, corpus.read("hyphen_patterns"), exceptions)
+
+
+def propose_hyphen_exceptions(spark: SparkSession, input_root: str) -> DataFrame:
+    """List the words of the English books that hyphenation miscounts, and what correcting them gains."""
+    corpus = Corpus(spark, input_root)
+    words = vocabulary.word_vocabulary(corpus.texts())
+    return dictionary.miscounted_words(words, corpus.read("word_divisions"), corpus.hyphenator)
+
+
 def word_frequencies(spark: SparkSession, input_root: str) -> DataFrame:
     """Rank the words of the English books, and show how much text the commonest ones cover."""
     return vocabulary.word_frequencies(Corpus(spark, input_root).texts())

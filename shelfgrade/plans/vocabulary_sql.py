@@ -1,6 +1,6 @@
 """What the vocabulary jobs return, in DuckDB SQL."""
 
-from shelfgrade.plans.corpus_sql import ENGLISH_BOOKS, LETTER_WORD, with_pieces
+from shelfgrade.plans.corpus_sql import ENGLISH_BOOKS, LETTER_WORD, pattern_matches, with_pieces
 
 TEXT_WORD_COUNTS = """
     SELECT object_key, word, count(*) AS occurrences, min(token_no) AS first_position
@@ -17,6 +17,27 @@ _BOOK_WORDS = f"""
     SELECT book_id, word, count(*) AS occurrences
     FROM (SELECT book_id, {LETTER_WORD} AS word FROM ({ENGLISH_BOOKS})) GROUP BY ALL"""
 
+_PATTERNED_FORMS = f"""
+    SELECT form, count(*) AS occurrences
+    FROM (SELECT lower(unnest(string_split(text, ' '))) AS form FROM ({ENGLISH_BOOKS}))
+    WHERE form NOT IN (SELECT word FROM hyphen_exceptions) GROUP BY form"""
+
+PATTERN_USAGE = f"""
+    SELECT letters, gap, weight, coalesce(sum(occurrences), 0)::BIGINT AS matched,
+        coalesce(sum(occurrences) FILTER (standing = 1), 0)::BIGINT AS decided
+    FROM hyphen_patterns LEFT JOIN (
+        SELECT *, rank() OVER (PARTITION BY form, place ORDER BY weight DESC) AS standing
+        FROM ({pattern_matches(_PATTERNED_FORMS)})) USING (letters, gap, weight)
+    GROUP BY ALL"""
+
+PROPOSE_HYPHEN_EXCEPTIONS = f"""
+    SELECT word, len(string_split(divided, '-'))::INT AS pieces, occurrences,
+        syllables AS counted_pieces, (pieces - syllables) * occurrences AS syllables_gained
+    FROM ({with_pieces("FROM word_divisions")})
+    JOIN (SELECT word, sum(occurrences)::BIGINT AS occurrences FROM ({_BOOK_WORDS}) GROUP BY word)
+        USING (word)
+    WHERE pieces <> syllables"""
+
 WORD_FREQUENCIES = f"""
     SELECT *, row_number() OVER ranking AS word_rank,
         sum(occurrences) OVER ranking / sum(occurrences) OVER () AS coverage

@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgrade.functions.records import DOWNLOAD_SITE
 from shelfgrade.functions.scores import SCORE_COLUMNS
-from shelfgrade.operators import cataloguing
-from shelfgrade.operators.metadata import book_records
+from shelfgrade.plans.cataloguing import write_raw_catalog
 from shelfgrade.plans.corpus import Corpus
-from shelfgrade.plans.metadata import unpack_metadata_feed
+from shelfgrade.plans.metadata import merged_tree, unpack_metadata_feed
 from shelfgrade.plans.scoring import write_results
 from shelfgrade.plans.store import publish_corpus
 from shelfgrade.sources import storage, tsv
-from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.results import read_results
-from shelfgrade.workspace import materialize, scratch_folder
+from shelfgrade.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -67,12 +65,9 @@ class WeeklyRun:
         unpack_metadata_feed(self.inputs.spark, self.inputs.root, self.output_root)
 
     def publish_catalog(self) -> None:
-        """Replace the store's catalog, and list the rejected files."""
-        tree = Archive(self.inputs.spark, self.output_root).spread("rdf_files")
-        records = book_records(tree, site=self.site)
-        matched = materialize(cataloguing.attach_metadata(self.inputs.read("mirror_files"), records))
-        storage.write_table(cataloguing.catalog_rejects(matched), f"{self.output_root}/rejects")
-        tsv.write_catalog_tsv(cataloguing.accepted_files(matched), f"{self.store_root}/catalog.tsv")
+        """Replace the store's catalog, and list the rejected files beside it."""
+        tree = storage.spread(merged_tree(self.inputs.spark, self.output_root).latest())
+        write_raw_catalog(self.inputs.read("mirror_files"), tree, self.store_root, site=self.site)
 
     def publish_texts(self) -> None:
         """Add the catalogued texts that the store lacks."""

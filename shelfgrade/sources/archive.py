@@ -1,5 +1,8 @@
 """Finding the inputs of a book archive below one root."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +34,23 @@ def _catalog_batches(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumnsRenamed({"path": "batch_path", "modified": "received_at"})
 
 
-# For each table, the plain file or folder that may stand in for it, and its reader.
+class _PlainForm(NamedTuple):
+    """The file or folder that may stand in for a table, and its reader."""
+
+    entry: str
+    read: Callable[[SparkSession, str], DataFrame]
+
+
 _PLAIN_FORMS = {
-    "source_listing": ("upstream", folders.list_files),
-    "mirror_files": ("books", _mirror_files),
-    "book_texts": ("books", _book_texts),
-    "rdf_files": ("metadata", folders.read_rdf_files),
-    "feed_archives": ("feeds", _feed_archives),
-    "raw_catalog": ("catalog.tsv", tsv.read_catalog_tsv),
-    "catalog_batches": ("catalog_batches", _catalog_batches),
-    "hyphen_patterns": ("patterns.txt", tex.read_patterns),
-    "hyphen_exceptions": ("exceptions.txt", tex.read_exceptions),
+    "source_listing": _PlainForm("upstream", folders.list_files),
+    "mirror_files": _PlainForm("books", _mirror_files),
+    "book_texts": _PlainForm("books", _book_texts),
+    "rdf_files": _PlainForm("metadata", folders.read_rdf_files),
+    "feed_archives": _PlainForm("feeds", _feed_archives),
+    "raw_catalog": _PlainForm("catalog.tsv", tsv.read_catalog_tsv),
+    "catalog_batches": _PlainForm("catalog_batches", _catalog_batches),
+    "hyphen_patterns": _PlainForm("patterns.txt", tex.read_patterns),
+    "hyphen_exceptions": _PlainForm("exceptions.txt", tex.read_exceptions),
 }
 
 
@@ -60,16 +69,22 @@ class Archive:
         """Whether the input is there as a Parquet table."""
         return storage.exists(self.spark, self.table_path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the input is there in either form."""
+        return self.has_table(name) or (
+            name in _PLAIN_FORMS and storage.exists(self.spark, f"{self.root}/{_PLAIN_FORMS[name].entry}")
+        )
+
     def read(self, name: str, required: bool = True) -> DataFrame:
         """Read an input with its declared schema. One that is absent and not required is empty."""
         if self.has_table(name):
             return self.spark.read.schema(TABLES[name]).parquet(self.table_path(name))
-        entry, reader = _PLAIN_FORMS.get(name, (None, None))
-        if entry and storage.exists(self.spark, f"{self.root}/{entry}"):
-            return storage.conform(reader(self.spark, f"{self.root}/{entry}"), TABLES[name])
+        plain = _PLAIN_FORMS.get(name)
+        if self.has(name):
+            return storage.conform(plain.read(self.spark, f"{self.root}/{plain.entry}"), TABLES[name])
         if required:
-            forms = " or ".join(filter(None, [f"{name}.parquet", entry]))
-            raise FileNotFoundError(f"{self.root} has no {forms}")
+            alternative = f" or {plain.entry}" if plain else ""
+            raise FileNotFoundError(f"{self.root} has no {name}.parquet{alternative}")
         return storage.empty_table(self.spark, TABLES[name])
 
     def spread(self, name: str, required: bool = True) -> DataFrame:

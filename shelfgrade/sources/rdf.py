@@ -38,6 +38,7 @@ def read_rdf(files: DataFrame) -> DataFrame:
 
     Each is a struct of ``about``, ``titles``, ``languages``, ``subjects``, ``types``, ``creators``
     and ``formats``. The lists keep document order and repeats, and their values are untrimmed.
+    ``has_subject`` and ``has_type`` are also true for such an element without a value.
     ``ebooks`` is null for a document that is missing or not well-formed.
     """
     document = F.col("_document")
@@ -80,6 +81,8 @@ def _describe(ebook: Column, agents: Column) -> Column:
         _values(ebook["dcterms:type"]).alias("types"),
         creators.alias("creators"),
         _present(F.flatten(addresses)).alias("formats"),
+        ebook["dcterms:subject"].isNotNull().alias("has_subject"),
+        ebook["dcterms:type"].isNotNull().alias("has_type"),
     )
 
 

@@ -1,11 +1,15 @@
 """Running a stream over what has arrived, and merging its batches into a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgrade.sources.versioned import VersionedTable
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_available(
     stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -27,6 +31,22 @@ def run_available(
         query.stop()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams that start in this block in RocksDB, not on the executors' heaps.
+
+    A state store that the session has chosen itself is left in place.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 class MergedTable:
     """A table with one row for each key, which a stream upserts into.
 

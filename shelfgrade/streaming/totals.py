@@ -12,7 +12,7 @@ from shelfgrade.operators.scoring import count_sentences_and_words
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.storage import conform
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.streaming.runner import MergedTable, run_available
+from shelfgrade.streaming.runner import MergedTable, run_available, state_on_disk
 from shelfgrade.workspace import materialize, scratch_folder
 
 LATE_AFTER_HOURS = 24
@@ -39,7 +39,8 @@ def stream_weekly_intake(
         # The state advances only if the batch is computed, even when its result is stored already.
         table.write(materialize(counts), batch)
 
-    run_available(weeks, output_root, handle, mode="complete")
+    with state_on_disk(spark):
+        run_available(weeks, output_root, handle, mode="complete")
     return table.latest()
 
 

@@ -115,6 +115,7 @@ def ebooks(xml: str | None) -> list[dict] | None:
                 f"{tag}s": texts(below([node], f"dcterms:{tag}", "rdf:Description", "rdf:value"))
                 for tag in ("language", "subject", "type")
             },
+            **{f"has_{tag}": bool(below([node], f"dcterms:{tag}")) for tag in ("subject", "type")},
         }
         for node in document.getElementsByTagName("pgterms:ebook")
     ]
@@ -191,7 +192,8 @@ def classify(root: str, with_bundles: bool = False, tolerated: tuple[str, ...] =
         fields = dict(zip(FIELDS, record.get("fields", (None,) * len(FIELDS)), strict=True))
         key = f"corpus/{path[2:]}" if path.startswith("./") else None
         place = {"path": path, "name": name, "key": key, "preference": ("/old/" in path, path)}
-        files.append({**fields, **place, "id": number, "verdict": verdict, "length": length, "content": content})
+        facts = {"id": number, "verdict": verdict, "length": length, "content": content}
+        files.append(fields | place | facts)
     return files
 
 

@@ -1,5 +1,7 @@
 """A small archive of awkward rows. All names, texts and damaged files are made up for the tests."""
 
+from datetime import datetime
+
 from tests.support.builders import (
     SITE,
     agent,
@@ -58,12 +60,12 @@ _BOOKS = [
     (4, "4/4.txt", "", "Vale, Ann", "en", " \t\r\n\x0b\f"),
     (5, "5/5.txt", None, None, "en", "Title: River\nIt cost 3.5. Fine. "),
     (6, "6/6.txt", None, None, "en", " \t\r\n\x0b\f"),
-    (7, "x y/007.txt", "Tides, Volume 1", None, "en", "﻿Title: Tides\nEnd. Next.\x0bLast? "),
+    (7, "x y/007.txt", "Tides, Volume 1", None, "en", "\ufeffTitle: Tides\nEnd.\u00a0Next.\x0bLast? "),
     (8, "8/8.txt.bak", "Tides — VOL. iv (of 6)", None, "en", "Title: ?!\nSee e.g. Mrs. J. Vale."),
     (9, "9/9.txt", "Tides", None, "en", "*** END OF A\nx\n*** START OF B\n  CHAPTER I.\nbanana,"),
     (10, "10.txt", "Tides, Volume 2\n", "Reed", "en", "CHAPTER V.\n***  END OF\nCHAPTER I.\n"),
     (11, "11.txt", 'A "quoted"\\\r\n#title\x00"', "Reed", "en", "*** START OF\n*** END OF"),
-    (12, "12.txt", "None", "Reed", "en", "Title: Tides\ndÉTOnation aa𝔄bbb Река 河流。x.unxxx \x00�"),
+    (12, "12.txt", "None", "Reed", "en", "Title: Tides\ndÉTOnation aa𝔄bbb Река 河流。x.unxxx \x00\ufffd"),
     (13, "13.txt", "Long", "Reed", "en", LONG),
     (14, "14.txt", "One token", "Reed", "en", "nation" * 400),
     (15, "15.txt", "Tie", "Reed", "en", "a b c\r*** START OF x"),
@@ -77,7 +79,11 @@ _BOOKS = [
     (24, "24.txt", "Odd code", "Moss", "a/b=007%", "Not scored."),
     (None, "25.txt", "No id", "Nobody", "en", "Not scored."),
     *((30, f"30/old/{n}/30.txt", "Gazette", "Office", "en", f"Issue {n % 4}. " * 3) for n in range(14)),
-    *((40 + n, f"{40 + n}.txt", f"Tract {n // 2}", "Society", "en", "a nation " * (n + 1 & ~1)) for n in range(16)),
+    # A chain of editions, linked in turn by their titles and by their texts.
+    *(
+        (40 + n, f"{40 + n}.txt", f"Tract {n // 2}", "Society", "en", "a nation " * (n + n % 2))
+        for n in range(16)
+    ),
 ]
 
 _HEADER = "title\tauthor\tauthor_wiki\tlanguage\tweblink\tid\t_url\n"
@@ -95,6 +101,10 @@ def _file(path: str, content: bytes | None = b"Rain fell.", days: float = 1) ->
     return _mirror(path), path.rsplit("/", 1)[-1], len(content or b""), day(days), content
 
 
+def _stored(path: str, uploaded_at: datetime, text: str | None) -> tuple:
+    return f"corpus/data/books/{path}", path.rsplit("/", 1)[-1], uploaded_at, text
+
+
 def _listed(path: str, length: int = 10, days: float = 1) -> tuple:
     return path, path.rsplit("/", 1)[-1], length, day(days)
 
@@ -136,7 +146,7 @@ _RECORDS = {
     10: "",
     11: rdf(12, title("About another book"), EN),
     12: rdf(1, title("Wrong one"), creator("agents/1"), beside=ebook(12, title("Right one"), EN)),
-    13: rdf(13, title("Bilingual"), EN, EN, language("en ")),
+    13: rdf(13, title("Bilingual"), EN, EN, language("en "), "<dcterms:subject/>", "<dcterms:type/>"),
     14: rdf(14, title("Overrun"), EN) + "junk",
     15: '<rdf:RDF xmlns:rdf="urn:rdf"/>',
     16: rdf(16, title("No files"), EN, language(""), creator("agents/5", names=[""])),
@@ -153,7 +163,10 @@ TABLES = {
     "hyphen_patterns": PATTERNS,
     "hyphen_exceptions": EXCEPTIONS,
     "raw_catalog": [
-        *((name, author, None, code, None, book, _mirror(path)) for book, path, name, author, code, _ in _BOOKS),
+        *(
+            (name, author, None, code, None, book, _mirror(path))
+            for book, path, name, author, code, _ in _BOOKS
+        ),
         *[("River notes!", "Vale, A.", "urn:vale", "en", "urn:link", 1, _mirror("1/1.txt"))] * 2,
         (None, "A", "", "en", None, 1, _mirror("1/1.txt")),
         ("River notes!", None, "urn:vale", "en", None, 1, _mirror("1/1.txt")),
@@ -166,10 +179,10 @@ TABLES = {
     ],
     "book_texts": [
         *(
-            (f"corpus/data/books/{path}", path.rsplit("/", 1)[-1], day(7 * (n % 4), microseconds=-(n % 3)), text)
+            _stored(path, day(7 * (n % 4), microseconds=-(n % 3)), text)
             for n, (_, path, _, _, _, text) in enumerate(_BOOKS)
         ),
-        ("corpus/data/books/orphan", "orphan", day(-20_000), "In no catalog."),
+        _stored("orphan", day(-20_000), "In no catalog."),
     ],
     "rdf_files": [
         *((record_path(book), xml) for book, xml in _RECORDS.items()),
@@ -204,7 +217,7 @@ TABLES = {
         _file("x y/007.txt", "détonation".encode(), days=-1),
         _file("12.old.txt", b""),
         _file("0.txt", None),
-        _file("60/60-0.txt", "﻿﻿unending détonation".encode()),
+        _file("60/60-0.txt", "\ufeff\ufeffunending détonation".encode()),
         _file("60/60-8.txt"),
         _file("60/060-0.txt"),
         _file("61/61-0.txt", None),
@@ -234,7 +247,8 @@ TABLES = {
         (
             "damaged",
             day(5),
-            f'id\t"_url"\n+1\ta\n1_0\ta\n{LARGEST_ID + 1}\ta\n1\tNone\n1\n1\ta\tb\n8\tkept\n9\t"open\n9\tlost\n',
+            f'id\t"_url"\n+1\ta\n1_0\ta\n{LARGEST_ID + 1}\ta\n1\tNone\n1\n1\ta\tb\n'
+            '8\tkept\n9\t"open\n9\tlost\n',
         ),
         ("same", day(6), "title\tauthor\tlanguage\tid\t_url\nLong\tReed\ten\t13\t./data/books/13.txt\n"),
         ("header only", day(6), _HEADER),

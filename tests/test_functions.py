@@ -17,6 +17,7 @@ from tests.support.tables import day, settings
 
 few_examples = hypothesis_settings(max_examples=8, deadline=None, database=None)
 
+UTF8_EDGE_BYTES = b"A\x80\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"
 SENTENCES_AND_WORDS = {
     None: (None, None),
     "": (1, 1),
@@ -36,7 +37,7 @@ SENTENCES_AND_WORDS = {
     "one  two": (1, 3),
     "End.\r\nNext.\r\n": (3, 1),
     "Wait... then go.": (2, 3),
-    "End. Next.": (1, 1),
+    "End.\u00a0Next.": (1, 1),
     "End.\u000bNext.": (2, 1),
 }
 
@@ -49,14 +50,16 @@ def evaluate(spark, inputs, *columns, kind="string") -> dict:
 
 
 def test_sentence_and_word_counts(spark):
-    assert evaluate(spark, SENTENCES_AND_WORDS, text.sentence_count("x"), text.word_count("x")) == SENTENCES_AND_WORDS
+    counted = evaluate(spark, SENTENCES_AND_WORDS, text.sentence_count("x"), text.word_count("x"))
+    assert counted == SENTENCES_AND_WORDS
 
 
 @few_examples
-@given(st.lists(st.text("aeAB1_..?! \n\r\x0b é𝔄", max_size=30), min_size=50, max_size=80))
+@given(st.lists(st.text("aeAB1_..?! \n\r\x0b\u00a0é𝔄", max_size=30), min_size=50, max_size=80))
 def test_counts_agree_with_the_pieces(spark, texts):
     by_token = arrays.sum_items(F.transform(text.split_words("x"), text.token_vowel_groups))
-    columns = (text.split_sentences("x"), text.sentence_count("x"), text.split_words("x"), text.word_count("x"))
+    functions = (text.split_sentences, text.sentence_count, text.split_words, text.word_count)
+    columns = [function("x") for function in functions]
     for value, found in evaluate(spark, texts, *columns, by_token == text.vowel_syllables("x")).items():
         sentences, words = brute_force.sentences(value), value.split(" ")
         assert found == (sentences, len(sentences), words, len(words), True)
@@ -135,7 +138,7 @@ def test_only_mirror_locations_have_store_keys(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from(b"A\x80\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff")).map(bytes), min_size=30))
+@given(st.lists(st.lists(st.sampled_from(UTF8_EDGE_BYTES)).map(bytes), min_size=30))
 def test_invalid_bytes_are_replaced_as_python_does(spark, contents):
     decoded = evaluate(spark, contents, encoding.decode_utf8(F.col("x")), kind="binary")
     assert decoded == {content: content.decode(errors="replace") for content in contents}
@@ -153,7 +156,8 @@ def test_volume_numbers_are_cut_from_titles(spark):
 
 
 def test_weeks_follow_utc_in_any_session_time_zone(spark):
-    expected = {day(0): date(2024, 1, 7), day(0, microseconds=-1): date(2023, 12, 31), day(6.9): date(2024, 1, 7)}
+    sunday, week_before = date(2024, 1, 7), date(2023, 12, 31)
+    expected = {day(0): sunday, day(0, microseconds=-1): week_before, day(6.9): sunday}
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert evaluate(spark, expected, weeks.week_start("x"), kind="timestamp") == expected
 

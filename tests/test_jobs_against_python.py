@@ -39,11 +39,12 @@ def test_book_records(spark, archive):
 
 
 def test_metadata_changes(spark, archive):
+    names = ("status", *model.FIELDS)
     old, new = (
         {
             (number, name): value
             for number, record in model.records(model.metadata_tree(archive, with_bundles)).items()
-            for name, value in [("status", record["status"]), *zip(model.FIELDS, record["fields"], strict=True)]
+            for name, value in zip(names, (record["status"], *record["fields"]), strict=True)
         }
         for with_bundles in (False, True)
     )
@@ -71,7 +72,7 @@ def test_metadata_completeness(spark, archive):
         (
             *group,
             len(books),
-            *(sum(not book[part] for book in books) for part in ("titles", "creators", "subjects")),
+            *(sum(not book[part] for book in books) for part in ("titles", "creators", "has_subject")),
             sum(len(book["creators"]) > 1 for book in books),
             sum(model.weblink(book) is None for book in books),
         )
@@ -89,7 +90,8 @@ def test_creator_directory(spark, archive):
     expected = [
         (
             agent,
-            *(min((value for one in own for value in one[part]), default=None) for part in ("names", "webpages")),
+            min((name for one in own for name in one["names"]), default=None),
+            min((page for one in own for page in one["webpages"]), default=None),
             len({one["about"] for one in own}),
             len({one["about"] for one in own if set(one["listed"]) != {agent}}),
             len({one["about"] for one in own if one["listed"][-1] != agent}),
@@ -142,7 +144,8 @@ def test_limit_catalog(spark, archive):
 
 def test_catalog_funnel(spark, archive):
     stages = {"listed": model.classify(archive)}
-    for stage, verdict in {"text_name": "no_text_name", "not_variant": "variant_file", "numeric_id": "bad_id"}.items():
+    dropped_by = {"text_name": "no_text_name", "not_variant": "variant_file", "numeric_id": "bad_id"}
+    for stage, verdict in dropped_by.items():
         stages[stage] = [file for file in list(stages.values())[-1] if file["verdict"] != verdict]
     stages["catalogued"] = model.accepted(archive)
     stages["english"] = [file for file in stages["catalogued"] if file["language"] == "en"]
@@ -201,22 +204,25 @@ def test_subject_readability(spark, archive):
     shelves = defaultdict(list)
     for row in scoring.score_corpus(spark, archive).collect():
         book = records.get(int(row.id), {}).get("book")
-        if book and "Text" in (book["types"] or ["Text"]):
+        if book and ("Text" in book["types"] or not book["has_type"]):
             for subject in set(book["subjects"] or ["(none)"]):
                 shelves[subject].append(row)
     expected = []
     for subject, rows in shelves.items():
         s, w, y = (sum(row[column] for row in rows) for column in (1, 2, 3))
         grades = [row.grade_level for row in rows]
-        expected.append((subject, len(rows), w, 0.39 * w / s + 11.8 * y / w - 15.59, min(grades), max(grades)))
+        pooled = 0.39 * w / s + 11.8 * y / w - 15.59
+        expected.append((subject, len(rows), w, pooled, min(grades), max(grades)))
     assert_same_rows(reports.subject_readability(spark, archive), expected)
 
 
 def test_weekly_refresh(spark, archive):
     files = [file for file in model.accepted(archive, with_bundles=True) if file["key"]]
     readable = [file for file in files if file["content"] is not None]
-    texts = {file["key"]: file["content"].decode(errors="replace") for file in readable} | stored_texts(archive)
+    texts = {file["key"]: file["content"].decode(errors="replace") for file in readable}
+    texts |= stored_texts(archive)
     english = [file for file in files if file["language"] == "en" and texts.get(file["key"]) is not None]
     scorer = model.Scorer.of(archive)
-    expected = [(str(file["id"]), *scorer.score(texts[file["key"]])) for file in model.preferred_copies(english)]
+    chosen = model.preferred_copies(english)
+    expected = [(str(file["id"]), *scorer.score(texts[file["key"]])) for file in chosen]
     assert_same_rows(weekly.weekly_refresh(spark, archive), expected)

@@ -53,6 +53,8 @@ STATEMENTS = {
     passages.sentence_length_profile: passages_sql.SENTENCE_LENGTH_PROFILE,
     vocabulary.text_word_counts: vocabulary_sql.TEXT_WORD_COUNTS,
     vocabulary.word_syllables: vocabulary_sql.WORD_SYLLABLES,
+    vocabulary.pattern_usage: vocabulary_sql.PATTERN_USAGE,
+    vocabulary.propose_hyphen_exceptions: vocabulary_sql.PROPOSE_HYPHEN_EXCEPTIONS,
     vocabulary.word_frequencies: vocabulary_sql.WORD_FREQUENCIES,
     vocabulary.hard_word_glossary: vocabulary_sql.HARD_WORD_GLOSSARY,
     vocabulary.approx_frequent_words: vocabulary_sql.FREQUENT_WORDS,

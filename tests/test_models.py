@@ -203,7 +203,8 @@ def test_best_partners_are_those_of_comparing_all_pairs(spark, large_scale):
         for book, others in best.items()
         for place, other in enumerate(sorted(others, key=lambda other: (-others[other], other))[:4], 1)
     ]
-    frame = spark.createDataFrame(keywords, "book_id bigint, grade_level double, keyword string, weight double")
+    schema = "book_id bigint, grade_level double, keyword string, weight double"
+    frame = spark.createDataFrame(keywords, schema)
     found = topics.best_partners(frame, places=4)
     assert_same_rows(found.select("book_id", "place", "similar_book_id", "similarity"), expected)
 

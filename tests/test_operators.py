@@ -55,7 +55,8 @@ def test_sliced_window_equals_a_plain_window(skewed, large_scale, keys):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed, large_scale, how):
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)], "key string, x int")
+    rows = [("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)]
+    table = spark.createDataFrame(rows, "key string, x int")
     salted = joins.salted_join(skewed, table, ["key"], salt_by="n", how=how)
     assert_same_rows(salted, skewed.join(table, "key", how))
     sizes = Counter(salted.select(F.spark_partition_id()).collect())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfgrade.plans import catalog, catalog_sql, cataloguing, mirror, scoring, store, weekly
+from shelfgrade.plans import catalog, catalog_sql, cataloguing, metadata, mirror, scoring, store, weekly
 from shelfgrade.sources import results, tsv
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.versioned import VersionedTable
@@ -34,7 +34,10 @@ def folders(tmp_path) -> str:
 def test_folders_are_catalogued_and_then_scored(spark, folders, tmp_path):
     raw = cataloguing.build_catalog(spark, folders, folders)
     assert_same_rows(tsv.read_catalog_tsv(spark, f"{folders}/catalog_mini.tsv"), raw)
-    rejects = [("./data/books/1/1-8.txt", None, "variant_file"), ("./data/books/x y/2.txt", 2, "missing_metadata")]
+    rejects = [
+        ("./data/books/1/1-8.txt", None, "variant_file"),
+        ("./data/books/x y/2.txt", 2, "missing_metadata"),
+    ]
     assert_same_rows(spark.read.parquet(f"{folders}/rejects"), rejects)
     scoring.score_corpus(spark, folders, str(tmp_path / "out"))
     results.register_results(spark, str(tmp_path / "out"))
@@ -61,7 +64,7 @@ def test_the_weekly_run_resumes_and_copies_nothing_twice(spark, handmade, tmp_pa
         return rows_of(weekly.weekly_refresh(spark, handmade, str(store_root), str(out)))
 
     def finished_files():
-        return {*(out / "rdf_files.parquet").iterdir(), *(store_root / "catalog.tsv").iterdir()}
+        return {*(out / "metadata_tree").iterdir(), *(store_root / "catalog.tsv").iterdir()}
 
     with stop_at_marker("runs/0/texts"):
         run()
@@ -76,6 +79,26 @@ def test_the_weekly_run_resumes_and_copies_nothing_twice(spark, handmade, tmp_pa
     assert_same_rows(unreadable.select("archive_path"), [("cut.zip",), ("cut-tar.zip",)])
 
 
+def test_bundles_may_be_cleared_once_they_are_unpacked(spark, handmade, tmp_path):
+    for number, bundles in enumerate([TABLES["feed_archives"][:2], TABLES["feed_archives"][1:]]):
+        root = write_archive(tmp_path / str(number), rdf_files=TABLES["rdf_files"], feed_archives=bundles)
+        tree = metadata.unpack_metadata_feed(spark, root, str(tmp_path / "out"))
+    assert_same_rows(tree, metadata.unpack_metadata_feed(spark, handmade))
+
+
+def test_a_run_without_any_metadata_fails_instead_of_emptying_the_catalog(spark, tmp_path):
+    root = write_archive(tmp_path, mirror_files=TABLES["mirror_files"])
+    with pytest.raises(FileNotFoundError, match="rdf_files"):
+        weekly.weekly_refresh(spark, root)
+
+
+def test_a_catalog_is_not_published_over_itself(spark, handmade, tmp_path):
+    published = catalog.publish_catalog(spark, handmade, str(tmp_path))
+    with pytest.raises(ValueError, match="over itself"):
+        catalog.publish_catalog(spark, str(tmp_path), f"{tmp_path}/")
+    assert published.count() == len(TABLES["raw_catalog"])
+
+
 def test_scoring_twice_gives_the_same_tables_and_reports_missing_texts(spark, handmade, tmp_path):
     first = rows_of(scoring.score_corpus(spark, handmade, str(tmp_path)))
     scoring.score_corpus(spark, handmade, str(tmp_path))
@@ -109,7 +132,8 @@ def test_republishing_changes_only_stale_texts_and_only_once(spark, handmade, tm
     assert texts.read().count() == before.count()
     changed = texts.read().exceptAll(before).selectExpr("object_key", "sha2(text, 256)")
     assert_same_rows(changed, replaced.select("object_key", "new_sha256"))
-    assert_same_rows(store.republish_changed_texts(spark, handmade, str(tmp_path)).select("outcome"), [("same_text",)])
+    again = store.republish_changed_texts(spark, handmade, str(tmp_path))
+    assert_same_rows(again.select("outcome"), [("same_text",)])
 
 
 def test_packing_makes_one_folder_for_each_language(spark, handmade, tmp_path):
@@ -132,7 +156,8 @@ def test_catalog_files_may_be_applied_newest_first_and_twice(spark, handmade, tm
     for number, files in enumerate([batches[3:], batches[:5]]):
         root = write_archive(tmp_path / str(number), raw_catalog=TABLES["raw_catalog"], catalog_batches=files)
         merged = catalog.upsert_catalog(spark, root, str(tmp_path / "out"))
-    assert_same_rows(merged.drop("change"), run_sql(handmade, catalog_sql.UPSERT_CATALOG).drop_columns("change"))
+    in_one_go = run_sql(handmade, catalog_sql.UPSERT_CATALOG)
+    assert_same_rows(merged.drop("change"), in_one_go.drop_columns("change"))
 
 
 def test_rescoring_deletes_from_the_table_and_can_be_repeated(spark, handmade, tmp_path):

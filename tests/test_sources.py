@@ -19,7 +19,7 @@ from tests.support.tables import assert_same_rows, day
 
 
 def test_the_catalog_survives_a_round_trip_and_other_readers(spark, tmp_path):
-    marks = ["", " ", "\t", "\n", "\r", '"', "\\", "#", "\x00", "﻿", "None", "é"]
+    marks = ["", " ", "\t", "\n", "\r", '"', "\\", "#", "\x00", "\ufeff", "None", "é"]
     values = ["".join(three) for three in itertools.product(marks, repeat=3)]
     rows = [(value, None, value, "en", None, n, value) for n, value in enumerate(values)]
     rows += [(None,) * 7] * 2 + [("long " * 20_000, *[None] * 4, -(2**63), None)]
@@ -38,7 +38,8 @@ def test_the_catalog_survives_a_round_trip_and_other_readers(spark, tmp_path):
 
 
 def test_a_legacy_catalog_spells_out_missing_values(spark, tmp_path):
-    write_files(tmp_path, {"old.tsv": "\t".join(RAW_CATALOG_COLUMNS) + "\nTides\tNone\tNone\ten\tNone\t7\t./7.txt\n"})
+    header = "\t".join(RAW_CATALOG_COLUMNS)
+    write_files(tmp_path, {"old.tsv": f"{header}\nTides\tNone\tNone\ten\tNone\t7\t./7.txt\n"})
     catalog = tsv.read_catalog_tsv(spark, str(tmp_path / "old.tsv"), tsv.LEGACY_NULL)
     assert_same_rows(catalog, [("Tides", None, None, "en", None, 7, "./7.txt")])
 
@@ -77,14 +78,17 @@ def test_a_tree_of_texts_is_read_whole_and_unescaped(spark, tmp_path):
         "x y/+5%20.txt": b"Odd name.",
         "a=b/14.old.txt.gz": b"Not compressed.",
     }
-    write_files(root, visible | dict.fromkeys(["_a.txt", "_a=b/1.txt", ".git/1.txt", "1.TXT", "1.zip"], "Passed over."))
+    others = ["_a.txt", "_a=b/1.txt", ".git/1.txt", "1.TXT", "1.zip"]
+    write_files(root, visible | dict.fromkeys(others, "Passed over."))
     ids = ["11", "11", "+5%20", "14.old"]
     expected = [
         (f"./data/books/{path}", file_id, len(content), content.decode(errors="replace"))
         for file_id, (path, content) in zip(ids, visible.items(), strict=True)
     ]
-    assert_same_rows(folders.read_texts(spark, f"{root}/").select("path", "file_id", "length", "text"), expected)
-    assert {row.path for row in folders.list_files(spark, str(root)).collect()} == {*visible, "1.TXT", "1.zip"}
+    texts = folders.read_texts(spark, f"{root}/")
+    assert_same_rows(texts.select("path", "file_id", "length", "text"), expected)
+    listed = {row.path for row in folders.list_files(spark, str(root)).collect()}
+    assert listed == {*visible, "1.TXT", "1.zip"}
 
 
 def test_a_bundle_that_is_damaged_anywhere_gives_only_a_reason(spark):
@@ -116,7 +120,8 @@ def test_tex_dictionaries(spark, tmp_path):
     listing = "% The TeXbook\nhy3ph he2n hena4 hen5at\n1na n2at 1tio 2io o2n % and more\n.un1 3ing. 1é3to 𝔄1b"
     write_files(tmp_path, {"patterns.txt": listing, "exceptions.txt": "ta-ble Table\npresent"})
     assert_same_rows(tex.read_patterns(spark, str(tmp_path / "patterns.txt")), PATTERNS)
-    assert_same_rows(tex.read_exceptions(spark, str(tmp_path / "exceptions.txt")), [("table", 2), ("present", 1)])
+    exceptions = tex.read_exceptions(spark, str(tmp_path / "exceptions.txt"))
+    assert_same_rows(exceptions, [("table", 2), ("present", 1)])
 
 
 def test_a_failed_or_replayed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
@@ -141,7 +146,8 @@ def test_the_store_shows_the_newest_text_of_each_key(spark, tmp_path):
     before = store.read()
     store.replace(texts(a="first", c="first"))
     store.replace(texts(a="second"))
-    assert_same_rows(store.read().select("object_key", "text"), texts(a="second", b="base", c="first", d="added"))
+    expected = texts(a="second", b="base", c="first", d="added")
+    assert_same_rows(store.read().select("object_key", "text"), expected)
     assert {row.text for row in before.collect()} == {"base", "added"} and store.keys().count() == 4
 
 

@@ -47,7 +47,8 @@ def test_either_side_of_a_match_may_come_first(spark, handmade, tmp_path, first)
     both = ("text_arrivals", "catalog_batches")
     for early in (True, False):
         rows = {name: TABLES[name] if (name == first) == early else () for name in both}
-        result = matching.stream_match_catalog(spark, write_archive(tmp_path / "in", **rows), str(tmp_path / "out"))
+        root = write_archive(tmp_path / "in", **rows)
+        result = matching.stream_match_catalog(spark, root, str(tmp_path / "out"))
     assert_same_rows(result, matching.stream_match_catalog(spark, handmade))
 
 
