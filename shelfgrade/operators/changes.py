@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.paths import store_key
+from shelfgrade.functions.paths import copy_preference
 from shelfgrade.functions.scores import COUNT_COLUMNS, SCORE_COLUMNS
-from shelfgrade.operators.copies import select_texts
 from shelfgrade.operators.joins import broadcast_if_small, lookup
-from shelfgrade.operators.picking import last_per_key
+from shelfgrade.operators.picking import first_per_key, last_per_key
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
 from shelfgrade.operators.windows import previous, rows_before, sliced_window
@@ -66,25 +65,29 @@ def revision_drift(arrivals: DataFrame, syllables: SyllableCounter) -> DataFrame
 
 
 def rescore_touched_books(
-    copies: DataFrame, texts: DataFrame, arrivals: DataFrame, syllables: SyllableCounter
+    scored: DataFrame, copies: DataFrame, texts: DataFrame, arrivals: DataFrame, syllables: SyllableCounter
 ) -> DataFrame:
-    """Score anew the books that have a copy among the arrivals, and no others.
+    """Score anew the books whose preferred text the arrivals change, and no others.
 
-    All copies of such a book compete again, so deleting the preferred one brings in the next. A book
-    that has no text left keeps a row of nulls.
+    ``scored`` has the ``book_id`` and ``location`` behind the present scores. All copies of a touched
+    book compete again, on their keys alone, so deleting the preferred one brings in the next. Only
+    then is a text fetched from the store. A book that has no text left gets a row of nulls.
     """
-    winners = latest_changes(arrivals.where(is_change())).select(
-        store_key("location").alias("object_key"), F.when(is_put(), F.col("text")).alias("text")
-    )
-    winners = materialize(winners.where(F.isnotnull("object_key")))
-    changed_keys = broadcast_if_small(materialize(winners.select("object_key")))
-    touched = materialize(
-        copies.distinct().join(changed_keys, "object_key").select("book_id").distinct()
-    )
-    contenders = materialize(lookup(copies.distinct(), touched, ["book_id"], salt_by="object_key"))
-    kept = texts.select("object_key", "text").join(changed_keys, "object_key", "left_anti")
-    scored = score_texts(select_texts(contenders, kept.unionByName(winners)), syllables)
-    return touched.join(scored.drop("object_key"), "book_id", "left")
+    winners = materialize(latest_changes(arrivals.where(is_change())))
+    listed = materialize(copies.distinct().join(winners.select("location", "action"), "location", "left"))
+    touched = materialize(listed.where(F.isnotnull("action")).select("book_id").distinct())
+    contenders = materialize(lookup(listed, touched, ["book_id"], salt_by="location"))
+    stored = texts.where(F.isnotnull("text")).select("object_key", "text")
+    unchanged = contenders.where(F.isnull("action")).join(stored, "object_key", "left_semi")
+    available = unchanged.unionByName(contenders.where(F.col("action") == "put"))
+    chosen = materialize(first_per_key(available, ["book_id"], [copy_preference("location")]))
+
+    arrived = chosen.where(F.isnotnull("action"))
+    promoted = chosen.where(F.isnull("action")).join(scored, ["book_id", "location"], "left_anti")
+    fetched = stored.join(broadcast_if_small(promoted), "object_key")
+    due = winners.select("location", "text").join(arrived, "location").unionByName(fetched)
+    rescored = score_texts(due.select("book_id", "location", "text"), syllables)
+    return rescored.unionByName(touched.join(chosen, "book_id", "left_anti"), allowMissingColumns=True)
 
 
 def merge_scores(old: DataFrame, rescored: DataFrame) -> DataFrame:

@@ -23,29 +23,18 @@ BUNDLE_ORDER = ("fetched_at", "archive_path", "member_no")
 ABSENT, ALL = "(none)", "(all)"
 
 
-def bundle_files(members: DataFrame) -> DataFrame:
-    """The files among unpacked bundle rows, decoded."""
-    files = members.where(F.isnull("reason"))
-    return files.select("path", decode_utf8(F.col("content")).alias("rdf_xml"), *BUNDLE_ORDER)
-
-
-def unreadable_bundles(members: DataFrame) -> DataFrame:
-    """The bundles among unpacked bundle rows that could not be read, with the reason."""
-    return members.where(F.isnotnull("reason")).select("archive_path", "fetched_at", "reason")
-
-
 def latest_files(members: DataFrame) -> DataFrame:
-    """The current version of each file that the unpacked bundles bring."""
-    return last_per_key(bundle_files(members), ["path"], BUNDLE_ORDER)
+    """The current version of each file among the members of unpacked bundles."""
+    return last_per_key(_decoded(members), ["path"], BUNDLE_ORDER)
 
 
 def overlay_bundles(tree: DataFrame, members: DataFrame) -> DataFrame:
-    """Lay unpacked bundles over the tree.
+    """Lay the members of unpacked bundles over the tree.
 
     Each file keeps the `BUNDLE_ORDER` columns of its bundle, null if it came from none. A tree that
     has them can take further bundles in any order.
     """
-    versions = bundle_files(members).unionByName(tree, allowMissingColumns=True)
+    versions = _decoded(members).unionByName(tree, allowMissingColumns=True)
     return last_per_key(versions, ["path"], BUNDLE_ORDER)
 
 
@@ -199,3 +188,7 @@ def text_subjects(tree: DataFrame) -> DataFrame:
         .where(~F.col("ebook.has_type") | F.array_contains("ebook.types", "Text"))
         .select(F.col("id").alias("book_id"), listed.alias("subjects"))
     )
+
+
+def _decoded(members: DataFrame) -> DataFrame:
+    return members.select("path", decode_utf8(F.col("content")).alias("rdf_xml"), *BUNDLE_ORDER)

@@ -1,5 +1,6 @@
 """The English books of an archive, as most jobs start from them."""
 
+import logging
 from collections.abc import Callable
 from functools import cached_property
 
@@ -9,18 +10,22 @@ from shelfgrade.operators.catalog import filter_language, project_catalog
 from shelfgrade.operators.copies import Measure, catalog_copies, measure_books, select_texts
 from shelfgrade.operators.reports import book_report
 from shelfgrade.operators.scoring import score_texts
-from shelfgrade.operators.syllables import Hyphenator, SyllableCounter
+from shelfgrade.operators.syllables import Hyphenator, SyllableCounter, VowelGroups
 from shelfgrade.sources.archive import Archive
 
+logger = logging.getLogger(__name__)
+
 
 class Corpus(Archive):
     """An archive, with its catalog, stored texts and hyphenation dictionary wired together."""
 
     @cached_property
-    def hyphenator(self) -> Hyphenator:
-        """The syllable counter for the archive's own dictionary."""
-        exceptions = self.read("hyphen_exceptions", required=False)
-        return Hyphenator(self.read("hyphen_patterns"), exceptions)
+    def syllables(self) -> SyllableCounter:
+        """Hyphenation by the archive's dictionary, or vowel groups if it has none."""
+        if not self.has("hyphen_patterns"):
+            logger.warning("%s has no hyphenation patterns; counting vowel groups instead", self.root)
+            return VowelGroups()
+        return Hyphenator(self.read("hyphen_patterns"), self.read("hyphen_exceptions", required=False))
 
     @cached_property
     def english(self) -> DataFrame:
@@ -41,7 +46,7 @@ class Corpus(Archive):
 
     def scored(self, score: Callable[[DataFrame, SyllableCounter], DataFrame] = score_texts) -> DataFrame:
         """Like `measured`, for a measure that needs syllables; by default the five usual columns."""
-        return self.measured(lambda texts: score(texts, self.hyphenator))
+        return self.measured(lambda texts: score(texts, self.syllables))
 
     def titled(self, books: DataFrame) -> DataFrame:
         """Add ``book_title`` and ``author`` to measured books."""

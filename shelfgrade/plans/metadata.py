@@ -11,7 +11,7 @@ from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.bundles import expand_archives
 from shelfgrade.sources.storage import write_table
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.workspace import materialize, scratch_folder
+from shelfgrade.workspace import scratch_folder, side_by_side
 
 _MERGED_TREE = "path string, archive_path string, rdf_xml string, fetched_at timestamp, member_no bigint"
 
@@ -34,9 +34,13 @@ def unpack_metadata_feed(spark: SparkSession, input_root: str, output_root: str
     needed = not archive.has("feed_archives") and table.last_version() < 0
     unpacked_before = table.latest().where(F.isnotnull("archive_path"))
     tree = archive.read("rdf_files", required=needed).unionByName(unpacked_before, allowMissingColumns=True)
-    members = materialize(expand_archives(archive.spread("feed_archives", required=False)))
-    write_table(metadata.unreadable_bundles(members), f"{output_root}/unreadable_bundles")
-    return table.write(metadata.overlay_bundles(tree, members)).select("path", "archive_path", "rdf_xml")
+    members, unreadable = expand_archives(archive.spread("feed_archives", required=False))
+    merged, _ = side_by_side(
+        spark,
+        lambda: table.write(metadata.overlay_bundles(tree, members)),
+        lambda: write_table(unreadable, f"{output_root}/unreadable_bundles"),
+    )
+    return merged.select("path", "archive_path", "rdf_xml")
 
 
 def parse_rdf_books(spark: SparkSession, input_root: str) -> DataFrame:
@@ -56,8 +60,8 @@ def book_records(spark: SparkSession, input_root: str, site: str = DOWNLOAD_SITE
 def metadata_changes(spark: SparkSession, input_root: str, site: str = DOWNLOAD_SITE) -> DataFrame:
     """Show which catalog fields the fetched bundles change. Only the files that they bring are parsed."""
     archive = Archive(spark, input_root)
-    sent = materialize(metadata.latest_files(expand_archives(archive.spread("feed_archives"))))
-    replaced = archive.read("rdf_files").join(sent, "path", "left_semi")
+    sent = metadata.latest_files(expand_archives(archive.spread("feed_archives")).files)
+    replaced = archive.spread("rdf_files").join(sent, "path", "left_semi")
     old, new = (metadata.book_records(tree, site=site) for tree in (replaced, sent))
     return metadata.record_changes(old, new)
 

@@ -25,4 +25,4 @@ def reading_ladders(spark: SparkSession, input_root: str) -> DataFrame:
 def similar_books_at_level(spark: SparkSession, input_root: str, places: int = 5) -> DataFrame:
     """Suggest for each book others on a similar topic that are within one grade of it."""
     corpus = Corpus(spark, input_root)
-    return topics.similar_books(corpus.texts().select("book_id", "text"), corpus.hyphenator, places)
+    return topics.similar_books(corpus.texts().select("book_id", "text"), corpus.syllables, places)

@@ -1,7 +1,6 @@
 """Reports on the scored corpus."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfgrade.functions.layout import header_title
 from shelfgrade.operators import identities, reports
@@ -11,7 +10,7 @@ from shelfgrade.operators.publishing import UNKNOWN_LANGUAGE
 from shelfgrade.operators.scoring import count_sentences_and_words
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.plans.scoring import score_corpus
-from shelfgrade.sources.results import register_results
+from shelfgrade.sources.results import register_results, scored_books
 from shelfgrade.workspace import scratch_folder
 
 DECILES = tuple(range(10, 100, 10))
@@ -22,8 +21,7 @@ def book_report(spark: SparkSession, input_root: str, output_root: str | None =
     output_root = output_root or scratch_folder(spark, "results")
     score_corpus(spark, input_root, output_root)
     register_results(spark, output_root)
-    books = spark.table("reading_difficulty").withColumn("book_id", F.col("id").cast("long"))
-    return reports.book_report(spark.table("catalog"), books.drop("id"))
+    return reports.book_report(spark.table("catalog"), scored_books(spark.table("reading_difficulty")))
 
 
 def corpus_totals(spark: SparkSession, input_root: str) -> DataFrame:

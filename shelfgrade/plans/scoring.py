@@ -56,7 +56,7 @@ def score_corpus(
         output_root = f"{output_root}/mini"
         tsv.write_catalog_tsv(mini_catalog(raw), f"{output_root}/catalog_mini.tsv")
         raw = tsv.read_catalog_tsv(spark, f"{output_root}/catalog_mini.tsv")
-    return write_results(raw, corpus.spread("book_texts"), corpus.hyphenator, output_root)
+    return write_results(raw, corpus.spread("book_texts"), corpus.syllables, output_root)
 
 
 def score_mini_catalog(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
@@ -74,16 +74,14 @@ def rescore_changed_books(
     """
     corpus = Corpus(spark, input_root)
     output_root = output_root or scratch_folder(spark, "results")
-    copies, texts = corpus.copies(), corpus.spread("book_texts")
-    table = VersionedTable(
-        spark, f"{output_root}/rescored/reading_difficulty", results.READING_DIFFICULTY
-    )
+    table = VersionedTable(spark, f"{output_root}/rescored/reading_difficulty", results.READING_DIFFICULTY)
     if table.last_version() < 0:
-        table.write(results.score_rows(scoring.score_books(copies, texts, corpus.hyphenator)))
+        table.write(results.score_rows(corpus.scored()))
+    old, texts, arrivals = table.latest(), corpus.read("book_texts"), corpus.read("text_arrivals")
     rescored = changes.rescore_touched_books(
-        copies, texts, corpus.read("text_arrivals"), corpus.hyphenator
+        results.scored_books(old), corpus.copies(), texts, arrivals, corpus.syllables
     )
-    merged = materialize(changes.merge_scores(table.latest(), results.score_rows(rescored)))
+    merged = materialize(changes.merge_scores(old, results.score_rows(rescored)))
     table.write(merged.where(F.col("change") != "deleted"))
     return merged.select("id", "change", *SCORE_COLUMNS)
 
@@ -91,7 +89,7 @@ def rescore_changed_books(
 def revision_score_drift(spark: SparkSession, input_root: str) -> DataFrame:
     """Show how each new revision of a text moves its length and its grade."""
     corpus = Corpus(spark, input_root)
-    return changes.revision_drift(corpus.spread("text_arrivals"), corpus.hyphenator)
+    return changes.revision_drift(corpus.spread("text_arrivals"), corpus.syllables)
 
 
 def join_text_counts(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
@@ -100,7 +98,7 @@ def join_text_counts(spark: SparkSession, input_root: str, output_root: str | No
     output_root = output_root or scratch_folder(spark, "counts")
     keys = ["object_key", "id"]
     texts = corpus.spread("book_texts").withColumn("id", id_from_path("name")).select(*keys, "text")
-    counted = materialize(scoring.count_texts(texts.where(F.isnotnull("text")), corpus.hyphenator))
+    counted = materialize(scoring.count_texts(texts.where(F.isnotnull("text")), corpus.syllables))
     writes = (
         partial(write_table, counted.select(*keys, name), f"{output_root}/{name}") for name in COUNT_COLUMNS
     )
@@ -118,7 +116,7 @@ def score_variant_only_books(spark: SparkSession, input_root: str) -> DataFrame:
     corpus = Corpus(spark, input_root)
     english = filter_language(book_records(corpus.spread("rdf_files")))
     texts = variant_only_texts(corpus.read("mirror_files"), english)
-    return scoring.score_texts(texts, corpus.hyphenator)
+    return scoring.score_texts(texts, corpus.syllables)
 
 
 def score_standard_flesch(spark: SparkSession, input_root: str) -> DataFrame:

@@ -15,7 +15,7 @@ def word_syllables(spark: SparkSession, input_root: str) -> DataFrame:
     """Count the occurrences and the hyphenation pieces of every distinct token in the store."""
     corpus = Corpus(spark, input_root)
     tokens = vocabulary.token_vocabulary(corpus.spread("book_texts"))
-    return corpus.hyphenator.count(tokens, "word", "syllables")
+    return corpus.syllables.count(tokens, "word", "syllables")
 
 
 def pattern_usage(spark: SparkSession, input_root: str) -> DataFrame:
@@ -30,7 +30,7 @@ def propose_hyphen_exceptions(spark: SparkSession, input_root: str) -> DataFrame
     """List the words of the English books that hyphenation miscounts, and what correcting them gains."""
     corpus = Corpus(spark, input_root)
     words = vocabulary.word_vocabulary(corpus.texts())
-    return dictionary.miscounted_words(words, corpus.read("word_divisions"), corpus.hyphenator)
+    return dictionary.miscounted_words(words, corpus.read("word_divisions"), corpus.syllables)
 
 
 def word_frequencies(spark: SparkSession, input_root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def word_frequencies(spark: SparkSession, input_root: str) -> DataFrame:
 def hard_word_glossary(spark: SparkSession, input_root: str, size: int = 10) -> DataFrame:
     """List for each book the long words that a reader meets most often."""
     corpus = Corpus(spark, input_root)
-    return vocabulary.hard_word_glossary(corpus.texts(), corpus.hyphenator, size)
+    return vocabulary.hard_word_glossary(corpus.texts(), corpus.syllables, size)
 
 
 def approx_vocabulary_growth(spark: SparkSession, input_root: str) -> DataFrame:

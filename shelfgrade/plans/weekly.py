@@ -77,7 +77,7 @@ class WeeklyRun:
     def score(self) -> None:
         """Write the result tables from the published catalog and texts."""
         texts = self.inputs.store(self.store_root).read()
-        write_results(self._published_catalog(), texts, self.inputs.hyphenator, self.output_root)
+        write_results(self._published_catalog(), texts, self.inputs.syllables, self.output_root)
 
     def _published_catalog(self) -> DataFrame:
         return tsv.read_catalog_tsv(self.inputs.spark, f"{self.store_root}/catalog.tsv")

@@ -98,6 +98,8 @@ class Archive:
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Follow a Parquet table as a stream: each file that appears in its folder is a delivery."""
+        if not self.has_table(name):
+            raise FileNotFoundError(f"{self.root} has no {name}.parquet")
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
         # By default a file is ignored if it is dated a week before the newest one.
         reader = reader.option("maxFileAge", "36500d")

@@ -6,10 +6,16 @@ import tarfile
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfgrade.operators.joins import broadcast_if_small
+from shelfgrade.workspace import materialize
+
+_ORIGIN = ["archive_path", "fetched_at"]
 _MEMBERS = (
     "archive_path string, fetched_at timestamp, member_no bigint, path string, content binary, "
     "reason string"
@@ -35,19 +41,31 @@ _DAMAGE = (
 )
 
 
-def expand_archives(archives: DataFrame) -> DataFrame:
-    """One row for each regular file in each bundle, numbered in ``member_no``.
+class Unpacked(NamedTuple):
+    """What bundles hold. Both tables start with ``archive_path`` and ``fetched_at``."""
+
+    # ``member_no``, ``path`` and ``content`` of each regular file in a sound bundle.
+    files: DataFrame
+    # The ``reason`` for each bundle that cannot be read to its end; it gives none of its files.
+    unreadable: DataFrame
+
 
-    A bundle that cannot be read to its end gives none of its files, but one row with a ``reason``.
-    Bundles are unpacked in parallel. A single one is a compressed stream, which cannot be split, so
-    its task passes the files on in small batches and leaves all parsing to later stages.
+def expand_archives(archives: DataFrame) -> Unpacked:
+    """Unpack all bundles in parallel, reading each of them once.
+
+    A bundle is a compressed stream, which cannot be split. Its task only passes the files on, in
+    small batches, to be spread over the cluster. Those of a damaged bundle are taken out afterwards.
     """
-    return archives.select("archive_path", "fetched_at", "content").mapInArrow(_expand, _MEMBERS)
+    members = archives.select(*_ORIGIN, "content").mapInArrow(_expand, _MEMBERS)
+    rows = materialize(members.repartition("archive_path", "member_no"))
+    unreadable = rows.where(F.isnotnull("reason")).select(*_ORIGIN, "reason")
+    damaged = broadcast_if_small(unreadable.select("archive_path"))
+    return Unpacked(rows.join(damaged, "archive_path", "left_anti").drop("reason"), unreadable)
 
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        origins = batch.select(["archive_path", "fetched_at"])
+        origins = batch.select(_ORIGIN)
         rows, size = [], 0
         for index, bundle in enumerate(batch.column("content")):
             for member_no, path, content, reason in _bundle_rows(bundle.as_py()):
@@ -69,15 +87,11 @@ def _to_batch(origins: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _bundle_rows(bundle: bytes) -> Iterator[tuple]:
-    """Read a bundle once to prove it whole, so that its files never have to be held back."""
     try:
-        for _ in _regular_files(bundle):
-            pass
+        for member_no, (path, content) in enumerate(_regular_files(bundle), 1):
+            yield member_no, path, content, None
     except _DAMAGE as error:
         yield None, None, None, f"{type(error).__name__}: {error}"
-        return
-    for member_no, (path, content) in enumerate(_regular_files(bundle), 1):
-        yield member_no, path, content, None
 
 
 def _regular_files(bundle: bytes) -> Iterator[tuple[str, bytes]]:

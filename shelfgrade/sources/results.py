@@ -21,6 +21,11 @@ def score_rows(books: DataFrame) -> DataFrame:
     return conform(books.withColumn("id", F.col("book_id").cast("string")), READING_DIFFICULTY)
 
 
+def scored_books(rows: DataFrame) -> DataFrame:
+    """The reverse of `score_rows`: the table's rows with a numeric ``book_id``."""
+    return rows.withColumn("book_id", F.col("id").cast("long")).drop("id")
+
+
 def write_scores(books: DataFrame, root: str) -> DataFrame:
     """Overwrite the table ``reading_difficulty`` below ``root`` and return it as read back."""
     return write_table(score_rows(books), f"{root}/reading_difficulty")

@@ -1,6 +1,6 @@
 """Pairing texts with catalog records when the two arrive on separate streams, in either order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.weeks import MICROS_PER_HOUR
@@ -62,11 +62,16 @@ def stream_match_catalog(
 def _match_around(new: DataFrame, events: DataFrame) -> DataFrame:
     """Match the arrivals within one window of a new event, against the records within two."""
     moment = F.unix_micros("received_at")
-    spans = new.groupBy("location").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
-    windows_away = F.greatest(F.col("first") - moment, moment - F.col("last")) / (
-        MATCH_WINDOW_HOURS * MICROS_PER_HOUR
-    )
+    span = (F.min(moment).alias("first"), F.max(moment).alias("last"))
+    # As constants, the bounds of the whole batch let Parquet skip the older history.
+    recent = events.where(_within(2, *(F.lit(bound).cast("long") for bound in new.agg(*span).first())))
     identity = F.struct("arrival_id", "batch_path", "record_no")
-    nearby = materialize(lookup(events, spans, ["location"], salt_by=identity).where(windows_away <= 2))
-    is_arrival = F.isnotnull("arrival_id")
-    return nearest_records(nearby.where(is_arrival & (windows_away <= 1)), nearby.where(~is_arrival))
+    located = lookup(recent, new.groupBy("location").agg(*span), ["location"], salt_by=identity)
+    first, last, is_arrival = F.col("first"), F.col("last"), F.isnotnull("arrival_id")
+    nearby = materialize(located.where(_within(2, first, last)))
+    return nearest_records(nearby.where(is_arrival & _within(1, first, last)), nearby.where(~is_arrival))
+
+
+def _within(windows: int, first: Column, last: Column) -> Column:
+    margin = windows * MATCH_WINDOW_HOURS * MICROS_PER_HOUR
+    return F.col("received_at").between(F.timestamp_micros(first - margin), F.timestamp_micros(last + margin))

@@ -10,7 +10,7 @@ from shelfgrade.sources.bundles import expand_archives
 from shelfgrade.sources.storage import spread
 from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.streaming.runner import MergedTable, run_available
-from shelfgrade.workspace import materialize, scratch_folder
+from shelfgrade.workspace import scratch_folder
 
 _RECORDS = (
     "id bigint, fetched_at timestamp, archive_path string, member_no bigint, status string, "
@@ -36,8 +36,8 @@ def stream_metadata_records(
     quarantine = VersionedTable(spark, f"{output_root}/unreadable_bundles", _UNREADABLE)
 
     def handle(bundles: DataFrame, batch: int) -> None:
-        members = materialize(expand_archives(spread(bundles)))
-        quarantine.write(metadata.unreadable_bundles(members), batch)
+        members, unreadable = expand_archives(spread(bundles))
+        quarantine.write(unreadable, batch)
         table.upsert(metadata.book_records(metadata.latest_files(members), site=site), batch)
 
     run_available(Archive(spark, input_root).stream("feed_archives"), output_root, handle)

@@ -43,7 +43,7 @@ def refresh_scores(texts: DataFrame, corpus: Corpus, output_root: str) -> DataFr
     )
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        books = score_books(corpus.copies(), spread(arrived), corpus.hyphenator)
+        books = score_books(corpus.copies(), spread(arrived), corpus.syllables)
         table.upsert(score_rows(books), batch)
 
     run_available(texts, output_root, handle)
@@ -65,7 +65,7 @@ def stream_latest_scores(
 
     def handle(arrivals: DataFrame, batch: int) -> None:
         quarantine.write(failed_arrivals(arrivals), batch)
-        table.upsert(score_texts(spread(arrivals).where(is_change()), corpus.hyphenator), batch)
+        table.upsert(score_texts(spread(arrivals).where(is_change()), corpus.syllables), batch)
 
     run_available(corpus.stream("text_arrivals"), output_root, handle)
     return table.merge().where(F.col("action") == "put").drop("action")

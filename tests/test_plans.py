@@ -51,7 +51,7 @@ def test_texts_are_read_once_hyphenated_once_and_never_shuffled(spark, handmade,
 
 def test_scoring_a_table_of_texts_needs_no_shuffle(spark, handmade, nodes):
     corpus = Corpus(spark, handmade)
-    assert not nodes(score_bodies(corpus.read("book_texts"), corpus.hyphenator), "Exchange")
+    assert not nodes(score_bodies(corpus.read("book_texts"), corpus.syllables), "Exchange")
     assert not nodes(score_texts(corpus.read("book_texts"), VowelGroups()), r"(?:Exchange|\w+Python)")
 
 

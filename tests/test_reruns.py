@@ -111,6 +111,12 @@ def test_scoring_twice_gives_the_same_tables_and_reports_missing_texts(spark, ha
     assert_same_rows(missing, expected)
 
 
+def test_an_archive_without_patterns_is_scored_by_vowel_groups(spark, tmp_path, caplog):
+    root = write_archive(tmp_path, raw_catalog=TABLES["raw_catalog"], book_texts=TABLES["book_texts"])
+    nations = scoring.score_corpus(spark, root).where("id = '-5'").first()
+    assert nations.syllables_count == 12 * 2 + 1 and "no hyphenation patterns" in caplog.text
+
+
 def test_an_unknown_mode_is_refused(spark, handmade):
     with pytest.raises(ValueError, match="mode"):
         scoring.score_corpus(spark, handmade, mode="quick")

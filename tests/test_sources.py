@@ -104,15 +104,15 @@ def test_a_bundle_that_is_damaged_anywhere_gives_only_a_reason(spark):
         "wrong checksum": zipped(tar, zipfile.ZIP_STORED).replace(b"first", b"fir5t"),
     }
     rows = [(name, day(0), content) for name, content in {**damaged, "sound": zipped(tar)}.items()]
-    members = bundles.expand_archives(spark.createDataFrame(rows, TABLES["feed_archives"]))
-    expected = [(name, None, True) for name in damaged] + [("sound", "a", False), ("sound", "b", False)]
-    assert_same_rows(members.select("archive_path", "path", F.isnotnull("reason")), expected)
+    files, unreadable = bundles.expand_archives(spark.createDataFrame(rows, TABLES["feed_archives"]))
+    assert_same_rows(files.select("archive_path", "path"), [("sound", "a"), ("sound", "b")])
+    assert_same_rows(unreadable.dropna().select("archive_path"), [(name,) for name in damaged])
 
 
 def test_a_large_bundle_comes_out_whole_and_in_order(spark):
     files = [(f"{'deep/' * 30}{n}", bytes([n]) * 1_000_000) for n in range(1, 41)]
     archives = spark.createDataFrame([("large", day(0), bundle(*files))], TABLES["feed_archives"])
-    members = bundles.expand_archives(archives).select("member_no", "path", F.length("content"))
+    members = bundles.expand_archives(archives).files.select("member_no", "path", F.length("content"))
     assert_same_rows(members, [(n, path, 1_000_000) for n, (path, _) in enumerate(files, 1)])
 
 
