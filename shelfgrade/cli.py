@@ -41,6 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
             flag = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+        command.add_argument(
+            "--conf", metavar="KEY=VALUE", action="append", default=[], help="set a Spark option"
+        )
     return parser
 
 
@@ -48,9 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(argv))
     job, target = options.pop("job"), options.pop("save")
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfgrade").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(settings), **options)
     if target:
         result.write.parquet(target)
     else:

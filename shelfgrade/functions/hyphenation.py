@@ -1,6 +1,7 @@
 """Counting hyphenation pieces where the text lies, one Arrow batch at a time."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# TeX's margins: a break needs this many characters before it and after it.
-LEFT_MARGIN = 2
-RIGHT_MARGIN = 3
-
 # Rows of letters, gap and weight.
 Patterns = Sequence[tuple[str, int, int]]
 
@@ -19,18 +16,29 @@ _WORDS_PER_CHUNK = 8192
 _ROOT = 1
 
 
+class Margins(NamedTuple):
+    """How many characters of the token a break needs before it and after it."""
+
+    left: int
+    right: int
+
+
+TEX_MARGINS = Margins(left=2, right=3)
+
+
 class PatternTrie:
     """Liang's patterns as arrays, so that NumPy can match at every character at once.
 
     State 0 means that no pattern goes on, and symbol 0 stands for any character that no pattern has.
     """
 
-    def __init__(self, patterns: Patterns, exceptions: Mapping[str, int]):
+    def __init__(self, patterns: Patterns, exceptions: Mapping[str, int], margins: Margins = TEX_MARGINS):
         prefixes = {text[:end] for text, _, _ in patterns for end in range(1, len(text) + 1)}
         states = {prefix: state for state, prefix in enumerate(["", *sorted(prefixes)], _ROOT)}
         alphabet = sorted({ord(prefix[-1]) for prefix in prefixes})
 
         self.exceptions = dict(exceptions)
+        self.margins = margins
         self.symbols = np.zeros(max(alphabet, default=0) + 2, np.int32)
         self.symbols[alphabet] = np.arange(1, len(alphabet) + 1)
         self.steps = np.zeros((len(states) + 1, len(alphabet) + 1), np.int32)
@@ -69,8 +77,8 @@ class PatternTrie:
         # Each word stands between two dots and before a space, which ends every match.
         breaks = np.cumsum(self._gap_weights("." + ". .".join(words) + ". ") & 1)
         ends = np.cumsum(lengths + 3) - 2
-        before_first = ends - lengths + LEFT_MARGIN - 1
-        last = np.maximum(ends - RIGHT_MARGIN, before_first)
+        before_first = ends - np.maximum(lengths - self.margins.left + 1, 0)
+        last = np.maximum(ends - self.margins.right, before_first)
         pieces = 1 + breaks[last] - breaks[before_first]
         return list(map(self.exceptions.get, words, pieces.tolist()))
 

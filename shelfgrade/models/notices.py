@@ -1,9 +1,9 @@
 """Finding licence headers and footers in the books that have no marker lines.
 
 Books with both markers show which words belong to notices and which to bodies. That gives each word
-a log-odds score, as in naive Bayes. In an unmarked book, the header is then the run of first lines
-with the highest total score, and the footer likewise from the end. Judging words, not whole lines,
-also finds a notice that was wrapped differently.
+a log-odds score, as in naive Bayes. An unmarked book is then cut where the scores of the lines before
+and after its body add up to the most. Judging words, not whole lines, also finds a notice that was
+wrapped differently.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,37 +12,40 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.arrays import once
 from shelfgrade.functions.layout import cut_at_markers, markers_found
 from shelfgrade.functions.scores import SCORE_COLUMNS
-from shelfgrade.functions.text import letter_words, trim_space
-from shelfgrade.operators.joins import lookup
+from shelfgrade.functions.text import letter_runs, letter_words, trim_space
 from shelfgrade.operators.passages import with_full_grade
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
+from shelfgrade.scaling.joins import lookup
 from shelfgrade.workspace import materialize
 
 # In a line such as "Title: ...", the label belongs to the notice but the value to the book.
 _LABELLED_LINE = r"(?md)^(\x{FEFF}?\p{Lu}\p{L}*+(?: \p{L}++)?:) .*"
-# A word is typical of notices if at least one marked book in this many has it in one.
-_TYPICAL_ONE_IN = 200
+# A word belongs to the notices' vocabulary if it is more than one in this many of their words.
+_RECURRING_ONE_IN = 100_000
 # What every other word counts against a line being part of a notice.
 _ORDINARY_WORD_SCORE = -3.0
 
 
 def notice_word_scores(marked: DataFrame) -> DataFrame:
-    """``(word, score)`` for the words that are typical of the headers and footers in ``parts``."""
-    notice = _distinct_words(F.concat_ws("\n", "parts.header", "parts.footer"))
-    # Every book also counts the empty word once, which yields the number of books in the same pass.
-    sides = F.array(_distinct_words(F.col("parts.body")), F.array_append(notice, ""))
-    counts = materialize(
-        marked.select(F.posexplode(sides).alias("in_notice", "words"))
-        .select("in_notice", F.explode("words").alias("word"))
+    """``(word, score)`` for the words that recur in the headers and footers in ``parts``.
+
+    The score compares a word's rate in notices with its rate in bodies, so everyday words are neutral.
+    """
+    notice = F.regexp_replace(F.concat_ws("\n", "parts.header", "parts.footer"), _LABELLED_LINE, "$1")
+    spellings = (
+        marked.select(F.posexplode(F.array("parts.body", notice)).alias("in_notice", "text"))
+        .select("in_notice", F.explode(letter_runs("text")).alias("word"))
         .groupBy("word")
         .agg(F.sum("in_notice").alias("notices"), F.sum(1 - F.col("in_notice")).alias("bodies"))
-        .where(F.col("notices") > F.col("bodies"))
     )
-    books = counts.agg(F.max("notices")).scalar()
-    typical = counts.where((F.col("notices") > 1) & (F.col("notices") * _TYPICAL_ONE_IN >= books))
-    score = F.log((F.col("notices") + 1) / (F.col("bodies") + 1))
-    return typical.where(F.col("word") != "").select("word", score.alias("score"))
+    sums = [F.sum(side).alias(side) for side in ("notices", "bodies")]
+    counts = materialize(spellings.groupBy(F.lower("word").alias("word")).agg(*sums))
+    totals = counts.agg(*sums).fillna(0).first()
+    notices, bodies = F.col("notices"), F.col("bodies")
+    score = F.log((notices + 1) / (totals.notices + 1)) - F.log((bodies + 1) / (totals.bodies + 1))
+    recurring = counts.where(notices > max(1, totals.notices / _RECURRING_ONE_IN))
+    return recurring.select("word", score.alias("score"))
 
 
 def cut_notices(books: DataFrame, word_scores: DataFrame) -> DataFrame:
@@ -62,17 +65,14 @@ def cut_notices(books: DataFrame, word_scores: DataFrame) -> DataFrame:
         .groupBy("book_id")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "score"))).alias("evidence"))
     )
-    lines, header, footer = F.size("lines"), F.col("header_lines"), F.col("footer_lines")
-    after_header = F.filter("evidence", lambda line: line["line_no"] >= header)
-    header_end = F.when(F.isnull("parts.header"), _end_of_best_run(F.col("evidence")))
-    footer_start = F.when(F.isnull("parts.footer"), _end_of_best_run(F.reverse(after_header)))
-    body = trim_space(F.array_join(F.slice("lines", header + 1, lines - header - footer), "\n"))
+    first, beyond = F.col("span.first"), F.col("span.beyond")
+    body = trim_space(F.array_join(F.slice("lines", first + 1, beyond - first), "\n"))
     return (
         books.join(evidence, "book_id", "left")
-        .withColumn("header_lines", F.coalesce(header_end + 1, F.lit(0)))
-        .withColumn("footer_lines", F.coalesce(lines - footer_start, F.lit(0)))
+        .withColumn("span", once(_likeliest_body()))
+        .withColumns({"header_lines": first, "footer_lines": F.size("lines") - beyond})
         .withColumn("body", once(body))
-        .drop("parts", "lines", "evidence")
+        .drop("parts", "lines", "evidence", "span")
     )
 
 
@@ -81,7 +81,7 @@ def rescore_unmarked(books: DataFrame, syllables: SyllableCounter) -> DataFrame:
     parted = books.withColumn("parts", once(cut_at_markers("text"))).withColumn(
         "markers", markers_found(F.col("parts"))
     )
-    word_scores = materialize(notice_word_scores(parted.where(F.col("markers") == "both")))
+    word_scores = notice_word_scores(parted.where(F.col("markers") == "both"))
     cut = cut_notices(materialize(parted.where(F.col("markers") != "both")), word_scores)
     scored = score_texts(with_full_grade(cut, syllables), syllables, "body")
     return scored.select(
@@ -93,17 +93,28 @@ def _distinct_words(text: Column) -> Column:
     return F.array_distinct(letter_words(F.regexp_replace(text, _LABELLED_LINE, "$1")))
 
 
-def _end_of_best_run(evidence: Column) -> Column:
-    """The line at which the running score is highest; null if it never rises above zero."""
+def _likeliest_body() -> Column:
+    """The run of lines with the lowest total score, from line ``first`` up to ``beyond``.
 
-    def state(total: Column, best: Column, line_no: Column) -> Column:
-        return F.struct(total.alias("total"), best.alias("best"), line_no.alias("line_no"))
-
-    def extend(run: Column, line: Column) -> Column:
-        total = run["total"] + line["score"]
-        return F.when(total > run["best"], state(total, total, line["line_no"])).otherwise(
-            state(total, run["best"], run["line_no"])
+    One pass over the ``evidence`` keeps the best run that is still open and the best finished one
+    (Kadane's algorithm). A side that has its marker is not cut.
+    """
+    end = F.size("lines")
+
+    def run(score: Column, first: Column, beyond: Column) -> Column:
+        return F.struct(score.alias("score"), first.alias("first"), beyond.alias("beyond"))
+
+    def take_line(runs: Column, line: Column) -> Column:
+        ongoing, best, number = runs[0], runs[1], line["line_no"]
+        may_end_here = F.isnull("parts.footer") | (number == end)
+        ended = run(ongoing["score"], ongoing["first"], number)
+        extended = run(ongoing["score"] + line["score"], ongoing["first"], end)
+        is_header = F.isnull("parts.header") & (extended["score"] > 0)
+        return F.array(
+            F.when(is_header, run(F.lit(0.0), number + 1, end)).otherwise(extended),
+            F.when(may_end_here & (ended["score"] <= best["score"]), ended).otherwise(best),
         )
 
-    start = state(F.lit(0.0), F.lit(0.0), F.lit(None).cast("int"))
-    return F.aggregate(evidence, start, extend)["line_no"]
+    closing = F.array(F.struct(end.alias("line_no"), F.lit(0.0).alias("score")))
+    start = F.array(*(run(F.lit(score), F.lit(0), end) for score in (0.0, float("inf"))))
+    return F.aggregate(F.coalesce(F.concat("evidence", closing), closing), start, take_line)[1]

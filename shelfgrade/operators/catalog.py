@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.operators.picking import first_per_key, last_per_key, nulls_last
-from shelfgrade.operators.windows import following, previous, rows_before, sliced_window
+from shelfgrade.scaling.picking import first_per_key, last_per_key, nulls_last
+from shelfgrade.scaling.windows import following, previous, rows_before, sliced_window
 from shelfgrade.sources.schemas import RAW_CATALOG_COLUMNS
 
 ENGLISH = "en"

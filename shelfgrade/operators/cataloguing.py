@@ -13,8 +13,8 @@ from shelfgrade.functions.paths import (
     parse_digits,
 )
 from shelfgrade.functions.records import RECORD_FIELDS
-from shelfgrade.operators.joins import broadcast_if_small, lookup
-from shelfgrade.operators.picking import first_per_key
+from shelfgrade.scaling.joins import broadcast_if_small, lookup
+from shelfgrade.scaling.picking import first_per_key
 from shelfgrade.sources.schemas import RAW_CATALOG_COLUMNS
 from shelfgrade.workspace import materialize
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.paths import copy_preference
 from shelfgrade.functions.scores import COUNT_COLUMNS, SCORE_COLUMNS
-from shelfgrade.operators.joins import broadcast_if_small, lookup
-from shelfgrade.operators.picking import first_per_key, last_per_key
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
-from shelfgrade.operators.windows import previous, rows_before, sliced_window
+from shelfgrade.scaling.joins import broadcast_if_small, lookup
+from shelfgrade.scaling.picking import first_per_key, last_per_key
+from shelfgrade.scaling.windows import previous, rows_before, sliced_window
 from shelfgrade.workspace import materialize
 
 # Of several changes to a location, the greatest by these columns holds.

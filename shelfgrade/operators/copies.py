@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.paths import copy_preference, id_from_path, is_superseded, store_key
 from shelfgrade.functions.text import is_blank
-from shelfgrade.operators.joins import fits_broadcast, skip_unwanted
-from shelfgrade.operators.picking import first_per_key
+from shelfgrade.scaling.joins import fits_broadcast, skip_unwanted
+from shelfgrade.scaling.picking import first_per_key
 
 # Replaces the column ``text`` by a few narrow ones, row by row, and keeps all other columns.
 Measure = Callable[[DataFrame], DataFrame]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.text import is_blank
 from shelfgrade.functions.titles import edition_title
-from shelfgrade.operators.components import linked_groups
-from shelfgrade.operators.joins import salted_join
+from shelfgrade.scaling.components import linked_groups
+from shelfgrade.scaling.joins import salted_join
 from shelfgrade.workspace import materialize
 
 

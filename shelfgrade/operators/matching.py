@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.weeks import MICROS_PER_HOUR
 from shelfgrade.operators.catalog import RECORD_ORDER
-from shelfgrade.operators.picking import last_per_key
-from shelfgrade.operators.windows import following, previous, sliced_window
+from shelfgrade.scaling.picking import last_per_key
+from shelfgrade.scaling.windows import following, previous, sliced_window
 
 MATCH_WINDOW_HOURS = 14 * 24
 

@@ -15,7 +15,7 @@ from shelfgrade.functions.records import (
     extract_weblink,
     has_incomplete_creator,
 )
-from shelfgrade.operators.picking import last_per_key
+from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.sources.rdf import read_rdf
 
 # Of several versions of a file, the greatest by these columns is the current one.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.encoding import decode_utf8, text_digest
 from shelfgrade.functions.paths import store_key
-from shelfgrade.operators.joins import broadcast_if_small, skip_unwanted
-from shelfgrade.operators.picking import first_per_key, nulls_last
+from shelfgrade.scaling.joins import broadcast_if_small, skip_unwanted
+from shelfgrade.scaling.picking import first_per_key, nulls_last
 from shelfgrade.workspace import materialize
 
 UNKNOWN_LANGUAGE = "unknown"

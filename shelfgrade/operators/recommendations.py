@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.arrays import last_item
-from shelfgrade.operators.joins import lookup, salted_join
-from shelfgrade.operators.picking import first_per_key, top_per_key
-from shelfgrade.operators.windows import following, sliced_window, sum_before
+from shelfgrade.scaling.joins import lookup, salted_join
+from shelfgrade.scaling.picking import first_per_key, top_per_key
+from shelfgrade.scaling.windows import following, sliced_window, sum_before
 from shelfgrade.workspace import materialize
 
 # How much harder the next book should be, in grades.

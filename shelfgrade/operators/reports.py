@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfgrade.functions import scores
 from shelfgrade.functions.titles import bare_title, work_title
 from shelfgrade.functions.weeks import week_start
-from shelfgrade.operators.picking import first_per_key, nulls_last, top_per_key
 from shelfgrade.operators.scoring import add_scores
-from shelfgrade.operators.windows import group_size, rows_before, sliced_window, sum_before
+from shelfgrade.scaling.picking import first_per_key, nulls_last, top_per_key
+from shelfgrade.scaling.windows import group_size, rows_before, sliced_window, sum_before
 from shelfgrade.workspace import materialize
 
 # Flesch's bands, each with the lowest reading ease that it takes.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfgrade.functions.encoding import text_digest
-from shelfgrade.functions.hyphenation import LEFT_MARGIN, RIGHT_MARGIN, PatternTrie, piece_counter
+from shelfgrade.functions.hyphenation import TEX_MARGINS, Margins, PatternTrie, piece_counter
 from shelfgrade.functions.text import split_words, vowel_syllables
-from shelfgrade.operators.joins import lookup
+from shelfgrade.scaling.joins import lookup
 from shelfgrade.workspace import materialize
 
 # What may be collected and sent to every task. Published pattern sets stay far below all three.
@@ -44,10 +44,17 @@ class Hyphenator:
     they lie, with no shuffle. A larger one is joined to the tokens, which gives the same counts.
     """
 
-    def __init__(self, patterns: DataFrame, exceptions: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS):
+    def __init__(
+        self,
+        patterns: DataFrame,
+        exceptions: DataFrame,
+        margins: Margins = TEX_MARGINS,
+        max_rows: int = MAX_DICTIONARY_ROWS,
+    ):
         self._patterns = usable_patterns(patterns)
         self._exceptions = exceptions
-        self._trie = _trie_if_small(self._patterns, exceptions, max_rows)
+        self._margins = margins
+        self._trie = _trie_if_small(self._patterns, exceptions, margins, max_rows)
 
     def count(self, frame: DataFrame, source: str, target: str) -> DataFrame:
         nested = _is_array(frame, source)
@@ -56,12 +63,13 @@ class Hyphenator:
         return frame.withColumn(target, piece_counter(self._trie, nested)(source))
 
     def _count_by_joins(self, frame: DataFrame, source: str, target: str, nested: bool) -> DataFrame:
+        """Hyphenate each distinct token once, then sum by row and by text within the row."""
         numbered = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
         texts = F.col(source) if nested else F.array(source)
         parts = numbered.select("_row", F.posexplode(texts).alias("_part", "text"))
         tokens = explode_words(parts).groupBy("_row", "_part", "word").count()
         tokens = materialize(tokens.withColumnRenamed("count", "occurrences"))
-        vocabulary = materialize(word_syllables(tokens, self._patterns, self._exceptions))
+        vocabulary = materialize(word_syllables(tokens, self._patterns, self._exceptions, self._margins))
         counted = lookup(tokens, vocabulary, ["word"], salt_by="_row")
         by_part = F.map_from_entries(F.collect_list(F.struct("_part", "syllables_count")))
         totals = sum_syllables(counted, ["_row", "_part"]).groupBy("_row").agg(by_part.alias("_sums"))
@@ -90,7 +98,7 @@ def sum_syllables(tokens: DataFrame, keys: list[str]) -> DataFrame:
     return tokens.groupBy(*keys).agg(total.alias("syllables_count"))
 
 
-def weighted_gaps(words: DataFrame, patterns: DataFrame) -> DataFrame:
+def weighted_gaps(words: DataFrame, patterns: DataFrame, margins: Margins = TEX_MARGINS) -> DataFrame:
     """Join the substrings of each lower-case ``word`` to the patterns.
 
     Gives one row for each match within the margins, with the columns of both sides and ``place``,
@@ -111,16 +119,18 @@ def weighted_gaps(words: DataFrame, patterns: DataFrame) -> DataFrame:
     return (
         lookup(substrings, patterns, ["letters"], salt_by="word_key")
         .withColumn("place", F.col("_start") + F.col("gap") - 1)
-        .where(F.col("place").between(LEFT_MARGIN, F.col("_length") - RIGHT_MARGIN))
+        .where(F.col("place").between(margins.left, F.col("_length") - margins.right))
         .drop("_start", "_length")
     )
 
 
-def word_syllables(words: DataFrame, patterns: DataFrame, exceptions: DataFrame) -> DataFrame:
+def word_syllables(
+    words: DataFrame, patterns: DataFrame, exceptions: DataFrame, margins: Margins = TEX_MARGINS
+) -> DataFrame:
     """``(word, syllables)`` for each distinct ``word``, by joins alone."""
     forms = words.select("word").distinct().withColumn("form", F.lower("word"))
     breaks = (
-        weighted_gaps(forms.select(F.col("form").alias("word")).distinct(), patterns)
+        weighted_gaps(forms.select(F.col("form").alias("word")).distinct(), patterns, margins)
         .groupBy("word_key", "place")
         .agg(F.max("weight").alias("weight"))
         .groupBy("word_key")
@@ -143,7 +153,9 @@ def _is_array(frame: DataFrame, column: str) -> bool:
     return isinstance(frame.schema[column].dataType, ArrayType)
 
 
-def _trie_if_small(patterns: DataFrame, exceptions: DataFrame, max_rows: int) -> PatternTrie | None:
+def _trie_if_small(
+    patterns: DataFrame, exceptions: DataFrame, margins: Margins, max_rows: int
+) -> PatternTrie | None:
     """Collect a bounded number of bounded rows, and build the trie if those were all."""
     entries = patterns.union(exceptions.select("word", F.lit(None), "pieces"))
     short_text = F.when(F.length("letters") <= _MAX_ENTRY_LENGTH, F.col("letters"))
@@ -153,4 +165,4 @@ def _trie_if_small(patterns: DataFrame, exceptions: DataFrame, max_rows: int) ->
     pattern_rows = [(text, gap, weight) for text, gap, weight in rows if gap is not None]
     if PatternTrie.most_bytes(pattern_rows) > _MAX_TRIE_BYTES:
         return None
-    return PatternTrie(pattern_rows, {word: pieces for word, gap, pieces in rows if gap is None})
+    return PatternTrie(pattern_rows, {word: pieces for word, gap, pieces in rows if gap is None}, margins)

@@ -12,13 +12,13 @@ from shelfgrade.functions.arrays import once, sum_items, tally
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.layout import cut_at_markers
 from shelfgrade.functions.text import letter_words
-from shelfgrade.operators.joins import lookup, salted_join
-from shelfgrade.operators.picking import last_per_key, top_per_key
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
+from shelfgrade.scaling.joins import lookup, salted_join
+from shelfgrade.scaling.picking import last_per_key, top_per_key
 from shelfgrade.workspace import materialize
 
-KEYWORDS_PER_BOOK = 16
+KEYWORDS_PER_BOOK = 12
 # Grades are compared in steps of a quarter. Books fewer than four steps apart are within one grade.
 _STEPS_PER_GRADE = 4
 # A word in this few books gets half its weight, since two of them may share it by chance.

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.arrays import once, tally
 from shelfgrade.functions.text import letter_runs, letter_words, split_words
 from shelfgrade.functions.weeks import week_start
-from shelfgrade.operators.joins import lookup
 from shelfgrade.operators.syllables import SyllableCounter, explode_words
-from shelfgrade.operators.windows import group_total, rows_before, sliced_window, sum_before
+from shelfgrade.scaling.joins import lookup
+from shelfgrade.scaling.windows import group_total, rows_before, sliced_window, sum_before
 from shelfgrade.workspace import materialize
 
 # 2^15 registers give a standard error of 0.6 percent, in 32 KB.

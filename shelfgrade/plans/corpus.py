@@ -12,12 +12,17 @@ from shelfgrade.operators.reports import book_report
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import Hyphenator, SyllableCounter, VowelGroups
 from shelfgrade.sources.archive import Archive
+from shelfgrade.sources.results import Results, has_results, read_results, scored_books
 
 logger = logging.getLogger(__name__)
 
 
 class Corpus(Archive):
-    """An archive, with its catalog, stored texts and hyphenation dictionary wired together."""
+    """An archive, with its catalog, stored texts and hyphenation dictionary wired together.
+
+    The root may instead be the output of a scoring run. Jobs that need only scores and titles then
+    read those tables and count no text again.
+    """
 
     @cached_property
     def syllables(self) -> SyllableCounter:
@@ -44,14 +49,24 @@ class Corpus(Archive):
         """One row for each English book, with what ``measure`` makes of its text."""
         return measure_books(self.copies(), self.spread("book_texts"), measure)
 
-    def scored(self, score: Callable[[DataFrame, SyllableCounter], DataFrame] = score_texts) -> DataFrame:
-        """Like `measured`, for a measure that needs syllables; by default the five usual columns."""
+    def scored(self, score: Callable[[DataFrame, SyllableCounter], DataFrame]) -> DataFrame:
+        """Like `measured`, for a measure that needs syllables."""
         return self.measured(lambda texts: score(texts, self.syllables))
 
+    def books(self) -> DataFrame:
+        """Each English book with its counts and scores."""
+        return scored_books(self._results.scores) if self._results else self.scored(score_texts)
+
     def titled(self, books: DataFrame) -> DataFrame:
         """Add ``book_title`` and ``author`` to measured books."""
-        return book_report(project_catalog(self.english), books)
+        return book_report(self._results.catalog if self._results else project_catalog(self.english), books)
 
     def report(self) -> DataFrame:
         """Each English book with its title, author, counts and scores."""
-        return self.titled(self.scored())
+        return self.titled(self.books())
+
+    @cached_property
+    def _results(self) -> Results | None:
+        if self.has("book_texts") or not has_results(self.spark, self.root):
+            return None
+        return read_results(self.spark, self.root)

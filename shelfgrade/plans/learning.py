@@ -10,7 +10,7 @@ from shelfgrade.plans.corpus import Corpus
 def fit_grade_formula(spark: SparkSession, input_root: str) -> DataFrame:
     """Refit the three coefficients of the grade formula to the grades that teachers gave."""
     corpus = Corpus(spark, input_root)
-    return grades.fit_formula(corpus.scored(), corpus.read("level_labels"))
+    return grades.fit_formula(corpus.books(), corpus.read("level_labels"))
 
 
 def predict_reading_level(spark: SparkSession, input_root: str) -> DataFrame:
@@ -21,7 +21,7 @@ def predict_reading_level(spark: SparkSession, input_root: str) -> DataFrame:
 
 def cluster_reading_levels(spark: SparkSession, input_root: str, count: int = 5) -> DataFrame:
     """Find natural reading levels from sentence length and word length, without labels."""
-    return levels.cluster_levels(Corpus(spark, input_root).scored(), count)
+    return levels.cluster_levels(Corpus(spark, input_root).books(), count)
 
 
 def learn_syllable_counts(spark: SparkSession, input_root: str) -> DataFrame:

@@ -14,7 +14,7 @@ def recommend_by_grade(spark: SparkSession, input_root: str, places: int = 10) -
 
 def next_harder_books(spark: SparkSession, input_root: str, places: int = 3) -> DataFrame:
     """Suggest for every book the easiest books that are at least half a grade harder."""
-    return recommendations.next_harder_books(Corpus(spark, input_root).scored(), places)
+    return recommendations.next_harder_books(Corpus(spark, input_root).books(), places)
 
 
 def reading_ladders(spark: SparkSession, input_root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfgrade.operators import identities, reports
 from shelfgrade.operators.copies import catalog_copies, measure_books
 from shelfgrade.operators.metadata import text_subjects
 from shelfgrade.operators.publishing import UNKNOWN_LANGUAGE
-from shelfgrade.operators.scoring import count_sentences_and_words
+from shelfgrade.operators.scoring import count_sentences_and_words, score_texts
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.plans.scoring import score_corpus
 from shelfgrade.sources.results import register_results, scored_books
@@ -26,7 +26,7 @@ def book_report(spark: SparkSession, input_root: str, output_root: str | None =
 
 def corpus_totals(spark: SparkSession, input_root: str) -> DataFrame:
     """Count the books, sentences, words and syllables of the scored corpus."""
-    return reports.corpus_totals(Corpus(spark, input_root).scored())
+    return reports.corpus_totals(Corpus(spark, input_root).books())
 
 
 def language_totals(spark: SparkSession, input_root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def language_totals(spark: SparkSession, input_root: str) -> DataFrame:
 
 def weekly_corpus_growth(spark: SparkSession, input_root: str) -> DataFrame:
     """Track how the scored corpus and its overall grade grew from week to week."""
-    return reports.weekly_growth(Corpus(spark, input_root).scored())
+    return reports.weekly_growth(Corpus(spark, input_root).scored(score_texts))
 
 
 def easiest_hardest_books(spark: SparkSession, input_root: str, places: int = 25) -> DataFrame:
@@ -52,7 +52,7 @@ def easiest_hardest_books(spark: SparkSession, input_root: str, places: int = 25
 
 def difficulty_bands(spark: SparkSession, input_root: str) -> DataFrame:
     """Count the books in each of the seven reading-ease bands."""
-    return reports.difficulty_bands(Corpus(spark, input_root).scored())
+    return reports.difficulty_bands(Corpus(spark, input_root).books())
 
 
 def difficulty_ranks(spark: SparkSession, input_root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def author_readability(spark: SparkSession, input_root: str) -> DataFrame:
 def subject_readability(spark: SparkSession, input_root: str) -> DataFrame:
     """Compare the difficulty of subjects, leaving out items that are not texts."""
     corpus = Corpus(spark, input_root)
-    return reports.subject_readability(corpus.scored(), text_subjects(corpus.spread("rdf_files")))
+    return reports.subject_readability(corpus.books(), text_subjects(corpus.spread("rdf_files")))
 
 
 def score_works(spark: SparkSession, input_root: str) -> DataFrame:
@@ -78,12 +78,12 @@ def score_works(spark: SparkSession, input_root: str) -> DataFrame:
 
 def score_outliers(spark: SparkSession, input_root: str) -> DataFrame:
     """Flag books whose counts make their scores implausible, such as tables of figures or verse."""
-    return reports.score_outliers(Corpus(spark, input_root).scored())
+    return reports.score_outliers(Corpus(spark, input_root).books())
 
 
 def approx_score_quantiles(spark: SparkSession, input_root: str) -> DataFrame:
     """Estimate the deciles of both scores, as cut points for shelving books by level."""
-    books = Corpus(spark, input_root).scored()
+    books = Corpus(spark, input_root).books()
     values = books.unpivot([], ["grade_level", "reading_ease"], "measure", "value")
     return reports.approx_percentiles(values, ["measure"], DECILES).withColumnRenamed("count", "books")
 

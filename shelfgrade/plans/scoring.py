@@ -76,7 +76,7 @@ def rescore_changed_books(
     output_root = output_root or scratch_folder(spark, "results")
     table = VersionedTable(spark, f"{output_root}/rescored/reading_difficulty", results.READING_DIFFICULTY)
     if table.last_version() < 0:
-        table.write(results.score_rows(corpus.scored()))
+        table.write(results.score_rows(corpus.books()))
     old, texts, arrivals = table.latest(), corpus.read("book_texts"), corpus.read("text_arrivals")
     rescored = changes.rescore_touched_books(
         results.scored_books(old), corpus.copies(), texts, arrivals, corpus.syllables

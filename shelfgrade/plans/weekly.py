@@ -32,7 +32,7 @@ def weekly_refresh(
     done. A call after a stop takes up the unfinished run; a call after a finished run starts anew.
     """
     output_root = output_root or scratch_folder(spark, "results")
-    store_root = store_root or scratch_folder(spark, "store")
+    store_root = store_root or f"{output_root}/store"
     run = WeeklyRun(Corpus(spark, input_root), store_root, output_root, site)
     stages = {
         "metadata": run.unpack_metadata,
@@ -47,8 +47,7 @@ def weekly_refresh(
             logger.info("Run %d: starting stage %s", number, name)
             stage()
             storage.write_marker(spark, marker)
-    _, scores = read_results(spark, output_root)
-    return scores.select("id", *SCORE_COLUMNS)
+    return read_results(spark, output_root).scores.select("id", *SCORE_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.operators.joins import salted_join
+from shelfgrade.scaling.joins import salted_join
 from shelfgrade.workspace import materialize
 
 

@@ -50,7 +50,7 @@ def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join for ``rows`` with hot keys and a ``table`` with few rows for each key.
+    """Inner, left or anti join for ``rows`` with hot keys and a ``table`` with few rows for each key.
 
     The rows of a key are dealt out by the hash of ``salt_by``. A table row is copied only to the
     salts that its key really got, so rare keys cost no copies. ``rows`` is evaluated twice.

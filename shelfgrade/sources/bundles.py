@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.operators.joins import broadcast_if_small
+from shelfgrade.scaling.joins import lookup
 from shelfgrade.workspace import materialize
 
 _ORIGIN = ["archive_path", "fetched_at"]
@@ -59,8 +59,8 @@ def expand_archives(archives: DataFrame) -> Unpacked:
     members = archives.select(*_ORIGIN, "content").mapInArrow(_expand, _MEMBERS)
     rows = materialize(members.repartition("archive_path", "member_no"))
     unreadable = rows.where(F.isnotnull("reason")).select(*_ORIGIN, "reason")
-    damaged = broadcast_if_small(unreadable.select("archive_path"))
-    return Unpacked(rows.join(damaged, "archive_path", "left_anti").drop("reason"), unreadable)
+    files = lookup(rows, unreadable, ["archive_path"], salt_by="member_no", how="left_anti")
+    return Unpacked(files.drop("reason"), unreadable)
 
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

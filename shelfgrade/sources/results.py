@@ -1,16 +1,25 @@
 """The two result tables of a scoring run: the dimension ``catalog`` and ``reading_difficulty``."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.sources.schemas import SCORES
-from shelfgrade.sources.storage import conform, write_table
+from shelfgrade.sources.storage import conform, exists, write_table
 
 CATALOG = "book_title string, author string, language string, book_id string, location string"
 # The location tells which of a book's copies was scored.
 READING_DIFFICULTY = f"id string, {SCORES}, location string"
 
 
+class Results(NamedTuple):
+    """The dimension table and the fact table of one run."""
+
+    catalog: DataFrame
+    scores: DataFrame
+
+
 def write_catalog(catalog: DataFrame, root: str) -> DataFrame:
     """Overwrite the table ``catalog`` below ``root`` and return it as read back."""
     return write_table(conform(catalog, CATALOG), f"{root}/catalog")
@@ -31,10 +40,17 @@ def write_scores(books: DataFrame, root: str) -> DataFrame:
     return write_table(score_rows(books), f"{root}/reading_difficulty")
 
 
-def read_results(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def has_results(spark: SparkSession, root: str) -> bool:
+    """Whether a run has written its scores below ``root``."""
+    return exists(spark, f"{root}/reading_difficulty")
+
+
+def read_results(spark: SparkSession, root: str) -> Results:
     """Read the catalog and the scores that a run wrote below ``root``."""
-    catalog = spark.read.schema(CATALOG).parquet(f"{root}/catalog")
-    return catalog, spark.read.schema(READING_DIFFICULTY).parquet(f"{root}/reading_difficulty")
+    return Results(
+        catalog=spark.read.schema(CATALOG).parquet(f"{root}/catalog"),
+        scores=spark.read.schema(READING_DIFFICULTY).parquet(f"{root}/reading_difficulty"),
+    )
 
 
 def register_results(spark: SparkSession, root: str) -> None:

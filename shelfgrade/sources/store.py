@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.paths import file_name
-from shelfgrade.operators.joins import broadcast_if_small
-from shelfgrade.operators.picking import last_per_key
+from shelfgrade.scaling.joins import broadcast_if_small
+from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.sources.schemas import STORED_TEXTS
 from shelfgrade.sources.storage import conform, empty_table
 from shelfgrade.sources.versioned import VersionedTable

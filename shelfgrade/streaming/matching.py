@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.weeks import MICROS_PER_HOUR
 from shelfgrade.operators.changes import is_put
-from shelfgrade.operators.joins import lookup
 from shelfgrade.operators.matching import MATCH_WINDOW_HOURS, nearest_records
-from shelfgrade.operators.picking import last_per_key
+from shelfgrade.scaling.joins import lookup
+from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.sources import tsv
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.versioned import VersionedTable

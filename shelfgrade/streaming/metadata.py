@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgrade.functions.records import DOWNLOAD_SITE, RECORD_FIELDS
 from shelfgrade.operators import metadata
-from shelfgrade.operators.picking import last_per_key
+from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.bundles import expand_archives
 from shelfgrade.sources.storage import spread

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.paths import store_key
 from shelfgrade.operators.changes import is_put
-from shelfgrade.operators.joins import skip_unwanted
-from shelfgrade.operators.picking import first_per_key
+from shelfgrade.scaling.joins import skip_unwanted
+from shelfgrade.scaling.picking import first_per_key
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.store import TextStore
 from shelfgrade.streaming.runner import run_available

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.paths import copy_preference
 from shelfgrade.functions.scores import SCORE_COLUMNS
 from shelfgrade.operators.changes import failed_arrivals, is_change, latest_changes
-from shelfgrade.operators.picking import first_per_key
 from shelfgrade.operators.scoring import score_books, score_texts
 from shelfgrade.plans.corpus import Corpus
+from shelfgrade.scaling.picking import first_per_key
 from shelfgrade.sources.results import READING_DIFFICULTY, score_rows
 from shelfgrade.sources.schemas import SCORES, TABLES
 from shelfgrade.sources.storage import spread

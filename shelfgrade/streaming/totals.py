@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.text import word_count
 from shelfgrade.functions.weeks import MICROS_PER_HOUR, week_start
 from shelfgrade.operators.changes import is_change, is_put, latest_changes
-from shelfgrade.operators.joins import broadcast_if_small
 from shelfgrade.operators.publishing import UNKNOWN_LANGUAGE
 from shelfgrade.operators.scoring import count_sentences_and_words
+from shelfgrade.scaling.joins import broadcast_if_small, skip_unwanted
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.storage import conform
 from shelfgrade.sources.versioned import VersionedTable
@@ -88,7 +88,7 @@ def stream_language_totals(
         changes = materialize(latest_changes(counted))
         touched = broadcast_if_small(changes.select("location"))
         before = materialize(latest_changes(files.candidates().join(touched, "location", "left_semi")))
-        labelled = _with_language(changes, catalog.join(touched, "location", "left_semi"))
+        labelled = _with_language(changes, skip_unwanted(catalog, changes, "location"))
         after = materialize(latest_changes(before.unionByName(conform(labelled, _FILES))))
         # The totals come first: were the batch replayed after the upsert, `before` would include it.
         totals.write(_adjust(totals.latest(), _share(before, -1), _share(after, 1)), batch)

@@ -18,7 +18,8 @@ FIELDS = ("title", "author", "author_wiki", "language", "weblink")
 class Scorer:
     """Counts and scores one text at a time."""
 
-    def __init__(self, patterns, exceptions):
+    def __init__(self, patterns, exceptions, margins=(2, 3)):
+        self.left, self.right = margins
         self.exceptions = dict(exceptions)
         self.patterns = {}
         for letters, gap, weight in patterns:
@@ -37,7 +38,7 @@ class Scorer:
             (at + gap - 1, letters, gap, weight)
             for at, letters in stretches
             for gap, weight in self.patterns.get(letters, ())
-            if 2 <= at + gap - 1 <= len(word) - 3
+            if self.left <= at + gap - 1 <= len(word) - self.right
         }
 
     def pieces(self, token: str) -> int:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfgrade.functions import arrays, encoding, paths, scores, text, titles, weeks
-from shelfgrade.functions.hyphenation import PatternTrie
+from shelfgrade.functions.hyphenation import Margins, PatternTrie
 from tests.support import brute_force
 from tests.support.odd_archive import EXCEPTIONS, PATTERNS
 from tests.support.tables import day, settings
@@ -108,11 +108,16 @@ def patterns(draw):
 
 
 @hypothesis_settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(patterns(), max_size=25), st.lists(st.text("aabbA.. \n\x00𝔄İΣ", max_size=30), max_size=6))
-def test_hyphenation_agrees_with_trying_every_pattern_everywhere(rows, texts):
+@given(
+    st.lists(patterns(), max_size=25),
+    st.lists(st.text("aabbA.. \n\x00𝔄İΣ", max_size=30), max_size=6),
+    st.builds(Margins, st.integers(0, 5), st.integers(0, 5)),
+)
+def test_hyphenation_agrees_with_trying_every_pattern_everywhere(rows, texts, margins):
     exceptions = {"ab": 9, "": 2}
-    counted = PatternTrie(rows, exceptions).count_texts(pa.array(texts, pa.string()))
-    assert counted.to_pylist() == [brute_force.Scorer(rows, exceptions).syllables(one) for one in texts]
+    counted = PatternTrie(rows, exceptions, margins).count_texts(pa.array(texts, pa.string()))
+    scorer = brute_force.Scorer(rows, exceptions, margins)
+    assert counted.to_pylist() == [scorer.syllables(one) for one in texts]
 
 
 def test_ids_in_file_names(spark):

@@ -175,6 +175,27 @@ def test_notices_are_found_again_once_the_markers_are_removed(spark, corpus, rew
     assert len(exact) > 50 and np.mean(exact) > 0.95
 
 
+def test_a_notice_is_found_although_bodies_use_most_of_its_words(spark):
+    # The licence wording is made up for the test.
+    header = "You may copy this book and give it to all who ask\nunder the terms of the licence."
+    footer = "The shelf gives no warranty of any kind for the text."
+    common = "the of and to it you who all for no any this".split()
+    rare = "may copy book give ask under kind gives".split() + [a + b for a in "bcdfghk" for b in "aeiou"]
+    chance = np.random.default_rng(4)
+
+    def line() -> str:
+        return " ".join([*chance.choice(common, 5), *chance.choice(rare, 5)])
+
+    bodies = ["\n".join(line() for _ in range(60)) for _ in range(40)]
+    books = [
+        (book, "\n".join([header, "*** START OF" * (book < 30), body, "*** END OF" * (book < 30), footer]))
+        for book, body in enumerate(bodies)
+    ]
+    texts = spark.createDataFrame([*books, (99, bodies[0])], "book_id bigint, text string")
+    cut = notices.rescore_unmarked(texts, VowelGroups()).select("book_id", "header_lines", "footer_lines")
+    assert_same_rows(cut, [*((book, 2, 1) for book in range(30, 40)), (99, 0, 0)])
+
+
 def test_suggestions_are_other_books_within_one_grade(spark, archive):
     books, lists = scored_books(archive), defaultdict(list)
     for row in sorted(recommendations.similar_books_at_level(spark, archive).collect()):

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfgrade.operators import joins, windows
-from shelfgrade.operators.components import linked_groups
 from shelfgrade.operators.recommendations import reading_ladders
 from shelfgrade.operators.syllables import Hyphenator
+from shelfgrade.scaling import joins, windows
+from shelfgrade.scaling.components import linked_groups
 from shelfgrade.sources.archive import Archive
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, settings
@@ -53,7 +53,7 @@ def test_sliced_window_equals_a_plain_window(skewed, large_scale, keys):
     assert_same_rows(sliced, plain)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed, large_scale, how):
     rows = [("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)]
     table = spark.createDataFrame(rows, "key string, x int")
@@ -99,7 +99,8 @@ def test_ladders_climb_as_a_loop_would(spark, large_scale, books_per_row):
 @pytest.mark.parametrize("max_rows", [10**6, 0], ids=["in place", "by joins"])
 def test_both_ways_of_hyphenating_agree_with_the_model(spark, archive, max_rows):
     inputs, scorer = Archive(spark, archive), brute_force.Scorer.of(archive)
-    hyphenator = Hyphenator(inputs.read("hyphen_patterns"), inputs.read("hyphen_exceptions"), max_rows)
+    patterns, exceptions = inputs.read("hyphen_patterns"), inputs.read("hyphen_exceptions")
+    hyphenator = Hyphenator(patterns, exceptions, max_rows=max_rows)
     texts = inputs.read("book_texts").select("text", F.array_remove(F.split("text", "\n"), "").alias("lines"))
     rows = hyphenator.count(hyphenator.count(texts, "text", "whole"), "lines", "by_line").collect()
     assert len(rows) == texts.count()

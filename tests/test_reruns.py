@@ -2,7 +2,17 @@
 
 import pytest
 
-from shelfgrade.plans import catalog, catalog_sql, cataloguing, metadata, mirror, scoring, store, weekly
+from shelfgrade.plans import (
+    catalog,
+    catalog_sql,
+    cataloguing,
+    metadata,
+    mirror,
+    reports,
+    scoring,
+    store,
+    weekly,
+)
 from shelfgrade.sources import results, tsv
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.versioned import VersionedTable
@@ -111,6 +121,11 @@ def test_scoring_twice_gives_the_same_tables_and_reports_missing_texts(spark, ha
     assert_same_rows(missing, expected)
 
 
+def test_reports_can_start_from_written_results(spark, handmade, tmp_path):
+    scoring.score_corpus(spark, handmade, str(tmp_path))
+    assert_same_rows(reports.score_works(spark, str(tmp_path)), reports.score_works(spark, handmade))
+
+
 def test_an_archive_without_patterns_is_scored_by_vowel_groups(spark, tmp_path, caplog):
     root = write_archive(tmp_path, raw_catalog=TABLES["raw_catalog"], book_texts=TABLES["book_texts"])
     nations = scoring.score_corpus(spark, root).where("id = '-5'").first()
