@@ -5,10 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.paths import id_from_path
+from shelfgrade.functions.paths import id_from_path, store_key
 from shelfgrade.functions.scores import COUNT_COLUMNS, SCORE_COLUMNS
 from shelfgrade.operators import changes, scoring
-from shelfgrade.operators.catalog import ENGLISH, distinct_catalog, filter_language, mini_catalog
+from shelfgrade.operators.catalog import (
+    ENGLISH,
+    MINI_CATALOG_ROWS,
+    distinct_catalog,
+    filter_language,
+    mini_catalog,
+)
 from shelfgrade.operators.cataloguing import variant_only_texts
 from shelfgrade.operators.copies import catalog_copies, missing_texts
 from shelfgrade.operators.metadata import book_records
@@ -51,12 +57,15 @@ def score_corpus(
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     corpus = Corpus(spark, input_root)
     output_root = output_root or scratch_folder(spark, "results")
-    raw = corpus.read("raw_catalog")
+    raw, texts = corpus.read("raw_catalog"), corpus.spread("book_texts")
     if mode == "mini":
         output_root = f"{output_root}/mini"
         tsv.write_catalog_tsv(mini_catalog(raw), f"{output_root}/catalog_mini.tsv")
         raw = tsv.read_catalog_tsv(spark, f"{output_root}/catalog_mini.tsv")
-    return write_results(raw, corpus.spread("book_texts"), corpus.syllables, output_root)
+        # As constants, its few keys reach the scan, which then skips most of the store.
+        keys = [key for (key,) in raw.select(store_key("_url")).take(MINI_CATALOG_ROWS)]
+        texts = texts.where(F.col("object_key").isin(keys))
+    return write_results(raw, texts, corpus.syllables, output_root)
 
 
 def score_mini_catalog(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:

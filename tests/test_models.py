@@ -17,6 +17,7 @@ from shelfgrade.operators.syllables import VowelGroups
 from shelfgrade.operators.vocabulary import word_vocabulary
 from shelfgrade.plans import learning, recommendations
 from shelfgrade.plans.corpus import Corpus
+from shelfgrade.plans.learning_sql import LABELLED_WORDS
 from shelfgrade.plans.scoring_sql import SCORE_CORPUS
 from shelfgrade.workspace import materialize
 from tests.support.tables import assert_same_rows, run_sql, table_rows
@@ -104,14 +105,8 @@ def test_one_training_book_is_enough(spark):
 
 
 def test_every_word_gets_a_syllable_count(spark, archive):
-    statement = r"""
-        SELECT word, count(found) AS occurrences,
-            CASE WHEN divided IS NULL THEN 'unlabelled' WHEN md5(word) < '3' THEN 'test' ELSE 'train' END,
-            len(string_split(divided, '-'))
-        FROM (SELECT lower(unnest(regexp_extract_all(text, '\pL+'))) AS word, 1 AS found FROM book_texts)
-        FULL JOIN word_divisions USING (word) GROUP BY word, divided"""
     rows = learning.learn_syllable_counts(spark, archive).collect()
-    assert_same_rows([row[:4] for row in rows], run_sql(archive, statement))
+    assert_same_rows([row[:4] for row in rows], run_sql(archive, LABELLED_WORDS))
     assert all(row.predicted_syllables >= 1 for row in rows)
 
 
