@@ -21,27 +21,6 @@ def sum_items(items: Column | str) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + item)
 
 
-def tally(items: Column) -> Column:
-    """Each distinct element, in ascending order, as a struct of ``item`` and ``count``."""
-
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(
-            ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1)
-        )
-        return bind(F.array_compact(ends), lambda ends: counts(ordered, ends))
-
-    def counts(ordered: Column, ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, at: F.struct(
-                F.get(ordered, end - 1).alias("item"),
-                (end - F.coalesce(F.get(ends, at - 1), F.lit(0))).cast("long").alias("count"),
-            ),
-        )
-
-    return bind(F.sort_array(items), runs)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, which may use it inside other lambdas."""
     return F.transform(F.array(value), body)[0]

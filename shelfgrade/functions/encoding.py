@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfgrade.functions.paths import LATIN1_ENDING
 from shelfgrade.functions.text import count_substring
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -23,6 +24,12 @@ def drop_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def decode_named(name: Column, content: Column) -> Column:
+    """Decode a file by the encoding that its name announces, without a byte order mark."""
+    as_utf8 = drop_byte_order_mark(decode_utf8(content))
+    return F.when(name.endswith(LATIN1_ENDING), decode_latin1(content)).otherwise(as_utf8)
+
+
 def text_digest(text: Column | str) -> Column:
     """The SHA-256 of a text in UTF-8, in lower-case hex."""
     return F.sha2(text, 256)

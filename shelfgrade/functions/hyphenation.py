@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # Rows of letters, gap and weight.
 Patterns = Sequence[tuple[str, int, int]]
 
+# Few enough for the working arrays to stay in the processor's cache.
 _WORDS_PER_CHUNK = 8192
-_ROOT = 1
 
 
 class Margins(NamedTuple):
@@ -29,35 +29,43 @@ TEX_MARGINS = Margins(left=2, right=3)
 class PatternTrie:
     """Liang's patterns as arrays, so that NumPy can match at every character at once.
 
-    State 0 means that no pattern goes on, and symbol 0 stands for any character that no pattern has.
+    There is a state for each prefix of a pattern, which holds the weights of all patterns that the
+    prefix starts with. Where no pattern goes on, a match comes to rest in a state with the same
+    weights. Symbol 0 stands for any character that no pattern has.
     """
 
     def __init__(self, patterns: Patterns, exceptions: Mapping[str, int], margins: Margins = TEX_MARGINS):
-        prefixes = {text[:end] for text, _, _ in patterns for end in range(1, len(text) + 1)}
-        states = {prefix: state for state, prefix in enumerate(["", *sorted(prefixes)], _ROOT)}
-        alphabet = sorted({ord(prefix[-1]) for prefix in prefixes})
+        prefixes = sorted({text[:end] for text, _, _ in patterns for end in range(1, len(text) + 1)})
+        states = {prefix: state for state, prefix in enumerate(["", *prefixes])}
+        parents = np.array([states[prefix[:-1]] for prefix in prefixes], np.int32)
+        letters = np.array([ord(prefix[-1]) for prefix in prefixes], np.int32)
+        alphabet = np.unique(letters)
 
-        self.exceptions = dict(exceptions)
         self.margins = margins
-        self.symbols = np.zeros(max(alphabet, default=0) + 2, np.int32)
+        self.exception_words = pa.array(list(exceptions), pa.string())
+        self.exception_pieces = pa.array(list(exceptions.values()), pa.int64())
+        self.longest = max(map(len, prefixes), default=0)
+        self.symbols = np.zeros(alphabet.max(initial=0) + 2, np.int32)
         self.symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-        self.steps = np.zeros((len(states) + 1, len(alphabet) + 1), np.int32)
-        for prefix in prefixes:
-            self.steps[states[prefix[:-1]], self.symbols[ord(prefix[-1])]] = states[prefix]
 
-        longest = max(map(len, prefixes), default=0)
-        self.gaps_by_depth = [set() for _ in range(longest)]
-        self.weights = np.zeros((longest + 1, len(states) + 1), np.int32)
-        for text, gap, weight in patterns:
-            self.gaps_by_depth[len(text) - 1].add(gap)
-            self.weights[gap, states[text]] = max(weight, self.weights[gap, states[text]])
+        weights = np.zeros((len(states), max((gap for _, gap, _ in patterns), default=0) + 1), np.int32)
+        for text, gap, weight in sorted(patterns):
+            weights[states[text], gap] = weight
+        for _ in range(self.longest):
+            weights[1:] = np.maximum(weights[1:], weights[parents])
+        resting, rest_of = np.unique(weights, axis=0, return_inverse=True)
+        self.weights = np.vstack([weights, resting]).T.astype(np.min_scalar_type(weights.max()), order="C")
+
+        rests = len(states) + np.concatenate([rest_of.ravel(), np.arange(len(resting))], dtype=np.int32)
+        self.steps = np.repeat(rests[:, None], len(alphabet) + 1, axis=1)
+        self.steps[parents, self.symbols[letters]] = np.arange(1, len(states))
 
     @staticmethod
     def most_bytes(patterns: Patterns) -> int:
-        """An upper bound on the size of the arrays, which have a row for each prefix of a pattern."""
+        """An upper bound on the size of the arrays, which have at most two rows for each prefix."""
         letters = "".join(text for text, _, _ in patterns)
         longest = max((len(text) for text, _, _ in patterns), default=0)
-        return 4 * (len(letters) + 2) * (len(set(letters)) + longest + 2)
+        return 8 * (len(letters) + 1) * (len(set(letters)) + longest + 2)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """Sum the pieces over the space-separated tokens of each text."""
@@ -66,37 +74,34 @@ class PatternTrie:
         pieces = np.empty(len(encoded.dictionary), np.int64)
         for start in range(0, len(pieces), _WORDS_PER_CHUNK):
             chunk = slice(start, start + _WORDS_PER_CHUNK)
-            words = encoded.dictionary[chunk].to_numpy(zero_copy_only=False)
-            pieces[chunk] = self._count_words([word.lower() for word in words])
+            pieces[chunk] = self._count_words(encoded.dictionary[chunk])
         totals = np.concatenate([[0], np.cumsum(pieces[encoded.indices.to_numpy()])])
         missing = texts.is_null().to_numpy(zero_copy_only=False)
         return pa.array(np.diff(totals[tokens.offsets.to_numpy()]), mask=missing)
 
-    def _count_words(self, words: list[str]) -> list[int]:
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    def _count_words(self, tokens: pa.Array) -> np.ndarray:
+        line = " ".join(tokens.to_numpy(zero_copy_only=False)).lower()
+        words = pc.split_pattern(pa.array([line]), " ").flatten()
+        lengths = pc.utf8_length(words).to_numpy()
         # Each word stands between two dots and before a space, which ends every match.
-        breaks = np.cumsum(self._gap_weights("." + ". .".join(words) + ". ") & 1)
+        breaks = np.cumsum(self._gap_weights("." + line.replace(" ", ". .") + ". ") & 1, dtype=np.int64)
         ends = np.cumsum(lengths + 3) - 2
         before_first = ends - np.maximum(lengths - self.margins.left + 1, 0)
         last = np.maximum(ends - self.margins.right, before_first)
-        pieces = 1 + breaks[last] - breaks[before_first]
-        return list(map(self.exceptions.get, words, pieces.tolist()))
+        listed = self.exception_pieces.take(pc.index_in(words, self.exception_words))
+        return pc.coalesce(listed, 1 + breaks[last] - breaks[before_first]).to_numpy()
 
     def _gap_weights(self, line: str) -> np.ndarray:
         """The highest weight that any pattern gives to the gap before each character."""
-        symbols = self.symbols.take(np.frombuffer(line.encode("utf-32-le"), "<i4"), mode="clip")
-        highest = np.zeros(len(symbols), np.int32)
-        starts = np.arange(len(symbols))
-        states = np.full(len(symbols), _ROOT, np.int32)
-        for depth, gaps in enumerate(self.gaps_by_depth):
-            states = self.steps.take(states * self.steps.shape[1] + symbols[depth:].take(starts))
-            alive = np.flatnonzero(states != 0)
-            starts, states = starts.take(alive), states.take(alive)
-            for gap in gaps:
-                weights = self.weights[gap].take(states)
-                matched = np.flatnonzero(weights != 0)
-                places = starts.take(matched) + gap
-                highest[places] = np.maximum(highest.take(places), weights.take(matched))
+        padded = np.frombuffer((line + " " * self.longest).encode("utf-32-le"), "<i4")
+        symbols = self.symbols.take(padded, mode="clip")
+        states = np.zeros(len(line), np.int32)
+        for depth in range(self.longest):
+            states = self.steps.take(states * self.steps.shape[1] + symbols[depth : depth + len(line)])
+        highest = np.zeros(len(padded), self.weights.dtype)
+        for gap, weights in enumerate(self.weights):
+            reached = highest[gap : gap + len(line)]
+            np.maximum(reached, weights.take(states), out=reached)
         return highest
 
 

@@ -3,28 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfgrade.functions.arrays import bind, last_item
 from shelfgrade.functions.text import trim_space
 
-# Whole lines that structure a file. With (?md), lines end at LF and nowhere else.
-START_MARKER = r"(?md)^\*\*\* *START OF.*"
-END_MARKER = r"(?md)^\*\*\* *END OF.*"
-CHAPTER_HEADING = r"(?md)^CHAPTER [IVXLCDM]+\.\r?$"
-TITLE_LINE = r"(?md)^Title:.*"
+# Whole lines that structure a file. With (?d), lines end at LF and nowhere else. Each pattern starts
+# with the line break before it, because the search can skip ahead to a literal but not to an anchor.
+START_MARKER = r"(?d)\n\*\*\* *START OF.*"
+END_MARKER = r"(?d)\n\*\*\* *END OF.*"
+CHAPTER_HEADING = r"(?md)\nCHAPTER [IVXLCDM]+\.\r?$"
+TITLE_LINE = r"(?d)\nTitle:.*"
 
 
 def cut_at_markers(text: Column | str) -> Column:
-    """Cut a file into a struct of ``header``, ``body`` and ``footer``.
+    """Cut a file into a struct of ``header``, ``body`` and ``footer``, each trimmed.
 
-    The marker lines belong to none of them and the body is trimmed. Where a marker is missing, that
-    side stays in the body, and the header or footer is null.
+    The marker lines belong to none of them. Where a marker is missing, that side stays in the body,
+    and the header or footer is null.
     """
-    at_start = F.split(text, START_MARKER, 2)
-    at_end = F.split(F.element_at(at_start, -1), END_MARKER, 2)
-    return F.struct(
-        F.try_element_at(at_start, F.lit(-2)).alias("header"),
-        trim_space(at_end[0]).alias("body"),
-        F.get(at_end, 1).alias("footer"),
-    )
+
+    def parts(at_start: Column, at_end: Column) -> Column:
+        return F.struct(
+            trim_space(F.try_element_at(at_start, F.lit(-2))).alias("header"),
+            trim_space(at_end[0]).alias("body"),
+            trim_space(F.get(at_end, 1)).alias("footer"),
+        )
+
+    def cut_end(at_start: Column) -> Column:
+        return bind(F.split(last_item(at_start), END_MARKER, 2), lambda at_end: parts(at_start, at_end))
+
+    return bind(F.split(_after_line_break(text), START_MARKER, 2), cut_end)
 
 
 def markers_found(parts: Column) -> Column:
@@ -35,11 +42,16 @@ def markers_found(parts: Column) -> Column:
 
 def split_chapters(body: Column | str) -> Column:
     """The trimmed text after each chapter heading. Front matter belongs to no chapter."""
-    chapters = F.filter(F.split(body, CHAPTER_HEADING), lambda _, index: index > 0)
+    chapters = F.filter(F.split(_after_line_break(body), CHAPTER_HEADING), lambda _, index: index > 0)
     return F.transform(chapters, trim_space)
 
 
 def header_title(text: Column | str) -> Column:
     """What the first ``Title:`` line of a file says; null if it has none."""
-    line = F.regexp_substr(text, F.lit(TITLE_LINE))
-    return trim_space(F.substr(line, F.lit(len("Title:") + 1)))
+    line = F.regexp_substr(_after_line_break(text), F.lit(TITLE_LINE))
+    return trim_space(F.substr(line, F.lit(len("\nTitle:") + 1)))
+
+
+def _after_line_break(text: Column | str) -> Column:
+    """Give the first line a line break before it, like all the others."""
+    return F.concat(F.lit("\n"), text)

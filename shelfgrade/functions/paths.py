@@ -11,6 +11,9 @@ MIRROR_PREFIX = "./data/books/"
 STORE_PREFIX = "corpus/"
 TEXT_SUFFIX = ".txt"
 SUPERSEDED_FOLDER = "/old/"
+# "N-0.txt" holds book N in UTF-8, and "N-8.txt" holds it in ISO 8859-1.
+VARIANT_ENDING = r"-[08]\.txt\z"
+LATIN1_ENDING = "-8.txt"
 METADATA_PATH = r"\Acache/epub/(0|[1-9][0-9]*)/pg\1\.rdf\z"
 
 
@@ -39,6 +42,16 @@ def parse_book_id(name: Column | str) -> Column:
     return parse_digits(F.substring_index(name, ".", 1))
 
 
+def variant_book_id(name: Column | str) -> Column:
+    """The book of a file that is named exactly like an encoding variant; otherwise null."""
+    return parse_digits(F.regexp_extract(name, rf"\A(0|[1-9][0-9]*){VARIANT_ENDING}", 1))
+
+
+def main_file(variant: Column | str) -> Column:
+    """The path of the main file beside an encoding variant: ``a/11.txt`` for ``a/11-8.txt``."""
+    return F.regexp_replace(variant, VARIANT_ENDING, TEXT_SUFFIX)
+
+
 def id_from_path(path: Column | str) -> Column:
     """The file name up to its first ``.txt``, as text, so ``a/007.txt`` gives ``007``."""
     return F.substring_index(file_name(path), TEXT_SUFFIX, 1)

@@ -5,11 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.functions import scores
-from shelfgrade.functions.arrays import once
-from shelfgrade.functions.layout import cut_at_markers
-from shelfgrade.functions.text import count_substring, letter_runs, sentence_count
+from shelfgrade.functions.arrays import once, sum_items
+from shelfgrade.functions.text import count_substring
 from shelfgrade.models.linear import fit_ridge, role
+from shelfgrade.operators.formulas import bodies, sum_over_words
 from shelfgrade.operators.syllables import SyllableCounter
+from shelfgrade.operators.vocabulary import word_list
 from shelfgrade.workspace import materialize
 
 LOWEST_GRADE, HIGHEST_GRADE = 1, 16
@@ -64,29 +65,27 @@ def style_features(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
     They count real words, so wrapping and indentation do not move them, and they are bounded, so a
     table of figures without any full stop does not pull the fit towards itself.
     """
-    prepared = (
-        texts.withColumn("body", once(cut_at_markers("text")["body"]))
-        .withColumn("words", once(letter_runs("body")))
-        .withColumn("spelled", F.array_join("words", " "))
-        .drop("text")
-    )
-    words, sentences = F.greatest(F.size("words"), F.lit(1)), sentence_count("body")
+    words, sentences = F.col("length"), F.col("sentences")
 
     def share_longer_than(letters: int) -> Column:
-        return F.size(F.filter("words", lambda word: F.length(word) > letters)) / words
+        return sum_over_words(lambda word: F.length(word["word"]) > letters) / words
 
     style = F.array(
         F.least(words / sentences, F.lit(50.0)),
         F.log1p(F.least(words / sentences, F.lit(200.0))),
-        F.least(count_substring("body", ",") / sentences, F.lit(5.0)),
-        F.least(F.length("spelled") / words, F.lit(15.0)),
-        F.least(F.col("pieces") / words, F.lit(5.0)),
+        F.least(count_substring("text", ",") / sentences, F.lit(5.0)),
+        F.least(sum_over_words(lambda word: F.length(word["word"])) / words, F.lit(14.0)),
+        F.least(sum_over_words(lambda word: word["syllables"]) / words, F.lit(5.0)),
         *map(share_longer_than, (3, 6, 9)),
-        F.size(F.array_distinct("words")) / words,
+        F.size("words") / words,
         F.log(words),
     )
-    counted = syllables.count(prepared, "spelled", "pieces")
-    return counted.withColumn("style", style).drop("body", "words", "spelled", "pieces")
+    return (
+        word_list(bodies(texts), syllables)
+        .withColumn("length", once(F.greatest(sum_items("words.occurrences"), F.lit(1))))
+        .withColumn("style", style)
+        .drop("text", "sentences", "words", "length")
+    )
 
 
 def predict_grades(books: DataFrame, labels: DataFrame) -> DataFrame:

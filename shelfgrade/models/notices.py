@@ -13,8 +13,7 @@ from shelfgrade.functions.arrays import once
 from shelfgrade.functions.layout import cut_at_markers, markers_found
 from shelfgrade.functions.scores import SCORE_COLUMNS
 from shelfgrade.functions.text import letter_runs, letter_words, trim_space
-from shelfgrade.operators.passages import with_full_grade
-from shelfgrade.operators.scoring import score_texts
+from shelfgrade.operators.passages import score_part
 from shelfgrade.operators.syllables import SyllableCounter
 from shelfgrade.scaling.joins import lookup
 from shelfgrade.workspace import materialize
@@ -83,7 +82,7 @@ def rescore_unmarked(books: DataFrame, syllables: SyllableCounter) -> DataFrame:
     )
     word_scores = notice_word_scores(parted.where(F.col("markers") == "both"))
     cut = cut_notices(materialize(parted.where(F.col("markers") != "both")), word_scores)
-    scored = score_texts(with_full_grade(cut, syllables), syllables, "body")
+    scored = score_part(cut, F.col("body"), syllables)
     return scored.select(
         "book_id", "markers", "header_lines", "footer_lines", *SCORE_COLUMNS, "full_grade_level"
     )

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.encoding import decode_latin1, decode_utf8, drop_byte_order_mark
+from shelfgrade.functions.encoding import decode_named
 from shelfgrade.functions.paths import (
+    LATIN1_ENDING,
     copy_preference,
     is_superseded,
     is_text_name,
     is_variant_name,
     parse_book_id,
-    parse_digits,
+    variant_book_id,
 )
 from shelfgrade.functions.records import RECORD_FIELDS
-from shelfgrade.scaling.joins import broadcast_if_small, lookup
+from shelfgrade.scaling.joins import fetch, lookup
 from shelfgrade.scaling.picking import first_per_key
 from shelfgrade.sources.schemas import RAW_CATALOG_COLUMNS
 from shelfgrade.workspace import materialize
@@ -27,9 +28,6 @@ FUNNEL_STAGES = (
     "english",
     "chosen",
 )
-# "N-0.txt" holds book N in UTF-8, and "N-8.txt" holds it in ISO 8859-1.
-_ENCODING_VARIANT = r"\A(0|[1-9][0-9]*)-[08]\.txt\z"
-_LATIN1_ENDING = "-8.txt"
 
 
 def filter_text_files(files: DataFrame) -> DataFrame:
@@ -122,19 +120,12 @@ def variant_only_texts(files: DataFrame, books: DataFrame) -> DataFrame:
 
     A current file is preferred to a superseded one, then UTF-8 to Latin-1, then the smallest path.
     """
-    is_latin1 = F.col("name").endswith(_LATIN1_ENDING)
-    variants = (
-        files.withColumn("id", parse_digits(F.regexp_extract("name", _ENCODING_VARIANT, 1)))
-        .select("id", "path", "name", "content")
-        .dropna()
-    )
+    is_latin1 = F.col("name").endswith(LATIN1_ENDING)
+    variants = files.select(variant_book_id("name").alias("id"), "path", "name", "content").dropna()
     preferred = first_per_key(
         variants.drop("content"), ["id"], [is_superseded("path"), is_latin1, "path"]
     )
     lost = preferred.join(files_per_book(files), "id", "left_anti").join(books, "id", "left_semi")
-    chosen = variants.join(broadcast_if_small(materialize(lost.select("path"))), "path")
-    content = F.col("content")
-    text = F.when(is_latin1, decode_latin1(content)).otherwise(
-        drop_byte_order_mark(decode_utf8(content))
-    )
+    chosen = fetch(variants, materialize(lost.select("path")), "path")
+    text = decode_named(F.col("name"), F.col("content"))
     return chosen.select(F.col("id").alias("book_id"), "path", text.alias("text"))

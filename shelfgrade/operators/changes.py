@@ -7,7 +7,7 @@ from shelfgrade.functions.paths import copy_preference
 from shelfgrade.functions.scores import COUNT_COLUMNS, SCORE_COLUMNS
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
-from shelfgrade.scaling.joins import broadcast_if_small, lookup
+from shelfgrade.scaling.joins import fetch, lookup
 from shelfgrade.scaling.picking import first_per_key, last_per_key
 from shelfgrade.scaling.windows import previous, rows_before, sliced_window
 from shelfgrade.workspace import materialize
@@ -84,7 +84,7 @@ def rescore_touched_books(
 
     arrived = chosen.where(F.isnotnull("action"))
     promoted = chosen.where(F.isnull("action")).join(scored, ["book_id", "location"], "left_anti")
-    fetched = stored.join(broadcast_if_small(promoted), "object_key")
+    fetched = fetch(stored, promoted, "object_key")
     due = winners.select("location", "text").join(arrived, "location").unionByName(fetched)
     rescored = score_texts(due.select("book_id", "location", "text"), syllables)
     return rescored.unionByName(touched.join(chosen, "book_id", "left_anti"), allowMissingColumns=True)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.paths import copy_preference, id_from_path, is_superseded, store_key
 from shelfgrade.functions.text import is_blank
-from shelfgrade.scaling.joins import fits_broadcast, skip_unwanted
+from shelfgrade.scaling.joins import fetch, fits_broadcast, fits_filter, skip_unwanted
 from shelfgrade.scaling.picking import first_per_key
+from shelfgrade.sources.storage import union_all
+from shelfgrade.workspace import materialize
 
 # Replaces the column ``text`` by a few narrow ones, row by row, and keeps all other columns.
 Measure = Callable[[DataFrame], DataFrame]
@@ -29,43 +31,54 @@ def catalog_copies(raw: DataFrame, *per: str) -> DataFrame:
     return copies.where(F.isnotnull("book_id") & F.isnotnull("object_key"))
 
 
+def choose_copies(copies: DataFrame, texts: DataFrame) -> DataFrame:
+    """One copy of each book: of those with a text, a current one, then the smallest location.
+
+    The rows get the other columns of ``texts``, but the text itself is not read.
+    """
+    readable = texts.drop("text").join(_unreadable(texts), "object_key", "left_anti")
+    return _preferred(copies, readable.join(copies.distinct(), "object_key"))
+
+
 def select_texts(copies: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text for each book: of its copies with a text, a current one, then the smallest location.
+    """The rows of `choose_copies`, with their texts.
 
-    The choice is made on keys alone. Texts are shuffled once if the copies are too many to
-    broadcast, so prefer `measure_books` where a few numbers for each book are enough.
+    The chosen texts are shuffled once if the copies are too many to broadcast, so prefer
+    `measure_books` where a few numbers for each book are enough.
     """
-    return _chosen_texts(copies, texts, fits_broadcast(copies))
+    if fits_broadcast(copies):
+        return _select_by_broadcast(copies, texts)
+    return fetch(texts, _chosen_keys(copies, texts), "object_key")
 
 
 def measure_books(copies: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     """The same rows as ``measure(select_texts(copies, texts))``, but no text is ever shuffled.
 
-    If the copies are too many to broadcast, all texts are measured in a single scan, and the choice
-    is made among the narrow results.
+    Copies that are too many to broadcast are chosen first, and a filter of their keys spares most other
+    texts the measuring. If they are too many even for that, all texts are measured in a single scan,
+    and the choice is made among the narrow results.
     """
     if fits_broadcast(copies):
-        return measure(_chosen_texts(copies, texts, broadcast=True))
-    measured = measure(texts.where(F.isnotnull("text")))
-    return _preferred(copies, measured.join(copies.distinct(), "object_key"))
+        return measure(_select_by_broadcast(copies, texts))
+    readable = texts.where(F.isnotnull("text"))
+    if fits_filter(copies):
+        chosen = _chosen_keys(copies, texts)
+        return measure(skip_unwanted(readable, chosen, "object_key")).join(chosen, "object_key")
+    return _preferred(copies, measure(readable).join(copies.distinct(), "object_key"))
 
 
 def missing_texts(catalog: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of the catalog dimension that have no text, with the ``reason``."""
     keyed = catalog.withColumn("object_key", store_key("location"))
     located = keyed.where(F.isnotnull("object_key"))
-    # Asking for the null texts, not the others, lets Parquet skip all pages that have none.
-    unreadable = texts.where(F.isnull("text"))
     problems = {
         "no_store_key": keyed.where(F.isnull("object_key")),
         "not_stored": located.join(texts, "object_key", "left_anti"),
-        "null_text": located.join(unreadable, "object_key", "left_semi"),
+        "null_text": located.join(_unreadable(texts), "object_key", "left_semi"),
     }
-    first, second, third = (
-        rows.select(*catalog.columns, F.lit(reason).alias("reason"))
-        for reason, rows in problems.items()
+    return union_all(
+        rows.select(*catalog.columns, F.lit(reason).alias("reason")) for reason, rows in problems.items()
     )
-    return first.union(second).union(third)
 
 
 def duplicate_copies(copies: DataFrame, texts: DataFrame) -> DataFrame:
@@ -133,9 +146,17 @@ def _preferred(copies: DataFrame, candidates: DataFrame) -> DataFrame:
     return first_per_key(candidates, book, [copy_preference("location")])
 
 
-def _chosen_texts(copies: DataFrame, texts: DataFrame, broadcast: bool) -> DataFrame:
+def _unreadable(texts: DataFrame) -> DataFrame:
+    """Asking for the null texts, not the others, lets Parquet skip all pages that have none."""
+    return texts.where(F.isnull("text")).select("object_key")
+
+
+def _chosen_keys(copies: DataFrame, texts: DataFrame) -> DataFrame:
+    return materialize(choose_copies(copies, texts.select("object_key", "text")))
+
+
+def _select_by_broadcast(copies: DataFrame, texts: DataFrame) -> DataFrame:
     readable = texts.where(F.isnotnull("text")).select("object_key")
-    listed = F.broadcast(copies) if broadcast else copies.distinct()
-    chosen = _preferred(copies, readable.join(listed, "object_key"))
+    chosen = _preferred(copies, readable.join(F.broadcast(copies), "object_key"))
     # The chosen copies are some of the measured ones, so the same size bound holds for them.
-    return texts.join(F.broadcast(chosen) if broadcast else chosen, "object_key")
+    return texts.join(F.broadcast(chosen), "object_key")

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.encoding import byte_counts, encoding_class
-from shelfgrade.functions.paths import MIRROR_PREFIX, TEXT_SUFFIX, is_text_name
+from shelfgrade.functions.encoding import byte_counts, decode_named, encoding_class, text_digest
+from shelfgrade.functions.paths import MIRROR_PREFIX, TEXT_SUFFIX, is_text_name, main_file, variant_book_id
+from shelfgrade.functions.text import squeeze_space
+from shelfgrade.scaling.joins import skip_unwanted
+from shelfgrade.scaling.windows import sliced_window, sum_before
 
 
 def diff_listings(source: DataFrame, mirror: DataFrame) -> DataFrame:
@@ -18,6 +21,21 @@ def diff_listings(source: DataFrame, mirror: DataFrame) -> DataFrame:
     return compared.select("path", "action", transfer.alias("transfer_bytes"))
 
 
+def transfer_batches(actions: DataFrame, batch_bytes: int) -> DataFrame:
+    """Deal the files that `diff_listings` adds or updates into batches of about ``batch_bytes``.
+
+    The files are laid end to end in the order of their paths, which keeps a folder's files together.
+    ``batch_no`` is the stretch of that length in which a file starts, so a batch runs over by less
+    than its last file, and the numbers that a huge file covers stay unused.
+    """
+    if batch_bytes < 1:
+        raise ValueError(f"batch_bytes must be positive, not {batch_bytes}")
+    due = actions.where(F.col("action").isin("add", "update"))
+    placed = sliced_window(due, [], ["path"], offset=sum_before(F.col("transfer_bytes")))
+    batch_no = F.call_function("div", F.col("offset"), F.lit(batch_bytes)) + 1
+    return placed.select(*actions.columns, batch_no.alias("batch_no"))
+
+
 def merge_listing(source: DataFrame, manifest: DataFrame) -> DataFrame:
     """The manifest after the actions of `diff_listings`, with the ``change`` to each row."""
     action = F.col("action")
@@ -63,6 +81,31 @@ def audit_encodings(files: DataFrame) -> DataFrame:
     )
 
 
+def compare_variants(files: DataFrame) -> DataFrame:
+    """``(path, book_id, outcome)`` from comparing each encoding variant with the main file beside it.
+
+    The outcome is the first that applies of ``no_main_file``, ``unreadable``, ``same_text``,
+    ``same_words`` (only spacing and line ends differ) and ``different``. Only digests are shuffled.
+    """
+    text = decode_named(F.col("name"), F.col("content"))
+    digests = F.struct(text_digest(text).alias("text"), text_digest(squeeze_space(text)).alias("words"))
+    variants = files.withColumn("book_id", variant_book_id("name")).where(F.isnotnull("book_id"))
+    mains = skip_unwanted(files, variants.select(main_file("path").alias("path")), "path")
+    ours, theirs = F.col("variant"), F.col("main")
+    outcome = (
+        F.when(theirs.isNull(), "no_main_file")
+        .when(ours["text"].isNull() | theirs["text"].isNull(), "unreadable")
+        .when(ours["text"] == theirs["text"], "same_text")
+        .when(ours["words"] == theirs["words"], "same_words")
+        .otherwise("different")
+    )
+    return (
+        variants.select("path", "book_id", main_file("path").alias("main_path"), digests.alias("variant"))
+        .join(mains.select(F.col("path").alias("main_path"), digests.alias("main")), "main_path", "left")
+        .select("path", "book_id", outcome.alias("outcome"))
+    )
+
+
 def _compare(source: DataFrame, mirror: DataFrame) -> DataFrame:
     """Pair all mirror files with the source's text files. Other mirror files are always kept."""
     state = F.struct("length", "modified")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.functions import layout, scores
-from shelfgrade.functions.arrays import last_item, once, sum_items
+from shelfgrade.functions.arrays import bind, last_item, once, sum_items
 from shelfgrade.functions.text import (
     sentence_count,
     sentence_lengths,
@@ -15,7 +15,7 @@ from shelfgrade.functions.text import (
     split_words,
     word_count,
 )
-from shelfgrade.operators.scoring import add_scores, count_sentences_and_words, count_texts, score_texts
+from shelfgrade.operators.scoring import add_scores
 from shelfgrade.operators.syllables import SyllableCounter
 
 LONG_SENTENCE_WORDS = 30
@@ -26,23 +26,21 @@ def numbered_sentences(texts: DataFrame) -> DataFrame:
     return _numbered(texts, split_sentences("text"), "sentence_no", "sentence")
 
 
-def with_full_grade(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
-    """Replace ``text`` by ``full_grade_level``, to set beside the scores of a part of it."""
-    graded = count_texts(texts, syllables).withColumn(
-        "full_grade_level", scores.grade_level(*scores.counts())
-    )
-    return graded.drop(*scores.COUNT_COLUMNS)
+def score_part(texts: DataFrame, part: Column, syllables: SyllableCounter) -> DataFrame:
+    """Replace ``text`` by the scores of a ``part`` of it, and by the whole one's ``full_grade_level``."""
+    # Counted together, the two share the work on the tokens that they have in common.
+    counted = _count_pieces(texts, F.array(part, "text"), syllables)
+    of_part, of_whole = ({name: F.col("counts")[at][name] for name in scores.COUNT_COLUMNS} for at in (0, 1))
+    scored = add_scores(counted.withColumns(of_part))
+    return scored.withColumn("full_grade_level", scores.grade_level(*of_whole.values())).drop("counts")
 
 
 def score_bodies(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
     """Score what lies between the licence markers, and say which ``markers`` were found."""
     parts = F.col("parts")
-    bodies = (
-        texts.withColumn("parts", once(layout.cut_at_markers("text")))
-        .withColumns({"markers": layout.markers_found(parts), "body": parts["body"]})
-        .drop("parts")
-    )
-    return score_texts(with_full_grade(bodies, syllables), syllables, "body")
+    cut = texts.withColumn("parts", once(layout.cut_at_markers("text")))
+    marked = cut.withColumn("markers", layout.markers_found(parts))
+    return score_part(marked, parts["body"], syllables).drop("parts")
 
 
 def count_chapters(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
@@ -58,22 +56,24 @@ def score_chapters(counted: DataFrame) -> DataFrame:
 
 def hardest_passage(texts: DataFrame, syllables: SyllableCounter, sentences: int = 10) -> DataFrame:
     """The run of consecutive sentences with the highest grade in each text, the earliest on ties."""
-    length = F.least(F.size("counts"), F.lit(sentences))
+    length = F.least(F.size("words"), F.lit(sentences))
 
-    def totals(start: Column) -> list[Column]:
-        passage = F.transform(F.sequence(start, start + length - 1), lambda at: F.get("counts", at))
-        return [length.cast("long"), sum_items(passage["word_count"]), sum_items(passage["syllables_count"])]
+    def totals(first: Column) -> list[Column]:
+        sums = (sum_items(F.slice(by_sentence, first, length)) for by_sentence in ("words", "syllables"))
+        return [length.cast("long"), *sums]
 
-    starts = F.sequence(F.lit(0), F.size("counts") - length)
-    grades = F.transform(starts, lambda start: scores.grade_level(*totals(start)))
-    hardest = totals(F.col("first_sentence").cast("int") - 1)
+    firsts = F.sequence(F.lit(1), F.size("words") - length + 1)
+    grades = F.transform(firsts, lambda first: scores.grade_level(*totals(first)))
+    hardest = totals(F.col("first_sentence").cast("int"))
+    split = texts.withColumn("pieces", once(split_sentences("text"))).drop("text")
     return (
-        _count_pieces(texts, split_sentences("text"), syllables)
+        syllables.count(split, "pieces", "syllables")
+        .withColumn("words", once(F.transform("pieces", word_count)))
         .withColumn("grades", once(grades))
         .withColumn("first_sentence", once(F.array_position("grades", F.array_max("grades"))))
         .withColumns(dict(zip(scores.COUNT_COLUMNS, hardest, strict=True)))
         .withColumn("grade_level", F.array_max("grades"))
-        .drop("counts", "grades")
+        .drop("pieces", "words", "syllables", "grades")
     )
 
 
@@ -113,22 +113,27 @@ def sampled_grade(
     """
     passages, drawn = F.col("passages"), F.col("sampled_passages")
 
-    def draw(stretch: Column) -> Column:
+    def draw(tokens: Column, stretch: Column) -> Column:
         first, beyond = (F.floor(index * passages / drawn) for index in (stretch, stretch + 1))
         chosen = first + F.pmod(F.xxhash64(stretch, passages), beyond - first)
-        return F.slice("tokens", (chosen * passage_words + 1).cast("int"), passage_words)
+        return F.slice(tokens, (chosen * passage_words + 1).cast("int"), passage_words)
+
+    def draw_all(tokens: Column) -> Column:
+        stretches = F.sequence(F.lit(0), drawn - 1)
+        return F.array_join(F.flatten(F.transform(stretches, lambda stretch: draw(tokens, stretch))), " ")
 
-    sample = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), drawn - 1), draw)), " ")
+    sample = F.when(passages > drawn, bind(split_words("text"), draw_all)).otherwise(F.col("text"))
     sampled = (
-        texts.withColumn("tokens", once(split_words("text")))
-        .withColumn("passages", F.ceil(F.size("tokens") / passage_words))
+        texts.withColumn("word_count", once(word_count("text")))
+        .withColumn("sentence_count", once(sentence_count("text")))
+        .withColumn("passages", F.ceil(F.col("word_count") / passage_words))
         .withColumn("sampled_passages", F.least(passages, F.lit(sample_size)))
-        .withColumn("sample", once(sample))
-        .drop("tokens")
+        .withColumn("text", once(sample))
     )
-    counted = syllables.count(count_sentences_and_words(sampled), "sample", "syllables_count")
-    estimate = scores.sampled_grade_level(*scores.counts(), word_count("sample"))
-    return counted.withColumn("estimated_grade", estimate).drop("sample", *scores.COUNT_COLUMNS)
+    sample_words = F.when(passages > drawn, word_count("text")).otherwise(F.col("word_count"))
+    estimate = scores.sampled_grade_level(*scores.counts(), sample_words)
+    counted = syllables.count(sampled, "text", "syllables_count")
+    return counted.withColumn("estimated_grade", estimate).drop("text", *scores.COUNT_COLUMNS)
 
 
 def _count_pieces(texts: DataFrame, pieces: Column, syllables: SyllableCounter) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.encoding import decode_utf8, text_digest
 from shelfgrade.functions.paths import store_key
-from shelfgrade.scaling.joins import broadcast_if_small, skip_unwanted
+from shelfgrade.scaling.joins import fetch, skip_unwanted
 from shelfgrade.scaling.picking import first_per_key, nulls_last
 from shelfgrade.workspace import materialize
 
@@ -34,7 +34,7 @@ def mirror_texts(files: DataFrame) -> DataFrame:
 
 def fetch_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Join distinct keys to their texts. A week's changes are few, so texts rarely have to move."""
-    return texts.join(broadcast_if_small(materialize(wanted)), "object_key")
+    return fetch(texts, materialize(wanted), "object_key")
 
 
 def publishing_outcomes(keys: DataFrame, before: DataFrame, added: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from shelfgrade.functions.text import (
     token_vowel_groups,
     word_count,
 )
-from shelfgrade.operators.copies import measure_books
+from shelfgrade.operators.copies import choose_copies, measure_books
 from shelfgrade.operators.syllables import SyllableCounter
+from shelfgrade.workspace import materialize
 
 
 def count_sentences_and_words(texts: DataFrame, column: str = "text") -> DataFrame:
@@ -50,6 +51,25 @@ def score_books(copies: DataFrame, texts: DataFrame, syllables: SyllableCounter)
     return measure_books(copies, texts, lambda chosen: score_texts(chosen, syllables))
 
 
+def update_scores(
+    earlier: DataFrame, copies: DataFrame, texts: DataFrame, syllables: SyllableCounter
+) -> DataFrame:
+    """Like `score_books`, but take over its ``earlier`` result for every book that still has that text.
+
+    A text is known by its key and ``uploaded_at``. Only the other books' texts are read and counted.
+    """
+    texts = texts.select("object_key", "uploaded_at", "text")
+    same_text = ["book_id", "object_key", "uploaded_at"]
+    known = earlier.select(*same_text, *scores.SCORE_COLUMNS)
+    books = materialize(choose_copies(copies, texts).join(known, same_text, "left"))
+    due = books.where(F.isnull("word_count"))
+    # As a constant, the age of the oldest text that is due lets Parquet skip all earlier uploads.
+    oldest = F.lit(due.agg(F.min(F.unix_micros("uploaded_at"))).first()[0]).cast("long")
+    recent = texts.where((F.col("uploaded_at") >= F.timestamp_micros(oldest)) | F.isnull("uploaded_at"))
+    counted = score_books(due.select(*copies.columns), recent, syllables)
+    return books.where(F.isnotnull("word_count")).unionByName(counted)
+
+
 def join_counts(
     sentences: DataFrame, words: DataFrame, syllables: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

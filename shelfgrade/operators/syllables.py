@@ -26,6 +26,9 @@ class SyllableCounter(Protocol):
     def count(self, frame: DataFrame, source: str, target: str) -> DataFrame:
         """Add ``target``: the count for a text column, or the counts for an array of texts."""
 
+    def fingerprint(self) -> str:
+        """A name that changes whenever the counts could, to tell whether stored ones are still good."""
+
 
 class VowelGroups:
     """Counts runs of vowels. It needs no dictionary and runs entirely in the JVM."""
@@ -35,6 +38,9 @@ class VowelGroups:
             return frame.withColumn(target, F.transform(source, vowel_syllables))
         return frame.withColumn(target, vowel_syllables(source))
 
+    def fingerprint(self) -> str:
+        return "vowel-groups"
+
 
 class Hyphenator:
     """Counts the pieces that Liang's algorithm cuts each lower-cased token into.
@@ -62,6 +68,11 @@ class Hyphenator:
             return self._count_by_joins(frame, source, target, nested)
         return frame.withColumn(target, piece_counter(self._trie, nested)(source))
 
+    def fingerprint(self) -> str:
+        entries = _entries(self._patterns, self._exceptions)
+        digest = entries.agg(F.sum(F.xxhash64(*entries.columns).cast("decimal(38, 0)"))).first()[0]
+        return f"patterns-{self._margins.left}-{self._margins.right}-{int(digest or 0) % 2**64:016x}"
+
     def _count_by_joins(self, frame: DataFrame, source: str, target: str, nested: bool) -> DataFrame:
         """Hyphenate each distinct token once, then sum by row and by text within the row."""
         numbered = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
@@ -153,13 +164,17 @@ def _is_array(frame: DataFrame, column: str) -> bool:
     return isinstance(frame.schema[column].dataType, ArrayType)
 
 
+def _entries(patterns: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Both tables as one. An exception has no ``gap``, and its pieces stand in ``weight``."""
+    return patterns.union(exceptions.select("word", F.lit(None), "pieces"))
+
+
 def _trie_if_small(
     patterns: DataFrame, exceptions: DataFrame, margins: Margins, max_rows: int
 ) -> PatternTrie | None:
     """Collect a bounded number of bounded rows, and build the trie if those were all."""
-    entries = patterns.union(exceptions.select("word", F.lit(None), "pieces"))
     short_text = F.when(F.length("letters") <= _MAX_ENTRY_LENGTH, F.col("letters"))
-    rows = entries.select(short_text, "gap", "weight").coalesce(1).take(max_rows + 1)
+    rows = _entries(patterns, exceptions).select(short_text, "gap", "weight").coalesce(1).take(max_rows + 1)
     if len(rows) > max_rows or any(text is None for text, _, _ in rows):
         return None
     pattern_rows = [(text, gap, weight) for text, gap, weight in rows if gap is not None]

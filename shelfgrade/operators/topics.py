@@ -8,10 +8,10 @@ among the few texts that weigh one of its keywords most, so looking only at thos
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.arrays import once, sum_items, tally
+from shelfgrade.functions.arrays import once, sum_items
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.layout import cut_at_markers
-from shelfgrade.functions.text import letter_words
+from shelfgrade.functions.tallies import tally_words
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
 from shelfgrade.scaling.joins import lookup, salted_join
@@ -33,7 +33,7 @@ def similar_books(books: DataFrame, syllables: SyllableCounter, places: int = 5)
     among them is suggested to others.
     """
     described = books.withColumns(
-        {"digest": text_digest("text"), "words": tally(letter_words(cut_at_markers("text")["body"]))}
+        {"digest": text_digest("text"), "words": tally_words(cut_at_markers("text")["body"])}
     )
     profiles = materialize(
         score_texts(described, syllables).select("book_id", "digest", "grade_level", "words")
@@ -55,11 +55,11 @@ def book_keywords(books: DataFrame, count: int = KEYWORDS_PER_BOOK) -> DataFrame
     weights add up to 1.
     """
     uses = (
-        books.withColumn("length", once(sum_items("words.count")))
+        books.withColumn("length", once(sum_items("words.occurrences")))
         .select("book_id", "grade_level", "length", F.inline("words"))
-        .withColumnRenamed("item", "keyword")
+        .withColumnRenamed("word", "keyword")
     )
-    occurrences, length, having = F.col("count"), F.col("length"), F.count("*")
+    occurrences, length, having = F.col("occurrences"), F.col("length"), F.count("*")
     lift = F.avg((occurrences - 1) / length) / (F.sum(occurrences / length) / books.count())
     salience = F.log(F.greatest(lift, F.lit(_LEAST_LIFT))) * having / (having + _HALF_WEIGHT_BOOKS)
     # Rounding hides the order in which tasks added up, so equal input gives equal rankings.

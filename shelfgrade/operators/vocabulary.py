@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.arrays import once, tally
-from shelfgrade.functions.text import letter_runs, letter_words, split_words
+from shelfgrade.functions.arrays import once
+from shelfgrade.functions.tallies import tally_tokens, tally_words
+from shelfgrade.functions.text import letter_runs, split_words
 from shelfgrade.functions.weeks import week_start
 from shelfgrade.operators.syllables import SyllableCounter, explode_words
 from shelfgrade.scaling.joins import lookup
 from shelfgrade.scaling.windows import group_total, rows_before, sliced_window, sum_before
 from shelfgrade.workspace import materialize
 
+HARD_WORD_SYLLABLES = 3
+
 # 2^15 registers give a standard error of 0.6 percent, in 32 KB.
 _SKETCH_BITS = 15
 
 
 def token_table(texts: DataFrame, key: str) -> DataFrame:
     """Each distinct token of each text, with its ``occurrences`` and ``first_position``."""
-    # A text is smaller than its tokens with a key on each, so it is the texts that are shuffled.
-    tokens = explode_words(texts.select(key, "text").repartition(key))
-    return tokens.groupBy(key, "word").agg(
-        F.count("*").alias("occurrences"), F.min("position").alias("first_position")
+    return texts.select(key, F.inline(tally_tokens("text")))
+
+
+def word_list(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
+    """Add ``words``: the ``word``, ``occurrences`` and ``syllables`` of each distinct word of a text."""
+    tallied = texts.withColumn("words", tally_words("text")).withColumn("_spelled", F.col("words.word"))
+    entries = F.arrays_zip(
+        F.col("_spelled").alias("word"),
+        F.col("words.occurrences").alias("occurrences"),
+        F.col("_pieces").alias("syllables"),
     )
+    counted = syllables.count(tallied, "_spelled", "_pieces")
+    return counted.withColumn("words", once(entries)).drop("_spelled", "_pieces")
 
 
 def token_vocabulary(texts: DataFrame) -> DataFrame:
@@ -39,15 +50,10 @@ def word_vocabulary(texts: DataFrame) -> DataFrame:
 
 def word_frequencies(texts: DataFrame) -> DataFrame:
     """Rank all words by occurrences, with the books that have them and the running ``coverage``."""
-    # Listing a book's distinct words ahead of its running words gives both counts in one aggregate.
-    is_distinct = F.col("index") < F.col("distinct_words")
     counted = (
-        texts.select(once(letter_words("text")).alias("words"))
-        .withColumn("distinct", once(F.array_distinct("words")))
-        .withColumn("distinct_words", F.size("distinct"))
-        .select("distinct_words", F.posexplode(F.concat("distinct", "words")).alias("index", "word"))
+        texts.select(F.inline(tally_words("text")))
         .groupBy("word")
-        .agg(F.count_if(~is_distinct).alias("occurrences"), F.count_if(is_distinct).alias("books"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("books"))
     )
     occurrences = F.col("occurrences")
     ranked = sliced_window(
@@ -101,32 +107,23 @@ def vocabulary_growth(texts: DataFrame) -> DataFrame:
 
 
 def hard_word_glossary(
-    books: DataFrame, syllables: SyllableCounter, size: int = 10, hard_from: int = 3
+    books: DataFrame, syllables: SyllableCounter, size: int = 10, hard_from: int = HARD_WORD_SYLLABLES
 ) -> DataFrame:
     """The commonest words of ``hard_from`` or more syllables in each book.
 
     A book's words are counted and ranked inside its row. Only the number of books that have each
     word takes a shuffle.
     """
-    split = books.select("book_id", once(letter_runs("text")).alias("words"))
-    counted = syllables.count(split, "words", "pieces")
-    hard_words = F.zip_with(
-        "words",
-        "pieces",
-        lambda word, pieces: F.when(
-            pieces >= hard_from, F.struct(F.lower(word).alias("word"), pieces.alias("syllables"))
-        ),
-    )
     # The numbers are negated so that one ascending sort puts the best entry first.
     entries = F.transform(
-        tally(F.array_compact(hard_words)),
+        F.filter("words", lambda entry: entry["syllables"] >= hard_from),
         lambda entry: F.struct(
-            (-entry["count"]).alias("rarity"),
-            (-entry["item"]["syllables"]).alias("brevity"),
-            entry["item"]["word"].alias("word"),
+            (-entry["occurrences"]).alias("rarity"),
+            (-entry["syllables"]).alias("brevity"),
+            entry["word"].alias("word"),
         ),
     )
-    hard = materialize(counted.select("book_id", F.sort_array(entries).alias("entries")))
+    hard = materialize(word_list(books, syllables).select("book_id", F.sort_array(entries).alias("entries")))
     corpus_books = hard.select(F.explode("entries.word").alias("word")).groupBy("word").count()
     kept = hard.select("book_id", F.posexplode(F.slice("entries", 1, size)).alias("index", "entry")).select(
         "book_id",

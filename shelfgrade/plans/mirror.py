@@ -7,6 +7,8 @@ from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.workspace import scratch_folder
 
+TRANSFER_BATCH_BYTES = 1024**3
+
 _MANIFEST = "path string, length bigint, modified timestamp, change string"
 
 
@@ -16,6 +18,13 @@ def plan_mirror_sync(spark: SparkSession, input_root: str) -> DataFrame:
     return mirror.diff_listings(archive.read("source_listing"), archive.read("mirror_files"))
 
 
+def plan_transfer_batches(
+    spark: SparkSession, input_root: str, batch_bytes: int = TRANSFER_BATCH_BYTES
+) -> DataFrame:
+    """Cut the files that the mirror must fetch into batches of even size, for parallel transfers."""
+    return mirror.transfer_batches(plan_mirror_sync(spark, input_root), batch_bytes)
+
+
 def apply_mirror_sync(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Merge the upstream listing into the table ``manifest``, which starts as the mirror's listing."""
     archive = Archive(spark, input_root)
@@ -33,3 +42,8 @@ def folder_usage(spark: SparkSession, input_root: str) -> DataFrame:
 def encoding_audit(spark: SparkSession, input_root: str) -> DataFrame:
     """Classify the encoding and line ends of every text file, since both change its counts."""
     return mirror.audit_encodings(Archive(spark, input_root).read("mirror_files"))
+
+
+def compare_encoding_variants(spark: SparkSession, input_root: str) -> DataFrame:
+    """Check that the encoding variants, which cataloguing discards, repeat their main file's text."""
+    return mirror.compare_variants(Archive(spark, input_root).read("mirror_files"))

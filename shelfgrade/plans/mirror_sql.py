@@ -16,6 +16,11 @@ PLAN_MIRROR_SYNC = f"""
     SELECT path, action, if(action IN ('add', 'update'), theirs.length, 0) AS transfer_bytes
     FROM ({_COMPARED})"""
 
+PLAN_TRANSFER_BATCHES = f"""
+    SELECT *,
+        ((sum(transfer_bytes) OVER (ORDER BY path) - transfer_bytes) // (1 << 30))::BIGINT + 1 AS batch_no
+    FROM ({PLAN_MIRROR_SYNC}) WHERE action IN ('add', 'update')"""
+
 APPLY_MIRROR_SYNC = f"""
     WITH actions AS ({_COMPARED})
     SELECT path, theirs.length, theirs.modified, if(action = 'add', 'added', 'updated') AS change

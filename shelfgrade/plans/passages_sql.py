@@ -16,7 +16,7 @@ SPLIT_SENTENCES = f"""
     FROM ({sentences_of("FROM book_texts", "object_key")})"""
 
 _BODY_LINES = "lines[coalesce(start_line, 0) + 1 : coalesce(end_line - 1, len(lines))]"
-_BODIES = rf"""
+BODIES = rf"""
     WITH started AS (
         SELECT book_id, string_split(text, chr(10)) AS lines, list_position(
             [regexp_matches(line, '^\*\*\* *START OF') FOR line IN lines], true) AS start_line
@@ -36,13 +36,13 @@ _BODIES = rf"""
 
 SCORE_BOOK_BODIES = f"""
     SELECT book_id, markers, {SCORES}, full_grade_level
-    FROM ({with_scores(_BODIES)})
+    FROM ({with_scores(BODIES)})
     JOIN (SELECT book_id, grade_level AS full_grade_level FROM ({SCORED_BOOKS})) USING (book_id)"""
 
 _CHAPTERS = rf"""
     WITH body_lines AS (
         SELECT book_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-        FROM (SELECT book_id, string_split(text, chr(10)) AS lines FROM ({_BODIES}))),
+        FROM (SELECT book_id, string_split(text, chr(10)) AS lines FROM ({BODIES}))),
     headed AS (
         SELECT *, regexp_full_match(line, 'CHAPTER [IVXLCDM]+\.\r?') AS is_heading,
             count(*) FILTER (is_heading) OVER (PARTITION BY book_id ORDER BY line_no) AS chapter_no

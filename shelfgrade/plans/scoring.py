@@ -1,5 +1,6 @@
 """The scoring run, and its variations."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from shelfgrade.operators.catalog import (
 from shelfgrade.operators.cataloguing import variant_only_texts
 from shelfgrade.operators.copies import catalog_copies, missing_texts
 from shelfgrade.operators.metadata import book_records
-from shelfgrade.operators.syllables import SyllableCounter, VowelGroups
+from shelfgrade.operators.syllables import VowelGroups
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.sources import results, tsv
 from shelfgrade.sources.storage import write_table
@@ -29,13 +30,15 @@ MODES = ("full", "mini")
 
 
 def write_results(
-    raw: DataFrame, texts: DataFrame, syllables: SyllableCounter, output_root: str
+    raw: DataFrame, texts: DataFrame, score: Callable[[DataFrame], DataFrame], output_root: str
 ) -> DataFrame:
-    """Overwrite ``catalog``, ``missing_texts`` and ``reading_difficulty``; return the scores."""
+    """Overwrite ``catalog``, ``missing_texts`` and ``reading_difficulty``; return the scores.
+
+    ``score`` turns the copies of the English books into one scored row for each book.
+    """
 
     def write_scores() -> DataFrame:
-        books = scoring.score_books(catalog_copies(filter_language(raw)), texts, syllables)
-        return results.write_scores(books, output_root)
+        return results.write_scores(score(catalog_copies(filter_language(raw))), output_root)
 
     def write_catalog() -> None:
         catalog = results.write_catalog(distinct_catalog(raw), output_root)
@@ -65,7 +68,9 @@ def score_corpus(
         # As constants, its few keys reach the scan, which then skips most of the store.
         keys = [key for (key,) in raw.select(store_key("_url")).take(MINI_CATALOG_ROWS)]
         texts = texts.where(F.col("object_key").isin(keys))
-    return write_results(raw, texts, corpus.syllables, output_root)
+    return write_results(
+        raw, texts, lambda copies: scoring.score_books(copies, texts, corpus.syllables), output_root
+    )
 
 
 def score_mini_catalog(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:

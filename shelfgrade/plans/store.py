@@ -7,7 +7,8 @@ from shelfgrade.functions.encoding import text_digest
 from shelfgrade.operators import cataloguing, copies, publishing
 from shelfgrade.operators.metadata import book_records
 from shelfgrade.sources.archive import Archive
-from shelfgrade.sources.storage import write_table
+from shelfgrade.sources.schemas import STORED_TEXTS
+from shelfgrade.sources.storage import conform, write_table
 from shelfgrade.sources.store import TextStore
 from shelfgrade.workspace import materialize, scratch_folder
 
@@ -62,6 +63,22 @@ def republish_changed_texts(
     return replace_stale_texts(archive.read("mirror_files"), store)
 
 
+def compact_store(
+    spark: SparkSession, input_root: str, store_root: str | None = None, output_root: str | None = None
+) -> DataFrame:
+    """Fold the store's additions and replacements into one table ``book_texts.parquet``, sorted by key.
+
+    Every job accepts that table as an input, and looking up a key in it reads one file. It must not
+    exist yet, so the store cannot be overwritten while it is read. Returns each key's digest.
+    """
+    archive = Archive(spark, input_root)
+    texts = archive.store(store_root).read() if store_root else archive.read("book_texts")
+    target = Archive(spark, output_root or scratch_folder(spark, "archive"))
+    conform(texts, STORED_TEXTS).orderBy("object_key").write.parquet(target.table_path("book_texts"))
+    digest = text_digest("text").alias("text_sha256")
+    return target.read("book_texts").select("object_key", "uploaded_at", digest)
+
+
 def pack_texts_by_language(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:

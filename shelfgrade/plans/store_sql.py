@@ -2,6 +2,8 @@
 
 from shelfgrade.plans.corpus_sql import BLANK, STORE_KEY
 
+COMPACT_STORE = "SELECT object_key, uploaded_at, sha256(text) AS text_sha256 FROM book_texts"
+
 PACK_TEXTS_BY_LANGUAGE = f"""
     SELECT object_key, id, coalesce(nullif(raw_catalog.language, ''), 'unknown') AS language,
         strlen(text) AS text_bytes, sha256(text) AS text_sha256

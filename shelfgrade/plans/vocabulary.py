@@ -8,7 +8,7 @@ from shelfgrade.plans.corpus import Corpus
 
 def text_word_counts(spark: SparkSession, input_root: str) -> DataFrame:
     """Build the token table: each distinct token of each text, with its count and first position."""
-    return vocabulary.token_table(Corpus(spark, input_root).read("book_texts"), "object_key")
+    return vocabulary.token_table(Corpus(spark, input_root).spread("book_texts"), "object_key")
 
 
 def word_syllables(spark: SparkSession, input_root: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfgrade.functions.records import DOWNLOAD_SITE
 from shelfgrade.functions.scores import SCORE_COLUMNS
+from shelfgrade.operators.scoring import score_books, update_scores
 from shelfgrade.plans.cataloguing import write_raw_catalog
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.plans.metadata import merged_tree, unpack_metadata_feed
@@ -14,10 +17,14 @@ from shelfgrade.plans.scoring import write_results
 from shelfgrade.plans.store import publish_corpus
 from shelfgrade.sources import storage, tsv
 from shelfgrade.sources.results import read_results
+from shelfgrade.sources.schemas import SCORES
+from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+_SCORED_TEXTS = f"book_id bigint, location string, object_key string, uploaded_at timestamp, {SCORES}"
+
 
 def weekly_refresh(
     spark: SparkSession,
@@ -30,17 +37,19 @@ def weekly_refresh(
 
     The stages hand over through written tables, and each leaves a marker below ``runs`` when it is
     done. A call after a stop takes up the unfinished run; a call after a finished run starts anew.
+    That one counts only the texts that are new to it. ``runs/N/summary`` tells what run N left behind.
     """
     output_root = output_root or scratch_folder(spark, "results")
     store_root = store_root or f"{output_root}/store"
-    run = WeeklyRun(Corpus(spark, input_root), store_root, output_root, site)
+    number = len(storage.matching_paths(spark, f"{output_root}/runs/*/report"))
+    run = WeeklyRun(Corpus(spark, input_root), store_root, output_root, number, site)
     stages = {
         "metadata": run.unpack_metadata,
         "catalog": run.publish_catalog,
         "texts": run.publish_texts,
         "scores": run.score,
+        "report": run.report,
     }
-    number = len(storage.matching_paths(spark, f"{output_root}/runs/*/scores"))
     for name, stage in stages.items():
         marker = f"{output_root}/runs/{number}/{name}"
         if not storage.exists(spark, marker):
@@ -57,6 +66,7 @@ class WeeklyRun:
     inputs: Corpus
     store_root: str
     output_root: str
+    number: int
     site: str = DOWNLOAD_SITE
 
     def unpack_metadata(self) -> None:
@@ -76,7 +86,30 @@ class WeeklyRun:
     def score(self) -> None:
         """Write the result tables from the published catalog and texts."""
         texts = self.inputs.store(self.store_root).read()
-        write_results(self._published_catalog(), texts, self.inputs.syllables, self.output_root)
+        write_results(self._published_catalog(), texts, partial(self._score_books, texts), self.output_root)
+
+    def report(self) -> None:
+        """Write how many books were scored, and how many rows were set aside for which reason."""
+        tables = {
+            "unreadable_bundles": self.output_root,
+            "rejects": self.store_root,
+            "missing_texts": self.output_root,
+            "reading_difficulty": self.output_root,
+        }
+        reader = self.inputs.spark.read.schema("reason string")
+        rows = (reader.parquet(f"{tables[name]}/{name}").withColumn("table", F.lit(name)) for name in tables)
+        kind = F.substring_index("reason", ":", 1).alias("reason")
+        summary = storage.union_all(rows).groupBy("table", kind).count()
+        storage.write_table(summary, f"{self.output_root}/runs/{self.number}/summary")
+
+    def _score_books(self, texts: DataFrame, copies: DataFrame) -> DataFrame:
+        """Score all books at first and whenever the dictionary has changed, and otherwise what is new."""
+        spark, syllables = self.inputs.spark, self.inputs.syllables
+        folder = f"{self.output_root}/scored_texts/{syllables.fingerprint()}"
+        scored = VersionedTable(spark, folder, _SCORED_TEXTS)
+        if scored.last_version() < 0:
+            return scored.write(score_books(copies, storage.spread(texts), syllables))
+        return scored.write(update_scores(scored.latest(), copies, texts, syllables))
 
     def _published_catalog(self) -> DataFrame:
         return tsv.read_catalog_tsv(self.inputs.spark, f"{self.store_root}/catalog.tsv")

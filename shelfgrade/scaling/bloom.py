@@ -1,0 +1,53 @@
+"""A Bloom filter made of DataFrame operations, for more keys than a broadcast could list.
+
+A key takes a few bits instead of a hundred bytes, so 64 MB are enough to tell a hundred million wanted
+texts from most of the others, where those lie.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter is a table of blocks, each an array of 64-bit cells. A key sets its bits in one cell.
+_CELLS_PER_BLOCK = 16
+_BITS_PER_BLOCK = 64 * _CELLS_PER_BLOCK
+_BYTES_PER_BLOCK = 8 * _CELLS_PER_BLOCK + 64
+# A 32-bit hash yields five positions of six bits. With 32 keys in a block, about 1 in 5,000 others pass.
+_MOST_BITS_PER_KEY = 5
+_FEWEST_KEYS_PER_BLOCK = 32
+
+
+def capacity(max_bytes: int) -> int:
+    """The most keys for which a filter of that size still drops about a third of the other rows."""
+    return max(max_bytes, 0) // _BYTES_PER_BLOCK * _BITS_PER_BLOCK
+
+
+def probable_matches(rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int) -> DataFrame:
+    """All rows whose key is in ``wanted``, and a share of the others, without moving any row.
+
+    At most ``max_bytes`` are broadcast; more keys only let more of the other rows through.
+    ``wanted`` is evaluated twice.
+    """
+    count = wanted.count() if capacity(max_bytes) else math.inf
+    if count > capacity(max_bytes):
+        return rows
+    blocks = min(count // _FEWEST_KEYS_PER_BLOCK + 1, max_bytes // _BYTES_PER_BLOCK)
+    best_bits = round(math.log(2) * blocks * _BITS_PER_BLOCK / max(count, 1))
+    mask = _mask(key, min(best_bits, _MOST_BITS_PER_KEY))
+    place = F.pmod(F.xxhash64(key), F.lit(blocks * _CELLS_PER_BLOCK))
+    block, cell = F.floor(place / _CELLS_PER_BLOCK), (place % _CELLS_PER_BLOCK).cast("int")
+
+    cells = (F.bit_or(F.when(F.col("cell") == number, F.col("mask"))) for number in range(_CELLS_PER_BLOCK))
+    # Blocks are wider than keys and few keys of a task share one, so the keys are shuffled as they are.
+    marks = wanted.select(block.alias("_block"), cell.alias("cell"), mask.alias("mask")).repartition("_block")
+    bloom = marks.groupBy("_block").agg(F.array(*cells).alias("_cells"))
+    is_marked = (F.col("_block") == block) & (F.get("_cells", cell).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+
+
+def _mask(key: str, bits: int) -> Column:
+    positions = (F.shiftright(F.hash(key), 6 * number).bitwiseAND(63) for number in range(bits))
+    one = F.lit(1).cast("long")
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in positions))

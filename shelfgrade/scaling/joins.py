@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from shelfgrade.scaling import bloom
+
 BROADCAST_LIMIT_SETTING = "spark.shelfgrade.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -14,23 +16,28 @@ _SALT = "_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be sent to every executor."""
+    """The most bytes that may be sent to every executor; none if the session forbids broadcast joins."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` with one aggregate and tell whether a join may broadcast it.
-
-    The answer is no in a session that has switched broadcast joins off.
-    """
-    spark = frame.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Measure ``frame`` with one aggregate and tell whether a join may broadcast it."""
+    limit = broadcast_limit(frame.sparkSession)
+    if not limit:
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("long")
     for field in frame.schema:
         if isinstance(field.dataType, StringType | BinaryType | ArrayType | StructType):
             row_bytes += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(spark)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def fits_filter(frame: DataFrame) -> bool:
+    """Whether ``frame`` has few enough rows for `skip_unwanted` to have an effect."""
+    capacity = bloom.capacity(broadcast_limit(frame.sparkSession))
+    return capacity > 0 and frame.count() <= capacity
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -39,12 +46,25 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is not wanted, but only if that needs no shuffle.
+    """Drop as many of the rows whose key is not wanted as is possible without a shuffle.
 
     This saves work on wide rows ahead of the exact join, which then moves only narrow results.
     """
     keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return bloom.probable_matches(rows, keys.distinct(), key, broadcast_limit(rows.sparkSession))
+
+
+def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Inner join of wide ``rows`` to the narrow ones that want them, moving as few of the wide as it can.
+
+    ``wanted`` is evaluated several times, so materialize one that is costly to compute.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key)
+    keys = wanted.select(key).distinct()
+    return bloom.probable_matches(rows, keys, key, broadcast_limit(rows.sparkSession)).join(wanted, key)
 
 
 def salted_join(

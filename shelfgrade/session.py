@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can be a whole book, so the usual 4,096 rows per batch could take gigabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Timestamps in the default format have no statistics, so filters on them could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -47,9 +47,7 @@ def read_rdf(files: DataFrame) -> DataFrame:
         ebooks,
         lambda ebook: F.exists(ebook["dcterms:creator"], lambda one: one["pgterms:agent"].isNull()),
     )
-    # The parser stops at the end of the root element and would overlook whatever follows it.
-    overruns = F.regexp_replace("rdf_xml", _NOT_MARKUP, "").rlike(_TEXT_AFTER_ROOT)
-    well_formed = document.isNotNull() & document["_corrupt_record"].isNull() & ~overruns
+    well_formed = document.isNotNull() & document["_corrupt_record"].isNull() & ~_overruns(F.col("rdf_xml"))
     described = F.transform(ebooks, lambda ebook: _describe(ebook, F.col("_agents")))
     return (
         files.withColumn("_document", once(F.from_xml("rdf_xml", _DOCUMENT, _OPTIONS)))
@@ -59,6 +57,12 @@ def read_rdf(files: DataFrame) -> DataFrame:
     )
 
 
+def _overruns(xml: Column) -> Column:
+    """Whether anything but comments follows the root element, where the parser stops reading."""
+    # The first test is cheap and clears nearly all documents.
+    return xml.rlike(_TEXT_AFTER_ROOT) & F.regexp_replace(xml, _NOT_MARKUP, "").rlike(_TEXT_AFTER_ROOT)
+
+
 def _all_agents(xml: Column) -> Column:
     """The agents at any depth of a document, in order; a schema reaches only fixed depths."""
     elements = F.regexp_extract_all(xml, F.lit(f"{_NOT_MARKUP}|({_AGENT_ELEMENT})"), 1)

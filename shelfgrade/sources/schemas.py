@@ -1,4 +1,6 @@
-"""The schemas of the input tables."""
+"""The schemas of the input tables, and the rules that their rows must keep."""
+
+from typing import NamedTuple
 
 RAW_CATALOG = (
     "title string, author string, author_wiki string, language string, weblink string, "
@@ -31,3 +33,35 @@ TABLES = {
     "word_divisions": "word string, divided string",
     "documents": "doc_id bigint, text string, lang string",
 }
+
+
+class Rules(NamedTuple):
+    """The columns that are never null, and those that tell one row from the others."""
+
+    required: tuple[str, ...]
+    key: tuple[str, ...] = ()
+    # Whether a key may come again in an identical row.
+    copies_allowed: bool = False
+
+
+_LISTED = Rules(("path", "name", "length", "modified"), key=("path",))
+
+# The raw catalog has no rules: any value may be null, and any row may repeat.
+RULES = {
+    "source_listing": _LISTED,
+    "mirror_files": _LISTED,
+    "rdf_files": Rules(("path",), key=("path",)),
+    "feed_archives": Rules(("archive_path", "fetched_at", "content"), key=("archive_path",)),
+    "catalog_batches": Rules(("batch_path", "received_at", "content"), key=("batch_path",)),
+    "book_texts": Rules(("object_key", "name", "uploaded_at"), key=("object_key",)),
+    "text_arrivals": Rules(
+        ("arrival_id", "location", "action", "modified", "received_at"),
+        key=("arrival_id",),
+        copies_allowed=True,
+    ),
+    "level_labels": Rules(("book_id",)),
+    "hyphen_patterns": Rules(("letters", "gap", "weight"), key=("letters", "gap")),
+    "hyphen_exceptions": Rules(("word", "pieces"), key=("word",)),
+    "word_divisions": Rules(("word", "divided"), key=("word",)),
+    "documents": Rules(("doc_id",), key=("doc_id",)),
+}

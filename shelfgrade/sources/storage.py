@@ -1,12 +1,20 @@
 """Parquet folders and marker files, on any file system that Spark is set up for."""
 
+import logging
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite the Parquet table at ``path`` and return it as read back."""
     frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    logger.info("Wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
@@ -20,13 +28,22 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     return frame.to(StructType.fromDDL(schema))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, lined up by column name. A column that one lacks is null."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores.
+    """Deal out a scan that would leave half of the cores idle.
 
     A larger one, for which a shuffle would matter, is left as it lies.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if 0 < 2 * len(scan.inputFiles()) <= cores < 2 * splits:
+        # Files are split by size, but a row group is never divided. Counting reads no column.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Parquet tables whose writes are all or nothing."""
 
+import logging
 import re
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgrade.sources import storage
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 
 
@@ -39,6 +42,7 @@ class VersionedTable:
             folders[version] = f"{self._root}/v{version:08d}-{uuid.uuid4().hex}"
             storage.conform(frame, self._schema).write.parquet(folders[version])
             storage.write_marker(self._spark, f"{folders[version]}/{_MARKER}")
+            logger.info("Committed %s", folders[version])
         return self._read([folders[version]])
 
     def latest(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Column functions, on cases worked out by hand and on generated texts."""
 
+from collections import Counter
 from datetime import date
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfgrade.functions import arrays, encoding, paths, scores, text, titles, weeks
+from shelfgrade.functions import arrays, encoding, paths, scores, tallies, text, titles, weeks
 from shelfgrade.functions.hyphenation import Margins, PatternTrie
 from tests.support import brute_force
 from tests.support.odd_archive import EXCEPTIONS, PATTERNS
@@ -169,4 +170,14 @@ def test_weeks_follow_utc_in_any_session_time_zone(spark):
 
 def test_tally_counts_each_word(spark):
     expected = {"b A, a-b c'b": [("a", 2), ("b", 3), ("c", 1)], "42": [], None: None}
-    assert evaluate(spark, expected, arrays.tally(text.letter_words("x"))) == expected
+    assert evaluate(spark, expected, tallies.tally_words("x")) == expected
+
+
+@few_examples
+@given(st.lists(st.text("abAB1-'.  \n\x00\u00a0\u0301é河𝔄İΣ", max_size=30), min_size=50, max_size=80))
+def test_tallies_agree_with_counting_the_pieces(spark, texts):
+    columns = (tallies.tally_tokens("x"), tallies.tally_words("x"), text.letter_runs("x"))
+    for value, (tokens, words, runs) in evaluate(spark, texts, *columns).items():
+        pieces = value.split(" ")
+        assert sorted(tokens) == sorted((one, pieces.count(one), pieces.index(one) + 1) for one in {*pieces})
+        assert words == sorted(Counter(map(str.lower, runs)).items())

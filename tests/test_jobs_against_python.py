@@ -1,12 +1,15 @@
 """The jobs that read XML, bundles or raw bytes return what a plain-Python version works out."""
 
+import itertools
+import re
 from collections import Counter, defaultdict
 
-from shelfgrade.plans import cataloguing, metadata, reports, scoring, store, weekly
+from shelfgrade.plans import cataloguing, formulas, metadata, mirror, reports, scoring, store, weekly
+from shelfgrade.plans.corpus_sql import ENGLISH_BOOKS
 from shelfgrade.streaming.metadata import stream_metadata_records
 from tests.support import brute_force as model
 from tests.support.brute_force import first
-from tests.support.tables import assert_same_rows, table_rows
+from tests.support.tables import assert_same_rows, run_sql, table_rows
 
 
 def first_books(root: str) -> dict[str, dict | None]:
@@ -199,6 +202,40 @@ def test_score_variant_only_books(spark, archive):
     assert_same_rows(scoring.score_variant_only_books(spark, archive), expected)
 
 
+def test_compare_encoding_variants(spark, archive):
+    texts = {
+        path: content and content.decode("latin-1" if name.endswith("-8.txt") else "utf-8-sig", "replace")
+        for path, name, _, _, content in table_rows(archive, "mirror_files")
+    }
+    expected = []
+    for path, text in texts.items():
+        if match := re.fullmatch(r"(.*/)(0|[1-9][0-9]*)-[08]\.txt", path):
+            main = f"{match[1]}{match[2]}.txt"
+            both = [text, texts.get(main)]
+            outcomes = {
+                "no_main_file": main not in texts,
+                "unreadable": None in both,
+                "same_text": len({one or "" for one in both}) == 1,
+                "same_words": len({tuple(re.findall(r"\S+", one or "", re.ASCII)) for one in both}) == 1,
+                "different": True,
+            }
+            expected.append((path, int(match[2]), next(filter(outcomes.get, outcomes))))
+    expected = [row for row in expected if row[1] <= model.LARGEST_BIGINT]
+    assert_same_rows(mirror.compare_encoding_variants(spark, archive), expected)
+
+
+def test_find_abbreviations(spark, archive):
+    uses, dotted, breaks = Counter(), Counter(), Counter()
+    for text in run_sql(archive, ENGLISH_BOOKS)["text"].to_pylist():
+        for number, sentence in enumerate(reversed(model.sentences(text))):
+            runs = ["".join(run) for _, run in itertools.groupby(sentence, str.isalpha)]
+            uses.update(filter(str.isalpha, runs))
+            dotted.update(word for word, rest in itertools.pairwise(runs) if rest.startswith("."))
+            breaks.update(runs[-2:-1] if number and runs[-1] == "." else [])
+    expected = [(word, n, dotted[word], breaks[word]) for word, n in uses.items() if dotted[word] / n >= 0.95]
+    assert_same_rows(formulas.find_abbreviations(spark, archive, least_uses=1), expected)
+
+
 def test_subject_readability(spark, archive):
     records = model.records(model.metadata_tree(archive))
     shelves = defaultdict(list)

@@ -5,6 +5,10 @@ import pytest
 from shelfgrade.plans import (
     catalog,
     catalog_sql,
+    formulas,
+    formulas_sql,
+    intake,
+    intake_sql,
     mirror,
     mirror_sql,
     passages,
@@ -24,7 +28,9 @@ from shelfgrade.streaming import matching, publishing, results_sql, scores, tota
 from tests.support.tables import assert_same_rows, run_sql
 
 STATEMENTS = {
+    intake.check_inputs: intake_sql.CHECK_INPUTS,
     mirror.plan_mirror_sync: mirror_sql.PLAN_MIRROR_SYNC,
+    mirror.plan_transfer_batches: mirror_sql.PLAN_TRANSFER_BATCHES,
     mirror.apply_mirror_sync: mirror_sql.APPLY_MIRROR_SYNC,
     mirror.folder_usage: mirror_sql.FOLDER_USAGE,
     mirror.encoding_audit: mirror_sql.ENCODING_AUDIT,
@@ -35,6 +41,7 @@ STATEMENTS = {
     catalog.upsert_catalog: catalog_sql.UPSERT_CATALOG,
     catalog.catalog_history: catalog_sql.CATALOG_HISTORY,
     catalog.resolve_authors: catalog_sql.RESOLVE_AUTHORS,
+    store.compact_store: store_sql.COMPACT_STORE,
     store.pack_texts_by_language: store_sql.PACK_TEXTS_BY_LANGUAGE,
     store.catalog_text_audit: store_sql.CATALOG_TEXT_AUDIT,
     store.duplicate_copies: store_sql.DUPLICATE_COPIES,
@@ -58,6 +65,9 @@ STATEMENTS = {
     vocabulary.word_frequencies: vocabulary_sql.WORD_FREQUENCIES,
     vocabulary.hard_word_glossary: vocabulary_sql.HARD_WORD_GLOSSARY,
     vocabulary.approx_frequent_words: vocabulary_sql.FREQUENT_WORDS,
+    formulas.readability_indices: formulas_sql.READABILITY_INDICES,
+    formulas.compare_formulas_with_teachers: formulas_sql.COMPARE_FORMULAS_WITH_TEACHERS,
+    formulas.vocabulary_load: formulas_sql.VOCABULARY_LOAD,
     reports.book_report: reports_sql.BOOK_REPORT,
     reports.corpus_totals: reports_sql.CORPUS_TOTALS,
     reports.language_totals: reports_sql.LANGUAGE_TOTALS,

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfgrade.operators.copies import catalog_copies, measure_books, select_texts
+from shelfgrade.operators.mirror import transfer_batches
 from shelfgrade.operators.recommendations import reading_ladders
 from shelfgrade.operators.syllables import Hyphenator
-from shelfgrade.scaling import joins, windows
+from shelfgrade.scaling import bloom, joins, windows
 from shelfgrade.scaling.components import linked_groups
 from shelfgrade.sources.archive import Archive
 from tests.support import brute_force
@@ -70,6 +72,37 @@ def test_broadcast_is_decided_by_measured_bytes(spark):
         assert not joins.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 2000).alias("text")))
 
 
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(50_000, 0.01), (2_000, 0.2), (600, 0.6), (200, 1)])
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, max_bytes, most_others):
+    rows = spark.range(20_000).withColumn("key", F.format_string("books/%d.txt", "id"))
+    matches = bloom.probable_matches(rows, rows.where("id < 2000"), "key", max_bytes)
+    kept = {row.id for row in matches.collect()}
+    assert kept >= set(range(2000)) and len(kept) - 2000 <= most_others * 18_000
+
+
+def test_a_catalog_too_large_to_broadcast_still_spares_the_other_copies(spark, handmade):
+    inputs = Archive(spark, handmade)
+    copies, texts = catalog_copies(inputs.read("raw_catalog")), inputs.read("book_texts")
+    expected, seen = select_texts(copies, texts).select("book_id", "location", "text"), []
+
+    def measure(offered):
+        seen.extend(row.object_key for row in offered.collect())
+        return offered
+
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):
+        assert_same_rows(measure_books(copies, texts, measure).select(*expected.columns), expected)
+        assert_same_rows(select_texts(copies, texts).select(*expected.columns), expected)
+    assert len(seen) == expected.select("location").distinct().count() < texts.count() - 10
+
+
+def test_transfer_batches_run_over_by_less_than_their_last_file(spark, large_scale):
+    sizes = {"a": 6, "b": 0, "c": 4, "d": 9, "e": 25, "f": 1}
+    rows = [*((path, "add", size) for path, size in sizes.items()), ("bb", "keep", 0), ("g", "delete", 0)]
+    actions = spark.createDataFrame(rows, "path string, action string, transfer_bytes bigint")
+    batches = transfer_batches(actions, batch_bytes=10).select("path", "batch_no")
+    assert_same_rows(batches, zip(sizes, [1, 1, 1, 2, 2, 5], strict=True))
+
+
 def test_groups_follow_long_chains_and_large_stars(spark, large_scale):
     chance = random.Random(2)
     nodes = chance.sample(range(10_000), 500)

@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 from shelfgrade.operators.passages import score_bodies
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import VowelGroups
-from shelfgrade.plans import cataloguing, metadata, mirror, passages, recommendations, reports, scoring
+from shelfgrade.plans import (
+    cataloguing,
+    formulas,
+    metadata,
+    mirror,
+    passages,
+    recommendations,
+    reports,
+    scoring,
+    vocabulary,
+)
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.sources import folders, storage
 from shelfgrade.streaming.totals import stream_weekly_intake
@@ -37,6 +47,8 @@ def nodes(large_scale, monkeypatch, capsys):
         passages.chapter_readability,
         passages.hardest_passages,
         passages.sampled_readability,
+        passages.score_book_bodies,
+        formulas.readability_indices,
     ],
     ids=lambda job: job.__name__,
 )
@@ -53,6 +65,7 @@ def test_scoring_a_table_of_texts_needs_no_shuffle(spark, handmade, nodes):
     corpus = Corpus(spark, handmade)
     assert not nodes(score_bodies(corpus.read("book_texts"), corpus.syllables), "Exchange")
     assert not nodes(score_texts(corpus.read("book_texts"), VowelGroups()), r"(?:Exchange|\w+Python)")
+    assert not nodes(vocabulary.text_word_counts(spark, handmade), "Exchange")
 
 
 @pytest.mark.parametrize(
@@ -65,6 +78,13 @@ def test_each_metadata_file_is_parsed_once_in_the_jvm(spark, handmade, nodes, jo
     assert plan.count("from_xml(StructField(pgterms:ebook") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [vocabulary.text_word_counts, formulas.readability_indices], ids=lambda job: job.__name__
+)
+def test_each_text_is_tallied_once(spark, handmade, nodes, job):
+    assert "".join(nodes(job(spark, handmade), "ArrowEvalPython")).count("_tally_") == 1
+
+
 def test_listings_do_not_read_file_contents(spark, handmade, nodes):
     listings = (
         mirror.plan_mirror_sync(spark, handmade),

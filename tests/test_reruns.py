@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfgrade.operators.syllables import Hyphenator
 from shelfgrade.plans import (
     catalog,
     catalog_sql,
@@ -67,6 +68,27 @@ def test_the_weekly_run_starts_from_folders_and_takes_in_new_files(spark, folder
     assert_same_rows(run(), [("1", 6), ("2", 3)])
 
 
+def test_later_weeks_count_only_new_texts_unless_patterns_change(spark, folders, tmp_path, monkeypatch):
+    count, counted = Hyphenator.count, []
+
+    def count_and_note(self, frame, source, target):
+        counted.append(sorted(row[source] for row in frame.collect()))
+        return count(self, frame, source, target)
+
+    def run(files):
+        write_files(tmp_path / "in", files)
+        scores = weekly.weekly_refresh(spark, folders, str(tmp_path / "store"), str(tmp_path / "out"))
+        return dict(scores.select("id", "syllables_count").collect()), counted.pop()
+
+    monkeypatch.setattr(Hyphenator, "count", count_and_note)
+    first = "A nation. Hyphenation!"
+    assert run({}) == ({"1": 6, "2": 2}, [first, "Table"])
+    assert run({"books/2.txt": "A table"}) == ({"1": 6, "2": 3}, ["A table"])
+    assert run({"exceptions.txt": "t-a-b-l-e"}) == ({"1": 6, "2": 6}, [first, "A table"])
+    summary = spark.read.parquet(str(tmp_path / "out/runs/2/summary"))
+    assert_same_rows(summary, [("reading_difficulty", None, 2), ("rejects", "variant_file", 1)])
+
+
 def test_the_weekly_run_resumes_and_copies_nothing_twice(spark, handmade, tmp_path):
     store_root, out = tmp_path / "store", tmp_path / "out"
 
@@ -157,6 +179,17 @@ def test_republishing_changes_only_stale_texts_and_only_once(spark, handmade, tm
     assert_same_rows(again.select("outcome"), [("same_text",)])
 
 
+def test_compaction_holds_the_current_texts_and_overwrites_nothing(spark, handmade, tmp_path):
+    store_root, out = str(tmp_path / "store"), str(tmp_path / "out")
+    store.publish_texts(spark, handmade, store_root)
+    store.republish_changed_texts(spark, handmade, store_root)
+    store.compact_store(spark, handmade, store_root, out)
+    compacted = Archive(spark, out).read("book_texts")
+    assert_same_rows(compacted, Archive(spark, handmade).store(store_root).read().select(*compacted.columns))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        store.compact_store(spark, handmade, store_root, handmade)
+
+
 def test_packing_makes_one_folder_for_each_language(spark, handmade, tmp_path):
     packed = store.pack_texts_by_language(spark, handmade, str(tmp_path))
     assert len(list(tmp_path.glob("packed_texts/language=*"))) == packed.select("language").distinct().count()
