@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Rows of letters, gap and weight.
 Patterns = Sequence[tuple[str, int, int]]
@@ -112,10 +113,25 @@ def piece_counter(trie: PatternTrie, nested: bool) -> Callable[[Column | str], C
         return trie.count_texts(texts)
 
     def count_pieces_of_each(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, count_pieces(lists.flatten()), mask=lists.is_null())
+        return _regroup(trie.count_texts(lists.flatten()), lists)
 
     if nested:
         return F.arrow_udf(count_pieces_of_each, "array<bigint>")
     return F.arrow_udf(count_pieces, "bigint")
+
+
+def entry_counter(trie: PatternTrie, entry: StructType) -> Callable[[Column | str], Column]:
+    """A column function that adds ``syllables`` to each struct of an array, for the struct's ``word``."""
+
+    def count_pieces_of_entries(lists: pa.Array) -> pa.Array:
+        entries = pa.RecordBatch.from_struct_array(lists.flatten())
+        counted = entries.append_column("syllables", trie.count_texts(entries["word"]))
+        return _regroup(counted.to_struct_array(), lists)
+
+    return F.arrow_udf(count_pieces_of_entries, ArrayType(StructType([*entry]).add("syllables", "long")))
+
+
+def _regroup(items: pa.Array, like: pa.Array) -> pa.Array:
+    """Cut ``items`` into lists of the same sizes as those in ``like``."""
+    offsets = np.concatenate([[0], np.cumsum(like.value_lengths().fill_null(0).to_numpy())])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), items, mask=like.is_null())

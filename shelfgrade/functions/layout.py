@@ -21,17 +21,15 @@ def cut_at_markers(text: Column | str) -> Column:
     and the header or footer is null.
     """
 
-    def parts(at_start: Column, at_end: Column) -> Column:
-        return F.struct(
-            trim_space(F.try_element_at(at_start, F.lit(-2))).alias("header"),
-            trim_space(at_end[0]).alias("body"),
-            trim_space(F.get(at_end, 1)).alias("footer"),
-        )
-
     def cut_end(at_start: Column) -> Column:
-        return bind(F.split(last_item(at_start), END_MARKER, 2), lambda at_end: parts(at_start, at_end))
+        rest = F.split(last_item(at_start), END_MARKER, 2)
+        return F.array_prepend(rest, F.try_element_at(at_start, F.lit(-2)))
+
+    def named(parts: Column) -> Column:
+        names = ("header", "body", "footer")
+        return F.struct(*(trim_space(F.get(parts, at)).alias(name) for at, name in enumerate(names)))
 
-    return bind(F.split(_after_line_break(text), START_MARKER, 2), cut_end)
+    return bind(bind(F.split(_after_line_break(text), START_MARKER, 2), cut_end), named)
 
 
 def markers_found(parts: Column) -> Column:

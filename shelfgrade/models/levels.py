@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.scores import ratios
 from shelfgrade.workspace import materialize
 
+_FEWEST_TASKS = 8
 _POINTS_PER_TASK = 200_000
 _MAX_ITERATIONS = 100
 _SEEDS = range(20)
@@ -38,7 +39,7 @@ def cluster_levels(books: DataFrame, count: int = 5) -> DataFrame:
 def _in_fixed_order(points: DataFrame) -> DataFrame:
     """The first centres are drawn by position, so give every book one that depends on the ids alone."""
     points = materialize(points)
-    partitions = 1 + points.count() // _POINTS_PER_TASK
+    partitions = _FEWEST_TASKS + points.count() // _POINTS_PER_TASK
     return materialize(points.repartition(partitions, "book_id").sortWithinPartitions("book_id"))
 
 

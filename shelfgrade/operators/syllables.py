@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfgrade.functions.encoding import text_digest
-from shelfgrade.functions.hyphenation import TEX_MARGINS, Margins, PatternTrie, piece_counter
+from shelfgrade.functions.hyphenation import TEX_MARGINS, Margins, PatternTrie, entry_counter, piece_counter
 from shelfgrade.functions.text import split_words, vowel_syllables
 from shelfgrade.scaling.joins import lookup
 from shelfgrade.workspace import materialize
@@ -26,6 +26,9 @@ class SyllableCounter(Protocol):
     def count(self, frame: DataFrame, source: str, target: str) -> DataFrame:
         """Add ``target``: the count for a text column, or the counts for an array of texts."""
 
+    def count_entries(self, frame: DataFrame, column: str) -> DataFrame:
+        """Add the field ``syllables`` to each struct of an array column, for the struct's ``word``."""
+
     def fingerprint(self) -> str:
         """A name that changes whenever the counts could, to tell whether stored ones are still good."""
 
@@ -38,6 +41,9 @@ class VowelGroups:
             return frame.withColumn(target, F.transform(source, vowel_syllables))
         return frame.withColumn(target, vowel_syllables(source))
 
+    def count_entries(self, frame: DataFrame, column: str) -> DataFrame:
+        return _count_as_array(self, frame, column)
+
     def fingerprint(self) -> str:
         return "vowel-groups"
 
@@ -68,8 +74,15 @@ class Hyphenator:
             return self._count_by_joins(frame, source, target, nested)
         return frame.withColumn(target, piece_counter(self._trie, nested)(source))
 
+    def count_entries(self, frame: DataFrame, column: str) -> DataFrame:
+        if self._trie is None:
+            return _count_as_array(self, frame, column)
+        # Entries that come straight from a tally are counted in the same call, without a trip to the JVM.
+        entry = frame.schema[column].dataType.elementType
+        return frame.withColumn(column, entry_counter(self._trie, entry)(column))
+
     def fingerprint(self) -> str:
-        entries = _entries(self._patterns, self._exceptions)
+        entries = _dictionary_rows(self._patterns, self._exceptions)
         digest = entries.agg(F.sum(F.xxhash64(*entries.columns).cast("decimal(38, 0)"))).first()[0]
         return f"patterns-{self._margins.left}-{self._margins.right}-{int(digest or 0) % 2**64:016x}"
 
@@ -155,6 +168,12 @@ def word_syllables(
     )
 
 
+def _count_as_array(counter: SyllableCounter, frame: DataFrame, column: str) -> DataFrame:
+    counted = counter.count(frame.withColumn("_words", F.col(column)["word"]), "_words", "_counts")
+    entries = F.zip_with(column, "_counts", lambda entry, count: entry.withField("syllables", count))
+    return counted.withColumn(column, entries).drop("_words", "_counts")
+
+
 def _word_key(word: str) -> Column:
     """A short word itself, or the digest of a long one; a digest is longer than any short word."""
     return F.when(F.length(word) < _DIGEST_LENGTH, F.col(word)).otherwise(text_digest(word))
@@ -164,7 +183,7 @@ def _is_array(frame: DataFrame, column: str) -> bool:
     return isinstance(frame.schema[column].dataType, ArrayType)
 
 
-def _entries(patterns: DataFrame, exceptions: DataFrame) -> DataFrame:
+def _dictionary_rows(patterns: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Both tables as one. An exception has no ``gap``, and its pieces stand in ``weight``."""
     return patterns.union(exceptions.select("word", F.lit(None), "pieces"))
 
@@ -174,7 +193,8 @@ def _trie_if_small(
 ) -> PatternTrie | None:
     """Collect a bounded number of bounded rows, and build the trie if those were all."""
     short_text = F.when(F.length("letters") <= _MAX_ENTRY_LENGTH, F.col("letters"))
-    rows = _entries(patterns, exceptions).select(short_text, "gap", "weight").coalesce(1).take(max_rows + 1)
+    entries = _dictionary_rows(patterns, exceptions)
+    rows = entries.select(short_text, "gap", "weight").coalesce(1).take(max_rows + 1)
     if len(rows) > max_rows or any(text is None for text, _, _ in rows):
         return None
     pattern_rows = [(text, gap, weight) for text, gap, weight in rows if gap is not None]

@@ -32,9 +32,8 @@ def similar_books(books: DataFrame, syllables: SyllableCounter, places: int = 5)
     Books with the same text count as one: they get the same suggestions, and only the smallest id
     among them is suggested to others.
     """
-    described = books.withColumns(
-        {"digest": text_digest("text"), "words": tally_words(cut_at_markers("text")["body"])}
-    )
+    cut = books.withColumn("body", once(cut_at_markers("text")["body"]))
+    described = cut.withColumns({"digest": text_digest("text"), "words": tally_words("body")}).drop("body")
     profiles = materialize(
         score_texts(described, syllables).select("book_id", "digest", "grade_level", "words")
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.arrays import once
 from shelfgrade.functions.tallies import tally_tokens, tally_words
 from shelfgrade.functions.text import letter_runs, split_words
 from shelfgrade.functions.weeks import week_start
@@ -25,14 +24,7 @@ def token_table(texts: DataFrame, key: str) -> DataFrame:
 
 def word_list(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
     """Add ``words``: the ``word``, ``occurrences`` and ``syllables`` of each distinct word of a text."""
-    tallied = texts.withColumn("words", tally_words("text")).withColumn("_spelled", F.col("words.word"))
-    entries = F.arrays_zip(
-        F.col("_spelled").alias("word"),
-        F.col("words.occurrences").alias("occurrences"),
-        F.col("_pieces").alias("syllables"),
-    )
-    counted = syllables.count(tallied, "_spelled", "_pieces")
-    return counted.withColumn("words", once(entries)).drop("_spelled", "_pieces")
+    return syllables.count_entries(texts.withColumn("words", tally_words("text")), "words")
 
 
 def token_vocabulary(texts: DataFrame) -> DataFrame:

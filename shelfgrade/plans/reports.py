@@ -10,17 +10,24 @@ from shelfgrade.operators.publishing import UNKNOWN_LANGUAGE
 from shelfgrade.operators.scoring import count_sentences_and_words, score_texts
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.plans.scoring import score_corpus
-from shelfgrade.sources.results import register_results, scored_books
+from shelfgrade.sources.results import declare_results, register_results, scored_books
 from shelfgrade.workspace import scratch_folder
 
 DECILES = tuple(range(10, 100, 10))
 
 
-def book_report(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Run the scoring, expose its two tables to SQL, and list each book with its title and scores."""
+def book_report(
+    spark: SparkSession, input_root: str, output_root: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run the scoring, expose its two tables to SQL, and list each book with its title and scores.
+
+    The tables become views of the session and, if a ``database`` is named, tables of the metastore.
+    """
     output_root = output_root or scratch_folder(spark, "results")
     score_corpus(spark, input_root, output_root)
     register_results(spark, output_root)
+    if database:
+        declare_results(spark, output_root, database)
     return reports.book_report(spark.table("catalog"), scored_books(spark.table("reading_difficulty")))
 
 

@@ -12,7 +12,8 @@ from shelfgrade.sources import folders, storage, tex, tsv
 from shelfgrade.sources.schemas import TABLES
 from shelfgrade.sources.store import TextStore
 
-BYTES_PER_BATCH = 256 * 1024**3
+BATCH_BYTES_SETTING = "spark.shelfgrade.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
 def _mirror_files(spark: SparkSession, path: str) -> DataFrame:
@@ -96,11 +97,12 @@ class Archive:
         base = self.read("book_texts") if self.has_table("book_texts") else None
         return TextStore(self.spark, store_root, base)
 
-    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """Follow a Parquet table as a stream: each file that appears in its folder is a delivery."""
         if not self.has_table(name):
             raise FileNotFoundError(f"{self.root} has no {name}.parquet")
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
         # By default a file is ignored if it is dated a week before the newest one.
         reader = reader.option("maxFileAge", "36500d")
         # A stream wants a folder or a pattern; as a pattern, the path may also be a single file.

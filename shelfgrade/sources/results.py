@@ -4,9 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfgrade.sources.schemas import SCORES
-from shelfgrade.sources.storage import conform, exists, write_table
+from shelfgrade.sources.storage import absolute, conform, exists, write_table
 
 CATALOG = "book_title string, author string, language string, book_id string, location string"
 # The location tells which of a book's copies was scored.
@@ -58,3 +59,18 @@ def register_results(spark: SparkSession, root: str) -> None:
     catalog, scores = read_results(spark, root)
     catalog.createOrReplaceTempView("catalog")
     scores.createOrReplaceTempView("reading_difficulty")
+
+
+def declare_results(spark: SparkSession, root: str, database: str) -> None:
+    """Enter both tables in a database of the metastore, for other sessions and query engines.
+
+    They are external tables, so later runs show through them and dropping them deletes no file.
+    """
+    for name, schema in (("catalog", CATALOG), ("reading_difficulty", READING_DIFFICULTY)):
+        table, path = f"{database}.{name}", absolute(spark, f"{root}/{name}")
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path, "parquet", StructType.fromDDL(schema))
+        if set(spark.table(table).inputFiles()) != set(spark.read.schema(schema).parquet(path).inputFiles()):
+            raise ValueError(f"{table} exists already, but not at {path}")

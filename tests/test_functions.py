@@ -10,7 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfgrade.functions import arrays, encoding, paths, scores, tallies, text, titles, weeks
+from shelfgrade.functions import arrays, encoding, layout, paths, scores, tallies, text, titles, weeks
 from shelfgrade.functions.hyphenation import Margins, PatternTrie
 from tests.support import brute_force
 from tests.support.odd_archive import EXCEPTIONS, PATTERNS
@@ -173,6 +173,11 @@ def test_tally_counts_each_word(spark):
     assert evaluate(spark, expected, tallies.tally_words("x")) == expected
 
 
+def test_a_body_can_be_tallied_in_one_expression(spark):
+    expected = {"Head\n*** START OF\nRain, rain\n*** END OF\nFoot": [("rain", 2)], "": [], None: None}
+    assert evaluate(spark, expected, tallies.tally_words(layout.cut_at_markers("x")["body"])) == expected
+
+
 @few_examples
 @given(st.lists(st.text("abAB1-'.  \n\x00\u00a0\u0301é河𝔄İΣ", max_size=30), min_size=50, max_size=80))
 def test_tallies_agree_with_counting_the_pieces(spark, texts):

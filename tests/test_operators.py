@@ -11,6 +11,7 @@ from shelfgrade.operators.copies import catalog_copies, measure_books, select_te
 from shelfgrade.operators.mirror import transfer_batches
 from shelfgrade.operators.recommendations import reading_ladders
 from shelfgrade.operators.syllables import Hyphenator
+from shelfgrade.operators.vocabulary import word_list
 from shelfgrade.scaling import bloom, joins, windows
 from shelfgrade.scaling.components import linked_groups
 from shelfgrade.sources.archive import Archive
@@ -140,3 +141,10 @@ def test_both_ways_of_hyphenating_agree_with_the_model(spark, archive, max_rows)
     for row in rows:
         assert row.whole == (None if row.text is None else scorer.syllables(row.text))
         assert row.by_line == (row.lines and [scorer.syllables(line) for line in row.lines])
+
+
+def test_both_ways_of_hyphenating_list_the_same_words(spark, handmade):
+    inputs = Archive(spark, handmade)
+    patterns, exceptions, texts = map(inputs.read, ("hyphen_patterns", "hyphen_exceptions", "book_texts"))
+    in_place, by_joins = (Hyphenator(patterns, exceptions, max_rows=rows) for rows in (10**6, 0))
+    assert_same_rows(word_list(texts, in_place), word_list(texts, by_joins))

@@ -143,6 +143,15 @@ def test_scoring_twice_gives_the_same_tables_and_reports_missing_texts(spark, ha
     assert_same_rows(missing, expected)
 
 
+def test_declared_tables_follow_later_runs_but_not_other_roots(spark, handmade, tmp_path):
+    spark.sql(f"CREATE DATABASE shelves LOCATION '{tmp_path}/database'")
+    for _ in range(2):
+        report = reports.book_report(spark, handmade, str(tmp_path / "out"), database="shelves")
+        assert spark.table("shelves.reading_difficulty").count() == report.count() > 0
+    with pytest.raises(ValueError, match="exists already"):
+        reports.book_report(spark, handmade, str(tmp_path / "elsewhere"), database="shelves")
+
+
 def test_reports_can_start_from_written_results(spark, handmade, tmp_path):
     scoring.score_corpus(spark, handmade, str(tmp_path))
     assert_same_rows(reports.score_works(spark, str(tmp_path)), reports.score_works(spark, handmade))

@@ -2,11 +2,12 @@
 
 import pytest
 
+from shelfgrade.sources.archive import BATCH_BYTES_SETTING
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.streaming import matching, metadata, publishing, scores, totals
+from shelfgrade.streaming import matching, metadata, publishing, results_sql, scores, totals
 from tests.support.faults import stop_at_marker
 from tests.support.odd_archive import TABLES
-from tests.support.tables import assert_same_rows, write_archive
+from tests.support.tables import assert_same_rows, run_sql, settings, write_archive
 
 # For each job: the tables that it follows, and a write of its second batch after which it is stopped.
 STREAMS = {
@@ -52,6 +53,16 @@ def test_either_side_of_a_match_may_come_first(spark, handmade, tmp_path, first)
     assert_same_rows(result, matching.stream_match_catalog(spark, handmade))
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, tmp_path):
+    root = write_archive(tmp_path / "in", raw_catalog=TABLES["raw_catalog"])
+    for number in range(3):
+        write_archive(tmp_path / "in", text_arrivals=delivery("text_arrivals", number))
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = totals.stream_language_totals(spark, root, str(tmp_path / "out"))
+    assert_same_rows(result, run_sql(root, results_sql.LANGUAGE_TOTALS))
+    assert len(list(tmp_path.glob("out/language_totals/v*"))) == 3
+
+
 def test_arrivals_that_cannot_be_applied_are_quarantined(spark, handmade, tmp_path):
     scores.stream_latest_scores(spark, handmade, str(tmp_path))
     quarantine = VersionedTable(spark, f"{tmp_path}/failed_arrivals", "arrival_id bigint, reason string")
