@@ -14,10 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Timestamps in the default format have no statistics, so filters on them could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Loops and streams repeat their plans, and one pass compiles more than the usual 100 classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # No job adds code of its own, so streams can share the compiled classes instead of loading theirs apart.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

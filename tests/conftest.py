@@ -34,7 +34,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
             "spark.sql.shuffle.partitions": "8",
             "spark.log.level": "ERROR",
         }
