@@ -7,31 +7,40 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shelfgrade import plans, streaming
 from shelfgrade.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that take a session and an input root."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session and an input root."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_root"]
+    }
+
+
+def find_jobs() -> Jobs:
+    """The jobs of ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in members:
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "input_root"]:
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(module.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand for each job, with an option for each of its optional parameters."""
     parser = argparse.ArgumentParser(prog="shelfgrade", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -47,9 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, target = options.pop("job"), options.pop("save")
     settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

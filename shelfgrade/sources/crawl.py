@@ -34,20 +34,23 @@ def walk_tree(spark: SparkSession, root: str) -> DataFrame:
     folders = spark.range(1).select(F.lit("").alias("path"))
     files = storage.empty_table(spark, _FILES)
     while not folders.isEmpty():
-        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism)
         entries = materialize(dealt.mapInArrow(lister, f"{_FILES}, is_file boolean"))
         files = files.union(entries.where("is_file").drop("is_file"))
         folders = entries.where(~F.col("is_file")).select(F.concat("path", F.lit("/")).alias("path"))
     return files
 
 
+def deal_out(files: DataFrame) -> DataFrame:
+    """Spread rows of `walk_tree` over as many tasks as reading their files calls for."""
+    work = files.agg(F.sum(F.col("length") + _BYTES_PER_OPENING)).first()[0] or 0
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, work // _BYTES_PER_TASK))
+
+
 def with_contents(files: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` to rows of `walk_tree`; null for a file that has vanished or is locked."""
-    spark = files.sparkSession
-    work = files.agg(F.sum(F.col("length") + _BYTES_PER_OPENING)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK)
-    reader = partial(_read_files, arrow_uri(spark, root))
-    return files.repartition(tasks, "path").mapInArrow(reader, f"{_FILES}, content binary")
+    reader = partial(_read_files, arrow_uri(files.sparkSession, root))
+    return deal_out(files).mapInArrow(reader, f"{_FILES}, content binary")
 
 
 def arrow_uri(spark: SparkSession, root: str) -> str:
