@@ -1,9 +1,11 @@
 """RDF/XML book metadata, parsed in the JVM with a declared schema."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.arrays import first_item, once
+from shelfgrade.functions.arrays import bind, first_item, once
 
 _VALUES = "array<struct<`rdf:Description`: array<struct<`rdf:value`: array<string>>>>>"
 _AGENTS = """array<struct<
@@ -32,6 +34,21 @@ _NOT_MARKUP = r"(?s)<(?:!--.*?-->|\?.*?\?>|!\[CDATA\[.*?\]\]>)"
 _AGENT_ELEMENT = r"<pgterms:agent(?=[\s/>])(?:[^>]*/>|.*?</pgterms:agent\s*>)"
 _TEXT_AFTER_ROOT = r"</rdf:RDF\s*>\s*\S"
 
+# Spark's parser would take these for the schema's names, from which they differ only in case.
+_NAMES = "|".join(sorted(set(re.findall(r"`_?([\w:]+)`", _DOCUMENT))))
+_MISCASED_NAME = rf"(?<=[<\s/])(?i:{_NAMES})(?=[\s/>=])(?<!{_NAMES})"
+# A quick test that any such name passes: it has a capital, where the schema's names have three, or lacks one.
+_SUSPECT_NAME = (
+    r":(?:(?<=[A-Z][a-z]{0,6}:)|description|hasformat|(?!(?:RDF|Description|hasFormat)\b)[a-z]*+[A-Z])"
+)
+_TAG = r"""<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+
+_ENTITY = r"""<!ENTITY\s+([^\s%]+)\s+(?:"([^"]*)"|'([^']*)')\s*>"""
+_INTERNAL_SUBSET = r"""(?s)<!DOCTYPE[^\[>]*+\[(?:<!--.*?-->|"[^"]*+"|'[^']*+'|[^\]])*+\]\s*>"""
+# A document whose entities nest deeper or add more characters counts as malformed, as a guard against bombs.
+_ENTITY_DEPTH = 8
+_MAX_ENTITY_GROWTH = 8 * 1024 * 1024
+
 
 def read_rdf(files: DataFrame) -> DataFrame:
     """Replace the column ``rdf_xml`` by ``ebooks``, the list of the books that it describes.
@@ -50,7 +67,8 @@ def read_rdf(files: DataFrame) -> DataFrame:
     well_formed = document.isNotNull() & document["_corrupt_record"].isNull() & ~_overruns(F.col("rdf_xml"))
     described = F.transform(ebooks, lambda ebook: _describe(ebook, F.col("_agents")))
     return (
-        files.withColumn("_document", once(F.from_xml("rdf_xml", _DOCUMENT, _OPTIONS)))
+        files.withColumn("rdf_xml", once(bind(_expand_entities(F.col("rdf_xml")), _rename_miscased)))
+        .withColumn("_document", once(F.from_xml("rdf_xml", _DOCUMENT, _OPTIONS)))
         .withColumn("_agents", once(F.when(by_reference, _all_agents(F.col("rdf_xml")))))
         .withColumn("ebooks", once(F.when(well_formed, described)))
         .drop("rdf_xml", "_document", "_agents")
@@ -60,7 +78,56 @@ def read_rdf(files: DataFrame) -> DataFrame:
 def _overruns(xml: Column) -> Column:
     """Whether anything but comments follows the root element, where the parser stops reading."""
     # The first test is cheap and clears nearly all documents.
-    return xml.rlike(_TEXT_AFTER_ROOT) & F.regexp_replace(xml, _NOT_MARKUP, "").rlike(_TEXT_AFTER_ROOT)
+    bare = F.regexp_replace(xml, rf"(?=<!(\[)|<){_NOT_MARKUP}", "$1")
+    return xml.rlike(_TEXT_AFTER_ROOT) & bare.rlike(_TEXT_AFTER_ROOT)
+
+
+def _expand_entities(xml: Column) -> Column:
+    """Replace references to the entities that a document declares by value. External ones stay errors."""
+
+    def expand(text: Column, declared: Column) -> Column:
+        def value(piece: Column) -> Column:
+            return F.coalesce(first_item(F.filter(declared, lambda one: one["reference"] == piece))["value"], piece)
+
+        def join(pieces: Column) -> Column:
+            size = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + F.octet_length(piece))
+            return F.when(size <= F.octet_length(xml) + _MAX_ENTITY_GROWTH, F.array_join(pieces, ""))
+
+        return bind(F.transform(_pieces(text, rf"{_NOT_MARKUP}|&[^;<&\s]++;|[^<&]++"), value), join)
+
+    def declaration(source: Column) -> Column:
+        value = F.regexp_replace(source, _ENTITY, "$2$3")
+        # Plain text may end up in an attribute, where a quote must not close it.
+        plain = F.replace(F.replace(value, F.lit('"'), F.lit("&quot;")), F.lit("'"), F.lit("&apos;"))
+        value = F.when(value.contains("<"), value).otherwise(plain)
+        return F.struct(F.regexp_replace(source, _ENTITY, "&$1;").alias("reference"), value.alias("value"))
+
+    subset = F.regexp_replace(F.regexp_substr(xml, F.lit(_INTERNAL_SUBSET)), r"(?s)<!--.*?-->", "")
+    rest = F.array_join(F.split(xml, _INTERNAL_SUBSET, 2), "")
+    expanded = bind(
+        F.transform(F.regexp_extract_all(subset, F.lit(_ENTITY), 0), declaration),
+        lambda declared: F.aggregate(F.array_repeat(declared, _ENTITY_DEPTH), rest, expand),
+    )
+    return F.when(xml.contains("<!ENTITY") & subset.isNotNull(), expanded).otherwise(xml)
+
+
+def _rename_miscased(xml: Column) -> Column:
+    """Give another name to the elements and attributes that `_MISCASED_NAME` finds."""
+
+    def rename(piece: Column) -> Column:
+        def unless_quoted(part: Column) -> Column:
+            return F.when(part.rlike("^[\"']"), part).otherwise(F.regexp_replace(part, _MISCASED_NAME, "$0_"))
+
+        parts = F.transform(_pieces(piece, r""""[^"]*+"|'[^']*+'|[^"']++"""), unless_quoted)
+        return F.when(piece.rlike("^<[^!?]"), F.array_join(parts, "")).otherwise(piece)
+
+    renamed = F.array_join(F.transform(_pieces(xml, f"{_NOT_MARKUP}|{_TAG}|[^<]++"), rename), "")
+    return F.when(xml.rlike(_SUSPECT_NAME) & xml.rlike(_MISCASED_NAME), renamed).otherwise(xml)
+
+
+def _pieces(text: Column, pattern: str) -> Column:
+    """Cut a whole text into the matches of a pattern and the single characters between them."""
+    return F.regexp_extract_all(text, F.lit(f"(?s){pattern}|."), 0)
 
 
 def _all_agents(xml: Column) -> Column:
