@@ -15,6 +15,8 @@ Patterns = Sequence[tuple[str, int, int]]
 
 # Few enough for the working arrays to stay in the processor's cache.
 _WORDS_PER_CHUNK = 8192
+# Every character takes as many steps as the trie is deep, so longer patterns are searched one by one.
+_DEEPEST_TRIE = 32
 
 
 class Margins(NamedTuple):
@@ -36,6 +38,8 @@ class PatternTrie:
     """
 
     def __init__(self, patterns: Patterns, exceptions: Mapping[str, int], margins: Margins = TEX_MARGINS):
+        self.long_patterns = [pattern for pattern in patterns if len(pattern[0]) > _DEEPEST_TRIE]
+        patterns = [pattern for pattern in patterns if len(pattern[0]) <= _DEEPEST_TRIE]
         prefixes = sorted({text[:end] for text, _, _ in patterns for end in range(1, len(text) + 1)})
         states = {prefix: state for state, prefix in enumerate(["", *prefixes])}
         parents = np.array([states[prefix[:-1]] for prefix in prefixes], np.int32)
@@ -55,7 +59,8 @@ class PatternTrie:
         for _ in range(self.longest):
             weights[1:] = np.maximum(weights[1:], weights[parents])
         resting, rest_of = np.unique(weights, axis=0, return_inverse=True)
-        self.weights = np.vstack([weights, resting]).T.astype(np.min_scalar_type(weights.max()), order="C")
+        heaviest = max([weights.max(), *(weight for _, _, weight in self.long_patterns)])
+        self.weights = np.vstack([weights, resting]).T.astype(np.min_scalar_type(heaviest), order="C")
 
         rests = len(states) + np.concatenate([rest_of.ravel(), np.arange(len(resting))], dtype=np.int32)
         self.steps = np.repeat(rests[:, None], len(alphabet) + 1, axis=1)
@@ -64,9 +69,8 @@ class PatternTrie:
     @staticmethod
     def most_bytes(patterns: Patterns) -> int:
         """An upper bound on the size of the arrays, which have at most two rows for each prefix."""
-        letters = "".join(text for text, _, _ in patterns)
-        longest = max((len(text) for text, _, _ in patterns), default=0)
-        return 8 * (len(letters) + 1) * (len(set(letters)) + longest + 2)
+        letters = "".join(text for text, _, _ in patterns if len(text) <= _DEEPEST_TRIE)
+        return 8 * (len(letters) + 1) * (len(set(letters)) + _DEEPEST_TRIE + 2)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """Sum the pieces over the space-separated tokens of each text."""
@@ -103,9 +107,22 @@ class PatternTrie:
         for gap, weights in enumerate(self.weights):
             reached = highest[gap : gap + len(line)]
             np.maximum(reached, weights.take(states), out=reached)
+        for text, gap, weight in self.long_patterns:
+            start = -1
+            while (start := line.find(text, start + 1)) >= 0:
+                highest[start + gap] = max(highest[start + gap], weight)
         return highest
 
 
+def lower_case(word: Column | str) -> Column:
+    """Lower-case a token as `PatternTrie` does. Spark's own function follows another Unicode version."""
+
+    def lower(words: pa.Array) -> pa.Array:
+        return pa.array([word and word.lower() for word in words.to_pylist()], pa.string())
+
+    return F.arrow_udf(lower, "string")(word)
+
+
 def piece_counter(trie: PatternTrie, nested: bool) -> Callable[[Column | str], Column]:
     """A column function for texts or, if nested, arrays of texts. The trie is shipped with it."""
 

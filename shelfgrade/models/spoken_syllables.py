@@ -4,19 +4,18 @@ Every run of vowels adds a learned number of syllables, and the word's ending ad
 correction. That captures both split vowels ("li-on") and silent ones ("stone", "stoned").
 """
 
-import json
-
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.text import divided_syllables
-from shelfgrade.models.linear import fit_ridge, role
+from shelfgrade.models.linear import role
 from shelfgrade.workspace import materialize
 
 _VOWELS = "aeiouyàáâãäåæèéêëìíîïòóôõöøœùúûüýÿ"
-# The model has a weight for each of this many cues, the commonest in the training words.
-_CUES = 400
+# Every cue is hashed to one of this many weights, far more than a language has cues.
+_WEIGHTS = 1 << 16
 _RIDGE_PENALTY = 0.001
 
 
@@ -28,8 +27,9 @@ def predict_syllables(words: DataFrame, divisions: DataFrame) -> DataFrame:
     held_out = F.md5("word").substr(1, 1).isin("0", "1", "2")
     labelled = divisions.select("word", divided_syllables("divided").alias("label"))
     examples = words.join(labelled, "word", "full_outer").fillna({"occurrences": 0})
-    estimate = F.size(_vowel_runs()) + _learn_correction(labelled.where(~held_out))
-    return examples.select(
+    # Sums of doubles depend on the order in which tasks finish. Rounding makes the result repeatable.
+    estimate = F.size(_vowel_runs()) + F.round("correction", 4)
+    return _with_correction(examples, labelled.where(~held_out)).select(
         "word",
         "occurrences",
         role(held_out).alias("role"),
@@ -50,19 +50,13 @@ def _cues() -> Column:
     return F.array_append(_vowel_runs(), F.concat(F.lit("-"), ending))
 
 
-def _learn_correction(training: DataFrame) -> Column:
-    """An expression for how many syllables a word has beyond one for each run of vowels."""
-    examples = materialize(
-        training.select(_cues().alias("cues"), (F.col("label") - F.size(_vowel_runs())).alias("label"))
-    )
-    by_frequency = examples.select(F.explode("cues").alias("cue")).groupBy("cue").count()
-    cues = [row.cue for row in by_frequency.orderBy(F.desc("count"), "cue").take(_CUES)]
-    if not cues:
-        return F.lit(0.0)
-    counter = CountVectorizerModel.from_vocabulary(cues, "cues", "features")
-    model = fit_ridge(counter.transform(examples), _RIDGE_PENALTY)
-    by_cue = json.dumps(dict(zip(cues, model.weights, strict=True)))
-    weights = F.from_json(F.lit(by_cue), "map<string, double>")
-    return F.aggregate(
-        _cues(), F.lit(model.intercept), lambda total, cue: total + F.coalesce(weights[cue], F.lit(0.0))
-    )
+def _with_correction(words: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``correction``: how many syllables a word has beyond one for each run of vowels."""
+    hashing = HashingTF(numFeatures=_WEIGHTS, inputCol="cues", outputCol="features")
+    surplus = (F.col("label") - F.size(_vowel_runs())).alias("surplus")
+    examples = materialize(hashing.transform(training.select(_cues().alias("cues"), surplus)).drop("cues"))
+    lowest, highest = examples.agg(F.min("surplus"), F.max("surplus")).first()
+    if lowest == highest:
+        return words.withColumn("correction", F.lit(lowest or 0))
+    ridge = LinearRegression(labelCol="surplus", predictionCol="correction", regParam=_RIDGE_PENALTY)
+    return ridge.fit(examples).transform(hashing.transform(words.withColumn("cues", _cues())))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgrade.functions.hyphenation import lower_case
 from shelfgrade.functions.text import divided_syllables
 from shelfgrade.operators.syllables import SyllableCounter, usable_patterns, weighted_gaps
 from shelfgrade.workspace import materialize
@@ -16,7 +17,8 @@ def pattern_usage(tokens: DataFrame, patterns: DataFrame, exceptions: DataFrame)
     """
     keys = ["letters", "gap", "weight"]
     words = (
-        tokens.groupBy(F.lower("word").alias("word"))
+        tokens.withColumn("word", lower_case("word"))
+        .groupBy("word")
         .agg(F.sum("occurrences").alias("occurrences"))
         .join(exceptions, "word", "left_anti")
     )

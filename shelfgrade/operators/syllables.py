@@ -2,19 +2,26 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfgrade.functions.encoding import text_digest
-from shelfgrade.functions.hyphenation import TEX_MARGINS, Margins, PatternTrie, entry_counter, piece_counter
+from shelfgrade.functions.hyphenation import (
+    TEX_MARGINS,
+    Margins,
+    PatternTrie,
+    entry_counter,
+    lower_case,
+    piece_counter,
+)
 from shelfgrade.functions.text import split_words, vowel_syllables
 from shelfgrade.scaling.joins import lookup
 from shelfgrade.workspace import materialize
 
 # What may be collected and sent to every task. Published pattern sets stay far below all three.
 MAX_DICTIONARY_ROWS = 500_000
-_MAX_ENTRY_LENGTH = 100
+_MAX_DICTIONARY_BYTES = 64 * 1024 * 1024
 _MAX_TRIE_BYTES = 256 * 1024 * 1024
 
 _DIGEST_LENGTH = 64
@@ -152,7 +159,7 @@ def word_syllables(
     words: DataFrame, patterns: DataFrame, exceptions: DataFrame, margins: Margins = TEX_MARGINS
 ) -> DataFrame:
     """``(word, syllables)`` for each distinct ``word``, by joins alone."""
-    forms = words.select("word").distinct().withColumn("form", F.lower("word"))
+    forms = words.select("word").distinct().withColumn("form", lower_case("word"))
     breaks = (
         weighted_gaps(forms.select(F.col("form").alias("word")).distinct(), patterns, margins)
         .groupBy("word_key", "place")
@@ -191,10 +198,10 @@ def _dictionary_rows(patterns: DataFrame, exceptions: DataFrame) -> DataFrame:
 def _trie_if_small(
     patterns: DataFrame, exceptions: DataFrame, margins: Margins, max_rows: int
 ) -> PatternTrie | None:
-    """Collect a bounded number of bounded rows, and build the trie if those were all."""
-    short_text = F.when(F.length("letters") <= _MAX_ENTRY_LENGTH, F.col("letters"))
-    entries = _dictionary_rows(patterns, exceptions)
-    rows = entries.select(short_text, "gap", "weight").coalesce(1).take(max_rows + 1)
+    """Collect a bounded number of rows and bytes, and build the trie if those were all."""
+    entries = _dictionary_rows(patterns, exceptions).coalesce(1).limit(max_rows + 1)
+    is_small = F.sum(F.octet_length("letters")).over(Window.partitionBy()) <= _MAX_DICTIONARY_BYTES
+    rows = entries.select(F.when(is_small, F.col("letters")), "gap", "weight").collect()
     if len(rows) > max_rows or any(text is None for text, _, _ in rows):
         return None
     pattern_rows = [(text, gap, weight) for text, gap, weight in rows if gap is not None]
