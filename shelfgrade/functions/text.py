@@ -53,16 +53,6 @@ def divided_syllables(divided: Column | str) -> Column:
     return (count_substring(divided, "-") + 1).cast("int")
 
 
-def letter_runs(text: Column | str) -> Column:
-    """The longest runs of Unicode letters: words without punctuation, digits and line breaks."""
-    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-
-
-def letter_words(text: Column | str) -> Column:
-    """The `letter_runs` in lower case, as a dictionary would list them."""
-    return F.transform(letter_runs(text), F.lower)
-
-
 def sentence_lengths(text: Column | str) -> Column:
     """The number of blank-separated words in each sentence that has any."""
     lengths = F.transform(split_sentences(text), lambda sentence: _matches(sentence, r"\S+"))

@@ -9,20 +9,19 @@ wrapped differently.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.arrays import once
+from shelfgrade.functions.arrays import bind, once
 from shelfgrade.functions.layout import cut_at_markers, markers_found
 from shelfgrade.functions.scores import SCORE_COLUMNS
-from shelfgrade.functions.text import letter_runs, letter_words, trim_space
+from shelfgrade.functions.tallies import tally_words
+from shelfgrade.functions.text import trim_space
 from shelfgrade.operators.passages import score_part
 from shelfgrade.operators.syllables import SyllableCounter
-from shelfgrade.scaling.joins import lookup
+from shelfgrade.scaling.joins import fetch, lookup
 from shelfgrade.workspace import materialize
 
 # In a line such as "Title: ...", the label belongs to the notice but the value to the book.
 _LABELLED_LINE = r"(?md)^(\x{FEFF}?\p{Lu}\p{L}*+(?: \p{L}++)?:) .*"
-# A word belongs to the notices' vocabulary if it is more than one in this many of their words.
-_RECURRING_ONE_IN = 100_000
-# What every other word counts against a line being part of a notice.
+# What a word that does not recur in notices counts against a line being part of one.
 _ORDINARY_WORD_SCORE = -3.0
 
 
@@ -32,64 +31,66 @@ def notice_word_scores(marked: DataFrame) -> DataFrame:
     The score compares a word's rate in notices with its rate in bodies, so everyday words are neutral.
     """
     notice = F.regexp_replace(F.concat_ws("\n", "parts.header", "parts.footer"), _LABELLED_LINE, "$1")
-    spellings = (
+    occurrences, in_notice = F.col("occurrences"), F.col("in_notice")
+    counts = materialize(
         marked.select(F.posexplode(F.array("parts.body", notice)).alias("in_notice", "text"))
-        .select("in_notice", F.explode(letter_runs("text")).alias("word"))
+        .select("in_notice", F.inline(tally_words("text")))
         .groupBy("word")
-        .agg(F.sum("in_notice").alias("notices"), F.sum(1 - F.col("in_notice")).alias("bodies"))
+        .agg(F.sum(occurrences * in_notice).alias("notices"), F.sum(occurrences * (1 - in_notice)).alias("bodies"))
     )
-    sums = [F.sum(side).alias(side) for side in ("notices", "bodies")]
-    counts = materialize(spellings.groupBy(F.lower("word").alias("word")).agg(*sums))
-    totals = counts.agg(*sums).fillna(0).first()
+    totals = counts.agg(*(F.sum(side).alias(side) for side in ("notices", "bodies"))).fillna(0).first()
     notices, bodies = F.col("notices"), F.col("bodies")
     score = F.log((notices + 1) / (totals.notices + 1)) - F.log((bodies + 1) / (totals.bodies + 1))
-    recurring = counts.where(notices > max(1, totals.notices / _RECURRING_ONE_IN))
-    return recurring.select("word", score.alias("score"))
+    return counts.where(notices > 1).select("word", score.alias("score"))
 
 
-def cut_notices(books: DataFrame, word_scores: DataFrame) -> DataFrame:
-    """Replace ``parts`` by ``body``, without the notices on its unmarked sides.
-
-    ``header_lines`` and ``footer_lines`` say how many lines were cut.
-    """
-    books = books.withColumn("lines", once(F.split("parts.body", "\n")))
-    words = books.select("book_id", F.posexplode_outer("lines").alias("line_no", "line")).select(
-        "book_id", "line_no", F.explode(_distinct_words(F.col("line"))).alias("word")
+def find_notices(books: DataFrame, word_scores: DataFrame) -> DataFrame:
+    """``(book_id, header_lines, footer_lines)``: the lines to cut from the unmarked sides of ``parts.body``."""
+    lines = books.withColumn("lines", once(F.split("parts.body", "\n"))).select(
+        "book_id",
+        F.isnull("parts.header").alias("open_start"),
+        F.isnull("parts.footer").alias("open_end"),
+        F.size("lines").alias("length"),
+        F.posexplode("lines").alias("line_no", "line"),
     )
-    evidence = (
+    book = ["book_id", "open_start", "open_end", "length"]
+    distinct_words = tally_words(F.regexp_replace("line", _LABELLED_LINE, "$1"))["word"]
+    words = lines.select(*book, "line_no", F.explode_outer(distinct_words).alias("word"))
+    score = F.when(F.isnotnull("word"), F.coalesce("score", F.lit(_ORDINARY_WORD_SCORE)))
+    scored_line = F.when(F.isnotnull("score"), F.struct("line_no", "score"))
+    return (
         lookup(words, word_scores, ["word"], salt_by="book_id", how="left")
-        .groupBy("book_id", "line_no")
-        .agg(F.sum(F.coalesce("score", F.lit(_ORDINARY_WORD_SCORE))).alias("score"))
+        .groupBy(*book, "line_no")
+        .agg(F.sum(score).alias("score"))
         # A book has one entry for each of its lines, so the list is smaller than its text.
-        .groupBy("book_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "score"))).alias("evidence"))
-    )
-    first, beyond = F.col("span.first"), F.col("span.beyond")
-    body = trim_space(F.array_join(F.slice("lines", first + 1, beyond - first), "\n"))
-    return (
-        books.join(evidence, "book_id", "left")
+        .groupBy(*book)
+        .agg(F.sort_array(F.collect_list(scored_line)).alias("evidence"))
         .withColumn("span", once(_likeliest_body()))
-        .withColumns({"header_lines": first, "footer_lines": F.size("lines") - beyond})
-        .withColumn("body", once(body))
-        .drop("parts", "lines", "evidence", "span")
+        .select(
+            "book_id",
+            F.col("span.first").alias("header_lines"),
+            (F.col("length") - F.col("span.beyond")).alias("footer_lines"),
+        )
     )
 
 
 def rescore_unmarked(books: DataFrame, syllables: SyllableCounter) -> DataFrame:
-    """Learn from the books with both markers, then cut and score all the others."""
-    parted = books.withColumn("parts", once(cut_at_markers("text"))).withColumn(
-        "markers", markers_found(F.col("parts"))
+    """Learn from the books with both markers, then cut and score all the others where they lie."""
+    parted, is_marked = _parted(books), F.col("markers") == "both"
+    cuts = materialize(find_notices(parted.where(~is_marked), notice_word_scores(parted.where(is_marked))))
+    header, footer = F.col("header_lines"), F.col("footer_lines")
+    body = bind(
+        F.split("parts.body", "\n"),
+        lambda lines: trim_space(F.array_join(F.slice(lines, header + 1, F.size(lines) - header - footer), "\n")),
     )
-    word_scores = notice_word_scores(parted.where(F.col("markers") == "both"))
-    cut = cut_notices(materialize(parted.where(F.col("markers") != "both")), word_scores)
-    scored = score_part(cut, F.col("body"), syllables)
-    return scored.select(
+    return score_part(_parted(fetch(books, cuts, "book_id")), body, syllables).select(
         "book_id", "markers", "header_lines", "footer_lines", *SCORE_COLUMNS, "full_grade_level"
     )
 
 
-def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(letter_words(F.regexp_replace(text, _LABELLED_LINE, "$1")))
+def _parted(books: DataFrame) -> DataFrame:
+    cut = books.withColumn("parts", once(cut_at_markers("text")))
+    return cut.withColumn("markers", markers_found(F.col("parts")))
 
 
 def _likeliest_body() -> Column:
@@ -98,17 +99,17 @@ def _likeliest_body() -> Column:
     One pass over the ``evidence`` keeps the best run that is still open and the best finished one
     (Kadane's algorithm). A side that has its marker is not cut.
     """
-    end = F.size("lines")
+    end = F.col("length")
 
     def run(score: Column, first: Column, beyond: Column) -> Column:
         return F.struct(score.alias("score"), first.alias("first"), beyond.alias("beyond"))
 
     def take_line(runs: Column, line: Column) -> Column:
         ongoing, best, number = runs[0], runs[1], line["line_no"]
-        may_end_here = F.isnull("parts.footer") | (number == end)
+        may_end_here = F.col("open_end") | (number == end)
         ended = run(ongoing["score"], ongoing["first"], number)
         extended = run(ongoing["score"] + line["score"], ongoing["first"], end)
-        is_header = F.isnull("parts.header") & (extended["score"] > 0)
+        is_header = F.col("open_start") & (extended["score"] > 0)
         return F.array(
             F.when(is_header, run(F.lit(0.0), number + 1, end)).otherwise(extended),
             F.when(may_end_here & (ended["score"] <= best["score"]), ended).otherwise(best),
@@ -116,4 +117,4 @@ def _likeliest_body() -> Column:
 
     closing = F.array(F.struct(end.alias("line_no"), F.lit(0.0).alias("score")))
     start = F.array(*(run(F.lit(score), F.lit(0), end) for score in (0.0, float("inf"))))
-    return F.aggregate(F.coalesce(F.concat("evidence", closing), closing), start, take_line)[1]
+    return F.aggregate(F.concat("evidence", closing), start, take_line)[1]

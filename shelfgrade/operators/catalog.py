@@ -12,6 +12,8 @@ MINI_CATALOG_ROWS = 20
 # Of several records for a location, the greatest by these columns is the current one.
 RECORD_ORDER = ("received_at", "batch_path", "record_no")
 
+_ROWS_FOR_ONE_TASK = 10_000
+
 
 def filter_language(catalog: DataFrame, language: str = ENGLISH) -> DataFrame:
     """The rows with exactly this language code: ``EN`` and ``en-GB`` are not ``en``."""
@@ -39,7 +41,11 @@ def limit_catalog(raw: DataFrame, limit: int | None) -> DataFrame:
     if limit is None:
         return raw
     order = ("id", "_url", "language", "title", "author", "author_wiki", "weblink")
-    return raw.orderBy(*map(F.asc_nulls_last, order)).limit(limit)
+    if limit <= _ROWS_FOR_ONE_TASK:
+        return raw.orderBy(*map(F.asc_nulls_last, order)).limit(limit)
+    keyed = raw.withColumn("sort_key", F.struct(*nulls_last(*order)))
+    numbered = sliced_window(keyed, [], ["sort_key"], position=rows_before())
+    return numbered.where(F.col("position") < limit).select(*raw.columns)
 
 
 def mini_catalog(raw: DataFrame) -> DataFrame:
@@ -58,20 +64,18 @@ def one_row_per_location(raw: DataFrame) -> DataFrame:
     return first_per_key(raw.where(F.isnotnull("_url")), ["_url"], order)
 
 
-def upsert_records(current: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge records into a catalog with one row for each location, and name the ``change``.
+def upsert_records(current: DataFrame, base: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge base rows and records into a catalog, and name each location's ``change`` from its base row.
 
-    Rows keep the `RECORD_ORDER` columns of the record that they came from, null for the first
-    catalog. That is why files may be applied twice, or in any order.
+    Rows keep the `RECORD_ORDER` columns of the record that they came from, null for a base row. That is
+    why files may be applied twice, or in any order. A location that leaves the base stays as it was.
     """
-    values, order = F.struct(*RAW_CATALOG_COLUMNS), F.struct(*RECORD_ORDER)
-    versions = current.withColumn("stored", F.lit(True)).unionByName(
-        records, allowMissingColumns=True
-    )
+    values = F.struct(*RAW_CATALOG_COLUMNS)
+    versions = append_catalog(append_catalog(base.withColumn("is_base", F.lit(True)), current), records)
     merged = versions.groupBy("_url").agg(
-        F.max(F.when(F.col("stored"), values)).alias("before"),
-        F.max_by(values, order).alias("after"),
-        F.max(order).alias("origin"),
+        F.max_by(values, F.when(F.isnull("batch_path"), F.isnotnull("is_base"))).alias("before"),
+        F.max_by(values, F.struct(*RECORD_ORDER, "is_base")).alias("after"),
+        F.max(F.struct(*RECORD_ORDER)).alias("origin"),
     )
     change = (
         F.when(F.isnull("before"), "inserted")

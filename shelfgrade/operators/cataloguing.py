@@ -14,6 +14,7 @@ from shelfgrade.functions.paths import (
     variant_book_id,
 )
 from shelfgrade.functions.records import RECORD_FIELDS
+from shelfgrade.scaling.addresses import select_addressed
 from shelfgrade.scaling.joins import fetch, lookup
 from shelfgrade.scaling.picking import first_per_key
 from shelfgrade.sources.schemas import RAW_CATALOG_COLUMNS
@@ -121,7 +122,7 @@ def variant_only_texts(files: DataFrame, books: DataFrame) -> DataFrame:
     A current file is preferred to a superseded one, then UTF-8 to Latin-1, then the smallest path.
     """
     is_latin1 = F.col("name").endswith(LATIN1_ENDING)
-    variants = files.select(variant_book_id("name").alias("id"), "path", "name", "content").dropna()
+    variants = select_addressed(files, variant_book_id("name").alias("id"), "path", "name", "content").dropna()
     preferred = first_per_key(
         variants.drop("content"), ["id"], [is_superseded("path"), is_latin1, "path"]
     )

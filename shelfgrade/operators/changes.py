@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.paths import copy_preference
 from shelfgrade.functions.scores import COUNT_COLUMNS, SCORE_COLUMNS
+from shelfgrade.operators.copies import choose_copies
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
+from shelfgrade.scaling.addresses import select_addressed
 from shelfgrade.scaling.joins import fetch, lookup
 from shelfgrade.scaling.picking import first_per_key, last_per_key
 from shelfgrade.scaling.windows import previous, rows_before, sliced_window
+from shelfgrade.sources.storage import union_all
 from shelfgrade.workspace import materialize
 
 # Of several changes to a location, the greatest by these columns holds.
@@ -71,44 +74,44 @@ def rescore_touched_books(
 
     ``scored`` has the ``book_id`` and ``location`` behind the present scores. All copies of a touched
     book compete again, on their keys alone, so deleting the preferred one brings in the next. Only
-    then is a text fetched from the store. A book that has no text left gets a row of nulls.
+    then is a text fetched, from either side. A book that has no text left gets a row of nulls.
     """
-    winners = materialize(latest_changes(arrivals.where(is_change())))
-    listed = materialize(copies.distinct().join(winners.select("location", "action"), "location", "left"))
+    changes = select_addressed(arrivals.where(is_change()), "location", "action", *CHANGE_ORDER, "text")
+    winners = latest_changes(changes.select("location", "action", *CHANGE_ORDER)).drop("modified")
+    listed = materialize(copies.distinct().join(winners, "location", "left"))
     touched = materialize(listed.where(F.isnotnull("action")).select("book_id").distinct())
     contenders = materialize(lookup(listed, touched, ["book_id"], salt_by="location"))
-    stored = texts.where(F.isnotnull("text")).select("object_key", "text")
-    unchanged = contenders.where(F.isnull("action")).join(stored, "object_key", "left_semi")
-    available = unchanged.unionByName(contenders.where(F.col("action") == "put"))
+    stored = choose_copies(
+        contenders.where(F.isnull("action")).select(*copies.columns), texts.select("object_key", "text")
+    )
+    available = contenders.where(F.col("action") == "put").unionByName(stored, allowMissingColumns=True)
     chosen = materialize(first_per_key(available, ["book_id"], [copy_preference("location")]))
 
     arrived = chosen.where(F.isnotnull("action"))
     promoted = chosen.where(F.isnull("action")).join(scored, ["book_id", "location"], "left_anti")
-    fetched = fetch(stored, promoted, "object_key")
-    due = winners.select("location", "text").join(arrived, "location").unionByName(fetched)
-    rescored = score_texts(due.select("book_id", "location", "text"), syllables)
+    due = union_all(
+        fetch(select_addressed(rows, key, "text"), wanted.select(key, "book_id"), key).select("book_id", "text")
+        for rows, wanted, key in ((changes, arrived, "arrival_id"), (texts, promoted, "object_key"))
+    )
+    # An arrival that was delivered twice is dropped from the narrow results.
+    rescored = score_texts(due, syllables).distinct().join(chosen.select("book_id", "location"), "book_id")
     return rescored.unionByName(touched.join(chosen, "book_id", "left_anti"), allowMissingColumns=True)
 
 
 def merge_scores(old: DataFrame, rescored: DataFrame) -> DataFrame:
-    """Lay rescored books over a score table by ``id``, and name the ``change`` to each book.
+    """Lay rescored books over a score table by ``id``. One with null scores is deleted."""
+    versions = old.withColumn("is_new", F.lit(False)).unionByName(rescored.withColumn("is_new", F.lit(True)))
+    return last_per_key(versions, ["id"], ["is_new"]).where(F.isnotnull("word_count")).drop("is_new")
 
-    Deleted books stay in the result with null scores, for the caller to report or to drop.
-    """
-    values = F.struct(*SCORE_COLUMNS, "location")
-    paired = old.select("id", values.alias("old")).join(
-        rescored.select("id", values.alias("new")), "id", "full_outer"
-    )
-    before, after = F.col("old"), F.coalesce("new", "old")
-    is_gone = after["word_count"].isNull()
-    old_counts, new_counts = (F.array([row[name] for name in COUNT_COLUMNS]) for row in (before, after))
+
+def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``change`` to each book between two score tables, with its new scores; null if it was deleted."""
+    before, after = F.col("before"), F.array(*COUNT_COLUMNS)
     change = (
-        F.when(is_gone, "deleted")
+        F.when(F.isnull("word_count"), "deleted")
         .when(before.isNull(), "inserted")
-        .when(old_counts != new_counts, "updated")
+        .when(before != after, "updated")
         .otherwise("unchanged")
     )
-    merged = paired.where(before.isNotNull() | ~is_gone)
-    return merged.select("id", change.alias("change"), after.alias("row")).select(
-        "id", "change", "row.*"
-    )
+    paired = old.select("id", after.alias("before")).join(new, "id", "full_outer")
+    return paired.select("id", change.alias("change"), *SCORE_COLUMNS)

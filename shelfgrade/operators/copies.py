@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.paths import copy_preference, id_from_path, is_superseded, store_key
 from shelfgrade.functions.text import is_blank
-from shelfgrade.scaling.joins import fetch, fits_broadcast, fits_filter, skip_unwanted
+from shelfgrade.scaling.addresses import ADDRESS
+from shelfgrade.scaling.joins import fetch, filter_rows, skip_unwanted
 from shelfgrade.scaling.picking import first_per_key
+from shelfgrade.scaling.sizes import fits_broadcast
 from shelfgrade.sources.storage import union_all
 from shelfgrade.workspace import materialize
 
@@ -36,35 +38,44 @@ def choose_copies(copies: DataFrame, texts: DataFrame) -> DataFrame:
 
     The rows get the other columns of ``texts``, but the text itself is not read.
     """
-    readable = texts.drop("text").join(_unreadable(texts), "object_key", "left_anti")
-    return _preferred(copies, readable.join(copies.distinct(), "object_key"))
+    return _preferred(copies, _readable(texts).join(copies.distinct(), "object_key"))
 
 
 def select_texts(copies: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of `choose_copies`, with their texts.
+    """The rows of ``texts`` that `choose_copies` picks, each with its ``book_id``.
 
-    The chosen texts are shuffled once if the copies are too many to broadcast, so prefer
-    `measure_books` where a few numbers for each book are enough.
+    Tens of millions of ids can be sent to the texts, and beyond that the chosen texts are shuffled once.
+    `chosen_texts` and `measure_books` send no ids, so prefer them where they are enough.
     """
     if fits_broadcast(copies):
-        return _select_by_broadcast(copies, texts)
-    return fetch(texts, _chosen_keys(copies, texts), "object_key")
+        return _select_by_broadcast(copies, texts).drop("location")
+    return fetch(texts, _chosen_keys(copies, texts).drop("location"), "object_key")
+
+
+def chosen_texts(copies: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` column of `select_texts`. A text that several books share comes once for each."""
+    if fits_broadcast(copies):
+        return _select_by_broadcast(copies, texts).select("text")
+    uses = _chosen_keys(copies, texts).groupBy("object_key").count()
+    firsts = filter_rows(texts, uses.select("object_key"), "object_key").select("text")
+    shared = materialize(uses.where(F.col("count") > 1))
+    if shared.isEmpty():
+        return firsts
+    again = fetch(texts, shared, "object_key").withColumn("use", F.explode(F.sequence(F.lit(2), "count")))
+    return firsts.union(again.select("text"))
 
 
 def measure_books(copies: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """The same rows as ``measure(select_texts(copies, texts))``, but no text is ever shuffled.
+    """The rows of `choose_copies`, with what ``measure`` makes of their texts.
 
-    Copies that are too many to broadcast are chosen first, and a filter of their keys spares most other
-    texts the measuring. If they are too many even for that, all texts are measured in a single scan,
-    and the choice is made among the narrow results.
+    The choice is made on keys, and only the chosen texts are read and measured, where they lie. If the
+    copies are too many to broadcast, a row mask picks the texts and the books join the narrow results.
     """
     if fits_broadcast(copies):
-        return measure(_select_by_broadcast(copies, texts))
-    readable = texts.where(F.isnotnull("text"))
-    if fits_filter(copies):
-        chosen = _chosen_keys(copies, texts)
-        return measure(skip_unwanted(readable, chosen, "object_key")).join(chosen, "object_key")
-    return _preferred(copies, measure(readable).join(copies.distinct(), "object_key"))
+        return measure(_select_by_broadcast(copies, texts).drop(ADDRESS))
+    chosen = _chosen_keys(copies, texts)
+    picked = filter_rows(texts, chosen.select("object_key"), "object_key").drop(ADDRESS)
+    return measure(picked).join(chosen, "object_key")
 
 
 def missing_texts(catalog: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,12 +162,16 @@ def _unreadable(texts: DataFrame) -> DataFrame:
     return texts.where(F.isnull("text")).select("object_key")
 
 
+def _readable(texts: DataFrame) -> DataFrame:
+    return texts.drop("text", ADDRESS).join(_unreadable(texts), "object_key", "left_anti")
+
+
 def _chosen_keys(copies: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(choose_copies(copies, texts.select("object_key", "text")))
 
 
 def _select_by_broadcast(copies: DataFrame, texts: DataFrame) -> DataFrame:
-    readable = texts.where(F.isnotnull("text")).select("object_key")
+    readable = _readable(texts.select("object_key", "text"))
     chosen = _preferred(copies, readable.join(F.broadcast(copies), "object_key"))
     # The chosen copies are some of the measured ones, so the same size bound holds for them.
     return texts.join(F.broadcast(chosen), "object_key")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.arrays import first_item, last_item, once
-from shelfgrade.functions.encoding import decode_utf8
+from shelfgrade.functions.encoding import decode_utf8, text_digest
 from shelfgrade.functions.paths import metadata_book_id
 from shelfgrade.functions.records import (
     DOWNLOAD_SITE,
@@ -15,8 +15,11 @@ from shelfgrade.functions.records import (
     extract_weblink,
     has_incomplete_creator,
 )
+from shelfgrade.scaling.joins import filter_rows
 from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.sources.rdf import read_rdf
+from shelfgrade.sources.storage import union_all
+from shelfgrade.workspace import materialize
 
 # Of several versions of a file, the greatest by these columns is the current one.
 BUNDLE_ORDER = ("fetched_at", "archive_path", "member_no")
@@ -24,18 +27,27 @@ ABSENT, ALL = "(none)", "(all)"
 
 
 def latest_files(members: DataFrame) -> DataFrame:
-    """The current version of each file among the members of unpacked bundles."""
-    return last_per_key(_decoded(members), ["path"], BUNDLE_ORDER)
+    """The current version of each file among the members of unpacked bundles. No content is shuffled."""
+    return _fetch_members(members, materialize(_winners(members)))
 
 
-def overlay_bundles(tree: DataFrame, members: DataFrame) -> DataFrame:
-    """Lay the members of unpacked bundles over the tree.
+def tree_changes(held: DataFrame, loose: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that a merged tree must take in, and the paths that it must drop.
 
-    Each file keeps the `BUNDLE_ORDER` columns of its bundle, null if it came from none. A tree that
-    has them can take further bundles in any order.
+    ``held`` is the tree so far, ``loose`` are the files outside any bundle, and ``members`` come from new
+    bundles. A member beats every loose file and any earlier by `BUNDLE_ORDER`, so bundles may come in any
+    order. Winners are picked on keys and digests, and no content is shuffled.
     """
-    versions = _decoded(members).unionByName(tree, allowMissingColumns=True)
-    return last_per_key(versions, ["path"], BUNDLE_ORDER)
+    is_bundled = F.isnotnull("archive_path")
+    versions = [members.withColumn("held", F.lit(False)), held.where(is_bundled).withColumn("held", F.lit(True))]
+    bundled = materialize(_winners(union_all(versions), "held"))
+    unchanged = held.where(~is_bundled).select("path", "digest").intersect(
+        loose.select("path", text_digest("rdf_xml"))
+    )
+    settled = materialize(bundled.select("path").union(unchanged.select("path")))
+    changed = [_fetch_members(members, bundled.where(~F.col("held"))), filter_rows(loose, settled, "path", "left_anti")]
+    gone = held.where(~is_bundled).join(loose, "path", "left_anti").join(bundled, "path", "left_anti")
+    return union_all(changed), gone.select("path")
 
 
 def first_ebooks(tree: DataFrame) -> DataFrame:
@@ -80,7 +92,7 @@ def book_records(
         own_ebooks(tree)
         .withColumn("usable", F.col("status").isin(tolerated))
         .withColumns({name: F.when(F.col("usable"), value) for name, value in fields.items()})
-        .drop("ebook", "path")
+        .drop("ebook")
     )
 
 
@@ -190,5 +202,10 @@ def text_subjects(tree: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(members: DataFrame) -> DataFrame:
-    return members.select("path", decode_utf8(F.col("content")).alias("rdf_xml"), *BUNDLE_ORDER)
+def _winners(versions: DataFrame, *more: str) -> DataFrame:
+    return last_per_key(versions.select("path", *BUNDLE_ORDER, *more), ["path"], [*BUNDLE_ORDER, *more])
+
+
+def _fetch_members(members: DataFrame, winners: DataFrame) -> DataFrame:
+    picked = filter_rows(members, winners.select(*BUNDLE_ORDER), list(BUNDLE_ORDER))
+    return picked.select("path", decode_utf8(F.col("content")).alias("rdf_xml"), *BUNDLE_ORDER)

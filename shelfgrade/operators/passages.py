@@ -43,6 +43,13 @@ def score_bodies(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
     return score_part(marked, parts["body"], syllables).drop("parts")
 
 
+def score_with_body(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
+    """Replace ``text`` by its own scores, and by the ``body_grade_level`` that `score_bodies` gives."""
+    swapped = texts.withColumns({"whole": F.col("text"), "text": layout.cut_at_markers("text")["body"]})
+    scored = score_part(swapped, F.col("whole"), syllables).drop("whole")
+    return scored.withColumnRenamed("full_grade_level", "body_grade_level")
+
+
 def count_chapters(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
     """Replace ``text`` by ``counts``, an array with the three counts of each chapter of its body."""
     return _count_pieces(texts, layout.split_chapters(layout.cut_at_markers("text")["body"]), syllables)

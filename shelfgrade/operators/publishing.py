@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgrade.functions.arrays import once
 from shelfgrade.functions.encoding import decode_utf8, text_digest
-from shelfgrade.functions.paths import store_key
-from shelfgrade.scaling.joins import fetch, skip_unwanted
+from shelfgrade.functions.paths import STORE_PREFIX, store_key
+from shelfgrade.scaling.addresses import select_addressed
+from shelfgrade.scaling.joins import fetch, fetch_by_shuffle, fetch_in_place, skip_unwanted
 from shelfgrade.scaling.picking import first_per_key, nulls_last
+from shelfgrade.sources.storage import union_all
 from shelfgrade.workspace import materialize
 
 UNKNOWN_LANGUAGE = "unknown"
 
 
-def catalogued_keys(raw: DataFrame) -> DataFrame:
-    """``(object_key, id, language)``: the smallest id, then language, listed for each store key."""
-    keyed = raw.select(store_key("_url").alias("object_key"), "id", "language")
+def catalogued_keys(raw: DataFrame, *more: str) -> DataFrame:
+    """Each ``object_key`` with the smallest row of ``id``, ``language`` and ``more`` that lists it."""
+    keyed = raw.select(store_key("_url").alias("object_key"), "id", "language", *more)
     listed = keyed.where(F.isnotnull("object_key"))
-    return first_per_key(listed, ["object_key"], nulls_last("id", "language"))
+    return first_per_key(listed, ["object_key"], nulls_last("id", "language", *more))
 
 
 def unpublished(source: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,27 +28,52 @@ def unpublished(source: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def mirror_texts(files: DataFrame) -> DataFrame:
-    """``(object_key, modified, text)`` for the mirror files that could be read."""
-    readable = files.where(F.isnotnull("content") & store_key("path").isNotNull())
-    return readable.select(
-        store_key("path").alias("object_key"), "modified", decode_utf8(F.col("content")).alias("text")
-    )
+    """``(object_key, modified, text)`` for the mirror files. The text is null if a file could not be read."""
+    key, text = store_key("path"), decode_utf8(F.col("content")).alias("text")
+    return select_addressed(files.where(key.isNotNull()), key.alias("object_key"), "modified", text)
 
 
 def fetch_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Join distinct keys to their texts. A week's changes are few, so texts rarely have to move."""
-    return fetch(texts, materialize(wanted), "object_key")
+    """Join distinct keys to their texts, unless null. A week's changes are few, so texts rarely move."""
+    fetched = fetch(texts, materialize(wanted), "object_key")
+    return fetched.withColumn("text", once(F.col("text"))).where(F.isnotnull("text"))
 
 
 def publishing_outcomes(keys: DataFrame, before: DataFrame, added: DataFrame) -> DataFrame:
     """Add to each key whether it ``exists``, was ``uploaded`` or is ``unreadable``, and its digest."""
-    stored = skip_unwanted(before, keys, "object_key").withColumn("outcome", F.lit("exists"))
-    held = stored.unionByName(added.withColumn("outcome", F.lit("uploaded"))).select(
-        "object_key", "outcome", text_digest("text").alias("text_sha256")
+    parts = {"exists": skip_unwanted(before, keys, "object_key"), "uploaded": added}
+    held = union_all(
+        texts.select("object_key", F.lit(outcome).alias("outcome"), text_digest("text").alias("text_sha256"))
+        for outcome, texts in parts.items()
     )
     return keys.join(held, "object_key", "left").fillna({"outcome": "unreadable"})
 
 
+def flag_absent_files(outcomes: DataFrame, files: DataFrame) -> DataFrame:
+    """Turn the outcome ``unreadable`` into ``no_file`` where the mirror does not even list the file."""
+    listed = files.select(store_key("path").alias("object_key"), "path").dropna()
+    is_absent = (F.col("outcome") == "unreadable") & F.isnull("path")
+    outcome = F.when(is_absent, "no_file").otherwise(F.col("outcome"))
+    return outcomes.join(listed, "object_key", "left").withColumn("outcome", outcome).drop("path")
+
+
+def obsolete_keys(stored: DataFrame, actions: DataFrame, raw: DataFrame) -> DataFrame:
+    """``(object_key, reason)`` for the stored texts that are ``withdrawn`` upstream or ``uncatalogued``.
+
+    ``actions`` are the rows of `diff_listings`. A key that belongs to no location is never obsolete.
+    """
+    withdrawn = actions.where(F.col("action") == "delete").select(store_key("path").alias("object_key"), "action")
+    listed = raw.select(store_key("_url").alias("object_key"), F.lit(True).alias("listed")).distinct()
+    reason = F.when(F.isnotnull("action"), "withdrawn").when(F.isnull("listed"), "uncatalogued")
+    return (
+        stored.where(F.col("object_key").startswith(STORE_PREFIX))
+        .join(withdrawn, "object_key", "left")
+        .join(listed, "object_key", "left")
+        .select("object_key", reason.alias("reason"))
+        .dropna()
+    )
+
+
 def stale_texts(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare each stored text with its mirror file, if that was modified after the upload.
 
@@ -58,10 +86,10 @@ def stale_texts(files: DataFrame, stored: DataFrame) -> DataFrame:
         .select("object_key")
     )
     old, new = (
-        skip_unwanted(texts, touched, "object_key").select("object_key", text_digest("text").alias(name))
+        skip_unwanted(texts, touched, "object_key").select("object_key", once(text_digest("text")).alias(name))
         for name, texts in (("old_sha256", stored), ("new_sha256", mirror_texts(files)))
     )
-    compared = touched.join(old, "object_key").join(new, "object_key")
+    compared = touched.join(old, "object_key").join(new.dropna(), "object_key")
     outcome = F.when(F.col("old_sha256") == F.col("new_sha256"), "same_text").otherwise("replaced")
     return compared.select("object_key", outcome.alias("outcome"), "old_sha256", "new_sha256")
 
@@ -69,9 +97,12 @@ def stale_texts(files: DataFrame, stored: DataFrame) -> DataFrame:
 def pack_by_language(raw: DataFrame, texts: DataFrame) -> DataFrame:
     """Every catalogued text with its id and language, arranged to be written one folder each.
 
-    Rebalancing gathers a rare language into one file and cuts a common one into files of even size.
+    The texts are shuffled once. Unless it takes that shuffle to meet their keys, it gathers a rare
+    language into one file and cuts a common one into files of even size.
     """
     language = F.coalesce(F.nullif("language", F.lit("")), F.lit(UNKNOWN_LANGUAGE))
-    keys = catalogued_keys(raw.where(F.isnotnull("id"))).withColumn("language", language)
-    packed = fetch_texts(keys, texts.where(F.isnotnull("text")).select("object_key", "text"))
-    return packed.select("object_key", "id", "language", "text").hint("rebalance", "language")
+    keys = materialize(catalogued_keys(raw.where(F.isnotnull("id"))).withColumn("language", language))
+    readable, columns = texts.where(F.isnotnull("text")), ("object_key", "id", "language", "text")
+    if in_place := fetch_in_place(readable, keys, "object_key"):
+        return in_place.select(*columns).hint("rebalance", "language")
+    return fetch_by_shuffle(readable, keys, "object_key").select(*columns)

@@ -9,7 +9,7 @@ from shelfgrade.functions import scores
 from shelfgrade.functions.titles import bare_title, work_title
 from shelfgrade.functions.weeks import week_start
 from shelfgrade.operators.scoring import add_scores
-from shelfgrade.scaling.picking import first_per_key, nulls_last, top_per_key
+from shelfgrade.scaling.picking import first_per_key, long_top_per_key, nulls_last
 from shelfgrade.scaling.windows import group_size, rows_before, sliced_window, sum_before
 from shelfgrade.workspace import materialize
 
@@ -78,8 +78,9 @@ def extremes(books: DataFrame, places: int = 25) -> DataFrame:
     """The ``easiest`` and the ``hardest`` books by reading ease, with their ``side`` and ``place``."""
     sides = books.withColumn("side", F.explode(F.lit(["easiest", "hardest"])))
     ease = F.col("reading_ease")
-    order = [F.when(F.col("side") == "easiest", -ease).otherwise(ease), "book_id"]
-    return top_per_key(sides, ["side"], order, places).select("side", "place", *books.columns)
+    sides = sides.withColumn("sort_key", F.when(F.col("side") == "easiest", -ease).otherwise(ease))
+    ranked = long_top_per_key(sides, ["side"], ["sort_key", "book_id"], places)
+    return ranked.select("side", "place", *books.columns)
 
 
 def difficulty_bands(books: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from shelfgrade.functions.text import (
 )
 from shelfgrade.operators.copies import choose_copies, measure_books
 from shelfgrade.operators.syllables import SyllableCounter
+from shelfgrade.scaling.addresses import select_addressed
 from shelfgrade.workspace import materialize
 
 
@@ -58,7 +59,7 @@ def update_scores(
 
     A text is known by its key and ``uploaded_at``. Only the other books' texts are read and counted.
     """
-    texts = texts.select("object_key", "uploaded_at", "text")
+    texts = select_addressed(texts, "object_key", "uploaded_at", "text")
     same_text = ["book_id", "object_key", "uploaded_at"]
     known = earlier.select(*same_text, *scores.SCORE_COLUMNS)
     books = materialize(choose_copies(copies, texts).join(known, same_text, "left"))

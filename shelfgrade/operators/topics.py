@@ -1,11 +1,11 @@
 """Finding books on similar topics without comparing all pairs of books.
 
-Each text is described by a few weighted keywords. Two texts are as similar as their strongest shared
-keyword: the product of its two weights. Under that measure the best partners of a text are always
-among the few texts that weigh one of its keywords most, so looking only at those loses nothing.
+Each text is a vector over all the words that it shares with any other, and two texts are as similar as
+their cosine. To find a book's neighbours, each of its words nominates the books within one grade that
+weigh that word most. The most strongly nominated are then compared with it on all their words.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.arrays import once, sum_items
@@ -15,39 +15,44 @@ from shelfgrade.functions.tallies import tally_words
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
 from shelfgrade.scaling.joins import lookup, salted_join
-from shelfgrade.scaling.picking import last_per_key, top_per_key
+from shelfgrade.scaling.picking import top_per_key
 from shelfgrade.workspace import materialize
 
-KEYWORDS_PER_BOOK = 12
-# Grades are compared in steps of a quarter. Books fewer than four steps apart are within one grade.
+DEFAULT_BREADTH = 30
+# Books are shelved in steps of a quarter grade. Only on the outermost shelves in reach are some too far.
 _STEPS_PER_GRADE = 4
 # A word in this few books gets half its weight, since two of them may share it by chance.
 _HALF_WEIGHT_BOOKS = 5
 _LEAST_LIFT = 1.01
+# Rounding hides the order in which tasks added up, so equal input gives equal rankings.
+_DECIMALS = 9
 
 
-def similar_books(books: DataFrame, syllables: SyllableCounter, places: int = 5) -> DataFrame:
-    """For each ``(book_id, text)``, the most similar other texts within one grade, best first.
+def describe_texts(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
+    """Replace ``text`` by its ``digest``, its scores and the tallied ``words`` of its body."""
+    cut = texts.withColumn("body", once(cut_at_markers("text")["body"]))
+    described = cut.withColumns({"digest": text_digest("text"), "words": tally_words("body")}).drop("body")
+    return score_texts(described, syllables)
+
+
+def similar_books(books: DataFrame, places: int = 5, breadth: int = DEFAULT_BREADTH) -> DataFrame:
+    """For each book of `describe_texts`, the most similar other texts within one grade, best first.
 
     Books with the same text count as one: they get the same suggestions, and only the smallest id
     among them is suggested to others.
     """
-    cut = books.withColumn("body", once(cut_at_markers("text")["body"]))
-    described = cut.withColumns({"digest": text_digest("text"), "words": tally_words("body")}).drop("body")
-    profiles = materialize(
-        score_texts(described, syllables).select("book_id", "digest", "grade_level", "words")
-    )
+    profiles = materialize(books.select("book_id", "digest", "grade_level", "words"))
     originals = materialize(profiles.groupBy("digest").agg(F.min("book_id").alias("original_id")))
     editions = lookup(profiles, originals, ["digest"], salt_by="book_id")
     keywords = materialize(book_keywords(editions.where(F.col("book_id") == F.col("original_id"))))
-    partners = best_partners(keywords, places).withColumnRenamed("book_id", "original_id")
+    partners = best_partners(keywords, places, breadth).withColumnRenamed("book_id", "original_id")
     return salted_join(
         editions.select("book_id", "original_id"), partners, ["original_id"], salt_by="book_id"
     ).drop("original_id")
 
 
-def book_keywords(books: DataFrame, count: int = KEYWORDS_PER_BOOK) -> DataFrame:
-    """``(book_id, grade_level, keyword, weight)`` from the tallied ``words`` of each book.
+def book_keywords(books: DataFrame) -> DataFrame:
+    """``(book_id, grade_level, keyword, weight)`` for every word that a book shares with another.
 
     A word marks a topic if a book that has it once tends to have it again (Church and Gale, 1995).
     Its lift is the rate of those repeats over its rate in an average book. The squares of a book's
@@ -61,43 +66,65 @@ def book_keywords(books: DataFrame, count: int = KEYWORDS_PER_BOOK) -> DataFrame
     occurrences, length, having = F.col("occurrences"), F.col("length"), F.count("*")
     lift = F.avg((occurrences - 1) / length) / (F.sum(occurrences / length) / books.count())
     salience = F.log(F.greatest(lift, F.lit(_LEAST_LIFT))) * having / (having + _HALF_WEIGHT_BOOKS)
-    # Rounding hides the order in which tasks added up, so equal input gives equal rankings.
-    shared_words = (
-        uses.groupBy("keyword")
-        .agg(F.when(having > 1, F.round(salience, 6)).alias("salience"))
-        .dropna()
-    )
-    weighted = lookup(uses, materialize(shared_words), ["keyword"], salt_by="book_id").select(
+    shared_words = uses.groupBy("keyword").agg(F.when(having > 1, F.round(salience, 6)).alias("salience"))
+    weighted = lookup(uses, materialize(shared_words.dropna()), ["keyword"], salt_by="book_id").select(
         "book_id", "grade_level", "keyword", ((1 + F.log(occurrences)) * F.col("salience")).alias("weight")
     )
-    strongest = top_per_key(weighted, ["book_id"], [F.desc("weight"), "keyword"], count)
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("book_id")))
-    return strongest.withColumn("weight", F.col("weight") / norm).drop("place")
+    return weighted.withColumn("weight", F.round(F.col("weight") / norm, _DECIMALS))
+
+
+def best_partners(keywords: DataFrame, places: int, breadth: int = DEFAULT_BREADTH) -> DataFrame:
+    """The ``places`` most similar books within one grade of each book, and the word that adds the most.
+
+    ``breadth`` nominees of each book are compared in full, and a word nominates a third as many from the
+    easy end, the middle and the hard end of the grades in reach. The work is linear in the books. The
+    search can miss a neighbour that stands out in no word; a greater breadth makes that rarer.
+    """
+    breadth = max(breadth, places)
+    nominees = materialize(_nominees(keywords, -(-breadth // 3), breadth))
+    entries = F.sort_array(F.collect_list(F.struct("keyword", "weight")))
+    vectors = materialize(keywords.groupBy("book_id", "grade_level").agg(F.map_from_entries(entries).alias("own")))
+    others = vectors.toDF("similar_book_id", "similar_grade_level", "other")
+    pairs = salted_join(nominees, others, ["similar_book_id"], salt_by="book_id").join(vectors, "book_id")
 
+    def term(word: Column, own: Column, other: Column) -> Column:
+        return F.struct(F.zeroifnull(own * other).alias("product"), word.alias("keyword"))
 
-def best_partners(keywords: DataFrame, places: int) -> DataFrame:
-    """The ``places`` most similar books within one grade of each book, with the keyword they share."""
+    cosine = F.aggregate("terms.product", F.lit(0.0), lambda total, product: total + product)
+    compared = pairs.withColumn("terms", once(F.map_values(F.map_zip_with("own", "other", term)))).withColumns(
+        {"similarity": F.round(cosine, _DECIMALS), "keyword": F.array_max("terms")["keyword"]}
+    )
+    ranked = top_per_key(compared, ["book_id"], [F.desc("similarity"), "similar_book_id"], places)
+    return ranked.select(
+        "book_id", "place", "similar_book_id", "keyword", "similarity", "grade_level", "similar_grade_level"
+    )
+
+
+def _nominees(keywords: DataFrame, per_word: int, per_book: int) -> DataFrame:
     stepped = keywords.withColumn("step", F.floor(F.col("grade_level") * _STEPS_PER_GRADE))
     offers = stepped.withColumnsRenamed(
         {"book_id": "similar_book_id", "grade_level": "similar_grade_level", "weight": "offered"}
     )
 
-    def leaders(rows: DataFrame) -> DataFrame:
-        # One more than is needed, since a book may lead a keyword itself.
+    def leaders(rows: DataFrame, *more: str) -> DataFrame:
+        # One more than is needed, since a book may lead a word itself.
         order = [F.desc("offered"), "similar_book_id"]
-        return top_per_key(rows, ["keyword", "step"], order, places + 1).drop("place")
+        return top_per_key(rows, ["keyword", "step", *more], order, per_word + 1).drop("place")
 
-    reach = _STEPS_PER_GRADE - 1
-    in_reach = F.explode(F.sequence(F.col("step") - reach, F.col("step") + reach))
-    shelves = leaders(leaders(offers).withColumn("step", in_reach))
-    pairs = (
+    distance = F.col("distance")
+    in_reach = (
+        leaders(offers)
+        .withColumn("distance", F.explode(F.sequence(F.lit(-_STEPS_PER_GRADE), F.lit(_STEPS_PER_GRADE))))
+        .withColumns({"step": F.col("step") + distance, "end": (distance / _STEPS_PER_GRADE).cast("int")})
+    )
+    shelves = leaders(in_reach, "end").drop("distance", "end")
+    support = (
         salted_join(stepped, shelves, ["keyword", "step"], salt_by="book_id")
         .where(F.col("book_id") != F.col("similar_book_id"))
-        .withColumn("similarity", F.col("weight") * F.col("offered"))
-        .repartition("book_id")
-    )
-    strongest = last_per_key(pairs, ["book_id", "similar_book_id"], ["similarity", "keyword"])
-    ranked = top_per_key(strongest, ["book_id"], [F.desc("similarity"), "similar_book_id"], places)
-    return ranked.select(
-        "book_id", "place", "similar_book_id", "keyword", "similarity", "grade_level", "similar_grade_level"
+        .where(F.abs(F.col("grade_level") - F.col("similar_grade_level")) <= 1)
+        .groupBy("book_id", "similar_book_id")
+        .agg(F.round(F.sum(F.col("weight") * F.col("offered")), _DECIMALS).alias("support"))
     )
+    strongest = top_per_key(support, ["book_id"], [F.desc("support"), "similar_book_id"], per_book)
+    return strongest.select("book_id", "similar_book_id")

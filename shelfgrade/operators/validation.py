@@ -1,7 +1,8 @@
 """Checking that an input table keeps the few rules that the jobs rely on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from shelfgrade.sources.schemas import Rules
 
@@ -27,3 +28,29 @@ def count_violations(table: DataFrame, rules: Rules) -> DataFrame:
             F.count_if("ambiguous").alias("ambiguous_keys"),
         )
     )
+
+
+def profile_columns(table: DataFrame, name: str) -> DataFrame:
+    """One row for each column: its type, nulls, exact distinct values and extremes, from one scan.
+
+    Fractions have no count of distinct values, and only numbers have extremes.
+    """
+
+    def profile(position: int, field: StructField) -> Column:
+        value, kind = table[field.name], field.dataType
+        distinct = F.lit(None) if isinstance(kind, FractionalType) else F.count_distinct(value)
+        number = (value if isinstance(kind, NumericType) else F.lit(None)).cast("double")
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(kind.simpleString()).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            distinct.cast("long").alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+        )
+
+    profiles = [profile(position, field) for position, field in enumerate(table.schema, 1)]
+    return table.agg(F.array(profiles).alias("columns")).select(F.inline("columns"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.tallies import tally_tokens, tally_words
-from shelfgrade.functions.text import letter_runs, split_words
+from shelfgrade.functions.text import split_words
 from shelfgrade.functions.weeks import week_start
 from shelfgrade.operators.syllables import SyllableCounter, explode_words
 from shelfgrade.scaling.joins import lookup
@@ -35,9 +35,8 @@ def token_vocabulary(texts: DataFrame) -> DataFrame:
 
 def word_vocabulary(texts: DataFrame) -> DataFrame:
     """``(word, occurrences)`` for each distinct run of letters, in lower case."""
-    # Lower-casing after a first count treats each spelling once, not each occurrence.
-    spellings = texts.select(F.explode(letter_runs("text")).alias("word")).groupBy("word").count()
-    return spellings.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("occurrences"))
+    tallies = texts.select(F.inline(tally_words("text")))
+    return tallies.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def word_frequencies(texts: DataFrame) -> DataFrame:
@@ -98,14 +97,8 @@ def vocabulary_growth(texts: DataFrame) -> DataFrame:
     )
 
 
-def hard_word_glossary(
-    books: DataFrame, syllables: SyllableCounter, size: int = 10, hard_from: int = HARD_WORD_SYLLABLES
-) -> DataFrame:
-    """The commonest words of ``hard_from`` or more syllables in each book.
-
-    A book's words are counted and ranked inside its row. Only the number of books that have each
-    word takes a shuffle.
-    """
+def hard_words(texts: DataFrame, syllables: SyllableCounter, hard_from: int = HARD_WORD_SYLLABLES) -> DataFrame:
+    """Replace ``text`` by ``entries``: its words of ``hard_from`` or more syllables, commonest first."""
     # The numbers are negated so that one ascending sort puts the best entry first.
     entries = F.transform(
         F.filter("words", lambda entry: entry["syllables"] >= hard_from),
@@ -115,7 +108,12 @@ def hard_word_glossary(
             entry["word"].alias("word"),
         ),
     )
-    hard = materialize(word_list(books, syllables).select("book_id", F.sort_array(entries).alias("entries")))
+    return word_list(texts, syllables).withColumn("entries", F.sort_array(entries)).drop("text", "words")
+
+
+def hard_word_glossary(books: DataFrame, size: int = 10) -> DataFrame:
+    """The first entries of each book of `hard_words`, with the number of books that have each word."""
+    hard = materialize(books.select("book_id", "entries"))
     corpus_books = hard.select(F.explode("entries.word").alias("word")).groupBy("word").count()
     kept = hard.select("book_id", F.posexplode(F.slice("entries", 1, size)).alias("index", "entry")).select(
         "book_id",

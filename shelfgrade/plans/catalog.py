@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfgrade.operators import catalog, identities
 from shelfgrade.sources import tsv
 from shelfgrade.sources.archive import Archive
-from shelfgrade.sources.results import write_catalog
+from shelfgrade.sources.results import results_writer, seal_results, write_catalog
 from shelfgrade.sources.schemas import RAW_CATALOG, RAW_CATALOG_COLUMNS
 from shelfgrade.sources.storage import absolute, write_table
 from shelfgrade.sources.versioned import VersionedTable
@@ -21,16 +21,25 @@ def publish_catalog(spark: SparkSession, input_root: str, output_root: str | Non
     """Replace the published ``catalog.tsv`` by the raw catalog, and return it as read back."""
     archive = Archive(spark, input_root)
     output_root = output_root or scratch_folder(spark, "catalog")
-    if absolute(spark, input_root) == absolute(spark, output_root) and not archive.has_table("raw_catalog"):
+    raw, target = archive.read("raw_catalog"), f"{output_root}/catalog.tsv"
+    if absolute(spark, archive.locate("raw_catalog")) == absolute(spark, target):
         raise ValueError("A tab-separated catalog cannot be published over itself")
-    tsv.write_catalog_tsv(archive.read("raw_catalog"), f"{output_root}/catalog.tsv")
-    return tsv.read_catalog_tsv(spark, f"{output_root}/catalog.tsv")
+    tsv.write_catalog_tsv(raw, target)
+    return tsv.read_catalog_tsv(spark, target, null_value="")
 
 
 def english_catalog(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
-    """Write the dimension table ``catalog``: the distinct English books, titles and locations."""
+    """Write the dimension table ``catalog``: the distinct English books, titles and locations.
+
+    Complete results below the same root stay readable, with this catalog in place of their own.
+    """
+    output_root = output_root or scratch_folder(spark, "results")
     english = catalog.distinct_catalog(Archive(spark, input_root).read("raw_catalog"))
-    return write_catalog(english, output_root or scratch_folder(spark, "results"))
+    writer = results_writer(spark, output_root)
+    written = write_catalog(english, output_root)
+    if writer:
+        seal_results(spark, output_root, writer)
+    return written
 
 
 def read_catalog_tsv(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
@@ -51,16 +60,17 @@ def append_catalog(spark: SparkSession, input_root: str, output_root: str | None
 def upsert_catalog(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Merge the later catalog files into ``current_catalog``, which has one row for each location.
 
-    The table starts from the raw catalog, whose rows without a location go to ``unlocated_rows``.
-    ``change`` tells what this run did to each row.
+    Every run also merges the raw catalog, whose rows without a location go to ``unlocated_rows``.
+    ``change`` compares each row with the raw catalog's, so running again gives the same table.
     """
     archive = Archive(spark, input_root)
     output_root = output_root or scratch_folder(spark, "catalog")
     raw = archive.read("raw_catalog")
     write_table(raw.where(F.isnull("_url")), f"{output_root}/unlocated_rows")
     table = VersionedTable(spark, f"{output_root}/current_catalog", _CURRENT_CATALOG)
-    table.write(catalog.one_row_per_location(raw), version=0)
-    merged = catalog.upsert_records(table.latest(), _later_records(archive, output_root))
+    base = catalog.one_row_per_location(raw)
+    table.write(base, version=0)
+    merged = catalog.upsert_records(table.latest(), base, _later_records(archive, output_root))
     return table.write(merged).select(*RAW_CATALOG_COLUMNS, "change")
 
 

@@ -13,14 +13,14 @@ from shelfgrade.workspace import materialize, scratch_folder, side_by_side
 
 
 def write_raw_catalog(
-    files: DataFrame, tree: DataFrame, output_root: str, limit: int | None = None, site: str = DOWNLOAD_SITE
+    files: DataFrame, records: DataFrame, output_root: str, limit: int | None = None
 ) -> DataFrame:
-    """Catalog a listing of book files against a metadata tree, and return the raw catalog.
+    """Catalog a listing of book files against the book records, and return the raw catalog.
 
     Overwrites ``catalog.tsv``, its first rows as ``catalog_mini.tsv``, and the discarded files with
     their reasons as ``rejects``. A ``limit`` counts accepted files only.
     """
-    matched = materialize(cataloguing.attach_metadata(files, book_records(tree, site=site)))
+    matched = materialize(cataloguing.attach_metadata(files, records))
     raw = catalog.limit_catalog(cataloguing.accepted_files(matched), limit)
     side_by_side(
         files.sparkSession,
@@ -41,8 +41,8 @@ def build_catalog(
     """Match the book files to their metadata; write the raw catalog, a mini catalog and the rejects."""
     archive = Archive(spark, input_root)
     output_root = output_root or scratch_folder(spark, "catalog")
-    files, tree = archive.read("mirror_files"), archive.spread("rdf_files")
-    return write_raw_catalog(files, tree, output_root, limit, site)
+    records = book_records(archive.spread("rdf_files"), site=site)
+    return write_raw_catalog(archive.read("mirror_files"), records, output_root, limit)
 
 
 def build_catalog_lenient(

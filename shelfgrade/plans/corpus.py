@@ -1,20 +1,19 @@
 """The English books of an archive, as most jobs start from them."""
 
-import logging
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from shelfgrade.operators.catalog import filter_language, project_catalog
-from shelfgrade.operators.copies import Measure, catalog_copies, measure_books, select_texts
+from shelfgrade.operators.copies import Measure, catalog_copies, chosen_texts, measure_books, select_texts
 from shelfgrade.operators.reports import book_report
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import Hyphenator, SyllableCounter, VowelGroups
 from shelfgrade.sources.archive import Archive
-from shelfgrade.sources.results import Results, has_results, read_results, scored_books
+from shelfgrade.sources.results import Results, has_results, locate_scores, read_results
 
-logger = logging.getLogger(__name__)
+SYLLABLES_SETTING = "spark.shelfgrade.syllables"
 
 
 class Corpus(Archive):
@@ -26,10 +25,15 @@ class Corpus(Archive):
 
     @cached_property
     def syllables(self) -> SyllableCounter:
-        """Hyphenation by the archive's dictionary, or vowel groups if it has none."""
-        if not self.has("hyphen_patterns"):
-            logger.warning("%s has no hyphenation patterns; counting vowel groups instead", self.root)
+        """Hyphenation by the archive's dictionary, unless the session asks for vowel groups."""
+        method = self.spark.conf.get(SYLLABLES_SETTING, "patterns")
+        if method == "vowel_groups":
             return VowelGroups()
+        if method != "patterns":
+            raise ValueError(f"{SYLLABLES_SETTING} must be patterns or vowel_groups, not {method!r}")
+        if not self.has("hyphen_patterns"):
+            advice = f"add them, or set {SYLLABLES_SETTING}=vowel_groups"
+            raise FileNotFoundError(f"{self.root} has no hyphenation patterns; {advice}")
         return Hyphenator(self.read("hyphen_patterns"), self.read("hyphen_exceptions", required=False))
 
     @cached_property
@@ -37,17 +41,32 @@ class Corpus(Archive):
         """The English rows of the raw catalog."""
         return filter_language(self.read("raw_catalog"))
 
+    @cached_property
+    def results(self) -> Results | None:
+        """The written tables, if the root is the output of a scoring run and has no texts."""
+        if self.has("book_texts") or not has_results(self.spark, self.root):
+            return None
+        return read_results(self.spark, self.root)
+
     def copies(self) -> DataFrame:
         """Where each English book may be stored."""
         return catalog_copies(self.english)
 
+    def stored(self) -> DataFrame:
+        """All stored texts, ready to be chosen from and counted."""
+        return self.spread("book_texts", addressed=True)
+
     def texts(self) -> DataFrame:
-        """The preferred ``text`` of each English book."""
-        return select_texts(self.copies(), self.spread("book_texts"))
+        """The ``book_id`` and the preferred ``text`` of each English book."""
+        return select_texts(self.copies(), self.stored())
+
+    def bare_texts(self) -> DataFrame:
+        """The ``text`` column of `texts`, which stays in place for far larger catalogs."""
+        return chosen_texts(self.copies(), self.stored())
 
     def measured(self, measure: Measure) -> DataFrame:
         """One row for each English book, with what ``measure`` makes of its text."""
-        return measure_books(self.copies(), self.spread("book_texts"), measure)
+        return measure_books(self.copies(), self.stored(), measure)
 
     def scored(self, score: Callable[[DataFrame, SyllableCounter], DataFrame]) -> DataFrame:
         """Like `measured`, for a measure that needs syllables."""
@@ -55,18 +74,12 @@ class Corpus(Archive):
 
     def books(self) -> DataFrame:
         """Each English book with its counts and scores."""
-        return scored_books(self._results.scores) if self._results else self.scored(score_texts)
+        return locate_scores(self.results.scores, self.root) if self.results else self.scored(score_texts)
 
     def titled(self, books: DataFrame) -> DataFrame:
         """Add ``book_title`` and ``author`` to measured books."""
-        return book_report(self._results.catalog if self._results else project_catalog(self.english), books)
+        return book_report(self.results.catalog if self.results else project_catalog(self.english), books)
 
     def report(self) -> DataFrame:
         """Each English book with its title, author, counts and scores."""
         return self.titled(self.books())
-
-    @cached_property
-    def _results(self) -> Results | None:
-        if self.has("book_texts") or not has_results(self.spark, self.root):
-            return None
-        return read_results(self.spark, self.root)

@@ -31,4 +31,4 @@ def vocabulary_load(
 
 def find_abbreviations(spark: SparkSession, input_root: str, least_uses: int = 5) -> DataFrame:
     """Find the abbreviations of the English books, and count the sentence ends that they fake."""
-    return formulas.find_abbreviations(Corpus(spark, input_root).texts(), least_uses)
+    return formulas.find_abbreviations(Corpus(spark, input_root).bare_texts(), least_uses)

@@ -34,4 +34,4 @@ def learn_syllable_counts(spark: SparkSession, input_root: str) -> DataFrame:
 def find_unmarked_licence(spark: SparkSession, input_root: str) -> DataFrame:
     """Learn licence notices from marked books, cut them from unmarked ones, and rescore those."""
     corpus = Corpus(spark, input_root)
-    return notices.rescore_unmarked(corpus.texts().select("book_id", "text"), corpus.syllables)
+    return notices.rescore_unmarked(corpus.texts(), corpus.syllables)

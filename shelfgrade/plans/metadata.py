@@ -7,40 +7,62 @@ from shelfgrade.functions.records import DOWNLOAD_SITE, RECORD_FIELDS
 from shelfgrade.operators import metadata
 from shelfgrade.operators.catalog import ENGLISH
 from shelfgrade.operators.cataloguing import files_per_book
+from shelfgrade.scaling.joins import filter_rows
+from shelfgrade.sources import storage
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.bundles import expand_archives
-from shelfgrade.sources.storage import write_table
-from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.workspace import scratch_folder, side_by_side
+from shelfgrade.sources.metadata_tree import MetadataTree
+from shelfgrade.sources.triples import read_statements
+from shelfgrade.workspace import materialize, scratch_folder, side_by_side
 
-_MERGED_TREE = "path string, archive_path string, rdf_xml string, fetched_at timestamp, member_no bigint"
+_BUNDLE = ["archive_path", "fetched_at"]
 
 
-def merged_tree(spark: SparkSession, output_root: str) -> VersionedTable:
-    """The table ``metadata_tree``, which `unpack_metadata_feed` keeps below ``output_root``."""
-    return VersionedTable(spark, f"{output_root}/metadata_tree", _MERGED_TREE)
+def merged_tree(spark: SparkSession, output_root: str) -> MetadataTree:
+    """The tree that `unpack_metadata_feed` keeps below ``output_root``."""
+    return MetadataTree(spark, f"{output_root}/metadata_tree")
+
+
+def update_tree(archive: Archive, output_root: str) -> MetadataTree:
+    """Open the bundles that ``metadata_tree`` has not seen, and append the files that have changed."""
+    tree = merged_tree(archive.spark, output_root)
+    # Either input is enough, but a run without any metadata would empty the catalog.
+    needed = not archive.has("feed_archives") and tree.revision() < 0
+    loose = archive.read("rdf_files", required=needed, addressed=True)
+    bundles, seen = archive.read("feed_archives", required=False), tree.bundles()
+    if tree.revision() >= 0:
+        bundles = filter_rows(bundles, seen.select(*_BUNDLE), _BUNDLE, "left_anti")
+    members, unreadable = expand_archives(storage.spread(bundles))
+    opened = bundles.select(*_BUNDLE).join(unreadable, _BUNDLE, "left")
+    set_aside = seen.where(F.isnotnull("reason")).unionByName(unreadable)
+    side_by_side(
+        archive.spark,
+        lambda: tree.append(*metadata.tree_changes(tree.read(), loose, members), opened),
+        lambda: storage.write_table(set_aside, f"{output_root}/unreadable_bundles"),
+    )
+    return tree
 
 
 def unpack_metadata_feed(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Lay the fetched metadata bundles over the metadata tree.
 
-    The result is the next version of ``metadata_tree``. It keeps what earlier runs unpacked, so their
-    bundles may be cleared from the input. Unreadable bundles are listed in ``unreadable_bundles``.
+    ``metadata_tree`` keeps what earlier runs unpacked, so their bundles are not opened again and may be
+    cleared from the input. All unreadable bundles so far are listed in ``unreadable_bundles``.
+    """
+    tree = update_tree(Archive(spark, input_root), output_root or scratch_folder(spark, "metadata"))
+    return tree.read().select("path", "archive_path", "rdf_xml")
+
+
+def metadata_triples(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Write the whole metadata tree as the table ``statements``, so that any property can be queried.
+
+    Files that are no well-formed XML are listed in ``unreadable_documents``.
     """
-    archive = Archive(spark, input_root)
     output_root = output_root or scratch_folder(spark, "metadata")
-    table = merged_tree(spark, output_root)
-    # Either input is enough, but a run without any metadata would empty the catalog.
-    needed = not archive.has("feed_archives") and table.last_version() < 0
-    unpacked_before = table.latest().where(F.isnotnull("archive_path"))
-    tree = archive.read("rdf_files", required=needed).unionByName(unpacked_before, allowMissingColumns=True)
-    members, unreadable = expand_archives(archive.spread("feed_archives", required=False))
-    merged, _ = side_by_side(
-        spark,
-        lambda: table.write(metadata.overlay_bundles(tree, members)),
-        lambda: write_table(unreadable, f"{output_root}/unreadable_bundles"),
-    )
-    return merged.select("path", "archive_path", "rdf_xml")
+    rows = materialize(read_statements(Archive(spark, input_root).spread("rdf_files")))
+    failed = rows.where(F.isnotnull("reason")).select("path", "reason")
+    storage.write_table(failed, f"{output_root}/unreadable_documents")
+    return storage.write_table(rows.where(F.isnull("reason")).drop("reason"), f"{output_root}/statements")
 
 
 def parse_rdf_books(spark: SparkSession, input_root: str) -> DataFrame:
@@ -61,7 +83,7 @@ def metadata_changes(spark: SparkSession, input_root: str, site: str = DOWNLOAD_
     """Show which catalog fields the fetched bundles change. Only the files that they bring are parsed."""
     archive = Archive(spark, input_root)
     sent = metadata.latest_files(expand_archives(archive.spread("feed_archives")).files)
-    replaced = archive.spread("rdf_files").join(sent, "path", "left_semi")
+    replaced = filter_rows(archive.spread("rdf_files", addressed=True), sent.select("path"), "path")
     old, new = (metadata.book_records(tree, site=site) for tree in (replaced, sent))
     return metadata.record_changes(old, new)
 

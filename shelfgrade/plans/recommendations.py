@@ -22,7 +22,8 @@ def reading_ladders(spark: SparkSession, input_root: str) -> DataFrame:
     return recommendations.reading_ladders(Corpus(spark, input_root).report())
 
 
-def similar_books_at_level(spark: SparkSession, input_root: str, places: int = 5) -> DataFrame:
+def similar_books_at_level(
+    spark: SparkSession, input_root: str, places: int = 5, breadth: int = topics.DEFAULT_BREADTH
+) -> DataFrame:
     """Suggest for each book others on a similar topic that are within one grade of it."""
-    corpus = Corpus(spark, input_root)
-    return topics.similar_books(corpus.texts().select("book_id", "text"), corpus.syllables, places)
+    return topics.similar_books(Corpus(spark, input_root).scored(topics.describe_texts), places, breadth)

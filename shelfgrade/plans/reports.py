@@ -8,9 +8,11 @@ from shelfgrade.operators.copies import catalog_copies, measure_books
 from shelfgrade.operators.metadata import text_subjects
 from shelfgrade.operators.publishing import UNKNOWN_LANGUAGE
 from shelfgrade.operators.scoring import count_sentences_and_words, score_texts
+from shelfgrade.operators.validation import profile_columns
 from shelfgrade.plans.corpus import Corpus
-from shelfgrade.plans.scoring import score_corpus
-from shelfgrade.sources.results import declare_results, register_results, scored_books
+from shelfgrade.plans.scoring import SCORING_RUN, score_corpus
+from shelfgrade.sources.results import declare_results, locate_scores, register_results, results_writer
+from shelfgrade.sources.storage import union_all
 from shelfgrade.workspace import scratch_folder
 
 DECILES = tuple(range(10, 100, 10))
@@ -19,16 +21,37 @@ DECILES = tuple(range(10, 100, 10))
 def book_report(
     spark: SparkSession, input_root: str, output_root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Run the scoring, expose its two tables to SQL, and list each book with its title and scores.
+    """Expose the two result tables to SQL, and list each book with its title and scores.
 
-    The tables become views of the session and, if a ``database`` is named, tables of the metastore.
+    An archive is scored into ``output_root`` first. Results that are given as the input, or that another
+    kind of run left in ``output_root``, are only read. The tables become views of the session and, if a
+    ``database`` is named, tables of the metastore.
     """
-    output_root = output_root or scratch_folder(spark, "results")
-    score_corpus(spark, input_root, output_root)
-    register_results(spark, output_root)
+    root = input_root
+    if Corpus(spark, input_root).results is None:
+        root = output_root or scratch_folder(spark, "results")
+        if results_writer(spark, root) in (None, SCORING_RUN):
+            score_corpus(spark, input_root, root)
+    catalog, scores = register_results(spark, root)
     if database:
-        declare_results(spark, output_root, database)
-    return reports.book_report(spark.table("catalog"), scored_books(spark.table("reading_difficulty")))
+        declare_results(spark, root, database)
+    return reports.book_report(catalog, locate_scores(scores, root))
+
+
+def expose_results(
+    spark: SparkSession, input_root: str, query: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Expose the results of an earlier run to SQL, and answer a ``query`` or else describe their columns.
+
+    Nothing is scored, and nothing is written below the root. With a ``database``, the tables are also
+    entered in the metastore.
+    """
+    tables = register_results(spark, input_root).by_name()
+    if database:
+        declare_results(spark, input_root, database)
+    if query:
+        return spark.sql(query)
+    return union_all(profile_columns(table, name) for name, table in tables.items())
 
 
 def corpus_totals(spark: SparkSession, input_root: str) -> DataFrame:
@@ -40,9 +63,7 @@ def language_totals(spark: SparkSession, input_root: str) -> DataFrame:
     """Size the stored corpus in every language, including those that are not scored."""
     corpus = Corpus(spark, input_root)
     raw = corpus.read("raw_catalog").fillna({"language": UNKNOWN_LANGUAGE})
-    books = measure_books(
-        catalog_copies(raw, "language"), corpus.spread("book_texts"), count_sentences_and_words
-    )
+    books = measure_books(catalog_copies(raw, "language"), corpus.stored(), count_sentences_and_words)
     return reports.language_totals(books)
 
 

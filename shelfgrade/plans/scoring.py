@@ -8,31 +8,39 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.paths import id_from_path, store_key
 from shelfgrade.functions.scores import COUNT_COLUMNS, SCORE_COLUMNS
-from shelfgrade.operators import changes, scoring
+from shelfgrade.operators import changes, passages, scoring
 from shelfgrade.operators.catalog import (
     ENGLISH,
     MINI_CATALOG_ROWS,
+    append_catalog,
     distinct_catalog,
     filter_language,
     mini_catalog,
 )
 from shelfgrade.operators.cataloguing import variant_only_texts
-from shelfgrade.operators.copies import catalog_copies, missing_texts
+from shelfgrade.operators.copies import catalog_copies, measure_books, missing_texts
 from shelfgrade.operators.metadata import book_records
-from shelfgrade.operators.syllables import VowelGroups
+from shelfgrade.operators.syllables import SyllableCounter, VowelGroups
 from shelfgrade.plans.corpus import Corpus
-from shelfgrade.sources import results, tsv
+from shelfgrade.plans.store import mirror_catalog, publish_corpus, replace_stale_texts
+from shelfgrade.sources import results, storage, tsv
+from shelfgrade.sources.archive import Archive
+from shelfgrade.sources.schemas import SCORES
 from shelfgrade.sources.storage import write_table
 from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.workspace import materialize, scratch_folder, side_by_side
 
 MODES = ("full", "mini")
+# How `score_corpus` signs the results that it writes.
+SCORING_RUN = "scoring run"
+
+_SCORED_TEXTS = f"book_id bigint, location string, object_key string, uploaded_at timestamp, {SCORES}"
 
 
 def write_results(
-    raw: DataFrame, texts: DataFrame, score: Callable[[DataFrame], DataFrame], output_root: str
+    raw: DataFrame, texts: DataFrame, score: Callable[[DataFrame], DataFrame], output_root: str, writer: str
 ) -> DataFrame:
-    """Overwrite ``catalog``, ``missing_texts`` and ``reading_difficulty``; return the scores.
+    """Overwrite the result tables and ``missing_texts``, seal them as ``writer``, and return the scores.
 
     ``score`` turns the copies of the English books into one scored row for each book.
     """
@@ -45,22 +53,40 @@ def write_results(
         write_table(missing_texts(catalog, texts), f"{output_root}/missing_texts")
 
     scores, _ = side_by_side(raw.sparkSession, write_scores, write_catalog)
-    return scores.select("id", *SCORE_COLUMNS)
+    results.seal_results(raw.sparkSession, output_root, writer)
+    return scores
+
+
+def score_new_texts(texts: DataFrame, syllables: SyllableCounter, folder: str, copies: DataFrame) -> DataFrame:
+    """Score all books at first and whenever the dictionary has changed, and otherwise what is new.
+
+    The scores of earlier calls are kept below ``folder``.
+    """
+    scored = VersionedTable(texts.sparkSession, f"{folder}/{syllables.fingerprint()}", _SCORED_TEXTS)
+    if scored.last_version() < 0:
+        return scored.write(scoring.score_books(copies, storage.spread(texts), syllables))
+    return scored.write(scoring.update_scores(scored.latest(), copies, texts, syllables))
 
 
 def score_corpus(
-    spark: SparkSession, input_root: str, output_root: str | None = None, mode: str = "full"
+    spark: SparkSession,
+    input_root: str,
+    output_root: str | None = None,
+    mode: str = "full",
+    catalog: str | None = None,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Count the sentences, words and syllables of every English book, and write its two scores.
 
     In ``mini`` mode only the books of the mini catalog are scored, and everything is written below
-    ``mini``, where it cannot be mistaken for the full results.
+    ``mini``, where it cannot be mistaken for the full results. ``catalog`` names a written catalog to
+    use instead of the archive's, and ``null_value`` is how a tab-separated one spells missing values.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     corpus = Corpus(spark, input_root)
     output_root = output_root or scratch_folder(spark, "results")
-    raw, texts = corpus.read("raw_catalog"), corpus.spread("book_texts")
+    raw, texts = corpus.catalog(catalog, null_value), corpus.stored()
     if mode == "mini":
         output_root = f"{output_root}/mini"
         tsv.write_catalog_tsv(mini_catalog(raw), f"{output_root}/catalog_mini.tsv")
@@ -69,7 +95,40 @@ def score_corpus(
         keys = [key for (key,) in raw.select(store_key("_url")).take(MINI_CATALOG_ROWS)]
         texts = texts.where(F.col("object_key").isin(keys))
     return write_results(
-        raw, texts, lambda copies: scoring.score_books(copies, texts, corpus.syllables), output_root
+        raw, texts, lambda copies: scoring.score_books(copies, texts, corpus.syllables), output_root, SCORING_RUN
+    )
+
+
+def score_live_store(
+    spark: SparkSession, input_root: str, store_root: str | None = None, output_root: str | None = None
+) -> DataFrame:
+    """Publish new and changed texts, and score the store as that leaves it, without compaction.
+
+    The store gets a ``catalog.tsv`` of the archive's catalog and its mirror's, after which every job on
+    texts accepts ``store_root`` as its input. Returns the rows of `score_store`.
+    """
+    archive = Archive(spark, input_root)
+    output_root = output_root or scratch_folder(spark, "results")
+    store_root = store_root or f"{output_root}/store"
+    store, files = archive.store(store_root), archive.read("mirror_files", addressed=True)
+    found = mirror_catalog(archive)
+    replace_stale_texts(files, store)
+    publish_corpus(found, files, store)
+    # The archive's catalog may be the very file that is replaced.
+    combined = materialize(append_catalog(archive.read("raw_catalog", required=False), found).distinct())
+    tsv.write_catalog_tsv(combined, f"{store_root}/catalog.tsv")
+    return score_store(spark, store_root, output_root)
+
+
+def score_store(spark: SparkSession, store_root: str, output_root: str) -> DataFrame:
+    """Write the results for a store; return them with each text's key, ``origin`` and the grade of its body."""
+    corpus = Corpus(spark, store_root)
+    texts = corpus.own_store().read(addressed=True)
+    measure = partial(passages.score_with_body, syllables=corpus.syllables)
+    books = materialize(measure_books(corpus.copies(), storage.spread(texts), measure))
+    write_results(corpus.read("raw_catalog"), texts, lambda _: books, output_root, "live store run")
+    return books.select(
+        F.col("book_id").cast("string").alias("id"), "object_key", "origin", *SCORE_COLUMNS, "body_grade_level"
     )
 
 
@@ -84,20 +143,19 @@ def rescore_changed_books(
     """Merge changed and deleted texts into the score table instead of rescoring the whole corpus.
 
     The table is kept in versions below ``rescored/reading_difficulty``, and the first run starts it
-    with the scores of the unchanged store. Returns every book with the ``change`` to it.
+    with the scores of the unchanged store. Returns every book with the ``change`` since then.
     """
     corpus = Corpus(spark, input_root)
     output_root = output_root or scratch_folder(spark, "results")
-    table = VersionedTable(spark, f"{output_root}/rescored/reading_difficulty", results.READING_DIFFICULTY)
+    table = VersionedTable(spark, f"{output_root}/rescored/reading_difficulty", results.SCORE_ROWS)
     if table.last_version() < 0:
         table.write(results.score_rows(corpus.books()))
-    old, texts, arrivals = table.latest(), corpus.read("book_texts"), corpus.read("text_arrivals")
+    texts, arrivals = (corpus.read(name, addressed=True) for name in ("book_texts", "text_arrivals"))
     rescored = changes.rescore_touched_books(
-        results.scored_books(old), corpus.copies(), texts, arrivals, corpus.syllables
+        results.scored_books(table.latest()), corpus.copies(), texts, arrivals, corpus.syllables
     )
-    merged = materialize(changes.merge_scores(old, results.score_rows(rescored)))
-    table.write(merged.where(F.col("change") != "deleted"))
-    return merged.select("id", "change", *SCORE_COLUMNS)
+    merged = table.write(changes.merge_scores(table.latest(), results.score_rows(rescored)))
+    return changes.score_changes(table.version(0), merged)
 
 
 def revision_score_drift(spark: SparkSession, input_root: str) -> DataFrame:
@@ -129,7 +187,7 @@ def score_variant_only_books(spark: SparkSession, input_root: str) -> DataFrame:
     """Score the English books that cataloguing loses because they exist only as encoding variants."""
     corpus = Corpus(spark, input_root)
     english = filter_language(book_records(corpus.spread("rdf_files")))
-    texts = variant_only_texts(corpus.read("mirror_files"), english)
+    texts = variant_only_texts(corpus.read("mirror_files", addressed=True), english)
     return scoring.score_texts(texts, corpus.syllables)
 
 

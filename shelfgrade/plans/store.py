@@ -1,4 +1,4 @@
-"""Jobs that fill, repack and audit the store of texts."""
+"""Jobs that fill, prune, repack and audit the store of texts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,22 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.operators import cataloguing, copies, publishing
 from shelfgrade.operators.metadata import book_records
+from shelfgrade.operators.mirror import diff_listings
+from shelfgrade.scaling.joins import skip_unwanted
+from shelfgrade.sources import tsv
 from shelfgrade.sources.archive import Archive
-from shelfgrade.sources.schemas import STORED_TEXTS
-from shelfgrade.sources.storage import conform, write_table
+from shelfgrade.sources.storage import union_all, write_table
 from shelfgrade.sources.store import TextStore
 from shelfgrade.workspace import materialize, scratch_folder
 
 
+def mirror_catalog(archive: Archive) -> DataFrame:
+    """The raw catalog of an archive's mirror, built from its metadata."""
+    records = book_records(archive.spread("rdf_files"))
+    matched = cataloguing.attach_metadata(archive.read("mirror_files"), records)
+    return materialize(cataloguing.accepted_files(matched))
+
+
 def publish_corpus(raw: DataFrame, files: DataFrame, store: TextStore) -> DataFrame:
     """Add the catalogued, readable files that the store lacks, and return what was added."""
     missing = publishing.unpublished(publishing.catalogued_keys(raw), store.keys())
@@ -22,7 +31,7 @@ def publish_corpus(raw: DataFrame, files: DataFrame, store: TextStore) -> DataFr
 
 def replace_stale_texts(files: DataFrame, store: TextStore) -> DataFrame:
     """Replace the stored texts that differ from a newer mirror file, and return the comparison."""
-    stored = store.read()
+    stored = store.read(addressed=True)
     compared = materialize(publishing.stale_texts(files, stored))
     changed = compared.where(F.col("outcome") == "replaced")
     origins = stored.select("object_key", "id", "language").join(changed, "object_key", "left_semi")
@@ -32,19 +41,38 @@ def replace_stale_texts(files: DataFrame, store: TextStore) -> DataFrame:
     return compared
 
 
-def publish_texts(spark: SparkSession, input_root: str, store_root: str | None = None) -> DataFrame:
+def publish_texts(
+    spark: SparkSession,
+    input_root: str,
+    store_root: str | None = None,
+    catalog: str | None = None,
+    null_value: str | None = None,
+) -> DataFrame:
     """Copy every catalogued text, in any language, to the store unless its key is there already.
 
-    Returns the ``outcome`` for each file, and the digest of what the store now holds for it.
+    The mirror is catalogued from its metadata, unless a written ``catalog`` is given. Returns the
+    ``outcome`` for each file, and the digest of what the store now holds for it.
+    """
+    archive = Archive(spark, input_root)
+    raw = archive.catalog(catalog, null_value) if catalog else mirror_catalog(archive)
+    return _publish(archive, raw, store_root).drop("author")
+
+
+def publish_from_catalog(
+    spark: SparkSession,
+    input_root: str,
+    store_root: str | None = None,
+    catalog: str | None = None,
+    null_value: str | None = None,
+) -> DataFrame:
+    """Upload the texts that a written catalog names, without reading any metadata.
+
+    ``catalog`` is a tab-separated file or folder, by default the archive's own, and ``null_value`` is how
+    it spells a missing value. The ``outcome`` is ``exists``, ``no_file``, ``unreadable`` or ``uploaded``.
     """
     archive = Archive(spark, input_root)
-    store = archive.store(store_root or scratch_folder(spark, "store"))
-    files = archive.read("mirror_files")
-    matched = cataloguing.attach_metadata(files, book_records(archive.spread("rdf_files")))
-    raw = materialize(cataloguing.accepted_files(matched).select("_url", "id", "language"))
-    before = store.read()
-    added = publish_corpus(raw, files, store)
-    return publishing.publishing_outcomes(publishing.catalogued_keys(raw), before, added)
+    outcomes = _publish(archive, materialize(archive.catalog(catalog, null_value)), store_root)
+    return publishing.flag_absent_files(outcomes, archive.read("mirror_files"))
 
 
 def republish_changed_texts(
@@ -55,26 +83,45 @@ def republish_changed_texts(
     Without ``store_root``, the job tries this on a fresh copy of the archive's stored texts.
     """
     archive = Archive(spark, input_root)
-    if store_root:
-        store = archive.store(store_root)
-    else:
-        store = TextStore(spark, scratch_folder(spark, "store"))
-        store.add(archive.read("book_texts"))
-    return replace_stale_texts(archive.read("mirror_files"), store)
+    store = archive.store(store_root or _trial_copy(archive))
+    return replace_stale_texts(archive.read("mirror_files", addressed=True), store)
+
+
+def prune_store(spark: SparkSession, input_root: str, store_root: str | None = None) -> DataFrame:
+    """Remove from the store the texts that the upstream site has withdrawn or that no catalog names.
+
+    The store's table ``removed`` keeps their keys and reasons, and compaction frees their space. Without
+    ``store_root``, the job tries this on a fresh copy. Returns the ``outcome`` for every key it found.
+    """
+    archive = Archive(spark, input_root)
+    store = archive.store(store_root or _trial_copy(archive))
+    later = tsv.valid_records(tsv.parse_catalog_batches(archive.read("catalog_batches", required=False)))
+    actions = diff_listings(archive.read("source_listing"), archive.read("mirror_files"))
+    before = store.read(addressed=True)
+    removed = store.remove(
+        publishing.obsolete_keys(before, actions, union_all([archive.read("raw_catalog"), later]))
+    )
+    sizes = skip_unwanted(before, removed, "object_key").select(
+        "object_key", F.octet_length("text").cast("long").alias("freed_bytes")
+    )
+    gone = removed.withColumnRenamed("reason", "outcome").join(sizes, "object_key")
+    kept = store.read().select("object_key", text_digest("text").alias("text_sha256"))
+    return union_all([gone, kept]).fillna({"outcome": "kept", "freed_bytes": 0})
 
 
 def compact_store(
     spark: SparkSession, input_root: str, store_root: str | None = None, output_root: str | None = None
 ) -> DataFrame:
-    """Fold the store's additions and replacements into one table ``book_texts.parquet``, sorted by key.
+    """Fold a store's additions, replacements and removals into one table, which starts a new store.
 
-    Every job accepts that table as an input, and looking up a key in it reads one file. It must not
-    exist yet, so the store cannot be overwritten while it is read. Returns each key's digest.
+    The store is ``store_root`` on top of the archive, or else the input root itself. Its texts are
+    rewritten where they lie. The new ``book_texts.parquet`` must not exist yet, so the store cannot be
+    overwritten while it is read. Returns each key's digest.
     """
-    archive = Archive(spark, input_root)
-    texts = archive.store(store_root).read() if store_root else archive.read("book_texts")
-    target = Archive(spark, output_root or scratch_folder(spark, "archive"))
-    conform(texts, STORED_TEXTS).orderBy("object_key").write.parquet(target.table_path("book_texts"))
+    source = Archive(spark, input_root)
+    texts = source.store(store_root).read() if store_root else source.read("book_texts")
+    target = Archive(spark, output_root or scratch_folder(spark, "store"))
+    target.start_from(texts, Archive(spark, store_root or input_root))
     digest = text_digest("text").alias("text_sha256")
     return target.read("book_texts").select("object_key", "uploaded_at", digest)
 
@@ -85,7 +132,8 @@ def pack_texts_by_language(
     """Pack the catalogued texts into ``packed_texts``, which can be read one language at a time."""
     archive = Archive(spark, input_root)
     output_root = output_root or scratch_folder(spark, "store")
-    packed = publishing.pack_by_language(archive.read("raw_catalog"), archive.read("book_texts"))
+    texts = archive.read("book_texts", addressed=True)
+    packed = publishing.pack_by_language(archive.read("raw_catalog"), texts)
     written = write_table(packed, f"{output_root}/packed_texts", partition_by="language")
     sizes = {"text_bytes": F.octet_length("text").cast("long"), "text_sha256": text_digest("text")}
     return written.withColumns(sizes).drop("text")
@@ -101,4 +149,17 @@ def duplicate_copies(spark: SparkSession, input_root: str) -> DataFrame:
     """Find the books stored more than once, whether the copies agree, and the space that they waste."""
     archive = Archive(spark, input_root)
     listed = copies.catalog_copies(archive.read("raw_catalog"))
-    return copies.duplicate_copies(listed, archive.read("book_texts"))
+    return copies.duplicate_copies(listed, archive.read("book_texts", addressed=True))
+
+
+def _publish(archive: Archive, raw: DataFrame, store_root: str | None) -> DataFrame:
+    store = archive.store(store_root or scratch_folder(archive.spark, "store"))
+    before = store.read(addressed=True)
+    added = publish_corpus(raw, archive.read("mirror_files", addressed=True), store)
+    return publishing.publishing_outcomes(publishing.catalogued_keys(raw, "author"), before, added)
+
+
+def _trial_copy(archive: Archive) -> str:
+    copy = Archive(archive.spark, scratch_folder(archive.spark, "store"))
+    copy.start_from(archive.read("book_texts"), archive)
+    return copy.root

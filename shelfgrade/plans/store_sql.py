@@ -1,9 +1,23 @@
-"""What the store's packing and audit jobs return, in DuckDB SQL."""
+"""What the store's pruning, packing and audit jobs return, in DuckDB SQL."""
 
+from shelfgrade.plans.catalog_sql import APPEND_CATALOG
 from shelfgrade.plans.corpus_sql import BLANK, STORE_KEY
+from shelfgrade.plans.mirror_sql import PLAN_MIRROR_SYNC
 
 COMPACT_STORE = "SELECT object_key, uploaded_at, sha256(text) AS text_sha256 FROM book_texts"
 
+PRUNE_STORE = f"""
+    WITH judged AS (
+        SELECT object_key, text, './' || object_key[8:] AS location, CASE
+            WHEN NOT starts_with(object_key, 'corpus/') THEN 'kept'
+            WHEN location IN (SELECT path FROM ({PLAN_MIRROR_SYNC}) WHERE action = 'delete') THEN 'withdrawn'
+            WHEN location IN (SELECT _url FROM ({APPEND_CATALOG})) THEN 'kept'
+            ELSE 'uncatalogued' END AS outcome
+        FROM book_texts)
+    SELECT object_key, outcome, if(outcome = 'kept', 0, coalesce(strlen(text), 0)) AS freed_bytes,
+        if(outcome = 'kept', sha256(text), NULL) AS text_sha256
+    FROM judged"""
+
 PACK_TEXTS_BY_LANGUAGE = f"""
     SELECT object_key, id, coalesce(nullif(raw_catalog.language, ''), 'unknown') AS language,
         strlen(text) AS text_bytes, sha256(text) AS text_sha256

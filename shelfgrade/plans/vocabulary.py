@@ -21,7 +21,7 @@ def word_syllables(spark: SparkSession, input_root: str) -> DataFrame:
 def pattern_usage(spark: SparkSession, input_root: str) -> DataFrame:
     """Show which hyphenation patterns decide the English books' syllables, and which never matter."""
     corpus = Corpus(spark, input_root)
-    tokens = vocabulary.token_vocabulary(corpus.texts())
+    tokens = vocabulary.token_vocabulary(corpus.bare_texts())
     exceptions = corpus.read("hyphen_exceptions", required=False)
     return dictionary.pattern_usage(tokens, corpus.read("hyphen_patterns"), exceptions)
 
@@ -29,19 +29,18 @@ def pattern_usage(spark: SparkSession, input_root: str) -> DataFrame:
 def propose_hyphen_exceptions(spark: SparkSession, input_root: str) -> DataFrame:
     """List the words of the English books that hyphenation miscounts, and what correcting them gains."""
     corpus = Corpus(spark, input_root)
-    words = vocabulary.word_vocabulary(corpus.texts())
+    words = vocabulary.word_vocabulary(corpus.bare_texts())
     return dictionary.miscounted_words(words, corpus.read("word_divisions"), corpus.syllables)
 
 
 def word_frequencies(spark: SparkSession, input_root: str) -> DataFrame:
     """Rank the words of the English books, and show how much text the commonest ones cover."""
-    return vocabulary.word_frequencies(Corpus(spark, input_root).texts())
+    return vocabulary.word_frequencies(Corpus(spark, input_root).bare_texts())
 
 
 def hard_word_glossary(spark: SparkSession, input_root: str, size: int = 10) -> DataFrame:
     """List for each book the long words that a reader meets most often."""
-    corpus = Corpus(spark, input_root)
-    return vocabulary.hard_word_glossary(corpus.texts(), corpus.syllables, size)
+    return vocabulary.hard_word_glossary(Corpus(spark, input_root).scored(vocabulary.hard_words), size)
 
 
 def approx_vocabulary_growth(spark: SparkSession, input_root: str) -> DataFrame:

@@ -8,23 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.records import DOWNLOAD_SITE
-from shelfgrade.functions.scores import SCORE_COLUMNS
-from shelfgrade.operators.scoring import score_books, update_scores
+from shelfgrade.operators.metadata import book_records
 from shelfgrade.plans.cataloguing import write_raw_catalog
 from shelfgrade.plans.corpus import Corpus
-from shelfgrade.plans.metadata import merged_tree, unpack_metadata_feed
-from shelfgrade.plans.scoring import write_results
+from shelfgrade.plans.metadata import merged_tree, update_tree
+from shelfgrade.plans.scoring import score_new_texts, write_results
 from shelfgrade.plans.store import publish_corpus
 from shelfgrade.sources import storage, tsv
 from shelfgrade.sources.results import read_results
-from shelfgrade.sources.schemas import SCORES
-from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_SCORED_TEXTS = f"book_id bigint, location string, object_key string, uploaded_at timestamp, {SCORES}"
-
 
 def weekly_refresh(
     spark: SparkSession,
@@ -37,7 +32,8 @@ def weekly_refresh(
 
     The stages hand over through written tables, and each leaves a marker below ``runs`` when it is
     done. A call after a stop takes up the unfinished run; a call after a finished run starts anew.
-    That one counts only the texts that are new to it. ``runs/N/summary`` tells what run N left behind.
+    That one unpacks, parses, copies and counts only what is new to it. ``runs/N/summary`` tells what
+    run N left behind.
     """
     output_root = output_root or scratch_folder(spark, "results")
     store_root = store_root or f"{output_root}/store"
@@ -56,7 +52,7 @@ def weekly_refresh(
             logger.info("Run %d: starting stage %s", number, name)
             stage()
             storage.write_marker(spark, marker)
-    return read_results(spark, output_root).scores.select("id", *SCORE_COLUMNS)
+    return read_results(spark, output_root).scores
 
 
 @dataclass(frozen=True)
@@ -70,23 +66,26 @@ class WeeklyRun:
     site: str = DOWNLOAD_SITE
 
     def unpack_metadata(self) -> None:
-        """Write the merged metadata tree, and list the unreadable bundles."""
-        unpack_metadata_feed(self.inputs.spark, self.inputs.root, self.output_root)
+        """Bring the merged metadata tree up to date, and list the unreadable bundles."""
+        update_tree(self.inputs, self.output_root)
 
     def publish_catalog(self) -> None:
         """Replace the store's catalog, and list the rejected files beside it."""
-        tree = storage.spread(merged_tree(self.inputs.spark, self.output_root).latest())
-        write_raw_catalog(self.inputs.read("mirror_files"), tree, self.store_root, site=self.site)
+        records = merged_tree(self.inputs.spark, self.output_root).parsed(
+            f"book records for {self.site}", lambda files: book_records(storage.spread(files), site=self.site)
+        )
+        write_raw_catalog(self.inputs.read("mirror_files"), records, self.store_root)
 
     def publish_texts(self) -> None:
         """Add the catalogued texts that the store lacks."""
         store = self.inputs.store(self.store_root)
-        publish_corpus(self._published_catalog(), self.inputs.read("mirror_files"), store)
+        publish_corpus(self._published_catalog(), self.inputs.read("mirror_files", addressed=True), store)
 
     def score(self) -> None:
         """Write the result tables from the published catalog and texts."""
-        texts = self.inputs.store(self.store_root).read()
-        write_results(self._published_catalog(), texts, partial(self._score_books, texts), self.output_root)
+        texts = self.inputs.store(self.store_root).read(addressed=True)
+        score = partial(score_new_texts, texts, self.inputs.syllables, f"{self.output_root}/scored_texts")
+        write_results(self._published_catalog(), texts, score, self.output_root, f"weekly run {self.number}")
 
     def report(self) -> None:
         """Write how many books were scored, and how many rows were set aside for which reason."""
@@ -102,14 +101,5 @@ class WeeklyRun:
         summary = storage.union_all(rows).groupBy("table", kind).count()
         storage.write_table(summary, f"{self.output_root}/runs/{self.number}/summary")
 
-    def _score_books(self, texts: DataFrame, copies: DataFrame) -> DataFrame:
-        """Score all books at first and whenever the dictionary has changed, and otherwise what is new."""
-        spark, syllables = self.inputs.spark, self.inputs.syllables
-        folder = f"{self.output_root}/scored_texts/{syllables.fingerprint()}"
-        scored = VersionedTable(spark, folder, _SCORED_TEXTS)
-        if scored.last_version() < 0:
-            return scored.write(score_books(copies, storage.spread(texts), syllables))
-        return scored.write(update_scores(scored.latest(), copies, texts, syllables))
-
     def _published_catalog(self) -> DataFrame:
-        return tsv.read_catalog_tsv(self.inputs.spark, f"{self.store_root}/catalog.tsv")
+        return tsv.read_catalog_tsv(self.inputs.spark, f"{self.store_root}/catalog.tsv", null_value="")

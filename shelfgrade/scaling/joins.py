@@ -2,42 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from shelfgrade.scaling import bloom
+from shelfgrade.scaling.addresses import ADDRESS, attach_at, keep_at
+from shelfgrade.scaling.sizes import fits_broadcast
 
-BROADCAST_LIMIT_SETTING = "spark.shelfgrade.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-_BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be sent to every executor; none if the session forbids broadcast joins."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` with one aggregate and tell whether a join may broadcast it."""
-    limit = broadcast_limit(frame.sparkSession)
-    if not limit:
-        return False
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType | BinaryType | ArrayType | StructType):
-            row_bytes += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def fits_filter(frame: DataFrame) -> bool:
-    """Whether ``frame`` has few enough rows for `skip_unwanted` to have an effect."""
-    capacity = bloom.capacity(broadcast_limit(frame.sparkSession))
-    return capacity > 0 and frame.count() <= capacity
+Condition = Column | str | list[str]
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -45,15 +18,17 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def filter_rows(rows: DataFrame, other: DataFrame, on: Condition, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join for wide ``rows``, which move only if neither keys nor a row mask can be sent."""
+    return _filter_in_place(rows, other, on, how) or rows.join(other, on, how)
+
+
 def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop as many of the rows whose key is not wanted as is possible without a shuffle.
+    """Drop the rows whose key is not wanted, if that is possible without a shuffle.
 
     This saves work on wide rows ahead of the exact join, which then moves only narrow results.
     """
-    keys = wanted.select(key)
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    return bloom.probable_matches(rows, keys.distinct(), key, broadcast_limit(rows.sparkSession))
+    return _filter_in_place(rows, wanted.select(key), key, "left_semi") or rows
 
 
 def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -61,10 +36,21 @@ def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     ``wanted`` is evaluated several times, so materialize one that is costly to compute.
     """
+    return fetch_in_place(rows, wanted, key) or fetch_by_shuffle(rows, wanted, key)
+
+
+def fetch_in_place(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame | None:
+    """`fetch` by sending ``wanted`` to the rows, by key or else by address. None if it is too large."""
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), key)
-    keys = wanted.select(key).distinct()
-    return bloom.probable_matches(rows, keys, key, broadcast_limit(rows.sparkSession)).join(wanted, key)
+    if ADDRESS not in rows.columns:
+        return None
+    return attach_at(rows, rows.select(key, ADDRESS).join(wanted, key).drop(key))
+
+
+def fetch_by_shuffle(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`fetch` by moving the wanted rows once."""
+    return skip_unwanted(rows, wanted, key).join(wanted, key)
 
 
 def salted_join(
@@ -91,3 +77,9 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, salt_by, how)
+
+
+def _filter_in_place(rows: DataFrame, other: DataFrame, on: Condition, how: str) -> DataFrame | None:
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), on, how)
+    return keep_at(rows, rows.join(other, on, how).select(ADDRESS)) if ADDRESS in rows.columns else None

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgrade.scaling.windows import rows_before, sliced_window
+
 Order = Sequence[Column | str]
 
 
@@ -36,6 +38,14 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Order, places: int
     return frame.withColumn("place", place).where(F.col("place") <= places)
 
 
+def long_top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], places: int) -> DataFrame:
+    """`top_per_key` for any number of places. Where Spark would not cut early, no key meets in one task."""
+    if places <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return top_per_key(frame, keys, order, places)
+    numbered = sliced_window(frame, keys, order, place=rows_before()).where(F.col("place") < places)
+    return numbered.withColumn("place", (F.col("place") + 1).cast("int"))
+
+
 def _pick(frame: DataFrame, keys: Sequence[str], order: Order, extreme: Callable) -> DataFrame:
     others = F.struct(*(name for name in frame.columns if name not in keys))
     picked = frame.groupBy(*keys).agg(extreme(others, F.struct(*order)).alias("picked"))

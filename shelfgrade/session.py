@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Timestamps in the default format have no statistics, so filters on them could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark removes a checkpoint of its own making once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfgrade.functions.encoding import decode_utf8
 from shelfgrade.functions.paths import MIRROR_PREFIX, store_key
+from shelfgrade.scaling.addresses import schema_like, with_addresses
 from shelfgrade.sources import folders, storage, tex, tsv
 from shelfgrade.sources.schemas import TABLES
 from shelfgrade.sources.store import TextStore
@@ -15,6 +16,9 @@ from shelfgrade.sources.store import TextStore
 BATCH_BYTES_SETTING = "spark.shelfgrade.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
+_LINK = "_ARCHIVE"
+_TEXTS = "book_texts"
+
 
 def _mirror_files(spark: SparkSession, path: str) -> DataFrame:
     return folders.read_files(spark, path, MIRROR_PREFIX)
@@ -56,54 +60,122 @@ _PLAIN_FORMS = {
 
 
 class Archive:
-    """The inputs below ``root``: each as a Parquet table ``NAME.parquet``, or else as plain files."""
+    """The inputs below ``root``: each as a Parquet table ``NAME.parquet``, or else as plain files.
+
+    The root of a store is an archive too. Its ``book_texts`` are the texts as publishing left them, and
+    any other input that it lacks comes from the archive that last published into it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._plain: dict[str, DataFrame] = {}
 
     def table_path(self, name: str) -> str:
         """Where the Parquet table of that name lies, as one file or a folder of them."""
         return f"{self.root}/{name}.parquet"
 
     def has_table(self, name: str) -> bool:
-        """Whether the input is there as a Parquet table."""
+        """Whether the root itself holds the input as a Parquet table."""
         return storage.exists(self.spark, self.table_path(name))
 
-    def has(self, name: str) -> bool:
-        """Whether the input is there in either form."""
-        return self.has_table(name) or (
-            name in _PLAIN_FORMS and storage.exists(self.spark, f"{self.root}/{_PLAIN_FORMS[name].entry}")
-        )
+    def is_store(self) -> bool:
+        """Whether texts have been published below the root."""
+        return storage.exists(self.spark, f"{self.root}/{_LINK}")
 
-    def read(self, name: str, required: bool = True) -> DataFrame:
-        """Read an input with its declared schema. One that is absent and not required is empty."""
+    def locate(self, name: str) -> str | None:
+        """The table, file or folder that holds an input, here or in the linked archive."""
         if self.has_table(name):
-            return self.spark.read.schema(TABLES[name]).parquet(self.table_path(name))
+            return self.table_path(name)
         plain = _PLAIN_FORMS.get(name)
-        if self.has(name):
-            return storage.conform(plain.read(self.spark, f"{self.root}/{plain.entry}"), TABLES[name])
-        if required:
-            alternative = f" or {plain.entry}" if plain else ""
-            raise FileNotFoundError(f"{self.root} has no {name}.parquet{alternative}")
-        return storage.empty_table(self.spark, TABLES[name])
-
-    def spread(self, name: str, required: bool = True) -> DataFrame:
+        if plain and storage.exists(self.spark, f"{self.root}/{plain.entry}"):
+            return f"{self.root}/{plain.entry}"
+        linked = self._linked()
+        return linked and linked.locate(name)
+
+    def has(self, name: str) -> bool:
+        """Whether the input is there in any form."""
+        return self.locate(name) is not None or (name == _TEXTS and self.is_store())
+
+    def read(self, name: str, required: bool = True, addressed: bool = False) -> DataFrame:
+        """Read an input with its declared schema. One that is absent and not required is empty.
+
+        Rows that are ``addressed`` can be picked where they lie, however many are wanted.
+        """
+        if name == _TEXTS and self.is_store():
+            rows = self.own_store().read(addressed)
+        elif (path := self.locate(name)) is None:
+            if required:
+                alternative = f" or {_PLAIN_FORMS[name].entry}" if name in _PLAIN_FORMS else ""
+                raise FileNotFoundError(f"{self.root} has no {name}.parquet{alternative}")
+            return storage.empty_table(self.spark, TABLES[name])
+        elif path.endswith(".parquet"):
+            return self._scan(name, path, addressed)
+        else:
+            # Listing a tree is costly, so it is done once.
+            rows = self._plain[name] = self._plain.get(name) or _PLAIN_FORMS[name].read(self.spark, path)
+        return storage.conform(rows, schema_like(rows, TABLES[name]) if addressed else TABLES[name])
+
+    def spread(self, name: str, required: bool = True, addressed: bool = False) -> DataFrame:
         """Read an input for work that is costly for each row, so that all cores take part."""
-        return storage.spread(self.read(name, required))
+        return storage.spread(self.read(name, required, addressed))
 
-    def store(self, store_root: str) -> TextStore:
-        """The store that begins with this archive's table of texts and grows below ``store_root``."""
-        base = self.read("book_texts") if self.has_table("book_texts") else None
-        return TextStore(self.spark, store_root, base)
+    def catalog(self, path: str | None = None, null_value: str | None = None) -> DataFrame:
+        """The archive's raw catalog or the one at ``path``, which may spell nulls as ``null_value``."""
+        path = path or self.locate("raw_catalog")
+        if path is None:
+            return self.read("raw_catalog")
+        if path.endswith(".parquet"):
+            return self._scan("raw_catalog", path)
+        return tsv.read_catalog_tsv(self.spark, path, null_value)
 
-    def stream(self, name: str) -> DataFrame:
+    def store(self, store_root: str) -> TextStore:
+        """Open the store that begins with this archive's texts and grows below ``store_root``."""
+        target = Archive(self.spark, store_root)
+        target._link_to(self)
+        return target.own_store()
+
+    def own_store(self) -> TextStore:
+        """The store below this root. It begins with the root's own table of texts, or else the linked one."""
+        if self.has_table(_TEXTS):
+            return TextStore(self.spark, self.root, self._scan(_TEXTS, self.table_path(_TEXTS), True))
+        linked = self._linked()
+        is_stocked = linked and (linked.has_table(_TEXTS) or linked.is_store())
+        return TextStore(self.spark, self.root, linked.read(_TEXTS, addressed=True) if is_stocked else None)
+
+    def start_from(self, texts: DataFrame, source: "Archive") -> None:
+        """Make the root a new store that holds its own copy of ``texts``, which come from ``source``."""
+        rows = storage.conform(texts, TABLES[_TEXTS]).sortWithinPartitions("object_key")
+        rows.write.parquet(self.table_path(_TEXTS))
+        self._link_to(source)
+
+    def stream(self, name: str, addressed: bool = False) -> DataFrame:
         """Follow a Parquet table as a stream: each file that appears in its folder is a delivery."""
-        if not self.has_table(name):
+        folder, _, entry = (self.locate(name) or "").rpartition("/")
+        if entry != f"{name}.parquet":
             raise FileNotFoundError(f"{self.root} has no {name}.parquet")
         batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
         # By default a file is ignored if it is dated a week before the newest one.
         reader = reader.option("maxFileAge", "36500d")
         # A stream wants a folder or a pattern; as a pattern, the path may also be a single file.
-        return reader.parquet(self.table_path(f"{{{name}}}"))
+        rows = reader.parquet(f"{folder}/{{{name}}}.parquet")
+        return with_addresses(rows) if addressed else rows
+
+    def _scan(self, name: str, path: str, addressed: bool = False) -> DataFrame:
+        scan = self.spark.read.schema(TABLES[name]).parquet(path)
+        return with_addresses(scan) if addressed else scan
+
+    def _linked(self) -> "Archive | None":
+        root = storage.read_marker(self.spark, f"{self.root}/{_LINK}")
+        return Archive(self.spark, root) if root else None
+
+    def _link_to(self, source: "Archive") -> None:
+        """Mark the root as a store. One that is its own archive keeps the link that it has, if any."""
+        marker, own = f"{self.root}/{_LINK}", storage.absolute(self.spark, self.root)
+        known, link = storage.read_marker(self.spark, marker), storage.absolute(self.spark, source.root)
+        while source := source._linked():
+            if source.root == own:
+                raise ValueError(f"{link} was made from {own}, and so cannot publish into it")
+        if not self.is_store() or link not in (own, known):
+            storage.write_marker(self.spark, marker, "" if link == own else link)

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgrade.scaling.addresses import pin
 from shelfgrade.scaling.joins import lookup
-from shelfgrade.workspace import materialize
 
 _ORIGIN = ["archive_path", "fetched_at"]
 _MEMBERS = (
@@ -57,7 +57,7 @@ def expand_archives(archives: DataFrame) -> Unpacked:
     small batches, to be spread over the cluster. Those of a damaged bundle are taken out afterwards.
     """
     members = archives.select(*_ORIGIN, "content").mapInArrow(_expand, _MEMBERS)
-    rows = materialize(members.repartition("archive_path", "member_no"))
+    rows = pin(members.repartition("archive_path", "member_no"))
     unreadable = rows.where(F.isnotnull("reason")).select(*_ORIGIN, "reason")
     files = lookup(rows, unreadable, ["archive_path"], salt_by="member_no", how="left_anti")
     return Unpacked(files.drop("reason"), unreadable)

@@ -8,6 +8,7 @@ credentials from their environment and not from Spark's Hadoop settings.
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,13 +16,14 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgrade.scaling.addresses import ADDRESS_FIELD, pin
 from shelfgrade.sources import storage
-from shelfgrade.workspace import materialize
 
 _FILES = "path string, length bigint, modified timestamp"
 _ENTRY = pa.struct(
     {"path": pa.string(), "length": pa.int64(), "modified": pa.timestamp("us", "UTC"), "is_file": pa.bool_()}
 )
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_TASK = 256 * 1024 * 1024
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 # Opening a file takes about as long as reading this much of it.
@@ -29,13 +31,13 @@ _BYTES_PER_OPENING = 64 * 1024
 
 
 def walk_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, length, modified)`` for every file below ``root``, found one level of folders at a time."""
+    """``(path, length, modified)`` and an address for every file below ``root``, found level by level."""
     lister = partial(_list_folders, arrow_uri(spark, root))
     folders = spark.range(1).select(F.lit("").alias("path"))
-    files = storage.empty_table(spark, _FILES)
+    files = storage.empty_table(spark, f"{_FILES}, {ADDRESS_FIELD}")
     while not folders.isEmpty():
         dealt = folders.repartition(spark.sparkContext.defaultParallelism)
-        entries = materialize(dealt.mapInArrow(lister, f"{_FILES}, is_file boolean"))
+        entries = pin(dealt.mapInArrow(lister, f"{_FILES}, is_file boolean"))
         files = files.union(entries.where("is_file").drop("is_file"))
         folders = entries.where(~F.col("is_file")).select(F.concat("path", F.lit("/")).alias("path"))
     return files
@@ -49,8 +51,13 @@ def deal_out(files: DataFrame) -> DataFrame:
 
 def with_contents(files: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` to rows of `walk_tree`; null for a file that has vanished or is locked."""
-    reader = partial(_read_files, arrow_uri(files.sparkSession, root))
-    return deal_out(files).mapInArrow(reader, f"{_FILES}, content binary")
+    uri = arrow_uri(files.sparkSession, root)
+
+    @F.arrow_udf("binary")
+    def read(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _read_files(uri, paths)
+
+    return deal_out(files).withColumn("content", read("path"))
 
 
 def arrow_uri(spark: SparkSession, root: str) -> str:
@@ -60,26 +67,26 @@ def arrow_uri(spark: SparkSession, root: str) -> str:
 
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = FileSystem.from_uri(uri)
-    for batch in batches:
-        for folder in batch.column("path").to_pylist():
-            entries = [
-                (folder + one.base_name, one.size, one.mtime, one.is_file)
-                for one in file_system.get_file_info(FileSelector(f"{base}/{folder}"))
-                if one.type in (FileType.File, FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
-
-
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (
+        (folder + one.base_name, one.size, one.mtime, one.is_file)
+        for batch in batches
+        for folder in batch.column("path").to_pylist()
+        for one in file_system.get_file_info(FileSelector(f"{base}/{folder}"))
+        if one.type in (FileType.File, FileType.Directory)
+    )
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
+
+
+def _read_files(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     file_system, base = FileSystem.from_uri(uri)
-    for batch in batches:
+    for paths in batches:
         contents, size = [], 0
-        for done, path in enumerate(batch.column("path").to_pylist(), 1):
+        for done, path in enumerate(paths.to_pylist(), 1):
             contents.append(_read_file(file_system, f"{base}/{path}"))
             size += len(contents[-1] or b"")
-            if size >= _BYTES_PER_BATCH or done == len(batch):
-                rows = batch[done - len(contents) : done]
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
+            if size >= _BYTES_PER_BATCH or done == len(paths):
+                yield pa.array(contents, pa.binary())
                 contents, size = [], 0
 
 

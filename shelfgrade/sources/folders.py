@@ -1,54 +1,47 @@
-"""Trees of ordinary files: books, metadata records and bundles.
-
-As in all of Spark's file scans, empty files and names that start with ``_`` or ``.`` are passed over.
-"""
+"""Trees of ordinary files: books, metadata records and bundles."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.encoding import decode_utf8
-from shelfgrade.functions.paths import (
-    MIRROR_PREFIX,
-    file_name,
-    id_from_path,
-    is_text_name,
-    rebase_path,
-)
-from shelfgrade.sources import storage
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+from shelfgrade.functions.paths import MIRROR_PREFIX, file_name, id_from_path, is_text_name
+from shelfgrade.scaling.addresses import select_addressed
+from shelfgrade.sources import crawl
+
 _HIDDEN_SEGMENT = r"(\A|/)[_.]"
 
 
-def read_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """``(path, name, length, modified, content)`` for the files at every depth below ``root``.
+def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """``(path, name, length, modified)`` for every file below ``root``, also an empty or hidden one.
 
-    ``path`` is ``prefix`` followed by the unescaped path below the root. A file is opened only if
-    the query uses its content.
+    ``path`` is ``prefix`` followed by the unescaped path below the root.
     """
-    files = spark.read.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    relative = rebase_path("path", storage.absolute(spark, root).rstrip("/") + "/", "")
-    return files.where(~relative.rlike(_HIDDEN_SEGMENT)).select(
-        F.concat(F.lit(prefix), relative).alias("path"),
-        file_name("path").alias("name"),
-        "length",
-        F.col("modificationTime").alias("modified"),
-        "content",
-    )
+    return _named(crawl.walk_tree(spark, root), prefix)
 
 
-def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Like `read_files`, without the content."""
-    return read_files(spark, root, prefix).drop("content")
+def read_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Like `list_files`, with the ``content``. A file is opened only if the query uses its content."""
+    return _named(crawl.with_contents(crawl.walk_tree(spark, root), root), prefix)
+
 
+def read_texts(spark: SparkSession, root: str, prefix: str = MIRROR_PREFIX, hidden: bool = True) -> DataFrame:
+    """Read each text file below ``root`` whole, and tag it with the id in its name.
 
-def read_texts(spark: SparkSession, root: str, prefix: str = MIRROR_PREFIX) -> DataFrame:
-    """Read each text file below ``root`` whole, and tag it with the id in its name."""
-    files = read_files(spark, root, prefix).where(is_text_name("name"))
-    decoded = {"file_id": id_from_path("name"), "text": decode_utf8(F.col("content"))}
-    return files.withColumns(decoded).drop("content")
+    Without ``hidden``, files and folders whose name starts with ``_`` or ``.`` are passed over. A file
+    that cannot be read is an error, so that asking which texts are null opens none.
+    """
+    listed = crawl.walk_tree(spark, root).where(is_text_name(file_name("path")))
+    listed = listed if hidden else listed.where(~F.col("path").rlike(_HIDDEN_SEGMENT))
+    failure = F.raise_error(F.concat(F.lit("Cannot read "), "path"))
+    text = F.coalesce(decode_utf8(F.col("content")), failure, F.lit(""))
+    files = _named(crawl.with_contents(listed, root), prefix)
+    return files.withColumns({"file_id": id_from_path("name"), "text": text}).drop("content")
 
 
 def read_rdf_files(spark: SparkSession, root: str) -> DataFrame:
     """``(path, rdf_xml)`` for an unpacked metadata tree, whose root holds ``cache/epub``."""
-    return read_files(spark, root).select("path", decode_utf8(F.col("content")).alias("rdf_xml"))
+    return select_addressed(read_files(spark, root), "path", decode_utf8(F.col("content")).alias("rdf_xml"))
+
+
+def _named(files: DataFrame, prefix: str) -> DataFrame:
+    return files.withColumns({"name": file_name("path"), "path": F.concat(F.lit(prefix), "path")})

@@ -1,17 +1,30 @@
-"""The two result tables of a scoring run: the dimension ``catalog`` and ``reading_difficulty``."""
+"""The result tables of a scoring run: the dimension ``catalog`` and the facts in ``reading_difficulty``.
 
+They are plain Parquet folders, which a run overwrites and then seals together. The seal lists their files,
+so tables that a stop left half written, or that come from different runs, are refused on reading.
+"""
+
+import hashlib
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shelfgrade.sources import storage
 from shelfgrade.sources.schemas import SCORES
-from shelfgrade.sources.storage import absolute, conform, exists, write_table
+from shelfgrade.sources.storage import absolute, conform, write_table
+from shelfgrade.workspace import materialize, side_by_side
 
 CATALOG = "book_title string, author string, language string, book_id string, location string"
-# The location tells which of a book's copies was scored.
-READING_DIFFICULTY = f"id string, {SCORES}, location string"
+# The location tells which of a book's copies was scored. It is kept in the table ``scored_copies``.
+SCORE_ROWS = f"id string, {SCORES}, location string"
+
+_SEAL = "_RESULTS"
+_SEALED_TABLES = ("catalog", "reading_difficulty", "scored_copies")
+
+
+class IncompleteResultsError(RuntimeError):
+    """The result tables are missing, partly written, or from different runs."""
 
 
 class Results(NamedTuple):
@@ -20,6 +33,10 @@ class Results(NamedTuple):
     catalog: DataFrame
     scores: DataFrame
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """Both tables under the names of their folders."""
+        return {"catalog": self.catalog, "reading_difficulty": self.scores}
+
 
 def write_catalog(catalog: DataFrame, root: str) -> DataFrame:
     """Overwrite the table ``catalog`` below ``root`` and return it as read back."""
@@ -27,38 +44,61 @@ def write_catalog(catalog: DataFrame, root: str) -> DataFrame:
 
 
 def score_rows(books: DataFrame) -> DataFrame:
-    """Scored books in the form of the table ``reading_difficulty``."""
-    return conform(books.withColumn("id", F.col("book_id").cast("string")), READING_DIFFICULTY)
+    """Scored books with the columns of ``reading_difficulty``, and their location."""
+    return conform(books.withColumn("id", F.col("book_id").cast("string")), SCORE_ROWS)
 
 
 def scored_books(rows: DataFrame) -> DataFrame:
-    """The reverse of `score_rows`: the table's rows with a numeric ``book_id``."""
+    """The reverse of `score_rows`: the rows with a numeric ``book_id``."""
     return rows.withColumn("book_id", F.col("id").cast("long")).drop("id")
 
 
 def write_scores(books: DataFrame, root: str) -> DataFrame:
-    """Overwrite the table ``reading_difficulty`` below ``root`` and return it as read back."""
-    return write_table(score_rows(books), f"{root}/reading_difficulty")
+    """Overwrite ``reading_difficulty`` and ``scored_copies`` below ``root``; return the first as read back."""
+    rows = materialize(score_rows(books))
+    scores, _ = side_by_side(
+        books.sparkSession,
+        lambda: write_table(rows.drop("location"), f"{root}/reading_difficulty"),
+        lambda: write_table(rows.select("id", "location"), f"{root}/scored_copies"),
+    )
+    return scores
+
+
+def seal_results(spark: SparkSession, root: str, writer: str) -> None:
+    """Declare the tables below ``root`` complete as they are now, and note which run wrote them."""
+    storage.write_marker(spark, f"{root}/{_SEAL}", f"{_files_digest(spark, root)} {writer}")
+
+
+def results_writer(spark: SparkSession, root: str) -> str | None:
+    """The run that sealed the tables below ``root``; None if none did, or if they have changed since."""
+    digest, _, writer = storage.read_marker(spark, f"{root}/{_SEAL}").partition(" ")
+    return writer if digest and digest == _files_digest(spark, root) else None
 
 
 def has_results(spark: SparkSession, root: str) -> bool:
-    """Whether a run has written its scores below ``root``."""
-    return exists(spark, f"{root}/reading_difficulty")
+    """Whether a run has at least begun to write its tables below ``root``."""
+    return any(storage.exists(spark, f"{root}/{name}") for name in _SEALED_TABLES)
 
 
 def read_results(spark: SparkSession, root: str) -> Results:
-    """Read the catalog and the scores that a run wrote below ``root``."""
-    return Results(
-        catalog=spark.read.schema(CATALOG).parquet(f"{root}/catalog"),
-        scores=spark.read.schema(READING_DIFFICULTY).parquet(f"{root}/reading_difficulty"),
-    )
+    """Read the catalog and the scores that one run completed below ``root``, with the columns they have."""
+    if results_writer(spark, root) is None:
+        raise IncompleteResultsError(f"{root} holds no complete results of one run; run the scoring again")
+    return Results(spark.read.parquet(f"{root}/catalog"), spark.read.parquet(f"{root}/reading_difficulty"))
+
 
+def locate_scores(scores: DataFrame, root: str) -> DataFrame:
+    """Turn the rows of ``reading_difficulty`` below ``root`` into books with the ``location`` scored."""
+    copies = scores.sparkSession.read.schema("id string, location string").parquet(f"{root}/scored_copies")
+    return scored_books(scores.join(copies, "id"))
 
-def register_results(spark: SparkSession, root: str) -> None:
-    """Make both tables available to the session's SQL, under their own names."""
-    catalog, scores = read_results(spark, root)
-    catalog.createOrReplaceTempView("catalog")
-    scores.createOrReplaceTempView("reading_difficulty")
+
+def register_results(spark: SparkSession, root: str) -> Results:
+    """Make both tables available to the session's SQL under their own names, and return those views."""
+    tables = read_results(spark, root).by_name()
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return Results(*map(spark.table, tables))
 
 
 def declare_results(spark: SparkSession, root: str, database: str) -> None:
@@ -66,11 +106,18 @@ def declare_results(spark: SparkSession, root: str, database: str) -> None:
 
     They are external tables, so later runs show through them and dropping them deletes no file.
     """
-    for name, schema in (("catalog", CATALOG), ("reading_difficulty", READING_DIFFICULTY)):
+    for name, written in read_results(spark, root).by_name().items():
         table, path = f"{database}.{name}", absolute(spark, f"{root}/{name}")
         if spark.catalog.tableExists(table):
             spark.catalog.refreshTable(table)
         else:
-            spark.catalog.createTable(table, path, "parquet", StructType.fromDDL(schema))
-        if set(spark.table(table).inputFiles()) != set(spark.read.schema(schema).parquet(path).inputFiles()):
+            spark.catalog.createTable(table, path, "parquet", written.schema)
+        if set(spark.table(table).inputFiles()) != set(written.inputFiles()):
             raise ValueError(f"{table} exists already, but not at {path}")
+
+
+def _files_digest(spark: SparkSession, root: str) -> str:
+    """Every write gives its files new names, so the names stand for the content."""
+    paths = storage.matching_paths(spark, f"{root}/{{{','.join(_SEALED_TABLES)}}}/*.parquet")
+    names = sorted("/".join(path.split("/")[-2:]) for path in paths)
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,20 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def write_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, and the folders above it."""
+def write_marker(spark: SparkSession, location: str, note: str = "") -> None:
+    """Create or replace a file that holds at most a short note, and the folders above it."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path).close()
+    with closing(file_system.create(path)) as stream:
+        stream.write(note.encode())
+
+
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The note in a marker file; empty if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _resolve(spark: SparkSession, location: str):

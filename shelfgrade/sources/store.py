@@ -4,51 +4,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.paths import file_name
-from shelfgrade.scaling.joins import broadcast_if_small
-from shelfgrade.scaling.picking import last_per_key
+from shelfgrade.scaling.addresses import ADDRESS, ADDRESS_FIELD, schema_like
 from shelfgrade.sources.schemas import STORED_TEXTS
-from shelfgrade.sources.storage import conform, empty_table
-from shelfgrade.sources.versioned import VersionedTable
+from shelfgrade.sources.storage import conform, empty_table, union_all
+from shelfgrade.sources.versioned import VersionedTable, current_rows
 
 # The last three columns say where a text came from, and are null where that is not known.
-_SCHEMA = f"{STORED_TEXTS}, id bigint, language string, arrival_id bigint"
+_TEXTS = f"{STORED_TEXTS}, revision int, id bigint, language string, arrival_id bigint"
+_REMOVALS = "object_key string, revision int, reason string"
 
 
 class TextStore:
     """One text for each ``object_key``. Writing costs as much as the change, never the whole store.
 
-    New keys and replacements are appended below ``root``, each write all or nothing. ``base`` holds
-    texts that were published before and are read where they lie.
+    New keys, replacements and removals are appended below ``root`` as numbered revisions, each of them all
+    or nothing. ``base`` holds texts that were published before and are read where they lie.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self._base = empty_table(spark, _SCHEMA) if base is None else conform(base, _SCHEMA)
-        self._added = VersionedTable(spark, f"{root}/added", _SCHEMA)
-        self._replaced = VersionedTable(spark, f"{root}/replaced", f"{_SCHEMA}, revision int")
+        self._spark, self._base = spark, base
+        self._added = VersionedTable(spark, f"{root}/added", _TEXTS)
+        self._replaced = VersionedTable(spark, f"{root}/replaced", _TEXTS)
+        self._removed = VersionedTable(spark, f"{root}/removed", _REMOVALS)
+
+    def revision(self) -> int:
+        """The number of the last write; -1 if there was none."""
+        return max(table.last_version() for table in (self._added, self._replaced, self._removed))
 
     def keys(self) -> DataFrame:
         """The keys that are stored now. No text is read for them."""
-        return self._first_versions().select("object_key")
-
-    def read(self) -> DataFrame:
-        """The texts that are stored now. Later writes do not change the returned rows."""
-        texts = self._first_versions()
-        if self._replaced.last_version() < 0:
-            return texts
-        replacements = self._replaced.increments()
-        outdated = broadcast_if_small(replacements.select("object_key"))
-        newest = last_per_key(replacements, ["object_key"], ["revision"]).drop("revision")
-        return texts.join(outdated, "object_key", "left_anti").unionByName(newest)
+        return self.read().select("object_key")
+
+    def read(self, addressed: bool = False) -> DataFrame:
+        """The texts that are stored now, with their ``origin``: ``stored``, ``uploaded`` or ``replaced``.
+
+        Later writes do not change the returned rows.
+        """
+        base = self._base or empty_table(self._spark, f"{_TEXTS}, {ADDRESS_FIELD}")
+        parts = {
+            "stored": conform(base, schema_like(base, _TEXTS)),
+            "uploaded": self._added.increments(addressed=ADDRESS in base.columns),
+            "replaced": self._replaced.increments(addressed=ADDRESS in base.columns),
+        }
+        texts = union_all(part.withColumn("origin", F.lit(origin)) for origin, part in parts.items())
+        if max(self._replaced.last_version(), self._removed.last_version()) >= 0:
+            texts = current_rows(texts, union_all([parts["replaced"], self.removals()]), "object_key")
+        return texts.drop("revision") if addressed else texts.drop("revision", ADDRESS)
+
+    def removals(self) -> DataFrame:
+        """``(object_key, revision, reason)`` for every removal so far."""
+        return self._removed.increments()
 
     def add(self, texts: DataFrame) -> DataFrame:
-        """Append texts whose keys are distinct and not stored yet; return them as written."""
-        return self._added.write(texts.withColumn("name", file_name("object_key")))
+        """Append texts whose keys are distinct and not stored now; return them as written."""
+        return self._append(self._added, texts)
 
     def replace(self, texts: DataFrame) -> DataFrame:
         """Put new texts under distinct keys that are stored already; return them as written."""
-        revision = self._replaced.last_version() + 1
-        stamps = {"name": file_name("object_key"), "revision": F.lit(revision)}
-        return self._replaced.write(texts.withColumns(stamps), revision)
+        return self._append(self._replaced, texts)
+
+    def remove(self, keys: DataFrame) -> DataFrame:
+        """Take out ``(object_key, reason)`` rows. Their bytes stay on disk until the store is compacted."""
+        return self._append(self._removed, keys)
 
-    def _first_versions(self) -> DataFrame:
-        return self._base.unionByName(self._added.increments())
+    def _append(self, table: VersionedTable, rows: DataFrame) -> DataFrame:
+        revision = self.revision() + 1
+        stamps = {"name": file_name("object_key"), "revision": F.lit(revision)}
+        return table.write(rows.withColumns(stamps), revision).drop("revision")

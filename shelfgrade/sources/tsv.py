@@ -9,6 +9,7 @@ from shelfgrade.sources.schemas import RAW_CATALOG, RAW_CATALOG_COLUMNS
 
 # How older crawls spell a missing value.
 LEGACY_NULL = "None"
+NULL_VALUE_SETTING = "spark.shelfgrade.catalogNullValue"
 
 _DIALECT = {
     "sep": "\t",
@@ -27,18 +28,20 @@ _FIELD = rf'(?:{_QUOTED}"?)?+[^\t\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:\t{_FIELD})*+"
 
 
-def write_catalog_tsv(catalog: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` by the catalog. Null and empty values are both left empty."""
+def write_catalog_tsv(catalog: DataFrame, path: str, null_value: str = "") -> None:
+    """Replace the folder at ``path`` by the catalog. By default, null and empty values are both left empty."""
     writer = catalog.select(*RAW_CATALOG_COLUMNS).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    writer.csv(path, mode="overwrite", emptyValue="", nullValue=null_value, **_DIALECT)
 
 
-def read_catalog_tsv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+def read_catalog_tsv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Read a published catalog, one file or a folder of them, and fail on a foreign header.
 
-    Pass `LEGACY_NULL` as ``null_value`` for a catalog that spells out its missing values.
+    An empty field is null, and so is ``null_value``, such as `LEGACY_NULL`. The session's setting
+    `NULL_VALUE_SETTING` gives its default.
     """
-    return spark.read.csv(
+    null_value = spark.conf.get(NULL_VALUE_SETTING, "") if null_value is None else null_value
+    catalog = spark.read.csv(
         path,
         RAW_CATALOG,
         multiLine=True,
@@ -47,6 +50,7 @@ def read_catalog_tsv(spark: SparkSession, path: str, null_value: str = "") -> Da
         nullValue=null_value,
         **_DIALECT,
     )
+    return catalog.replace("", None) if null_value else catalog
 
 
 def parse_catalog_batches(batches: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfgrade.scaling.addresses import ADDRESS_FIELD, with_addresses
+from shelfgrade.scaling.joins import filter_rows
 from shelfgrade.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -50,9 +53,16 @@ class VersionedTable:
         folders = self._folders()
         return self._read([folders[max(folders)]] if folders else [])
 
-    def increments(self, after: int = -1) -> DataFrame:
+    def version(self, number: int) -> DataFrame:
+        """The rows of one complete version."""
+        return self._read([self._folders()[number]])
+
+    def increments(self, after: int = -1, addressed: bool = False) -> DataFrame:
         """The rows of all versions together, or of those numbered above ``after``."""
-        return self._read([path for number, path in self._folders().items() if number > after])
+        folders = [path for number, path in self._folders().items() if number > after]
+        if addressed and not folders:
+            return storage.empty_table(self._spark, f"{self._schema}, {ADDRESS_FIELD}")
+        return with_addresses(self._read(folders)) if addressed else self._read(folders)
 
     def _folders(self) -> dict[int, str]:
         markers = storage.matching_paths(self._spark, f"{self._root}/v*/{_MARKER}")
@@ -63,3 +73,10 @@ class VersionedTable:
         if not folders:
             return storage.empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
+
+
+def current_rows(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Drop, where they lie, the rows whose key has a later ``revision`` among ``changes``."""
+    newest = changes.groupBy(F.col(key).alias("_changed")).agg(F.max("revision").alias("_since"))
+    outdated = (F.col(key) == F.col("_changed")) & (F.coalesce("revision", F.lit(-1)) < F.col("_since"))
+    return filter_rows(rows, newest, outdated, "left_anti")

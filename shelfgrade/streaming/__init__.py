@@ -1,6 +1,7 @@
 """Incremental jobs on Structured Streaming.
 
 Each follows the folder of an input table, works through the files that are new since its last run,
-and stops. Checkpoint and results lie below one ``output_root``; calling a job again with that root
-resumes it. Arrivals may be weeks late, so no job has a watermark and none drops a row.
+and stops. Its checkpoint and its tables lie in a folder of its own below ``output_root/streams``, so all
+jobs can share one root, and calling a job again with that root resumes it. Arrivals may be weeks late, so
+no job has a watermark and none drops a row.
 """

@@ -11,8 +11,8 @@ from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.sources import tsv
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.streaming.runner import MergedTable, run_available
-from shelfgrade.workspace import materialize, scratch_folder
+from shelfgrade.streaming.runner import MergedTable, run_available, stream_folder
+from shelfgrade.workspace import materialize
 
 # An event is an arrival, with an ``arrival_id``, or a catalog record, with the columns after it.
 _EVENTS = (
@@ -36,12 +36,12 @@ def stream_match_catalog(
     again the arrivals that it can affect, and upserts them into ``matches``, matched or not.
     """
     archive = Archive(spark, input_root)
-    output_root = output_root or scratch_folder(spark, "matches")
-    events = VersionedTable(spark, f"{output_root}/events", _EVENTS)
-    quarantine = VersionedTable(spark, f"{output_root}/invalid_records", _INVALID_RECORDS)
+    folder = stream_folder(spark, output_root, "catalog_matches")
+    events = VersionedTable(spark, f"{folder}/events", _EVENTS)
+    quarantine = VersionedTable(spark, f"{folder}/invalid_records", _INVALID_RECORDS)
     matches = MergedTable(
         spark,
-        f"{output_root}/matches",
+        f"{folder}/matches",
         _MATCHES,
         resolve=lambda rows: last_per_key(rows, ["arrival_id"], ["batch"]),
     )
@@ -55,7 +55,7 @@ def stream_match_catalog(
     puts = archive.stream("text_arrivals").where(is_put()).select("location", "received_at", "arrival_id")
     records = tsv.parse_catalog_batches(archive.stream("catalog_batches"))
     both = puts.unionByName(records.withColumnRenamed("_url", "location"), allowMissingColumns=True)
-    run_available(both, output_root, handle)
+    run_available(both, folder, handle, matches)
     return matches.merge().drop("batch")
 
 

@@ -9,8 +9,7 @@ from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.bundles import expand_archives
 from shelfgrade.sources.storage import spread
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.streaming.runner import MergedTable, run_available
-from shelfgrade.workspace import scratch_folder
+from shelfgrade.streaming.runner import MergedTable, run_available, stream_folder
 
 _RECORDS = (
     "id bigint, fetched_at timestamp, archive_path string, member_no bigint, status string, "
@@ -26,19 +25,19 @@ def stream_metadata_records(
 
     Bundles that cannot be read are listed in ``unreadable_bundles``.
     """
-    output_root = output_root or scratch_folder(spark, "book-records")
+    folder = stream_folder(spark, output_root, "metadata_records")
     table = MergedTable(
         spark,
-        f"{output_root}/book_records",
+        f"{folder}/book_records",
         _RECORDS,
         resolve=lambda rows: last_per_key(rows, ["id"], metadata.BUNDLE_ORDER),
     )
-    quarantine = VersionedTable(spark, f"{output_root}/unreadable_bundles", _UNREADABLE)
+    quarantine = VersionedTable(spark, f"{folder}/unreadable_bundles", _UNREADABLE)
 
     def handle(bundles: DataFrame, batch: int) -> None:
         members, unreadable = expand_archives(spread(bundles))
         quarantine.write(unreadable, batch)
         table.upsert(metadata.book_records(metadata.latest_files(members), site=site), batch)
 
-    run_available(Archive(spark, input_root).stream("feed_archives"), output_root, handle)
+    run_available(Archive(spark, input_root).stream("feed_archives"), folder, handle, table)
     return table.merge().select("id", "archive_path", "status", *RECORD_FIELDS)

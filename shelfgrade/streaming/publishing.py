@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.paths import store_key
 from shelfgrade.operators.changes import is_put
-from shelfgrade.scaling.joins import skip_unwanted
+from shelfgrade.scaling.addresses import select_addressed
+from shelfgrade.scaling.joins import filter_rows, skip_unwanted
 from shelfgrade.scaling.picking import first_per_key
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.store import TextStore
-from shelfgrade.streaming.runner import run_available
+from shelfgrade.sources.versioned import VersionedTable
+from shelfgrade.streaming.runner import run_available, stream_folder
 from shelfgrade.workspace import materialize, scratch_folder
 
 _DELIVERY_ORDER = ("uploaded_at", "arrival_id")
@@ -23,11 +25,13 @@ def stream_publish_texts(
     archive = Archive(spark, input_root)
     store_root = store_root or scratch_folder(spark, "store")
     store = archive.store(store_root)
-    run_available(
-        archive.stream("text_arrivals"),
-        store_root,
-        lambda arrivals, _: publish_arrivals(arrivals, store),
-    )
+    folder = stream_folder(spark, store_root, "published_texts")
+    log = VersionedTable(spark, f"{folder}/keys", "object_key string, arrival_id bigint")
+
+    def handle(arrivals: DataFrame, batch: int) -> None:
+        log.write(publish_arrivals(arrivals, store), batch)
+
+    run_available(archive.stream("text_arrivals", addressed=True), folder, handle, log)
     streamed = store.read().where(F.isnotnull("arrival_id"))
     return streamed.select(
         "object_key",
@@ -37,24 +41,27 @@ def stream_publish_texts(
     )
 
 
-def publish_arrivals(arrivals: DataFrame, store: TextStore) -> None:
-    """Store the first text that was received for each new key.
+def publish_arrivals(arrivals: DataFrame, store: TextStore) -> DataFrame:
+    """Store the first text that was received for each new key, and return those keys and arrivals.
 
     The store itself tells what is done, so a replayed batch writes nothing. If files are read out of
-    order, a text that was received earlier takes the place of one that this job stored.
+    order, a text that was received earlier takes the place of one that this job stored. The choice is
+    made on keys, and only texts that were delivered more than once are shuffled, to drop the repeats.
     """
-    puts = arrivals.where(is_put()).select(
-        store_key("location").alias("object_key"),
-        F.col("received_at").alias("uploaded_at"),
-        "arrival_id",
-        "text",
-    )
-    firsts = materialize(first_per_key(puts.dropna(), ["object_key"], _DELIVERY_ORDER))
+    key, time = store_key("location").alias("object_key"), F.col("received_at").alias("uploaded_at")
+    puts = select_addressed(arrivals.where(is_put()), key, time, "arrival_id", "text").dropna()
+    deliveries = puts.groupBy("object_key", *_DELIVERY_ORDER).count()
+    firsts = materialize(first_per_key(deliveries, ["object_key"], _DELIVERY_ORDER))
     delivery = F.struct(*_DELIVERY_ORDER)
     held = skip_unwanted(store.read(), firsts, "object_key").select("object_key", delivery.alias("held"))
     is_new = F.isnull("held")
     came_earlier = F.isnotnull("held.arrival_id") & (delivery < F.col("held"))
     wanted = materialize(firsts.join(held, "object_key", "left").where(is_new | came_earlier))
-    for write, texts in ((store.add, wanted.where(is_new)), (store.replace, wanted.where(~is_new))):
-        if not texts.isEmpty():
-            write(texts)
+    for write, chosen in ((store.add, wanted.where(is_new)), (store.replace, wanted.where(~is_new))):
+        if not chosen.isEmpty():
+            single, repeated = (
+                filter_rows(puts, chosen.where(how_often).select("arrival_id"), "arrival_id")
+                for how_often in (F.col("count") == 1, F.col("count") > 1)
+            )
+            write(single.unionByName(repeated.dropDuplicates(["arrival_id"])))
+    return wanted.select("object_key", "arrival_id")

@@ -5,23 +5,39 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgrade.sources import storage
 from shelfgrade.sources.versioned import VersionedTable
+from shelfgrade.workspace import scratch_folder
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def stream_folder(spark: SparkSession, root: str | None, name: str) -> str:
+    """Where the stream of that name keeps its checkpoint and its tables."""
+    return f"{root or scratch_folder(spark, 'results')}/streams/{name}"
+
+
 def run_available(
-    stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    table: "VersionedTable | MergedTable",
+    mode: str = "append",
 ) -> None:
     """Pass all unseen data to ``handle`` in numbered batches, then stop.
 
-    A batch that was interrupted comes again with the same number and the same rows.
+    A batch that was interrupted comes again with the same number and the same rows. ``handle`` must
+    write each batch to ``table``. If that or the checkpoint has been lost, going on would silently
+    drop rows, so it is an error.
     """
+    begun, done = (_last_batch(stream.sparkSession, f"{folder}/checkpoint/{log}") for log in ("offsets", "commits"))
+    if not done <= table.last_version() <= begun:
+        raise RuntimeError(f"The checkpoint and the table in {folder} disagree; restore it, or start a new root")
     query = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -62,6 +78,10 @@ class MergedTable:
         self._merged = VersionedTable(spark, f"{root}/merged", schema)
         self._resolve = resolve
 
+    def last_version(self) -> int:
+        """The number of the last batch that was recorded; -1 if there is none."""
+        return self._upserts.last_version()
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Record the rows of a batch. Recording it again changes nothing."""
         self._upserts.write(self._resolve(rows), batch)
@@ -77,3 +97,7 @@ class MergedTable:
         if batch > self._merged.last_version():
             self._merged.write(self._resolve(self.candidates()), batch)
         return self._merged.latest()
+
+
+def _last_batch(spark: SparkSession, log: str) -> int:
+    return max((int(path.rpartition("/")[2]) for path in storage.matching_paths(spark, f"{log}/[0-9]*")), default=-1)

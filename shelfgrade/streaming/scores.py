@@ -1,20 +1,23 @@
 """Keeping score tables up to date as texts arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.paths import copy_preference
-from shelfgrade.functions.scores import SCORE_COLUMNS
 from shelfgrade.operators.changes import failed_arrivals, is_change, latest_changes
 from shelfgrade.operators.scoring import score_books, score_texts
 from shelfgrade.plans.corpus import Corpus
+from shelfgrade.plans.scoring import score_new_texts, write_results
+from shelfgrade.scaling.joins import filter_rows
 from shelfgrade.scaling.picking import first_per_key
-from shelfgrade.sources.results import READING_DIFFICULTY, score_rows
+from shelfgrade.sources.results import SCORE_ROWS, read_results, results_writer, score_rows, scored_books
 from shelfgrade.sources.schemas import SCORES, TABLES
 from shelfgrade.sources.storage import spread
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.streaming.runner import MergedTable, run_available
-from shelfgrade.workspace import scratch_folder
+from shelfgrade.streaming.runner import MergedTable, run_available, stream_folder
+from shelfgrade.workspace import materialize, scratch_folder
 
 _FILE_SCORES = f"location string, arrival_id bigint, modified timestamp, action string, {SCORES}"
 _FAILED_ARRIVALS = f"{TABLES['text_arrivals']}, reason string"
@@ -23,31 +26,40 @@ _FAILED_ARRIVALS = f"{TABLES['text_arrivals']}, reason string"
 def stream_refresh_scores(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
-    """Score the texts that have reached the store since the last run, and return all book scores."""
+    """Score the texts that have reached the store since the last run, and return all book scores.
+
+    A table of texts is followed file by file. The root of a store is followed by its committed
+    revisions instead, which also replace and remove texts.
+    """
     corpus = Corpus(spark, input_root)
-    output_root = output_root or scratch_folder(spark, "book-scores")
-    return refresh_scores(corpus.stream("book_texts"), corpus, output_root)
+    output_root = output_root or scratch_folder(spark, "results")
+    if not corpus.is_store():
+        return refresh_scores(corpus.stream("book_texts", addressed=True), corpus, output_root)
+    texts, folder = corpus.read("book_texts", addressed=True), stream_folder(spark, output_root, "book_scores")
+    score = partial(score_new_texts, texts, corpus.syllables, f"{folder}/scored_texts")
+    return write_results(corpus.read("raw_catalog"), texts, score, output_root, "score stream")
 
 
 def refresh_scores(texts: DataFrame, corpus: Corpus, output_root: str) -> DataFrame:
-    """Keep ``reading_difficulty`` in step with a stream of stored texts.
+    """Keep the result tables in step with a stream of stored texts, in the layout of a scoring run.
 
     A preferred copy that comes later replaces a book's score. Each text is looked up in the
     corpus's catalog once, when it arrives, so the catalog must be published first.
     """
-    table = MergedTable(
-        corpus.spark,
-        f"{output_root}/reading_difficulty",
-        READING_DIFFICULTY,
-        resolve=lambda rows: first_per_key(rows, ["id"], [copy_preference("location")]),
-    )
+    spark, folder = corpus.spark, stream_folder(corpus.spark, output_root, "book_scores")
+    preferred = partial(first_per_key, keys=["id"], order=[copy_preference("location")])
+    table = MergedTable(spark, f"{folder}/scores", SCORE_ROWS, resolve=preferred)
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        books = score_books(corpus.copies(), spread(arrived), corpus.syllables)
-        table.upsert(score_rows(books), batch)
+        copies = filter_rows(corpus.copies(), materialize(arrived.select("object_key")), "object_key")
+        table.upsert(score_rows(score_books(materialize(copies), spread(arrived), corpus.syllables)), batch)
 
-    run_available(texts, output_root, handle)
-    return table.merge().select("id", *SCORE_COLUMNS)
+    run_available(texts, folder, handle, table)
+    books, writer = scored_books(table.merge()), f"score stream to batch {table.last_version()}"
+    if results_writer(spark, output_root) != writer:
+        stored = corpus.read("book_texts", required=False)
+        write_results(corpus.read("raw_catalog"), stored, lambda _: books, output_root, writer)
+    return read_results(spark, output_root).scores
 
 
 def stream_latest_scores(
@@ -59,13 +71,13 @@ def stream_latest_scores(
     Arrivals that cannot be applied go to ``failed_arrivals``.
     """
     corpus = Corpus(spark, input_root)
-    output_root = output_root or scratch_folder(spark, "file-scores")
-    table = MergedTable(spark, f"{output_root}/file_scores", _FILE_SCORES, resolve=latest_changes)
-    quarantine = VersionedTable(spark, f"{output_root}/failed_arrivals", _FAILED_ARRIVALS)
+    folder = stream_folder(spark, output_root, "latest_scores")
+    table = MergedTable(spark, f"{folder}/file_scores", _FILE_SCORES, resolve=latest_changes)
+    quarantine = VersionedTable(spark, f"{folder}/failed_arrivals", _FAILED_ARRIVALS)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
         quarantine.write(failed_arrivals(arrivals), batch)
         table.upsert(score_texts(spread(arrivals).where(is_change()), corpus.syllables), batch)
 
-    run_available(corpus.stream("text_arrivals"), output_root, handle)
+    run_available(corpus.stream("text_arrivals"), folder, handle, table)
     return table.merge().where(F.col("action") == "put").drop("action")

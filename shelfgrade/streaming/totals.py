@@ -12,8 +12,8 @@ from shelfgrade.scaling.joins import broadcast_if_small, skip_unwanted
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.storage import conform
 from shelfgrade.sources.versioned import VersionedTable
-from shelfgrade.streaming.runner import MergedTable, run_available, state_on_disk
-from shelfgrade.workspace import materialize, scratch_folder
+from shelfgrade.streaming.runner import MergedTable, run_available, state_on_disk, stream_folder
+from shelfgrade.workspace import materialize
 
 LATE_AFTER_HOURS = 24
 
@@ -31,8 +31,8 @@ def stream_weekly_intake(
     spark: SparkSession, input_root: str, output_root: str | None = None
 ) -> DataFrame:
     """Count the text changes of each week in ``weekly_intake``; late ones correct their own week."""
-    output_root = output_root or scratch_folder(spark, "weekly-intake")
-    table = VersionedTable(spark, f"{output_root}/weekly_intake", _WEEKS)
+    folder = stream_folder(spark, output_root, "weekly_intake")
+    table = VersionedTable(spark, f"{folder}/weeks", _WEEKS)
     weeks = weekly_intake(Archive(spark, input_root).stream("text_arrivals"))
 
     def handle(counts: DataFrame, batch: int) -> None:
@@ -40,7 +40,7 @@ def stream_weekly_intake(
         table.write(materialize(counts), batch)
 
     with state_on_disk(spark):
-        run_available(weeks, output_root, handle, mode="complete")
+        run_available(weeks, folder, handle, table, mode="complete")
     return table.latest()
 
 
@@ -79,9 +79,9 @@ def stream_language_totals(
     before, and adds what they hold now.
     """
     archive = Archive(spark, input_root)
-    output_root = output_root or scratch_folder(spark, "language-totals")
-    files = MergedTable(spark, f"{output_root}/file_counts", _FILES, resolve=latest_changes)
-    totals = VersionedTable(spark, f"{output_root}/language_totals", _LANGUAGES)
+    folder = stream_folder(spark, output_root, "language_totals")
+    files = MergedTable(spark, f"{folder}/file_counts", _FILES, resolve=latest_changes)
+    totals = VersionedTable(spark, f"{folder}/totals", _LANGUAGES)
     catalog = archive.read("raw_catalog").withColumnRenamed("_url", "location")
 
     def handle(counted: DataFrame, batch: int) -> None:
@@ -95,7 +95,7 @@ def stream_language_totals(
         files.upsert(after, batch)
 
     counted = count_sentences_and_words(archive.stream("text_arrivals").where(is_change()))
-    run_available(counted, output_root, handle)
+    run_available(counted, folder, handle, files)
     files.merge()
     return totals.latest()
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from shelfgrade.session import build_session
 from tests.support import odd_archive
-from tests.support.tables import LARGE_SCALE, settings, write_archive
+from tests.support.tables import LARGE_SCALE, SCALES, settings, write_archive
 
 
 def pytest_addoption(parser):
@@ -16,15 +16,15 @@ def pytest_addoption(parser):
         action="append",
         default=[],
         help="check the jobs on this folder of TEST_DATA_DIR, or on 'handmade' or 'empty', "
-        "with the plans for both small and large data",
+        "with the plans for data of every size",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "archive" in metafunc.fixturenames:
         chosen = metafunc.config.getoption("archive", [])
-        cases = [(name, scale) for name in chosen for scale in ("small", "large")]
-        cases = cases or [("sf0.001", "small"), ("handmade", "large")]
+        cases = [(name, scale) for name in chosen for scale in SCALES]
+        cases = cases or [("sf0.001", "small"), ("handmade", "small"), ("handmade", "large")]
         metafunc.parametrize("archive", cases, indirect=True, ids="-".join)
 
 
@@ -36,12 +36,17 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.log.level": "ERROR",
+            # With tables this small, most of the time goes into compiling code.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         }
     )
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,11 +68,9 @@ def large_scale(spark) -> Iterator[None]:
 
 
 @pytest.fixture
-def archive(request) -> str:
+def archive(request, spark) -> Iterator[str]:
     """The root of an archive to check a job on."""
     name, scale = request.param
-    if scale == "large":
-        request.getfixturevalue("large_scale")
-    if name in ("handmade", "empty"):
-        return request.getfixturevalue(name)
-    return str(request.getfixturevalue("data_root") / name)
+    with settings(spark, SCALES[scale]):
+        is_built = name in ("handmade", "empty")
+        yield request.getfixturevalue(name) if is_built else str(request.getfixturevalue("data_root") / name)

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import itertools
 import re
 import tarfile
 import zipfile
@@ -122,6 +123,37 @@ def ebooks(xml: str | None) -> list[dict] | None:
     ]
 
 
+def statements(xml: str | None) -> set[tuple]:
+    """The statements of an RDF/XML document; none unless it is well-formed."""
+    found, unnamed = set(), itertools.count(1)
+
+    def elements(node):
+        return [child for child in node.childNodes if child.nodeType == child.ELEMENT_NODE]
+
+    def name(node, address: str) -> str | None:
+        if node.hasAttribute(address):
+            return node.getAttribute(address)
+        return f"_:{node.getAttribute('rdf:nodeID')}" if node.hasAttribute("rdf:nodeID") else None
+
+    def describe(node) -> str:
+        subject = name(node, "rdf:about")
+        subject = f"_:#{next(unnamed)}" if subject is None else subject
+        if node.tagName != "rdf:Description":
+            found.add((subject, "rdf:type", node.tagName, False, None))
+        for one in elements(node):
+            objects = {name(one, "rdf:resource"), *map(describe, elements(one))} - {None}
+            found.update((subject, one.tagName, value, False, None) for value in objects)
+            if not objects:
+                text = "".join(part.data for part in one.childNodes if isinstance(part, minidom.Text))
+                found.add((subject, one.tagName, text, True, one.getAttribute("rdf:datatype") or None))
+        return subject
+
+    if ebooks(xml) is not None:
+        for top in elements(minidom.parseString(xml).documentElement):
+            describe(top)
+    return found
+
+
 def weblink(book: dict) -> str | None:
     return first(link for link in book["formats"] if SITE in link and ".txt" in link)
 
@@ -209,3 +241,17 @@ def catalog_row(file: dict) -> tuple:
 def preferred_copies(files: list[dict]) -> list[dict]:
     worst_first = sorted(files, key=lambda file: file["preference"], reverse=True)
     return list({file["id"]: file for file in worst_first}.values())
+
+
+def live_store(root: str) -> dict[str, tuple[str, str | None]]:
+    """By key: the origin and the text, once new files are published and changed ones replaced."""
+    files = {
+        f"corpus/{path[2:]}": (modified, content.decode(errors="replace"))
+        for path, _, _, modified, content in table_rows(root, "mirror_files")
+        if path.startswith("./") and content is not None
+    }
+    texts = {file["key"]: ("uploaded", files[file["key"]][1]) for file in accepted(root) if file["key"] in files}
+    for key, _, uploaded_at, text in table_rows(root, "book_texts"):
+        modified, newer = files.get(key, (uploaded_at, text))
+        texts[key] = ("replaced", newer) if modified > uploaded_at and newer != text else ("stored", text)
+    return texts

@@ -13,9 +13,9 @@ def stop_at_marker(part: str, written: bool = False) -> Iterator[None]:
     """Expect the job in the block to stop around the first marker file whose path holds ``part``."""
     write_marker = storage.write_marker
 
-    def write_or_stop(spark, location: str) -> None:
+    def write_or_stop(spark, location: str, note: str = "") -> None:
         if written or part not in location:
-            write_marker(spark, location)
+            write_marker(spark, location, note)
         if part in location:
             raise RuntimeError("stopped on purpose")
 

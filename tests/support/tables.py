@@ -12,14 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgrade.scaling.sizes import MASK_LIMIT_SETTING
 from shelfgrade.sources.schemas import TABLES
 
-# Nothing is broadcast by size, and shuffles keep all their partitions however little they hold.
+# No key is broadcast, and shuffles keep all their partitions however little they hold.
 LARGE_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Not even a row mask is sent.
+HUGE_SCALE = {**LARGE_SCALE, MASK_LIMIT_SETTING: "0"}
+SCALES = {"small": {}, "large": LARGE_SCALE, "huge": HUGE_SCALE}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

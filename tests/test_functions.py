@@ -1,6 +1,7 @@
 """Column functions, on cases worked out by hand and on generated texts."""
 
 from collections import Counter
+from itertools import groupby
 from datetime import date
 
 import pyarrow as pa
@@ -179,10 +180,11 @@ def test_a_body_can_be_tallied_in_one_expression(spark):
 
 
 @few_examples
-@given(st.lists(st.text("abAB1-'.  \n\x00\u00a0\u0301é河𝔄İΣ", max_size=30), min_size=50, max_size=80))
+@given(st.lists(st.text("abAB1-'.  \n\x00\u00a0\u0301é河𝔄İΣ\u2c5f", max_size=30), min_size=50, max_size=80))
 def test_tallies_agree_with_counting_the_pieces(spark, texts):
-    columns = (tallies.tally_tokens("x"), tallies.tally_words("x"), text.letter_runs("x"))
-    for value, (tokens, words, runs) in evaluate(spark, texts, *columns).items():
+    columns = (tallies.tally_tokens("x"), tallies.tally_words("x"))
+    for value, (tokens, words) in evaluate(spark, texts, *columns).items():
         pieces = value.split(" ")
         assert sorted(tokens) == sorted((one, pieces.count(one), pieces.index(one) + 1) for one in {*pieces})
+        runs = ["".join(run) for is_word, run in groupby(value, str.isalpha) if is_word]
         assert words == sorted(Counter(map(str.lower, runs)).items())

@@ -35,6 +35,12 @@ def test_parse_rdf_books(spark, archive):
     assert_same_rows(metadata.parse_rdf_books(spark, archive), expected)
 
 
+def test_metadata_triples(spark, archive):
+    tree = model.metadata_tree(archive)
+    expected = [(path, *statement) for path, xml in tree.items() for statement in model.statements(xml)]
+    assert_same_rows(metadata.metadata_triples(spark, archive), expected)
+
+
 def test_book_records(spark, archive):
     records = model.records(model.metadata_tree(archive))
     expected = [(number, record["status"], *record["fields"]) for number, record in records.items()]
@@ -263,3 +269,20 @@ def test_weekly_refresh(spark, archive):
     chosen = model.preferred_copies(english)
     expected = [(str(file["id"]), *scorer.score(texts[file["key"]])) for file in chosen]
     assert_same_rows(weekly.weekly_refresh(spark, archive), expected)
+
+
+def test_score_live_store(spark, archive):
+    texts, scorer = model.live_store(archive), model.Scorer.of(archive)
+    catalog = table_rows(archive, "raw_catalog") + [*map(model.catalog_row, model.accepted(archive))]
+    copies = [
+        {"id": number, "key": f"corpus/{location[2:]}", "preference": ("/old/" in location, location)}
+        for *_, code, _, number, location in catalog
+        if code == "en" and number is not None and (location or "").startswith("./")
+    ]
+    expected = []
+    for copy in model.preferred_copies([one for one in copies if texts.get(one["key"], [None])[-1] is not None]):
+        origin, text = texts[copy["key"]]
+        after_start = re.split(r"\n\*\*\* *START OF.*", f"\n{text}", maxsplit=1)[-1]
+        body = re.split(r"\n\*\*\* *END OF", after_start)[0].strip(" \t\n\x0b\f\r")
+        expected.append((str(copy["id"]), copy["key"], origin, *scorer.score(text), scorer.score(body)[3]))
+    assert_same_rows(scoring.score_live_store(spark, archive), expected)

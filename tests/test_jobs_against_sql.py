@@ -41,6 +41,7 @@ STATEMENTS = {
     catalog.upsert_catalog: catalog_sql.UPSERT_CATALOG,
     catalog.catalog_history: catalog_sql.CATALOG_HISTORY,
     catalog.resolve_authors: catalog_sql.RESOLVE_AUTHORS,
+    store.prune_store: store_sql.PRUNE_STORE,
     store.compact_store: store_sql.COMPACT_STORE,
     store.pack_texts_by_language: store_sql.PACK_TEXTS_BY_LANGUAGE,
     store.catalog_text_audit: store_sql.CATALOG_TEXT_AUDIT,

@@ -201,30 +201,51 @@ def test_suggestions_are_other_books_within_one_grade(spark, archive):
         assert len({book, *(row.similar_book_id for row in rows)}) == len(rows) + 1
 
 
+KEYWORDS = "book_id bigint, grade_level double, keyword string, weight double"
+
+
+def nearest_of_all_pairs(keywords, places: int) -> list[tuple]:
+    vectors = defaultdict(dict)
+    for book, grade, word, weight in keywords:
+        vectors[book, grade][word] = weight
+    rows = []
+    for (book, grade), own in vectors.items():
+        others = [
+            (-round(sum(own[word] * theirs[word] for word in own.keys() & theirs.keys()), 9), other)
+            for (other, their_grade), theirs in vectors.items()
+            if other != book and abs(grade - their_grade) <= 1 and own.keys() & theirs.keys()
+        ]
+        rows += [(book, place, other, -loss) for place, (loss, other) in enumerate(sorted(others)[:places], 1)]
+    return rows
+
+
 def test_best_partners_are_those_of_comparing_all_pairs(spark, large_scale):
     chance = np.random.default_rng(1)
     grade = chance.uniform(-1, 4, 120).tolist()
     keywords = [
         (book, grade[book], word, float(chance.integers(1, 6)))
         for book in range(120)
-        for word in {"everywhere", *map(str, chance.integers(0, 30, 3))}
-    ]
-    best = defaultdict(dict)
-    for book, own, word, weight in keywords:
-        for other, theirs, their_word, offered in keywords:
-            if word == their_word and book != other and abs(math.floor(4 * own) - math.floor(4 * theirs)) < 4:
-                best[book][other] = max(weight * offered, best[book].get(other, 0))
-    expected = [
-        (book, place, other, others[other])
-        for book, others in best.items()
-        for place, other in enumerate(sorted(others, key=lambda other: (-others[other], other))[:4], 1)
+        for word in sorted({"everywhere", *map(str, chance.integers(0, 30, 3))})
     ]
-    schema = "book_id bigint, grade_level double, keyword string, weight double"
-    frame = spark.createDataFrame(keywords, schema)
-    found = topics.best_partners(frame, places=4)
+    found = topics.best_partners(spark.createDataFrame(keywords, KEYWORDS), places=4)
+    expected = nearest_of_all_pairs(keywords, 4)
     assert_same_rows(found.select("book_id", "place", "similar_book_id", "similarity"), expected)
 
 
+def test_partners_reach_exactly_one_grade(spark):
+    grades = enumerate([5.2, 6.0, 7.0, 8.01])
+    keywords = spark.createDataFrame([(*book, "whale", 1.0) for book in grades], KEYWORDS)
+    pairs = topics.best_partners(keywords, places=5).select("book_id", "similar_book_id")
+    assert_same_rows(pairs, [(0, 1), (1, 0), (1, 2), (2, 1)])
+
+
+def test_the_search_finds_nearly_all_true_neighbours_of_whole_books(corpus):
+    keywords = materialize(topics.book_keywords(materialize(corpus.scored(topics.describe_texts))))
+    expected = {(book, other) for book, _, other, _ in nearest_of_all_pairs(keywords.collect(), 5)}
+    found = {(row.book_id, row.similar_book_id) for row in topics.best_partners(keywords, 5).collect()}
+    assert len(found & expected) > 0.99 * len(expected)
+
+
 def test_suggestions_share_the_planted_topic(spark):
     chance = np.random.default_rng(2)
     pool = ["".join(chance.choice(list("bcdfghklmn"), 6)) for _ in range(660)]
@@ -236,7 +257,7 @@ def test_suggestions_share_the_planted_topic(spark):
     books = [(book, text(book % 6)) for book in range(90)]
     books += [(90, books[0][1]), (91, ""), (92, "1 2 3")]
     texts = spark.createDataFrame(books, "book_id bigint, text string")
-    rows = sorted(topics.similar_books(texts, VowelGroups()).collect())
+    rows = sorted(topics.similar_books(topics.describe_texts(texts, VowelGroups())).collect())
     assert len(rows) == 91 * 5
     assert np.mean([row.book_id % 6 == row.similar_book_id % 6 for row in rows]) > 0.95
     assert [row[1:] for row in rows if row.book_id == 90] == [row[1:] for row in rows if row.book_id == 0]

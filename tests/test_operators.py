@@ -7,16 +7,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfgrade.operators.copies import catalog_copies, measure_books, select_texts
+from shelfgrade.operators.catalog import limit_catalog
+from shelfgrade.operators.copies import catalog_copies, chosen_texts, measure_books, select_texts
 from shelfgrade.operators.mirror import transfer_batches
 from shelfgrade.operators.recommendations import reading_ladders
 from shelfgrade.operators.syllables import Hyphenator
 from shelfgrade.operators.vocabulary import word_list
-from shelfgrade.scaling import bloom, joins, windows
+from shelfgrade.scaling import addresses, joins, sizes, windows
 from shelfgrade.scaling.components import linked_groups
+from shelfgrade.scaling.picking import long_top_per_key, top_per_key
 from shelfgrade.sources.archive import Archive
+from shelfgrade.sources.schemas import RAW_CATALOG, TABLES
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, settings
+from tests.support.tables import SCALES, assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -62,38 +65,53 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, skewed,
     table = spark.createDataFrame(rows, "key string, x int")
     salted = joins.salted_join(skewed, table, ["key"], salt_by="n", how=how)
     assert_same_rows(salted, skewed.join(table, "key", how))
-    sizes = Counter(salted.select(F.spark_partition_id()).collect())
-    assert max(sizes.values()) < 0.3 * sizes.total()
+    by_task = Counter(salted.select(F.spark_partition_id()).collect())
+    assert max(by_task.values()) < 0.3 * by_task.total()
 
 
 def test_broadcast_is_decided_by_measured_bytes(spark):
-    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):
-        assert joins.fits_broadcast(spark.range(0)) and joins.fits_broadcast(spark.range(10))
-        assert not joins.fits_broadcast(spark.range(100))
-        assert not joins.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 2000).alias("text")))
-
-
-@pytest.mark.parametrize(("max_bytes", "most_others"), [(50_000, 0.01), (2_000, 0.2), (600, 0.6), (200, 1)])
-def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, max_bytes, most_others):
-    rows = spark.range(20_000).withColumn("key", F.format_string("books/%d.txt", "id"))
-    matches = bloom.probable_matches(rows, rows.where("id < 2000"), "key", max_bytes)
-    kept = {row.id for row in matches.collect()}
-    assert kept >= set(range(2000)) and len(kept) - 2000 <= most_others * 18_000
-
-
-def test_a_catalog_too_large_to_broadcast_still_spares_the_other_copies(spark, handmade):
+    with settings(spark, {sizes.BROADCAST_LIMIT_SETTING: "1000"}):
+        assert sizes.fits_broadcast(spark.range(0)) and sizes.fits_broadcast(spark.range(10))
+        assert not sizes.fits_broadcast(spark.range(100))
+        assert not sizes.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 2000).alias("text")))
+
+
+@pytest.mark.parametrize("mask_bytes", [10**6, 20_000, 0], ids=["with values", "mask alone", "no mask"])
+def test_rows_picked_by_address_are_those_of_a_plain_join(spark, tmp_path, large_scale, mask_bytes):
+    spark.range(20_000).withColumn("key", F.format_string("books/%d.txt", "id")).write.parquet(f"{tmp_path}/rows")
+    rows = addresses.with_addresses(spark.read.parquet(f"{tmp_path}/rows"))
+    numbers = spark.range(0, 25_000, 7).union(spark.range(60, 70))
+    wanted = numbers.select(F.format_string("books/%d.txt", "id").alias("key"), F.nullif("id", F.lit(7)).alias("n"))
+    with settings(spark, {sizes.MASK_LIMIT_SETTING: str(mask_bytes)}):
+        assert_same_rows(joins.fetch(rows, wanted, "key").select("id", "n"), rows.join(wanted, "key")["id", "n"])
+        for how in ("left_semi", "left_anti"):
+            picked = joins.filter_rows(rows, wanted, "key", how)
+            assert_same_rows(picked.select("id"), rows.join(wanted, "key", how).select("id"))
+
+
+@pytest.mark.parametrize("scale", ["large", "huge"])
+def test_a_catalog_too_large_to_broadcast_still_spares_the_other_copies(spark, handmade, scale):
     inputs = Archive(spark, handmade)
-    copies, texts = catalog_copies(inputs.read("raw_catalog")), inputs.read("book_texts")
-    expected, seen = select_texts(copies, texts).select("book_id", "location", "text"), []
+    copies, texts = catalog_copies(inputs.read("raw_catalog")), inputs.read("book_texts", addressed=True)
+    expected, seen = select_texts(copies, texts).select("book_id", "object_key", "text"), []
 
     def measure(offered):
         seen.extend(row.object_key for row in offered.collect())
         return offered
 
-    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):
+    with settings(spark, SCALES[scale]):
         assert_same_rows(measure_books(copies, texts, measure).select(*expected.columns), expected)
         assert_same_rows(select_texts(copies, texts).select(*expected.columns), expected)
-    assert len(seen) == expected.select("location").distinct().count() < texts.count() - 10
+        assert_same_rows(chosen_texts(copies, texts), expected.select("text"))
+    assert len(seen) == expected.select("object_key").distinct().count() < texts.count() - 10
+
+
+def test_long_lists_are_those_of_a_plain_sort(spark, large_scale):
+    rows = [(None, None, None, "en", None, None if n % 9 == 0 else n % 5000, str(n % 7)) for n in range(12_000)]
+    expected = sorted(rows, key=lambda row: (row[5] is None, row[5] or 0, row[6]))[:11_000]
+    assert_same_rows(limit_catalog(spark.createDataFrame(rows, RAW_CATALOG), 11_000), expected)
+    numbers = spark.range(5000).withColumn("key", F.col("id") % 2)
+    assert_same_rows(*(top(numbers, ["key"], ["id"], 1500) for top in (long_top_per_key, top_per_key)))
 
 
 def test_transfer_batches_run_over_by_less_than_their_last_file(spark, large_scale):
@@ -148,3 +166,17 @@ def test_both_ways_of_hyphenating_list_the_same_words(spark, handmade):
     patterns, exceptions, texts = map(inputs.read, ("hyphen_patterns", "hyphen_exceptions", "book_texts"))
     in_place, by_joins = (Hyphenator(patterns, exceptions, max_rows=rows) for rows in (10**6, 0))
     assert_same_rows(word_list(texts, in_place), word_list(texts, by_joins))
+
+
+def test_long_entries_and_recent_letters_change_neither_plan_nor_counts(spark, capsys):
+    patterns = [("ab" * 100, 3, 301), ("b", 1, 2), ("\u1c89", 1, 1), ("\u1c8a", 0, 2)]
+    exceptions, tokens = [("x" * 5000, 9)], ["AB" * 102, "x" * 5000, "aa\u1c89aaa", "abab"]
+    tables = [spark.createDataFrame(patterns, TABLES["hyphen_patterns"])]
+    tables.append(spark.createDataFrame(exceptions, TABLES["hyphen_exceptions"]))
+    words = spark.createDataFrame([(token,) for token in tokens], "word string")
+    in_place, by_joins = (Hyphenator(*tables, max_rows=rows).count(words, "word", "n") for rows in (100, 0))
+    expected = [(token, brute_force.Scorer(patterns, exceptions).pieces(token)) for token in tokens]
+    assert_same_rows(in_place, expected)
+    assert_same_rows(by_joins, expected)
+    in_place.explain()
+    assert "Exchange" not in capsys.readouterr().out

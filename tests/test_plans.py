@@ -12,17 +12,20 @@ from shelfgrade.operators.syllables import VowelGroups
 from shelfgrade.plans import (
     cataloguing,
     formulas,
+    learning,
     metadata,
     mirror,
     passages,
     recommendations,
     reports,
     scoring,
+    store,
     vocabulary,
 )
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.sources import folders, storage
 from shelfgrade.streaming.totals import stream_weekly_intake
+from tests.support.tables import SCALES, settings
 
 
 @pytest.fixture
@@ -58,7 +61,65 @@ def test_texts_are_read_once_hyphenated_once_and_never_shuffled(spark, handmade,
     assert "".join(nodes(result, "ArrowEvalPython")).count("count_pieces") == 1
     exchanges = nodes(result, "Exchange")
     assert exchanges and not any(re.search(r"\b(text|pieces|tokens)#", node) for node in exchanges)
-    assert not nodes(result, "BroadcastExchange")
+    assert all("_mask#" in node for node in nodes(result, "BroadcastExchange"))
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch, capsys):
+    """A function that runs a job and gives all nodes of its result, its checkpoints and its writes."""
+    monkeypatch.setattr(storage, "spread", lambda scan: scan)
+    kind = type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frame.explain("formatted") or checkpoint(frame))
+    monkeypatch.setattr(kind, "write", property(lambda frame: frame.explain("formatted") or write.fget(frame)))
+
+    def run(job, root: str, scale: str) -> list[str]:
+        with settings(spark, SCALES[scale]):
+            job(spark, root).explain("formatted")
+        return re.findall(r"(?m)^\(\d+\) (\w.*(?:\n.+)*)", capsys.readouterr().out)
+
+    return run
+
+
+def text_exchanges(nodes: list[str]) -> list[str]:
+    return [node for node in nodes if re.match(r"(?s)Exchange.*\b(text|lines?|parts|body|rdf_xml)#", node)]
+
+
+@pytest.mark.parametrize("scale", ["small", "large"])
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        (scoring.score_corpus, 1),
+        (vocabulary.word_frequencies, 2),
+        (vocabulary.hard_word_glossary, 1),
+        (vocabulary.pattern_usage, 4),
+        (vocabulary.propose_hyphen_exceptions, 2),
+        (formulas.find_abbreviations, 2),
+        (recommendations.similar_books_at_level, 1),
+        (learning.find_unmarked_licence, 4),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_chosen_texts_stay_where_they_lie(handmade, plans_run, job, most_scans, scale):
+    nodes = plans_run(job, handmade, scale)
+    scans = [node for node in nodes if node.startswith("Scan") and "text#" in node]
+    assert 1 <= sum("IsNull(text)" not in scan for scan in scans) <= most_scans
+    assert not text_exchanges(nodes)
+
+
+@pytest.mark.parametrize("scale", ["small", "large"])
+@pytest.mark.parametrize(
+    "job",
+    [store.publish_texts, store.compact_store, scoring.rescore_changed_books, metadata.unpack_metadata_feed],
+    ids=lambda job: job.__name__,
+)
+def test_copying_and_merging_shuffle_no_text(handmade, plans_run, job, scale):
+    assert not text_exchanges(plans_run(job, handmade, scale))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_packing_shuffles_the_texts_once(handmade, plans_run, scale):
+    assert len(text_exchanges(plans_run(store.pack_texts_by_language, handmade, scale))) == 1
 
 
 def test_scoring_a_table_of_texts_needs_no_shuffle(spark, handmade, nodes):
@@ -106,5 +167,5 @@ def test_top_lists_are_cut_before_the_shuffle(spark, handmade, nodes, job):
 def test_stream_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, handmade, tmp_path):
     before = spark.conf.getAll
     stream_weekly_intake(spark, handmade, str(tmp_path))
-    assert "RocksDB" in Path(tmp_path, "checkpoint/offsets/0").read_text()
+    assert "RocksDB" in Path(tmp_path, "streams/weekly_intake/checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == before

@@ -10,17 +10,19 @@ from shelfgrade.plans import (
     metadata,
     mirror,
     reports,
+    retention,
     scoring,
     store,
     weekly,
 )
+from shelfgrade.plans.corpus import SYLLABLES_SETTING
 from shelfgrade.sources import results, tsv
 from shelfgrade.sources.archive import Archive
 from shelfgrade.sources.versioned import VersionedTable
 from tests.support.builders import bundle, language, rdf, record_path, title, write_files
 from tests.support.faults import stop_at_marker
 from tests.support.odd_archive import TABLES
-from tests.support.tables import assert_same_rows, rows_of, run_sql, write_archive
+from tests.support.tables import assert_same_rows, rows_of, run_sql, settings, write_archive
 
 
 @pytest.fixture
@@ -96,7 +98,7 @@ def test_the_weekly_run_resumes_and_copies_nothing_twice(spark, handmade, tmp_pa
         return rows_of(weekly.weekly_refresh(spark, handmade, str(store_root), str(out)))
 
     def finished_files():
-        return {*(out / "metadata_tree").iterdir(), *(store_root / "catalog.tsv").iterdir()}
+        return {*(out / "metadata_tree").rglob("*"), *(store_root / "catalog.tsv").iterdir()}
 
     with stop_at_marker("runs/0/texts"):
         run()
@@ -136,7 +138,7 @@ def test_scoring_twice_gives_the_same_tables_and_reports_missing_texts(spark, ha
     scoring.score_corpus(spark, handmade, str(tmp_path))
     scoring.score_mini_catalog(spark, handmade, str(tmp_path))
     dimension, scores = results.read_results(spark, str(tmp_path))
-    assert_same_rows(scores.drop("location"), first)
+    assert_same_rows(scores, first)
     assert_same_rows(dimension, run_sql(handmade, catalog_sql.ENGLISH_CATALOG))
     missing = spark.read.parquet(str(tmp_path / "missing_texts")).select("book_id", "reason")
     expected = [("2", "null_text"), ("18", "not_stored"), ("19", "no_store_key"), ("26", "no_store_key")]
@@ -157,10 +159,81 @@ def test_reports_can_start_from_written_results(spark, handmade, tmp_path):
     assert_same_rows(reports.score_works(spark, str(tmp_path)), reports.score_works(spark, handmade))
 
 
-def test_an_archive_without_patterns_is_scored_by_vowel_groups(spark, tmp_path, caplog):
+def test_vowel_groups_stand_in_for_patterns_only_when_asked_for(spark, tmp_path):
     root = write_archive(tmp_path, raw_catalog=TABLES["raw_catalog"], book_texts=TABLES["book_texts"])
-    nations = scoring.score_corpus(spark, root).where("id = '-5'").first()
-    assert nations.syllables_count == 12 * 2 + 1 and "no hyphenation patterns" in caplog.text
+    with pytest.raises(FileNotFoundError, match="no hyphenation patterns"):
+        scoring.score_corpus(spark, root)
+    with settings(spark, {SYLLABLES_SETTING: "vowel_groups"}):
+        assert scoring.score_corpus(spark, root).where("id = '-5'").first().syllables_count == 12 * 2 + 1
+
+
+def test_results_of_a_stopped_run_are_refused_until_it_is_repeated(spark, handmade, tmp_path):
+    (tmp_path / "reading_difficulty" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        with pytest.raises(results.IncompleteResultsError):
+            reports.corpus_totals(spark, str(tmp_path))
+        books = scoring.score_corpus(spark, handmade, str(tmp_path)).count()
+        catalog.english_catalog(spark, handmade, str(tmp_path))
+        assert reports.corpus_totals(spark, str(tmp_path)).first().books == books
+        with stop_at_marker("_RESULTS"):
+            scoring.score_corpus(spark, handmade, str(tmp_path))
+
+
+def test_reporting_on_weekly_results_leaves_them_untouched(spark, handmade, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    scores = weekly.weekly_refresh(spark, handmade, output_root=str(tmp_path)).collect()
+    before, words = files(), [row.word_count for row in scores]
+    assert reports.book_report(spark, str(tmp_path)).count() == len(scores)
+    assert reports.book_report(spark, handmade, str(tmp_path)).count() == len(scores)
+    answer = reports.expose_results(spark, str(tmp_path), "SELECT sum(word_count) FROM reading_difficulty")
+    assert answer.first()[0] == sum(words)
+    columns = {row[:2]: row[2:] for row in reports.expose_results(spark, str(tmp_path)).collect()}
+    assert len(columns) == 11 and columns["reading_difficulty", "grade_level"][4] is None
+    counted = (len(words), 0, len(set(words)), min(words), max(words))
+    assert columns["reading_difficulty", "word_count"] == (3, "bigint", *counted)
+    assert columns["catalog", "language"][3:] == (0, 1, None, None)
+    assert files() == before
+
+
+def test_a_later_week_unpacks_and_parses_only_what_is_new(spark, folders, tmp_path, monkeypatch):
+    seen = {}
+
+    def watch(module, name: str, column: str) -> None:
+        function = getattr(module, name)
+
+        def note_and_call(rows, **options):
+            seen[column] = sorted(row[0] for row in rows.select(column).collect())
+            return function(rows, **options)
+
+        monkeypatch.setattr(module, name, note_and_call)
+
+    def run(files):
+        write_files(tmp_path / "in", files)
+        scores = weekly.weekly_refresh(spark, folders, output_root=str(tmp_path / "out"))
+        return sorted(row.id for row in scores.collect()), seen["archive_path"], seen["path"]
+
+    watch(metadata, "expand_archives", "archive_path")
+    watch(weekly, "book_records", "path")
+    assert run({}) == (["1", "2"], ["latest.zip"], [*map(record_path, (1, 2, 3))])
+    assert run({}) == (["1", "2"], [], [])
+    changes = {
+        "feeds/next.zip": bundle((record_path(2), rdf(2, title("Deux"), language("fr")))),
+        f"metadata/{record_path(3)}": rdf(3, title("Three"), language("en")),
+    }
+    assert run(changes) == (["1", "3"], ["next.zip"], [*map(record_path, (2, 3))])
+    with settings(spark, {retention.KEPT_VERSIONS_SETTING: "2"}):
+        (expired,) = retention.expired_versions(spark, str(tmp_path / "out")).collect()
+    assert expired.version == 0 and "scored_texts" in expired.table
+
+
+def test_a_loose_record_that_vanishes_leaves_the_tree_and_may_return(spark, tmp_path):
+    files = [("a", "first"), ("b", None)]
+    for number, present in enumerate([files, files[:1], [("a", "second"), files[1]]]):
+        root = write_archive(tmp_path / str(number), rdf_files=present)
+        tree = metadata.unpack_metadata_feed(spark, root, str(tmp_path / "out"))
+        assert_same_rows(tree.drop("archive_path"), present)
 
 
 def test_an_unknown_mode_is_refused(spark, handmade):
@@ -220,12 +293,21 @@ def test_catalog_files_may_be_applied_newest_first_and_twice(spark, handmade, tm
         root = write_archive(tmp_path / str(number), raw_catalog=TABLES["raw_catalog"], catalog_batches=files)
         merged = catalog.upsert_catalog(spark, root, str(tmp_path / "out"))
     in_one_go = run_sql(handmade, catalog_sql.UPSERT_CATALOG)
-    assert_same_rows(merged.drop("change"), in_one_go.drop_columns("change"))
+    assert_same_rows(merged, in_one_go)
+
+
+def test_an_upsert_repeats_after_a_stop_and_takes_in_new_base_rows(spark, tmp_path):
+    root = write_archive(tmp_path, raw_catalog=TABLES["raw_catalog"][::2], catalog_batches=TABLES["catalog_batches"])
+    with stop_at_marker("current_catalog/v00000001", written=True):
+        catalog.upsert_catalog(spark, root, f"{root}/out")
+    for more in ((), TABLES["raw_catalog"][1::2]):
+        write_archive(tmp_path, raw_catalog=more)
+        assert_same_rows(catalog.upsert_catalog(spark, root, f"{root}/out"), run_sql(root, catalog_sql.UPSERT_CATALOG))
 
 
 def test_rescoring_deletes_from_the_table_and_can_be_repeated(spark, handmade, tmp_path):
     first, second = (scoring.rescore_changed_books(spark, handmade, str(tmp_path)) for _ in range(2))
     assert {row.change for row in first.collect()} == {"inserted", "updated", "deleted", "unchanged"}
-    assert {row.change for row in second.collect()} == {"unchanged"}
-    table = VersionedTable(spark, f"{tmp_path}/rescored/reading_difficulty", results.READING_DIFFICULTY)
+    assert_same_rows(second, first)
+    table = VersionedTable(spark, f"{tmp_path}/rescored/reading_difficulty", results.SCORE_ROWS)
     assert_same_rows(table.latest().drop("location"), first.where("change != 'deleted'").drop("change"))

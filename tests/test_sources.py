@@ -85,10 +85,10 @@ def test_a_tree_of_texts_is_read_whole_and_unescaped(spark, tmp_path):
         (f"./data/books/{path}", file_id, len(content), content.decode(errors="replace"))
         for file_id, (path, content) in zip(ids, visible.items(), strict=True)
     ]
-    texts = folders.read_texts(spark, f"{root}/")
+    texts = folders.read_texts(spark, f"{root}/", hidden=False)
     assert_same_rows(texts.select("path", "file_id", "length", "text"), expected)
     listed = {row.path for row in folders.list_files(spark, str(root)).collect()}
-    assert listed == {*visible, "1.TXT", "1.zip"}
+    assert listed == {*visible, *others}
 
 
 def test_a_bundle_that_is_damaged_anywhere_gives_only_a_reason(spark):
@@ -149,6 +149,9 @@ def test_the_store_shows_the_newest_text_of_each_key(spark, tmp_path):
     expected = texts(a="second", b="base", c="first", d="added")
     assert_same_rows(store.read().select("object_key", "text"), expected)
     assert {row.text for row in before.collect()} == {"base", "added"} and store.keys().count() == 4
+    store.remove(texts(a="withdrawn", b="withdrawn", d="withdrawn").withColumnRenamed("text", "reason"))
+    store.add(texts(a="again"))
+    assert_same_rows(store.read().select("text", "origin"), [("again", "uploaded"), ("first", "replaced")])
 
 
 def test_a_missing_input_names_both_of_its_forms(spark, tmp_path):

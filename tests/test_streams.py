@@ -1,21 +1,26 @@
 """A stream ends in the same table however its input is cut up, ordered or interrupted."""
 
+import shutil
+
 import pytest
 
+from shelfgrade.plans import catalog, reports, reports_sql, scoring, scoring_sql
+from shelfgrade.plans.metadata import unpack_metadata_feed
 from shelfgrade.sources.archive import BATCH_BYTES_SETTING
+from shelfgrade.sources.results import read_results
 from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.streaming import matching, metadata, publishing, results_sql, scores, totals
 from tests.support.faults import stop_at_marker
 from tests.support.odd_archive import TABLES
-from tests.support.tables import assert_same_rows, run_sql, settings, write_archive
+from tests.support.tables import assert_same_rows, rows_of, run_sql, settings, write_archive
 
 # For each job: the tables that it follows, and a write of its second batch after which it is stopped.
 STREAMS = {
     scores.stream_refresh_scores: (["book_texts"], "upserts/v00000001"),
     scores.stream_latest_scores: (["text_arrivals"], "upserts/v00000001"),
-    publishing.stream_publish_texts: (["text_arrivals"], "replaced/v00000000"),
-    totals.stream_weekly_intake: (["text_arrivals"], "weekly_intake/v00000001"),
-    totals.stream_language_totals: (["text_arrivals"], "language_totals/v00000001"),
+    publishing.stream_publish_texts: (["text_arrivals"], "replaced/v"),
+    totals.stream_weekly_intake: (["text_arrivals"], "weeks/v00000001"),
+    totals.stream_language_totals: (["text_arrivals"], "totals/v00000001"),
     metadata.stream_metadata_records: (["feed_archives"], "upserts/v00000001"),
     matching.stream_match_catalog: (["text_arrivals", "catalog_batches"], "events/v00000001"),
 }
@@ -60,10 +65,32 @@ def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, tmp_path):
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         result = totals.stream_language_totals(spark, root, str(tmp_path / "out"))
     assert_same_rows(result, run_sql(root, results_sql.LANGUAGE_TOTALS))
-    assert len(list(tmp_path.glob("out/language_totals/v*"))) == 3
+    assert len(list(tmp_path.glob("out/streams/language_totals/totals/v*"))) == 3
 
 
 def test_arrivals_that_cannot_be_applied_are_quarantined(spark, handmade, tmp_path):
     scores.stream_latest_scores(spark, handmade, str(tmp_path))
-    quarantine = VersionedTable(spark, f"{tmp_path}/failed_arrivals", "arrival_id bigint, reason string")
+    folder = f"{tmp_path}/streams/latest_scores/failed_arrivals"
+    quarantine = VersionedTable(spark, folder, "arrival_id bigint, reason string")
     assert_same_rows(quarantine.increments(), [(7, "put_without_text"), (8, "unknown_action")])
+
+
+def test_all_streams_and_batch_jobs_can_share_one_root(spark, handmade, tmp_path):
+    jobs = [*STREAMS, scoring.score_corpus, unpack_metadata_feed, catalog.read_catalog_tsv]
+    alone = {job: rows_of(job(spark, handmade)) for job in jobs}
+    for job in [*jobs, *STREAMS]:
+        assert_same_rows(job(spark, handmade, str(tmp_path)), alone[job])
+    assert_same_rows(read_results(spark, str(tmp_path)).scores, run_sql(handmade, scoring_sql.SCORE_CORPUS))
+
+
+def test_reports_read_what_the_score_stream_wrote(spark, handmade, tmp_path):
+    scores.stream_refresh_scores(spark, handmade, str(tmp_path))
+    assert_same_rows(reports.book_report(spark, str(tmp_path)), run_sql(handmade, reports_sql.BOOK_REPORT))
+
+
+@pytest.mark.parametrize("lost", ["checkpoint", "file_scores"])
+def test_a_stream_that_lost_its_table_or_its_checkpoint_fails(spark, handmade, tmp_path, lost):
+    scores.stream_latest_scores(spark, handmade, str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole", tmp_path / "part", ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(RuntimeError, match="disagree"):
+        scores.stream_latest_scores(spark, handmade, str(tmp_path / "part"))
