@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.scaling.joins import broadcast_if_small
-from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.workspace import materialize
 
 
@@ -31,10 +30,13 @@ def one_per_id(documents: DataFrame) -> DataFrame:
     named = documents.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return named
-    return last_per_key(named, ["doc_id"], ["text", F.xxhash64(F.to_json(F.struct("*")))])
+    rows = named.select("doc_id", "text", F.struct("*").alias("row"))
+    # The last part only makes the choice repeatable, whatever types the other columns have.
+    order = F.struct("text", F.xxhash64(F.to_json("row")))
+    return rows.groupBy("doc_id").agg(F.max_by("row", order).alias("row")).select("row.*")
 
 
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in ``dropped``. They stay where they lie if that list is small."""
-    ids = broadcast_if_small(materialize(dropped.select("doc_id")))
-    return documents.join(ids, "doc_id", "left_anti").to(documents.schema)
+    ids = broadcast_if_small(materialize(dropped.select(F.col("doc_id").alias("dropped_id"))))
+    return documents.join(ids, documents["doc_id"] == ids["dropped_id"], "left_anti")

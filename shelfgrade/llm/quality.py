@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfgrade.functions.arrays import bind
 from shelfgrade.llm.batches import MEGABYTE, owners, slices, split_words
 from shelfgrade.llm.decision_lists import Condition, Rule, first_match, learn_rules
 from shelfgrade.llm.documents import text_bytes
@@ -121,9 +122,11 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that `judge_quality` keeps, with their columns unchanged."""
-    others = F.struct(*(name for name in documents.columns if name != "text"))
-    judged = judge_quality(documents.select("text", others.alias("others")), rules)
-    return judged.where("kept").select("text", "others.*").select(*documents.columns)
+
+    def is_kept(statistics: Column) -> Column:
+        return F.isnull(first_match([*BASE_RULES, *rules], quality_features(statistics)))
+
+    return documents.where(bind(text_statistics(), is_kept))
 
 
 def _measure(contents: pa.Array) -> np.ndarray:

@@ -27,7 +27,6 @@ from shelfgrade.sources import crawl
 from shelfgrade.workspace import materialize
 
 _VERSION, _GZIP_MAGIC, _BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
-_RECORD_START = re.compile(re.escape(_VERSION) + b"|" + _GZIP_MAGIC)
 _CONTENT_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d{1,18})[ \t]*\r$")
 _TARGET_URI = re.compile(rb"(?im)^WARC-Target-URI:[ \t]*([^\r]*)")
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
@@ -77,11 +76,12 @@ def list_records(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.deal_out(files).mapInArrow(reader, RECORD_SCHEMA)
 
 
-def scan_archive(file: BinaryIO) -> Iterator[tuple[int, int, bool, str | None, bytes]]:
+def scan_archive(file: BinaryIO, gzipped: bool) -> Iterator[tuple[int, int, bool, str | None, bytes]]:
     """``(offset, length, readable, target_uri, digest)`` for the records and the gaps of one archive."""
     size, offset = file.seek(0, io.SEEK_END), 0
     while True:
-        end, header = _record_at(file, offset, size) or (_next_record(file, offset + 1, size), b"")
+        record = _record_at(file, offset, size, gzipped)
+        end, header = record or (_next_record(file, offset + 1, size, gzipped), b"")
         target = _TARGET_URI.search(header)
         digest = hashlib.sha256()
         file.seek(offset)
@@ -127,16 +127,14 @@ def _list_archives(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     file_system, base = FileSystem.from_uri(uri)
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with io.BufferedReader(file_system.open_input_file(f"{base}/{path}"), 8 * MEGABYTE) as file:
-            for records in batched(scan_archive(file), _RECORDS_PER_BATCH):
+            for records in batched(scan_archive(file, path.endswith(".gz")), _RECORDS_PER_BATCH):
                 yield pa.RecordBatch.from_struct_array(pa.array([(path, *each) for each in records], _RECORD))
 
 
-def _record_at(file: BinaryIO, offset: int, size: int) -> tuple[int, bytes] | None:
-    """The end and the header of the sound record, plain or gzipped, that begins at ``offset``."""
+def _record_at(file: BinaryIO, offset: int, size: int, gzipped: bool) -> tuple[int, bytes] | None:
+    """The end and the header of the sound record that begins at ``offset``, if one does."""
     file.seek(offset)
-    is_gzipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    file.seek(offset)
-    if is_gzipped:
+    if gzipped:
         member = _inflate_member(file)
         return member if member and member[1].startswith(_VERSION) else None
     header = _header(file.read(_MAX_HEADER_BYTES))
@@ -163,11 +161,12 @@ def _header(beginning: bytes) -> bytes:
     return beginning[: end + len(_BLANK_LINE)] if end >= 0 else b""
 
 
-def _next_record(file: BinaryIO, start: int, size: int) -> int:
+def _next_record(file: BinaryIO, start: int, size: int, gzipped: bool) -> int:
     """The offset of the first sound record from ``start`` on, or the size of the file."""
+    opening = re.escape(_GZIP_MAGIC if gzipped else _VERSION)
     for position in range(start, size, _READ_BYTES):
         file.seek(position)
-        for found in _RECORD_START.finditer(file.read(_READ_BYTES + len(_VERSION))):
-            if _record_at(file, position + found.start(), size):
+        for found in re.finditer(opening, file.read(_READ_BYTES + len(_VERSION))):
+            if _record_at(file, position + found.start(), size, gzipped):
                 return position + found.start()
     return size
