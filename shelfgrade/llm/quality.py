@@ -80,20 +80,23 @@ def learn_quality_rules(documents: DataFrame, labels: DataFrame, max_examples: i
     At most ``max_examples`` labelled documents are used, drawn by the hash of their id. Null labels and
     unknown ids are ignored, and of several labels the worst counts. Without bad examples there is no rule.
     """
-    verdicts = (
+    verdicts = materialize(
         labels.where(F.isnotnull("quality"))
         .groupBy("doc_id")
         .agg((F.min(F.col("quality").cast("int")) == 0).alias("is_bad"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
-    drawn = materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    # Thinning to twice the number that is needed keeps every task from sending that many to one.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    thinned = verdicts.where(lot * verdicts.count() <= 2 * max_examples + 100)
+    drawn = materialize(thinned.orderBy(lot, "doc_id").limit(max_examples))
     measured = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     features = quality_features(F.col("statistics"))
     examples = (
         measured.withColumn("statistics", text_statistics())
         .where(F.isnull(first_match(BASE_RULES, features)))
         .select("doc_id", "is_bad", *(value.alias(name) for name, value in features.items()))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", *features)
+        .orderBy(lot, "doc_id", *features)
         .limit(max_examples)
         .toArrow()
         .to_pandas()
