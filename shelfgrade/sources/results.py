@@ -89,14 +89,13 @@ def read_results(spark: SparkSession, root: str) -> Results:
 
 def locate_scores(scores: DataFrame, root: str) -> DataFrame:
     """Turn the rows of ``reading_difficulty`` below ``root`` into books with the ``location`` scored."""
-    copies = scores.sparkSession.read.schema("id string, location string").parquet(f"{root}/scored_copies")
-    return scored_books(scores.join(copies, "id"))
+    return scored_books(scores.join(_scored_copies(scores.sparkSession, root), "id"))
 
 
 def register_results(spark: SparkSession, root: str) -> Results:
-    """Make both tables available to the session's SQL under their own names, and return those views."""
+    """Make both tables and ``scored_copies`` available to the session's SQL, and return the first two views."""
     tables = read_results(spark, root).by_name()
-    for name, table in tables.items():
+    for name, table in {**tables, "scored_copies": _scored_copies(spark, root)}.items():
         table.createOrReplaceTempView(name)
     return Results(*map(spark.table, tables))
 
@@ -116,6 +115,10 @@ def declare_results(spark: SparkSession, root: str, database: str) -> None:
             raise ValueError(f"{table} exists already, but not at {path}")
 
 
+def _scored_copies(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("id string, location string").parquet(f"{root}/scored_copies")
+
+
 def _files_digest(spark: SparkSession, root: str) -> str:
     """Every write gives its files new names, so the names stand for the content."""
     paths = storage.matching_paths(spark, f"{root}/{{{','.join(_SEALED_TABLES)}}}/*.parquet")

@@ -56,7 +56,7 @@ def test_folders_are_catalogued_and_then_scored(spark, folders, tmp_path):
     results.register_results(spark, str(tmp_path / "out"))
     report = spark.sql("""
         SELECT book_title, sentence_count, word_count, syllables_count
-        FROM reading_difficulty JOIN catalog USING (location)""")
+        FROM reading_difficulty JOIN scored_copies USING (id) JOIN catalog USING (location)""")
     assert_same_rows(report, [('One\t"line"\nmore', 2, 3, 6)])
 
 
