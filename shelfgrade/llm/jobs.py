@@ -19,6 +19,7 @@ from shelfgrade.llm import (
     segmentation,
     simhash,
     spans,
+    tokenizing,
     warc,
 )
 from shelfgrade.llm.lattice import Vocabulary
@@ -91,7 +92,7 @@ def pack_documents(
 
 def packed_sequences(documents: DataFrame, tokenizer_file: str | None = None, max_length: int = 1024) -> DataFrame:
     """The sequences of any documents, with a checksum. Each is one piece, which begins at ``offset`` 0."""
-    tokenized = packing.tokenize(documents, tokenizer_file or tokenizer_path(BYTE_TOKENIZER))
+    tokenized = tokenizing.tokenize(documents, tokenizer_file or tokenizer_path(BYTE_TOKENIZER))
     return packing.pack_by_powers_of_two(tokenized, max_length).select(
         "doc_id",
         "start",

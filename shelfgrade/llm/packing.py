@@ -1,49 +1,19 @@
-"""Tokenizing documents and cutting them into training sequences whose lengths are powers of two.
+"""Cutting tokenized documents into training sequences whose lengths are powers of two.
 
 See Pouransari et al., "Dataset Decomposition" (2024).
 """
 
-import json
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain
-from pathlib import Path
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shelfgrade.llm.batches import (
-    MEGABYTE,
-    cut_bytes,
-    distinct_chunks,
-    flatten_bytes,
-    offsets_of,
-    slices,
-    small_batches,
-)
-from shelfgrade.llm.documents import doc_id, whole_text
+from shelfgrade.llm.tokenizing import BYTES_PER_ID
 from shelfgrade.sources.storage import write_table
 from shelfgrade.workspace import scratch_folder
 
-BYTES_PER_ID = 4
 # Spark's increasing ids keep the task's number above this many bits.
 _ROW_BITS = 33
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
-    """``(doc_id, token_ids)``: the ids of each whole text and ``end_id``, as little-endian 32-bit numbers.
-
-    ``tokenizer_file`` is read where the application starts. A null or empty text gives ``end_id`` alone.
-    """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = documents.select(doc_id(), F.make_valid_utf8(whole_text()).cast("binary").alias("content"))
-    encoder = partial(_tokenize, definition, _splits_at_spaces(json.loads(definition)), end_id)
-    return texts.mapInArrow(encoder, "doc_id long, token_ids binary")
-
-
 def pack_by_powers_of_two(tokenized: DataFrame, max_length: int = 1024, folder: str | None = None) -> DataFrame:
     """Cut the rows of `tokenize` into sequences that need no padding and never cross documents.
 
@@ -89,63 +59,3 @@ def _decompose(tokenized: DataFrame, max_length: int) -> DataFrame:
         .where((slot < full) | (total.bitwiseAND(length) != 0))
         .select("doc_id", start.alias("start"), "length", "doc_tokens", ids.alias("token_ids"))
     )
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer never lets a word and the white space after it affect each other."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark the gaps before a space or line feed that follows anything but white space."""
-    is_solid = data > 0x20
-    # In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
-    is_solid[1:] &= data[:-1] != 0xC2
-    is_solid[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    return is_solid[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-
-
-def _tokenize(
-    definition: str, by_word: bool, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Encode each distinct word of a batch once, if the tokenizer allows, and else each distinct text."""
-    tokenizer = None
-    for batch in small_batches(batches, 48 * MEGABYTE):
-        tokenizer = tokenizer or _load(definition)
-        data, offsets = flatten_bytes(batch["content"])
-        chunks, text_offsets = distinct_chunks(data, offsets, by_word and _word_ends(data))
-        encoded = _encode(tokenizer, chunks.dictionary)
-        for part in slices(batch["content"], 2 * MEGABYTE):
-            borders = text_offsets[part.start : part.stop + 1]
-            lists = encoded.take(chunks.indices[borders[0] : borders[-1]])
-            ends = lists.offsets.to_numpy()[borders - borders[0]]
-            ids = np.insert(lists.values.to_numpy(), ends[1:], end_id)
-            packed = cut_bytes(ids, (ends + np.arange(len(ends))) * BYTES_PER_ID).cast(pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": packed})
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, chunks: pa.Array) -> pa.LargeListArray:
-    parts = []
-    for part in slices(chunks, MEGABYTE // 16):
-        texts = chunks[part].cast(pa.large_string()).to_pylist()
-        lists = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), "<u4")
-        parts.append(pa.LargeListArray.from_arrays(offsets_of(list(map(len, lists))), ids))
-    return pa.concat_arrays(parts or [pa.array([], pa.large_list(pa.uint32()))])
