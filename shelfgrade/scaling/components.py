@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.scaling.joins import salted_join
+from shelfgrade.scaling.sizes import broadcast_limit, measure_bytes
 from shelfgrade.workspace import materialize
 
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """Group the nodes of ``(node, link)`` rows that share links, through chains of any length.
@@ -29,27 +32,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). Neither adds edges, and a chain takes a number of passes logarithmic in its length.
+
+    Edges are mostly far fewer than the rows that the session's shuffles are sized for. They are measured
+    once, and each pass then uses as many tasks and checkpoint files as they need.
     """
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    size = measure_bytes(edges)
+    tasks, is_small = size // _BYTES_PER_TASK + 1, size < broadcast_limit(edges.sparkSession)
+    edges = edges.coalesce(tasks)
     while not _only_stars(edges):
-        edges = materialize(_merge_roots(materialize(_skip_ahead(edges))))
+        for step in (_skip_ahead, _merge_roots):
+            edges = materialize(step(edges, is_small).coalesce(tasks))
     return edges
 
 
-def _smallest_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _with_smallest(edges: DataFrame, end: str, is_small: bool) -> DataFrame:
+    """Add to each edge the ``smallest`` root of one of its ends, if that has any."""
+    smallest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("smallest"))
+    if is_small:
+        return edges.join(F.broadcast(smallest), end, "left")
+    return salted_join(edges, smallest, [end], salt_by=F.struct("node", "root"), how="left")
 
 
-def _skip_ahead(edges: DataFrame) -> DataFrame:
+def _skip_ahead(edges: DataFrame, is_small: bool) -> DataFrame:
     """Let every edge lead on to the smallest neighbour of its root."""
-    onward = _smallest_roots(edges).withColumnRenamed("node", "root")
-    moved = salted_join(edges, onward, ["root"], salt_by="node", how="left")
-    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
+    return _with_smallest(edges, "root", is_small).select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _merge_roots(edges: DataFrame) -> DataFrame:
+def _merge_roots(edges: DataFrame, is_small: bool) -> DataFrame:
     """Tie every node, and all its other roots, to its smallest root."""
-    known = salted_join(edges, _smallest_roots(edges), ["node"], salt_by="root")
+    known = _with_smallest(edges, "node", is_small)
     tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return known.select(tied.alias("node"), F.col("smallest").alias("root")).distinct()
 
