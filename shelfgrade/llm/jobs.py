@@ -58,7 +58,9 @@ def report_personal_data(spark: SparkSession, input_root: str) -> DataFrame:
     return found.select("doc_id", *_span_report([kind.name for kind in pii_labelers.BASE_KINDS]))
 
 
-def audit_replica(spark: SparkSession, input_root: str, trusted: str = "primary", replica: str = "replica") -> DataFrame:
+def audit_replica(
+    spark: SparkSession, input_root: str, trusted: str = "primary", replica: str = "replica"
+) -> DataFrame:
     """Locate the records in which two folders of WARC files below the root differ."""
 
     def manifest(name: str) -> fixity.Manifest:

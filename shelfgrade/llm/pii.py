@@ -38,8 +38,20 @@ def find_personal_data(
 def mask_personal_data(
     documents: DataFrame, classifier: WeakClassifier, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Replace the spans of `find_personal_data` by marks like ``[EMAIL]``. Other texts and nulls stay."""
-    return documents.withColumn("text", mask_spans(F.col("text").cast("string"), _spans(classifier, threshold)))
+    """Replace the spans of `find_personal_data` by marks like ``[EMAIL]``.
+
+    A column ``n_chars`` follows the new length. Rows without spans, null texts included, stay as they are.
+    """
+
+    def rewritten(spans: Column) -> Column:
+        value = mask_spans(F.col("text").cast("string"), spans)
+        return F.struct(value.alias("value"), (F.size(spans) > 0).alias("changed"))
+
+    updates = {"text": F.col("text.value")}
+    if "n_chars" in documents.columns:
+        length = F.length("text.value").cast(documents.schema["n_chars"].dataType)
+        updates["n_chars"] = F.when(F.col("text.changed"), length).otherwise(F.col("n_chars"))
+    return documents.withColumn("text", once(bind(_spans(classifier, threshold), rewritten))).withColumns(updates)
 
 
 def _candidates() -> Column:

@@ -148,9 +148,9 @@ LEARNED_KINDS = (
     ),
     Kind(
         "account",
-        r"[0-9](?:[ -]?[0-9]){7,}+",
+        r"(?<![0-9])(?:\d{8,}+|\d{4}(?:[ -]\d{4}(?![0-9])){2,}+)",
         needs=_DIGIT,
-        shape=r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$",
+        shape=r"^\d{16}$|(?:\d{4}[ -]){3}",
         cues="account acct card passport licence license patient member customer",
     ),
     Kind(

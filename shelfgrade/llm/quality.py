@@ -34,7 +34,7 @@ _COUNTED = {
 }
 _NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 _REPEAT_WORDS = 3
-STATISTICS = ("n_words", "n_distinct_words", "n_repeat_words", "word_chars", "n_lines", "n_dup_lines", *_COUNTED)
+STATISTICS = ("n_words", "n_repeat_words", "word_chars", "n_lines", "n_dup_lines", *_COUNTED)
 
 
 def text_statistics() -> Column:
@@ -64,7 +64,6 @@ def quality_features(statistics: Column) -> dict[str, Column]:
         "word_length": ratio("word_chars", "n_words"),
         "line_length": ratio("n_words", "n_lines"),
         "repeat_share": ratio("n_repeat_words", "n_words"),
-        "distinct_share": ratio("n_distinct_words", "n_words"),
         "dup_line_share": ratio("n_dup_lines", "n_lines"),
         "symbol_share": ratio("n_symbols", "word_chars"),
         "capital_share": ratio("n_capitals", "word_chars"),
@@ -146,12 +145,11 @@ def _count_words(contents: pa.Array) -> np.ndarray:
     words, offsets = split_words(contents)
     codes, text = words.dictionary_encode().indices.to_numpy(), owners(offsets)
     # Number the distinct words of each text, then its distinct pairs, then its distinct triples.
-    phrases, distinct_words = pd.factorize(text * len(words) + codes)
+    phrases, _ = pd.factorize(text * len(words) + codes)
     for more in range(1, _REPEAT_WORDS):
         phrases, _ = pd.factorize(phrases[:-1] * len(words) + codes[more:])
     starts = np.flatnonzero(text[: len(phrases)] == text[_REPEAT_WORDS - 1 :])
     starts = starts[np.bincount(phrases[starts])[phrases[starts]] > 1]
     is_repeated = np.zeros(len(words), bool)
     is_repeated[starts[:, None] + np.arange(_REPEAT_WORDS)] = True
-    counted = (text, distinct_words // max(len(words), 1), text[is_repeated])
-    return np.column_stack([np.bincount(each, minlength=len(contents)) for each in counted])
+    return np.column_stack([np.diff(offsets), np.bincount(text[is_repeated], minlength=len(contents))])

@@ -36,9 +36,9 @@ def test_groups_of_copies_are_whole_although_they_span_many_ranges(spark, large_
 
 
 def test_copies_are_compared_after_normalizing_but_kept_as_they_were(spark):
-    documents = frame(spark, [(3, "a  B\n"), (1, " A b"), (2, "ab"), (5, None), (4, " ")])
+    documents = frame(spark, [(3, "a  B\n"), (1, " A\u00a0b"), (2, "ab"), (5, None), (4, " ")])
     kept = exact_copies.drop_exact_copies(documents, exact_copies.fold_case_and_space)
-    assert_same_rows(kept, [(1, " A b"), (2, "ab"), (4, " ")])
+    assert_same_rows(kept, [(1, " A\u00a0b"), (2, "ab"), (4, " ")])
 
 
 def test_near_copies_are_those_of_comparing_all_fingerprints(spark, corpus):
