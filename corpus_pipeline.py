@@ -5,7 +5,6 @@ last return the columns that they were given, whatever those are, and an empty t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfgrade.llm import exact_copies, jobs, pii, quality, simhash
 from shelfgrade.sources.storage import write_table
@@ -30,10 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks and bring ``n_chars`` up to date. Every row stays, null texts too."""
-    masked = pii.mask_personal_data(docs, pii.train_span_classifier(docs))
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return pii.mask_personal_data(docs, pii.train_span_classifier(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
