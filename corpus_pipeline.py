@@ -7,7 +7,7 @@ last return the columns that they were given, whatever those are, and an empty t
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgrade.llm import exact_copies, jobs, pii, quality, simhash
-from shelfgrade.sources.storage import write_table
+from shelfgrade.sources.storage import spread, write_table
 from shelfgrade.workspace import scratch_folder
 
 
@@ -49,7 +49,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each writes a table below ``output_root``, which the next reads."""
     output_root = output_root or scratch_folder(spark, "corpus")
-    docs = jobs.read_table(spark, sf_dir)
+    docs = spread(jobs.read_table(spark, sf_dir))
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output_root}/{name}")
     return docs
