@@ -1,13 +1,30 @@
 """Arrow arrays of texts as NumPy sees them, for the functions that run inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 MEGABYTE = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def sending_small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the actions in this block hand texts to Python in small batches, unless the session has chosen."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None):
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, str(8 * MEGABYTE))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut texts into stretches of about ``max_bytes``, so that working memory has a bound."""

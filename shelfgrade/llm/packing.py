@@ -6,6 +6,7 @@ See Pouransari et al., "Dataset Decomposition" (2024).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgrade.llm.batches import sending_small_batches
 from shelfgrade.llm.tokenizing import BYTES_PER_ID
 from shelfgrade.sources.storage import write_table
 from shelfgrade.workspace import scratch_folder
@@ -31,9 +32,10 @@ def pack_by_powers_of_two(tokenized: DataFrame, max_length: int = 1024, folder:
         .sortWithinPartitions("length", "doc_id", "start")
         .withColumn("serial", F.monotonically_increasing_id())
     )
-    # Once written, the serial numbers cannot change when a task is run again.
     folder = folder or scratch_folder(tokenized.sparkSession, "sequences")
-    pieces = write_table(numbered, folder, "length").withColumn("task", F.shiftright("serial", _ROW_BITS))
+    # Once written, the serial numbers cannot change when a task is run again.
+    with sending_small_batches(tokenized.sparkSession):
+        pieces = write_table(numbered, folder, "length").withColumn("task", F.shiftright("serial", _ROW_BITS))
 
     # These have one row for each task and length, which bounds both the window and the broadcast.
     shares = pieces.groupBy("length", "task").agg(F.count("*").alias("size"), F.min("serial").alias("first"))

@@ -123,7 +123,7 @@ def _tokenize(
     definition: str, by_word: bool, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in small_batches(batches, 4 * MEGABYTE):
+    for batch in small_batches(batches, 2 * MEGABYTE):
         encoder = encoder or _ChunkEncoder(definition, by_word)
         data, offsets = flatten_bytes(batch["content"])
         chunks, text_offsets = distinct_chunks(data, offsets, by_word and _word_ends(data))
@@ -132,3 +132,5 @@ def _tokenize(
         ids = np.insert(lists.values.to_numpy(), ends[1:], end_id)
         packed = cut_bytes(ids, (ends + np.arange(len(ends))) * BYTES_PER_ID).cast(pa.binary())
         yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": packed})
+        # Workers are reused, and would otherwise hold on to their peak memory during later stages.
+        pa.default_memory_pool().release_unused()
