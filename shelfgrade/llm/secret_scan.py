@@ -54,8 +54,8 @@ def find_secrets(
     """``(doc_id, text, spans)`` for every row, with the secrets ordered by start and then by rule.
 
     A rule runs only on the texts that its trigram query finds in ``index``, which is built unless a stored
-    one is given. A rule without mandatory trigrams runs on all texts. Matches of one rule are leftmost and
-    do not overlap, and those that are too short are dropped without another try.
+    one of these same documents is given. A rule without mandatory trigrams runs on all texts. Matches of one
+    rule are leftmost and do not overlap, and those that are too short are dropped without another try.
 
     A null text has no spans. Repeated rows are scanned one by one, and a row without an id by all rules.
     """
