@@ -19,7 +19,7 @@ from shelfgrade.scaling.joins import filter_rows
 from shelfgrade.scaling.picking import last_per_key
 from shelfgrade.sources.rdf import read_rdf
 from shelfgrade.sources.storage import union_all
-from shelfgrade.workspace import materialize
+from shelfgrade.workspace import materialize, side_by_side
 
 # Of several versions of a file, the greatest by these columns is the current one.
 BUNDLE_ORDER = ("fetched_at", "archive_path", "member_no")
@@ -38,15 +38,18 @@ def tree_changes(held: DataFrame, loose: DataFrame, members: DataFrame) -> tuple
     bundles. A member beats every loose file and any earlier by `BUNDLE_ORDER`, so bundles may come in any
     order. Winners are picked on keys and digests, and no content is shuffled.
     """
-    is_bundled = F.isnotnull("archive_path")
-    versions = [members.withColumn("held", F.lit(False)), held.where(is_bundled).withColumn("held", F.lit(True))]
-    bundled = materialize(_winners(union_all(versions), "held"))
-    unchanged = held.where(~is_bundled).select("path", "digest").intersect(
-        loose.select("path", text_digest("rdf_xml"))
+    is_bundled, is_held = F.isnotnull("archive_path"), F.col("held")
+    held, members = held.withColumn("held", F.lit(True)), members.withColumn("held", F.lit(False))
+    bundled = _winners(union_all([members, held.where(is_bundled)]), "held")
+    digests = loose.select("path", text_digest("rdf_xml"), F.lit(True))
+    unchanged = held.where(~is_bundled).select("path", "digest", "held").intersect(digests).drop("digest")
+    settled = materialize(union_all([bundled, unchanged]))
+    changed = side_by_side(
+        held.sparkSession,
+        lambda: _fetch_members(members, settled.where(~is_held)),
+        lambda: filter_rows(loose, settled.select("path"), "path", "left_anti"),
     )
-    settled = materialize(bundled.select("path").union(unchanged.select("path")))
-    changed = [_fetch_members(members, bundled.where(~F.col("held"))), filter_rows(loose, settled, "path", "left_anti")]
-    gone = held.where(~is_bundled).join(loose, "path", "left_anti").join(bundled, "path", "left_anti")
+    gone = held.where(~is_bundled).join(loose, "path", "left_anti").join(settled, "path", "left_anti")
     return union_all(changed), gone.select("path")
 
 

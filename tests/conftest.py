@@ -36,9 +36,9 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.log.level": "ERROR",
-            # With tables this small, most of the time goes into compiling code.
+            # With tables this small, much of the time goes into compiling the same generated code again.
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         }
     )
 
