@@ -1,13 +1,17 @@
-"""Encoding texts with a ``tokenizers`` file. Byte-level BPE sees each distinct word of a task only once."""
+"""Encoding texts with a ``tokenizers`` file.
+
+The library's own encoder manages under 2 MB a second. For plain byte-level BPE the same ids come several
+times faster from encoding each distinct word once, and from merging all ordinary words of a batch together.
+"""
 
-import codecs
 import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count, pairwise
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,17 +24,19 @@ from shelfgrade.llm.batches import (
     distinct_chunks,
     flatten_bytes,
     offsets_of,
-    slices,
+    ranges,
     small_batches,
 )
 from shelfgrade.llm.documents import doc_id, whole_text
 
 BYTES_PER_ID = 4
 
-_REMEMBERED_BYTES = 32 * MEGABYTE
-_PUNCTUATION = ".,!?"
+_REMEMBERED_BYTES = 16 * MEGABYTE
+# ASCII punctuation, but for the marks that special tokens tend to have.
+_PUNCTUATION = "!\"#$%&'()*+,-.:;=?@"
 # A word of Latin or Cyrillic letters, which the byte-level splitter leaves whole in any Unicode version.
-_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+_ORDINARY_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+_ORDINARY_BYTES = 48
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -39,25 +45,50 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = 0) -> Data
     ``tokenizer_file`` is read where the application starts. A null or empty text gives ``end_id`` alone.
     Repeated rows and rows without an id are encoded like any other.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    source = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = json.loads(source)
+    merges = _Merges(definition["model"]) if _is_plain_byte_bpe(definition) else None
     texts = documents.select(doc_id(), F.make_valid_utf8(whole_text()).cast("binary").alias("content"))
-    encoder = partial(_tokenize, definition, _keeps_words_apart(json.loads(definition)), end_id)
-    return texts.mapInArrow(encoder, "doc_id long, token_ids binary")
+    return texts.mapInArrow(partial(_tokenize, source, merges, end_id), "doc_id long, token_ids binary")
+
+
+class _Merges:
+    """The merge rules of a byte-level model, in order of priority."""
+
+    def __init__(self, model: dict):
+        vocabulary = model["vocab"]
+        rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
+        self._byte_ids = np.array([vocabulary[letter] for letter in _byte_alphabet()])
+        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in rules], np.int64)
+        self._results = np.array([vocabulary[left + right] for left, right in rules], np.int64)
+
+    def apply(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. Words of one length merge their best pair together, and join the next shorter."""
+        data, offsets = flatten_bytes(words)
+        ids, starts, lengths = self._byte_ids[data], offsets[:-1], np.diff(offsets)
+        for length in range(lengths.max(initial=0), 1, -1):
+            rows = np.flatnonzero(lengths == length)
+            table = ids[starts[rows, None] + np.arange(length)]
+            found = self._pairs.get_indexer((table[:, :-1] << 32 | table[:, 1:]).ravel()).reshape(-1, length - 1)
+            # Without a sign, the -1 of a pair that has no rule comes last.
+            best = found.view(np.uint64).argmin(axis=1)
+            rule = found[np.arange(len(rows)), best]
+            rows, table, best, rule = (each[rule >= 0] for each in (rows, table, best, rule))
+            places = np.arange(length - 1)
+            ids[starts[rows, None] + places] = np.where(places < best[:, None], table[:, :-1], table[:, 1:])
+            ids[starts[rows] + best] = self._results[rule]
+            lengths[rows] -= 1
+        return pa.LargeListArray.from_arrays(offsets_of(lengths), ids[ranges(starts, lengths)].astype("<u4"))
 
 
 class _ChunkEncoder:
     """Encodes words, or whole texts if the tokenizer needs them, and remembers a bounded number."""
 
-    def __init__(self, definition: str, by_word: bool):
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+    def __init__(self, source: str, merges: _Merges | None):
+        self._tokenizer, self._merges = Tokenizer.from_str(source), merges
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
-        # Byte-level models spell visible bytes as themselves, and the others as the characters from 256 on.
-        spare = map(chr, count(256))
-        self._alphabet = "".join(
-            letter if letter.isprintable() and letter != " " else next(spare) for letter in map(chr, range(256))
-        )
 
     def encode(self, chunks: pa.Array) -> pa.LargeListArray:
         """The ids of each of some distinct chunks."""
@@ -66,36 +97,41 @@ class _ChunkEncoder:
         places = np.full(len(chunks) + 1, -1)
         places[pc.index_in(self._known, chunks).fill_null(-1).to_numpy()] = np.arange(len(self._known))
         unknown = np.flatnonzero(places[:-1] < 0)
-        places[unknown] = len(self._known) + np.arange(len(unknown))
-        new = chunks.take(unknown)
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids = pa.concat_arrays([self._ids, *(self._encode(new[part]) for part in slices(new, 1 << 16))])
+        spelled = chunks.take(unknown).view(pa.large_string())
+        is_short = pc.binary_length(spelled).to_numpy() <= (_ORDINARY_BYTES if self._merges else 0)
+        is_ordinary = is_short & np.asarray(pc.match_substring_regex(spelled, _ORDINARY_WORD))
+        ordinary, others = unknown[is_ordinary], unknown[~is_ordinary]
+        merged = [self._merges.apply(chunks.take(ordinary))] if len(ordinary) else []
+
+        new = np.concatenate([ordinary, others])
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, chunks.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *merged, self._one_by_one(spelled.filter(~is_ordinary))])
         return self._ids.take(places[:-1])
 
-    def _encode(self, chunks: pa.Array) -> pa.LargeListArray:
-        """Plain words go straight to the model, which takes less than half the time."""
-        data, offsets = flatten_bytes(chunks)
-        spelled, _ = codecs.charmap_decode(data, "strict", self._alphabet)
-        is_plain = pc.match_substring_regex(chunks.view(pa.large_string()), _PLAIN_WORD).to_pylist()
-        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        lists = [
-            [token.id for token in merge(spelled[start:end])]
-            if plain and self._by_word
-            else encode(str(data[start:end], "utf-8"), add_special_tokens=False).ids
-            for plain, (start, end) in zip(is_plain, pairwise(offsets.tolist()), strict=True)
-        ]
+    def _one_by_one(self, texts: pa.Array) -> pa.LargeListArray:
+        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         ids = np.fromiter(chain.from_iterable(lists), "<u4")
         return pa.LargeListArray.from_arrays(offsets_of(list(map(len, lists))), ids)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether cutting a text at its `_word_ends` changes no id."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _byte_alphabet() -> list[str]:
+    """Byte-level models spell visible bytes as themselves, and the others as the characters from 256 on."""
+    spare = map(chr, count(256))
+    return [letter if letter.isprintable() and letter != " " else next(spare) for letter in map(chr, range(256))]
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether merge rules alone decide a word's ids, and cutting a text at its `_word_ends` changes none."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and "merges" in model
+        and model["vocab"].keys() >= set(_byte_alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and not any(
             token["rstrip"]
             or token["content"].isalpha()
@@ -106,27 +142,29 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark the gaps between a letter and punctuation, and before the first of a run of white space."""
+    """Mark the gaps before a run of white space, after a lone line feed, and between letter and punctuation."""
     is_solid = data > 0x20
     # In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     is_solid[1:] &= data[:-1] != 0xC2
     is_solid[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     is_letter = (data | 0x20) - ord("a") < 26
-
-    def precedes(marks: str) -> np.ndarray:
-        return np.logical_or.reduce([data[1:] == ord(mark) for mark in marks])
-
-    return is_solid[:-1] & precedes(" \n") | is_letter[:-1] & precedes(_PUNCTUATION)
+    # The characters that begin with C3 are accented letters, but for the signs of multiplication and division.
+    ends_letter = is_letter.copy()
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_punctuation = np.isin(np.arange(256), list(_PUNCTUATION.encode())).take(data[1:])
+    ends = is_solid[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) | ends_letter[:-1] & is_punctuation
+    ends[1:] |= is_solid[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
+    return ends
 
 
 def _tokenize(
-    definition: str, by_word: bool, end_id: int, batches: Iterator[pa.RecordBatch]
+    source: str, merges: _Merges | None, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in small_batches(batches, 2 * MEGABYTE):
-        encoder = encoder or _ChunkEncoder(definition, by_word)
+        encoder = encoder or _ChunkEncoder(source, merges)
         data, offsets = flatten_bytes(batch["content"])
-        chunks, text_offsets = distinct_chunks(data, offsets, by_word and _word_ends(data))
+        chunks, text_offsets = distinct_chunks(data, offsets, _word_ends(data) if merges else False)
         lists = encoder.encode(chunks.dictionary).take(chunks.indices)
         ends = lists.offsets.to_numpy()[text_offsets]
         ids = np.insert(lists.values.to_numpy(), ends[1:], end_id)

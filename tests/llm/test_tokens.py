@@ -84,7 +84,7 @@ def test_pieces_are_the_binary_digits_of_each_document(spark, corpus):
 @pytest.mark.parametrize("name", [jobs.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_each_word_once_changes_no_id(spark, name):
     chance = np.random.default_rng(1)
-    marks = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000aé漢1.'", " ", " ", "'s", "<|endoftext|>"]
+    marks = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000aé×÷漢я1.,*'", " ", " ", "'s", "the", "<|endoftext|>"]
     texts = dict(enumerate("".join(chance.choice(marks, 30)) for _ in range(500)))
     tokenizer = Tokenizer.from_file(jobs.tokenizer_path(name))
     for row in tokenizing.tokenize(frame(spark, texts.items()), jobs.tokenizer_path(name), end_id=7).collect():
