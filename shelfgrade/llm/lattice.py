@@ -1,24 +1,32 @@
 """The lattice of all ways to spell texts with the pieces of a SentencePiece model, and its best paths.
 
 Scores are whole numbers of `SCORE_UNIT`, so that sums and ties are exact.
+
+The pieces that end at one position are all suffixes of the longest of them. A lattice therefore stores only
+that piece and no edges, and takes a few numbers for each byte however many pieces overlap there.
 """
 
-import heapq
+from bisect import insort_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count
+from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from shelfgrade.llm.batches import cut_bytes, flatten_bytes, offsets_of, owners
+from shelfgrade.llm.batches import cut_bytes, flatten_bytes, offsets_of
 
 SCORE_UNIT = 1e-6
 NO_DETOUR = np.iinfo(np.int64).max
 
 _SPACE_MARK = "▁"
 _FALLBACK_PENALTY = 10.0
+_CHARACTER_SIZES = (1, 2, 3, 4)
+_UNREACHED = np.iinfo(np.int64).min // 2
+# With fewer chunks left than this, a plain loop over each is faster than an array step over all.
+_FEW_CHUNKS = 32
 
 
 class Vocabulary:
@@ -26,26 +34,37 @@ class Vocabulary:
 
     Texts are taken as they are; a model's own Unicode normalization is not applied. A unigram model's
     scores are log probabilities. A BPE model only ranks its pieces, which then get those of Zipf's law.
+    A character that is no piece is spelled in byte pieces. It is unknown if the model has none, or
+    without ``byte_fallback``.
     """
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, byte_fallback: bool = True):
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         plain = [piece for piece in ids if not any(test(piece) for test in special)]
+        surfaces = [_surface(model, piece) for piece in ids]
 
-        self.surfaces = pa.array([_surface(model, piece) for piece in ids], pa.large_binary())
+        self.surfaces = pa.array(surfaces, pa.large_binary())
         self.prefix = b" " if model.normalize("a").startswith(_SPACE_MARK) else b""
         self.unknown = model.unk_id()
-        self.byte_pieces = np.array([piece for piece in ids if model.is_byte(piece)], np.int32)
+        self.byte_pieces = np.array([piece for piece in ids if byte_fallback and model.is_byte(piece)], np.int32)
+        # Behind the model's own pieces stands one for the unknown characters of each size.
+        self.ids = np.array([*ids, *[self.unknown] * len(_CHARACTER_SIZES)], np.int32)
+        self.sizes = np.array([*map(len, surfaces), *_CHARACTER_SIZES])
 
         scores = np.array([model.get_score(piece) for piece in plain])
         if (scores == scores.round()).all():
             shares = 1 / np.arange(1, len(plain) + 1)
             scores = np.log(shares / shares.sum())
-        self.scores = np.full(len(ids), round((scores.min() - _FALLBACK_PENALTY) / SCORE_UNIT))
+        self.scores = np.full(len(self.ids), round((scores.min() - _FALLBACK_PENALTY) / SCORE_UNIT))
         self.scores[plain] = np.round(scores / SCORE_UNIT)
-        self._build_trie(dict(zip(plain, self.surfaces.take(plain).to_pylist(), strict=True)))
+        self._build_trie({piece: surfaces[piece] for piece in plain})
+
+        tails, offsets = flatten_bytes(pa.array([surfaces[piece].decode()[1:] for piece in plain], pa.string()))
+        #: For each piece, the next shorter one that ends where it does, or -1.
+        self.shorter = np.full(len(self.ids), -1)
+        self.shorter[plain] = np.where(np.diff(offsets) > 0, self.longest_pieces(tails, offsets)[offsets[1:]], -1)
 
     def _build_trie(self, pieces: dict[int, bytes]) -> None:
         """A step is ``node << 8 | byte``, and leads to the node of its own number. The root is -1."""
@@ -61,38 +80,34 @@ class Vocabulary:
             ending[node] = piece
             self.joins[list(surface[:-1]), list(surface[1:])] = True
         self.steps = pd.Index(list(steps))
-        self.piece_at = np.array([ending.get(node, -1) for node in range(len(steps))], np.int32)
+        # The last entry answers for a step that leads nowhere.
+        self.piece_at = np.array([ending.get(node, -1) for node in range(len(steps) + 1)], np.int32)
 
     def safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Mark the gaps between neighbouring bytes that no piece can span."""
         return ~self.joins.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
-    def matches(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(start, end, piece)`` of all pieces in ``data`` that end by the limit of their first byte.
-
-        A character that is no piece is spelled in byte pieces, or is unknown if the model has none.
-        """
-        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)).astype(np.int32)
-        missing = np.zeros(len(data), np.int32)
-        missing[characters[:-1]] = np.diff(characters)
-        found = []
-        start, node, length = characters[:-1], np.full(len(characters) - 1, -1), 0
-        while len(start):
-            node = self.steps.get_indexer(node << 8 | data[start + length])
-            length += 1
-            piece = np.where(node >= 0, self.piece_at[node], -1)
-            at = start[piece >= 0]
-            found.append((at, at + length, piece[piece >= 0]))
-            missing[at[missing[at] == length]] = 0
-            alive = (node >= 0) & (start + length < limits[start])
-            start, node = start[alive], node[alive]
-        at = np.flatnonzero(missing).astype(np.int32)
+    def longest_pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each position, the longest piece that ends there and crosses no offset, or else its fallback."""
+        end = np.flatnonzero(data & 0xC0 != 0x80)
+        longest = np.append(-1, self._fallbacks(data, end)).astype(np.int32)
+        is_inside = np.ones(len(data) + 1, bool)
+        is_inside[offsets] = False
+        node = np.full(len(end), -1)
+        while len(end):
+            node, end = self.steps.get_indexer(node << 8 | data[end]), end + 1
+            piece = self.piece_at[node]
+            found = np.flatnonzero(piece >= 0)
+            longest[end[found]] = piece[found]
+            alive = np.flatnonzero((node >= 0) & is_inside[end])
+            node, end = node[alive], end[alive]
+        return longest
+
+    def _fallbacks(self, data: np.ndarray, characters: np.ndarray) -> np.ndarray:
         if len(self.byte_pieces):
-            at = np.concatenate([at[missing[at] > byte] + byte for byte in range(4)])
-            found.append((at, at + 1, self.byte_pieces[data[at]]))
-        else:
-            found.append((at, at + missing[at], np.full(len(at), self.unknown, np.int32)))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+            return self.byte_pieces[data]
+        begins = np.repeat(characters, np.diff(characters, append=len(data)))
+        return len(self.surfaces) + np.arange(len(data)) - begins
 
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for, the model's prefix included."""
@@ -101,60 +116,127 @@ class Vocabulary:
 
 
 class Lattice:
-    """The lattices of many chunks of text, after a forward Viterbi pass over all of them at once.
-
-    A node is the position behind a byte. Node 0 stands for the beginning of every chunk.
-    """
+    """The lattices of many chunks of text, after a forward Viterbi pass. A node is the position behind a byte."""
 
     def __init__(self, vocabulary: Vocabulary, chunks: pa.Array):
         data, offsets = flatten_bytes(chunks)
-        chunk_at = owners(offsets)
-        start, end, piece = vocabulary.matches(data, offsets[1:][chunk_at])
-        by_end = np.argsort(end, kind="stable")
-        start, end, piece = start[by_end], end[by_end], piece[by_end]
-        chunk_start = offsets.astype(np.int32)[chunk_at][start]
-        source, score = np.where(start == chunk_start, 0, start), vocabulary.scores[piece]
-
-        forward = _viterbi(source, end, score, end - chunk_start, len(data) + 1)
-        loss = forward[end] - forward[source] - score
-        path = _trace_back(source, end, loss, offsets[1:])
-        self._ends, self._into = offsets[1:], offsets_of(np.bincount(end, minlength=len(data) + 1))
-        self._forward, self._source, self._piece, self._score = forward, source, piece, score
-
-        #: For each chunk: its best pieces, their score, and how much worse its second-best path is.
-        self.best = pa.LargeListArray.from_arrays(np.searchsorted(end[path], offsets, "right"), piece[path])
-        self.best_score = forward[self._ends]
-        on_path = np.zeros(len(data) + 1, bool)
-        on_path[end[path]] = True
-        loss[path] = loss[~on_path[end]] = NO_DETOUR
-        self.detour = np.minimum.reduceat(loss, self._into[offsets[:-1] + 1])
-
-    def search(self, chunks: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """All paths through a row of chunks, best first, as their loss and the pieces of each chunk.
-
-        This is A* from the end. The forward score of a node is exactly the best way to finish from it,
-        so only states on the next best path are expanded.
+        self._vocabulary, self._offsets = vocabulary, offsets
+        self._longest = vocabulary.longest_pieces(data, offsets)
+        # For each node: the piece that ends its best path, that path's score, and the best by any other piece.
+        self._choice = self._longest.copy()
+        self._forward, self._runner_up = np.full((2, len(data) + 1), _UNREACHED)
+        arrays = (self._longest, self._forward, vocabulary.shorter, vocabulary.sizes, vocabulary.scores)
+        self._views = tuple(map(memoryview, arrays))
+        self._viterbi()
+
+        path = self._trace_back()
+        borders = np.searchsorted(path, offsets, "right")
+        runner_up = self._runner_up[path]
+        margins = np.where(runner_up == _UNREACHED, NO_DETOUR, self._forward[path] - runner_up)
+        ids = vocabulary.ids[self._choice[path]]
+        # Arrow gathers byte strings faster than lists.
+        self._best = cut_bytes(ids, borders * ids.itemsize)
+        #: For each chunk: the score of its best path, and how much worse its second-best is.
+        self.best_score = self._forward[offsets[1:]]
+        self.detour = np.minimum.reduceat(margins, borders[:-1])
+
+    def best_ids(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids on the best path through a row of chunks, and the offsets of the chunks among them."""
+        data, offsets = flatten_bytes(self._best.take(chunks))
+        ids = data.view(self._vocabulary.ids.dtype)
+        return ids, offsets // ids.itemsize
+
+    def search(self, chunks: Sequence[int], n_best: int) -> Iterator[tuple[int, list[list[int]]]]:
+        """The best paths through a row of chunks, best first, as their loss and the ids of each chunk.
+
+        This is A* from the end. The forward score of a node is exactly the best way to finish from it. So
+        only states on the next best path are expanded, and each state on the agenda stands for a path of
+        its own, which means that the agenda needs no more states than paths are still wanted.
         """
         before = [0, *accumulate(self.best_score[chunks].tolist())]
-        latest_first = count(0, -1)
-        states = [(-before[-1], 0, len(chunks), 0, 0, None)]
-        while states:
-            _, _, slot, node, score, suffix = heapq.heappop(states)
-            if node == 0 and slot == 0:
-                pieces = [[] for _ in chunks]
-                while suffix:
-                    place, piece, suffix = suffix
-                    pieces[place].append(piece)
-                yield before[-1] - score, pieces
+        agenda = [(0, len(chunks), None, 0, None)]
+        while agenda:
+            loss, slot, node, score, suffix = agenda.pop(0)
+            if node is None and slot == 0:
+                yield loss, self._read_off(suffix, len(chunks))
+                n_best -= 1
                 continue
-            if node == 0:
+            if node is None:
                 slot -= 1
-                node = self._ends.item(chunks[slot])
-            for edge in range(self._into.item(node), self._into.item(node + 1)):
-                source, longer = self._source.item(edge), score + self._score.item(edge)
-                total = before[slot] + self._forward.item(source) + longer
-                path = (slot, self._piece.item(edge), suffix)
-                heapq.heappush(states, (-total, next(latest_first), slot, source, longer, path))
+                node = self._offsets.item(chunks[slot] + 1)
+            to_beat = before[-1] - before[slot] - score
+            for piece, source, step, total in self._edges(self._offsets.item(chunks[slot]), node):
+                if len(agenda) < n_best or to_beat - total < agenda[-1][0]:
+                    # The newest of equal states comes first, so that ties do not keep a path from finishing.
+                    state = (to_beat - total, slot, source, score + step, (slot, piece, suffix))
+                    insort_left(agenda, state, key=itemgetter(0))
+                    del agenda[n_best:]
+
+    def _read_off(self, suffix: tuple | None, slots: int) -> list[list[int]]:
+        ids = [[] for _ in range(slots)]
+        while suffix:
+            slot, piece, suffix = suffix
+            ids[slot].append(self._vocabulary.ids.item(piece))
+        return ids
+
+    def _edges(self, start: int, node: int) -> Iterator[tuple[int, int | None, int, int]]:
+        """Each piece that ends at a node, with its source, its score and that of the best path that it ends.
+
+        The source is None if the piece begins at ``start``, the beginning of its chunk.
+        """
+        longest, forward, shorter, sizes, scores = self._views
+        piece = longest[node]
+        while piece >= 0:
+            source, step = node - sizes[piece], scores[piece]
+            yield (piece, source, step, forward[source] + step) if source > start else (piece, None, step, step)
+            piece = shorter[piece]
+
+    def _viterbi(self) -> None:
+        """Advance through all chunks together, and finish the few longest one by one. Ties go to longer pieces."""
+        starts, ends, depth = self._offsets[:-1], self._offsets[1:], 1
+        while len(starts) >= _FEW_CHUNKS:
+            self._score_together(starts + depth, depth)
+            goes_on = starts + depth < ends
+            starts, ends, depth = starts[goes_on], ends[goes_on], depth + 1
+        choice, forward, runner_up = map(memoryview, (self._choice, self._forward, self._runner_up))
+        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            for node in range(start + depth, end + 1):
+                best = second = _UNREACHED
+                for piece, _, _, total in self._edges(start, node):
+                    if total > best:
+                        choice[node], best, second = piece, total, best
+                    elif total > second:
+                        second = total
+                forward[node], runner_up[node] = best, second
+
+    def _score_together(self, nodes: np.ndarray, depth: int) -> None:
+        """Score nodes that lie equally deep in their chunks."""
+        vocabulary, pieces = self._vocabulary, self._longest[nodes]
+        while len(nodes):
+            sizes, known = vocabulary.sizes[pieces], self._forward[nodes]
+            totals = vocabulary.scores[pieces] + self._forward[nodes - sizes] * (sizes < depth)
+            self._runner_up[nodes] = np.maximum(self._runner_up[nodes], np.minimum(known, totals))
+            self._forward[nodes] = np.maximum(known, totals)
+            better = np.flatnonzero(totals > known)
+            self._choice[nodes[better]] = pieces[better]
+            pieces = vocabulary.shorter[pieces]
+            alive = np.flatnonzero(pieces >= 0)
+            nodes, pieces = nodes[alive], pieces[alive]
+
+    def _trace_back(self) -> np.ndarray:
+        """The nodes on the best path of each chunk, in order."""
+        sizes, on_path = self._vocabulary.sizes, np.zeros(len(self._choice), bool)
+        starts, nodes = self._offsets[:-1], self._offsets[1:]
+        while len(nodes) >= _FEW_CHUNKS:
+            on_path[nodes] = True
+            nodes = nodes - sizes[self._choice[nodes]]
+            goes_on = nodes > starts
+            starts, nodes = starts[goes_on], nodes[goes_on]
+        for start, node in zip(starts.tolist(), nodes.tolist(), strict=True):
+            while node > start:
+                on_path[node] = True
+                node -= sizes.item(self._choice.item(node))
+        return np.flatnonzero(on_path)
 
 
 def _surface(model: SentencePieceProcessor, piece: int) -> bytes:
@@ -163,27 +245,3 @@ def _surface(model: SentencePieceProcessor, piece: int) -> bytes:
     if model.is_control(piece) or model.is_unknown(piece):
         return model.decode([piece]).encode()
     return model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode()
-
-
-def _viterbi(source: np.ndarray, end: np.ndarray, score: np.ndarray, depth: np.ndarray, nodes: int) -> np.ndarray:
-    """The best score up to each node. Edges that end equally deep in their chunks are taken together."""
-    forward = np.full(nodes, np.iinfo(np.int64).min // 2)
-    forward[0] = 0
-    by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
-    for edges in np.split(by_depth, np.cumsum(np.bincount(depth))):
-        np.maximum.at(forward, end[edges], forward[source[edges]] + score[edges])
-    return forward
-
-
-def _trace_back(source: np.ndarray, end: np.ndarray, loss: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The edges of the best paths to ``nodes``, in order. Of equally good edges the last is taken."""
-    lossless = np.flatnonzero(loss == 0)
-    best_edge = np.zeros(end.max(initial=0) + 1, np.int64)
-    np.maximum.at(best_edge, end[lossless], lossless)
-    taken = np.zeros(len(end), bool)
-    while len(nodes):
-        edges = best_edge[nodes]
-        taken[edges] = True
-        nodes = source[edges]
-        nodes = nodes[nodes > 0]
-    return np.flatnonzero(taken)

@@ -6,7 +6,7 @@ N-Best Search Algorithm" (1994). Training on several segmentations makes a model
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,15 +80,19 @@ def _best_paths(lattice: Lattice, chunks: np.ndarray, n_best: int) -> Iterator[t
     The ``n_best - 1`` cheapest detours already give enough paths that beat or equal any detour elsewhere,
     so the search steps over all other chunks on their Viterbi path.
     """
-    best = lattice.best.take(chunks)
-    ids, offsets = best.values.to_numpy(), best.offsets.to_numpy()
+    ids, offsets = lattice.best_ids(chunks)
     best_score = int(lattice.best_score[chunks].sum())
-    detours = lattice.detour[chunks]
-    cheapest = np.argsort(detours, kind="stable")[: n_best - 1]
-    places = np.sort(cheapest[detours[cheapest] != NO_DETOUR])
+    places = _cheapest(lattice.detour[chunks], n_best - 1)
     between = list(map(slice, [0, *offsets[places + 1]], [*offsets[places], len(ids)]))
-    for loss, detour in islice(lattice.search(chunks[places].tolist()), n_best):
+    for loss, detour in lattice.search(chunks[places].tolist(), n_best):
         parts = [ids[between[0]]]
         for pieces, rest in zip(detour, between[1:], strict=True):
             parts += [np.array(pieces, np.int32), ids[rest]]
         yield best_score - loss, np.concatenate(parts)
+
+
+def _cheapest(detours: np.ndarray, count: int) -> np.ndarray:
+    """The places of up to ``count`` cheapest detours, in order. Of equal ones the earlier are taken."""
+    limit = np.partition(detours, count)[count] if count < len(detours) else NO_DETOUR
+    places = np.flatnonzero(detours <= min(limit, NO_DETOUR - 1))
+    return np.sort(places[np.argsort(detours[places], kind="stable")[:count]])

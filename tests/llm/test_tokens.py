@@ -1,16 +1,18 @@
 """Segmentations are the best that exist and decode to their text; packing places every token once."""
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfgrade.llm import jobs, packing, segmentation, tokenizing
-from shelfgrade.llm.lattice import SCORE_UNIT, Vocabulary
+from shelfgrade.llm.lattice import SCORE_UNIT, Lattice, Vocabulary
 from tests.llm.corpora import ODD_ROWS, frame, prose, texts_of
 from tests.support.tables import assert_same_rows
 
@@ -48,6 +50,29 @@ def test_the_search_finds_the_best_distinct_segmentations(spark, vocabulary, n_b
         assert all(model.decode(row.ids) == text for row in found[number])
 
 
+def test_a_chunk_has_the_same_paths_alone_as_among_many(vocabulary):
+    words = [*(f" {word}" for word in prose(1, 300).split()), *ODD_ROWS[6][1].split(), " " * 70, "-" * 99, "é🧿é"]
+    together = Lattice(vocabulary, pa.array(words))
+    for place, word in enumerate(words):
+        alone = Lattice(vocabulary, pa.array([word]))
+        assert list(together.search([place], 5)) == list(alone.search([0], 5))
+        assert (together.best_score[place], together.detour[place]) == (alone.best_score[0], alone.detour[0])
+        assert together.best_ids([place])[0].tolist() == alone.best_ids([0])[0].tolist()
+
+
+def test_a_long_run_of_overlapping_pieces_takes_little_memory(vocabulary):
+    run = " " * 20_001
+    tracemalloc.start()
+    try:
+        paths = [ids for _, (ids,) in Lattice(vocabulary, pa.array([run])).search([0], 4)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(set(map(tuple, paths))) == 4
+    assert vocabulary.spell(pa.array(paths)).to_pylist() == [run.encode()] * 4
+    assert peak < 100 * len(run)
+
+
 def test_every_segmentation_decodes_to_its_text(spark, corpus, vocabulary):
     rows = jobs.segment_documents(spark, corpus)
     decoded = rows.select("doc_id", segmentation.decode("ids", vocabulary), "round_trip").distinct()
@@ -60,8 +85,7 @@ def test_decoding_passes_over_nulls_and_control_pieces(spark, vocabulary):
 
 
 def test_without_byte_pieces_a_foreign_character_is_unknown(spark):
-    vocabulary = Vocabulary(jobs.tokenizer_path(jobs.PIECE_MODEL))
-    vocabulary.byte_pieces = vocabulary.byte_pieces[:0]
+    vocabulary = Vocabulary(jobs.tokenizer_path(jobs.PIECE_MODEL), byte_fallback=False)
     row = segmentation.encode_n_best(frame(spark, [(1, "the🧿")]), vocabulary, 1).first()
     assert row.ids == [272, vocabulary.unknown] and not row.round_trip
 
