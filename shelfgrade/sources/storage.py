@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 logger = logging.getLogger(__name__)
 
 
-def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return it as read back."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write the Parquet table at ``path`` and return it as read back. ``mode="error"`` protects an existing one."""
+    frame.write.parquet(path, mode=mode, partitionBy=partition_by)
     logger.info("Wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
