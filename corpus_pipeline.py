@@ -47,9 +47,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes a table below ``output_root``, which the next reads."""
+    """Apply the stages to ``documents``. Each writes a table below ``output_root``, which the next reads.
+
+    It is an error if such a table exists, since a model may have been trained on it.
+    """
     output_root = output_root or scratch_folder(spark, "corpus")
     docs = spread(jobs.read_table(spark, sf_dir))
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_root}/{name}")
+        docs = write_table(stage(spark, docs, sf_dir), f"{output_root}/{name}", mode="error")
     return docs

@@ -33,10 +33,10 @@ def write_manifest(records: DataFrame, folder: str | None = None) -> Manifest:
     """Hash the rows of `list_records` into one tree for each archive, and store both below ``folder``.
 
     A node's hash covers the position and the hash of each child, in order. A stored manifest can stand for
-    its replica in later audits.
+    its replica in later audits, so it is an error if the folder already holds one.
     """
     folder = folder or scratch_folder(records.sparkSession, "manifest")
-    records = write_table(records, f"{folder}/records")
+    records = write_table(records, f"{folder}/records", mode="error")
     children = records.select("archive", F.col("offset").alias("node"), "digest")
     levels = []
     for level in range(ROOT_LEVEL + 1):
@@ -46,7 +46,7 @@ def write_manifest(records: DataFrame, folder: str | None = None) -> Manifest:
             F.unhex(F.sha2(F.concat_ws(" ", F.lit(str(level)), listing), 256)).alias("digest")
         )
         levels.append(children.withColumn("level", F.lit(level)))
-    return Manifest(records, write_table(union_all(levels), f"{folder}/nodes", "level"))
+    return Manifest(records, write_table(union_all(levels), f"{folder}/nodes", "level", mode="error"))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> Manifest:

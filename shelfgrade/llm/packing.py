@@ -19,8 +19,9 @@ def pack_by_powers_of_two(tokenized: DataFrame, max_length: int = 1024, folder:
     """Cut the rows of `tokenize` into sequences that need no padding and never cross documents.
 
     A document gives pieces of ``max_length`` and then one for each binary digit of the remainder. The
-    pieces are written below ``folder``, one bucket for each length. ``sequence_id`` counts them from 0,
-    bucket by bucket and longest first, so a batch of one length is a range of ids. No token is shuffled.
+    pieces are written below ``folder``, which must be new, one bucket for each length. ``sequence_id``
+    counts them from 0, bucket by bucket and longest first, so a batch of one length is a range of ids.
+    No token is shuffled.
 
     Returns ``(doc_id, start, length, doc_tokens, sequence_id, token_ids)``. Repeated rows and rows without
     an id are packed like any other.
@@ -35,7 +36,8 @@ def pack_by_powers_of_two(tokenized: DataFrame, max_length: int = 1024, folder:
     folder = folder or scratch_folder(tokenized.sparkSession, "sequences")
     # Once written, the serial numbers cannot change when a task is run again.
     with sending_small_batches(tokenized.sparkSession):
-        pieces = write_table(numbered, folder, "length").withColumn("task", F.shiftright("serial", _ROW_BITS))
+        pieces = write_table(numbered, folder, "length", mode="error")
+    pieces = pieces.withColumn("task", F.shiftright("serial", _ROW_BITS))
 
     # These have one row for each task and length, which bounds both the window and the broadcast.
     shares = pieces.groupBy("length", "task").agg(F.count("*").alias("size"), F.min("serial").alias("first"))

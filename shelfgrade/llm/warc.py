@@ -17,7 +17,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,7 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, archive_bytes:
 
     Each task writes its own rows, to files of about ``archive_bytes`` that get their name once complete.
     A null page is an empty record, one without an address gets ``about:blank``, and repeated rows repeat.
+    The folder must be new or empty, since the files of an earlier run would have the same names.
     """
     rows = pages.select(
         F.col("page_id").cast("string"),
@@ -61,6 +62,8 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, archive_bytes:
     uri = crawl.arrow_uri(pages.sparkSession, folder)
     file_system, base = FileSystem.from_uri(uri)
     file_system.create_dir(base)
+    if file_system.get_file_info(FileSelector(base, allow_not_found=True)):
+        raise FileExistsError(f"{folder} is not empty")
     writer = partial(_write_archives, uri, f"{captured.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
     return materialize(rows.mapInArrow(writer, "archive string, records long"))
 

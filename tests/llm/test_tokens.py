@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -122,3 +123,11 @@ def test_each_length_is_stored_in_its_own_bucket(spark, tmp_path):
     assert {path.name for path in tmp_path.glob("out/length=*")} == {"length=8", "length=4", "length=1"}
     with pytest.raises(ValueError, match="power of two"):
         packing.pack_by_powers_of_two(tokenized, 1000)
+
+
+def test_packing_leaves_an_existing_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    tokenized = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(bytes(4)).alias("token_ids"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        packing.pack_by_powers_of_two(tokenized, folder=str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]

@@ -9,6 +9,7 @@ from itertools import accumulate
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from shelfgrade.llm import fixity, jobs, warc
 from tests.support.builders import write_files
@@ -103,3 +104,15 @@ def test_replicas_without_pages_agree(spark, tmp_path):
     for side in ("primary", "replica"):
         assert warc.write_warc(spark.createDataFrame([], PAGES), str(tmp_path / side), CAPTURED).isEmpty()
     assert jobs.audit_replica(spark, str(tmp_path)).isEmpty()
+
+
+def test_earlier_archives_and_manifests_are_never_replaced(spark, tmp_path):
+    archives, manifest = str(tmp_path / "archives"), str(tmp_path / "manifest")
+    warc.write_warc(spark.createDataFrame([(1, "first", "")], PAGES), archives, CAPTURED)
+    with pytest.raises(FileExistsError):
+        warc.write_warc(spark.createDataFrame([(2, "second", "")], PAGES), archives, CAPTURED)
+    records = warc.list_records(spark, archives)
+    fixity.write_manifest(records, manifest)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        fixity.write_manifest(records.limit(0), manifest)
+    assert_same_rows(fixity.read_manifest(spark, manifest).records.select("target_uri"), [("first",)])
