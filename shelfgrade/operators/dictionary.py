@@ -16,7 +16,7 @@ def pattern_usage(tokens: DataFrame, patterns: DataFrame, exceptions: DataFrame)
     Gaps in the margins and in exception words do not count, because no pattern can change them.
     """
     keys = ["letters", "gap", "weight"]
-    words = (
+    words = materialize(
         tokens.withColumn("word", lower_case("word"))
         .groupBy("word")
         .agg(F.sum("occurrences").alias("occurrences"))

@@ -92,7 +92,7 @@ def text_exchanges(nodes: list[str]) -> list[str]:
         (scoring.score_corpus, 1),
         (vocabulary.word_frequencies, 2),
         (vocabulary.hard_word_glossary, 1),
-        (vocabulary.pattern_usage, 4),
+        (vocabulary.pattern_usage, 2),
         (vocabulary.propose_hyphen_exceptions, 2),
         (formulas.find_abbreviations, 2),
         (recommendations.similar_books_at_level, 1),
