@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfgrade.functions.letters import NO_LETTERS
+
 
 def tally_tokens(text: Column | str) -> Column:
     """``(word, occurrences, first_position)`` for each distinct token between single spaces."""
@@ -35,7 +37,7 @@ def _tally_words(texts: pa.Array) -> pa.Array:
     # Only the distinct tokens are searched for letters, and only distinct spellings are lower-cased.
     tokens = pc.ascii_split_whitespace(texts)
     encoded = tokens.flatten().dictionary_encode()
-    runs = pc.split_pattern(pc.replace_substring_regex(encoded.dictionary, r"\PL+", " "), " ")
+    runs = pc.split_pattern(pc.replace_substring_regex(encoded.dictionary, NO_LETTERS, " "), " ")
     spellings = runs.flatten().dictionary_encode()
     lowered = pa.array(map(str.lower, spellings.dictionary.to_numpy(zero_copy_only=False)), pa.string())
     # The empty word, which stands where a token starts or ends with other characters, gets number 0.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfgrade.functions.letters import letter_class
 from shelfgrade.functions.text import squeeze_space
 
 # Endings such as ", Volume 2" or " — Vol. IV (of 6)".
@@ -22,4 +23,4 @@ def edition_title(title: Column | str) -> Column:
 
 def bare_title(title: Column | str) -> Column:
     """Only the letters and digits of a title, in lower case; null if there are none."""
-    return F.nullif(F.regexp_replace(F.lower(title), r"[^\p{L}\p{Nd}]+", ""), F.lit(""))
+    return F.nullif(F.regexp_replace(F.lower(title), rf"[^{letter_class()}\p{{Nd}}]+", ""), F.lit(""))

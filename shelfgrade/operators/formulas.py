@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfgrade.functions.arrays import once, sum_items
 from shelfgrade.functions.indices import dale_chall, grade_indices
 from shelfgrade.functions.layout import cut_at_markers
+from shelfgrade.functions.letters import letter_class
 from shelfgrade.functions.tallies import tally_words
 from shelfgrade.functions.text import SENTENCE_BOUNDARY, sentence_count
 from shelfgrade.operators.syllables import SyllableCounter
@@ -110,7 +111,7 @@ def find_abbreviations(texts: DataFrame, least_uses: int = 5, least_percent: int
     A word and a dot that keep together like this form an abbreviation (Kiss and Strunk, 2006). Its
     ``sentence_breaks`` are then mostly false, and make books look easier than they are.
     """
-    with_stop = rf"\p{{L}}++(?:\.(?:{SENTENCE_BOUNDARY})?)?"
+    with_stop = rf"{letter_class()}++(?:\.(?:{SENTENCE_BOUNDARY})?)?"
     found = texts.select(F.explode(F.regexp_extract_all("text", F.lit(with_stop), 0)).alias("found"))
 
     def uses(ending: str) -> Column:
