@@ -51,11 +51,23 @@ def group_exact_copies(
     Null and empty texts are one group. Rows without an id are left out, and rows that share an id count
     once, with their greatest text.
     """
+    return _group(one_per_id(documents.select(doc_id(), "text")), normalize, keep)
+
+
+def drop_exact_copies(
+    documents: DataFrame, normalize: Normalizer | None = None, keep: Keep = "smallest"
+) -> DataFrame:
+    """The documents that `group_exact_copies` keeps, with all their columns."""
+    documents = one_per_id(documents)
+    return without_ids(documents, _group(documents, normalize, keep).where(~F.col("kept")))
+
+
+def _group(documents: DataFrame, normalize: Normalizer | None, keep: Keep) -> DataFrame:
+    """`group_exact_copies` for documents whose ids are known to be distinct."""
     order, best = {"smallest": (F.asc, F.min), "largest": (F.desc, F.max)}[keep]
     content = F.coalesce(normalize(whole_text()), F.lit("")) if normalize else whole_text()
     ordered = (
-        one_per_id(documents.select(doc_id(), "text"))
-        .select("doc_id", content.cast("binary").alias("content"))
+        documents.select(doc_id(), content.cast("binary").alias("content"))
         .withColumn("tag", F.xxhash64("content"))
         .repartitionByRange(F.substring("content", 1, _SPLITTER_BYTES), "tag", "doc_id")
         .sortWithinPartitions("content", order("doc_id"))
@@ -83,14 +95,6 @@ def group_exact_copies(
     )
 
 
-def drop_exact_copies(
-    documents: DataFrame, normalize: Normalizer | None = None, keep: Keep = "smallest"
-) -> DataFrame:
-    """The documents that `group_exact_copies` keeps, with all their columns."""
-    documents = one_per_id(documents)
-    return without_ids(documents, group_exact_copies(documents, normalize, keep).where(~F.col("kept")))
-
-
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         row

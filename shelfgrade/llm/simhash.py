@@ -55,7 +55,7 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The document with the smallest id in each group of `group_near_copies`, with all its columns."""
     documents = one_per_id(documents)
-    groups = group_near_copies(documents, shingle_words, max_distance)
+    groups = group_fingerprints(fingerprint_documents(documents, shingle_words), max_distance)
     return without_ids(documents, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
