@@ -48,7 +48,8 @@ def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            command.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument(
             "--conf", metavar="KEY=VALUE", action="append", default=[], help="set a Spark option"

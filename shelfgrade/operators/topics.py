@@ -3,6 +3,7 @@
 Each text is a vector over all the words that it shares with any other, and two texts are as similar as
 their cosine. To find a book's neighbours, each of its words nominates the books within one grade that
 weigh that word most. The most strongly nominated are then compared with it on all their words.
+An exact search goes on to every other book that a bound on the cosine cannot rule out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from shelfgrade.functions.arrays import once, sum_items
 from shelfgrade.functions.encoding import text_digest
 from shelfgrade.functions.layout import cut_at_markers
 from shelfgrade.functions.tallies import tally_words
+from shelfgrade.functions.vectors import shared_terms
 from shelfgrade.operators.scoring import score_texts
 from shelfgrade.operators.syllables import SyllableCounter
 from shelfgrade.scaling.joins import lookup, salted_join
@@ -26,6 +28,12 @@ _HALF_WEIGHT_BOOKS = 5
 _LEAST_LIFT = 1.01
 # Rounding hides the order in which tasks added up, so equal input gives equal rankings.
 _DECIMALS = 9
+# More than that rounding can move a sum, so that a bound never rules out a tie.
+_SLACK = 1e-5
+# The share of a bar that is left to light words. With more, fewer words are joined but more pairs compared.
+_LIGHT_SHARE = 0.5
+_PAIR = ["book_id", "similar_book_id"]
+_AS_OFFER = {"book_id": "similar_book_id", "grade_level": "similar_grade_level", "weight": "offered"}
 
 
 def describe_texts(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
@@ -35,7 +43,7 @@ def describe_texts(texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
     return score_texts(described, syllables)
 
 
-def similar_books(books: DataFrame, places: int = 5, breadth: int = DEFAULT_BREADTH) -> DataFrame:
+def similar_books(books: DataFrame, places: int = 5, breadth: int = DEFAULT_BREADTH, exact: bool = False) -> DataFrame:
     """For each book of `describe_texts`, the most similar other texts within one grade, best first.
 
     Books with the same text count as one: they get the same suggestions, and only the smallest id
@@ -45,7 +53,7 @@ def similar_books(books: DataFrame, places: int = 5, breadth: int = DEFAULT_BREA
     originals = materialize(profiles.groupBy("digest").agg(F.min("book_id").alias("original_id")))
     editions = lookup(profiles, originals, ["digest"], salt_by="book_id")
     keywords = materialize(book_keywords(editions.where(F.col("book_id") == F.col("original_id"))))
-    partners = best_partners(keywords, places, breadth).withColumnRenamed("book_id", "original_id")
+    partners = best_partners(keywords, places, breadth, exact).withColumnRenamed("book_id", "original_id")
     return salted_join(
         editions.select("book_id", "original_id"), partners, ["original_id"], salt_by="book_id"
     ).drop("original_id")
@@ -74,25 +82,32 @@ def book_keywords(books: DataFrame) -> DataFrame:
     return weighted.withColumn("weight", F.round(F.col("weight") / norm, _DECIMALS))
 
 
-def best_partners(keywords: DataFrame, places: int, breadth: int = DEFAULT_BREADTH) -> DataFrame:
+def best_partners(keywords: DataFrame, places: int, breadth: int = DEFAULT_BREADTH, exact: bool = False) -> DataFrame:
     """The ``places`` most similar books within one grade of each book, and the word that adds the most.
 
     ``breadth`` nominees of each book are compared in full, and a word nominates a third as many from the
     easy end, the middle and the hard end of the grades in reach. The work is linear in the books. The
     search can miss a neighbour that stands out in no word; a greater breadth makes that rarer.
+
+    With ``exact`` it misses none, whatever the breadth. That needs the unit vectors of `book_keywords`,
+    and its work grows with the square of the books that share a heavy word and a grade.
     """
     breadth = max(breadth, places)
     nominees = materialize(_nominees(keywords, -(-breadth // 3), breadth))
     entries = F.sort_array(F.collect_list(F.struct("keyword", "weight")))
-    vectors = materialize(keywords.groupBy("book_id", "grade_level").agg(F.map_from_entries(entries).alias("own")))
+    vectors = materialize(keywords.groupBy("book_id", "grade_level").agg(entries.alias("own")))
+    partners = _compare(nominees, vectors, places)
+    if not exact:
+        return partners
+    return _compare(materialize(_contenders(keywords, partners, places)), vectors, places)
+
+
+def _compare(nominees: DataFrame, vectors: DataFrame, places: int) -> DataFrame:
     others = vectors.toDF("similar_book_id", "similar_grade_level", "other")
     pairs = salted_join(nominees, others, ["similar_book_id"], salt_by="book_id").join(vectors, "book_id")
 
-    def term(word: Column, own: Column, other: Column) -> Column:
-        return F.struct(F.zeroifnull(own * other).alias("product"), word.alias("keyword"))
-
     cosine = F.aggregate("terms.product", F.lit(0.0), lambda total, product: total + product)
-    compared = pairs.withColumn("terms", once(F.map_values(F.map_zip_with("own", "other", term)))).withColumns(
+    compared = pairs.withColumn("terms", once(shared_terms("own", "other"))).withColumns(
         {"similarity": F.round(cosine, _DECIMALS), "keyword": F.array_max("terms")["keyword"]}
     )
     ranked = top_per_key(compared, ["book_id"], [F.desc("similarity"), "similar_book_id"], places)
@@ -103,9 +118,7 @@ def best_partners(keywords: DataFrame, places: int, breadth: int = DEFAULT_BREAD
 
 def _nominees(keywords: DataFrame, per_word: int, per_book: int) -> DataFrame:
     stepped = keywords.withColumn("step", F.floor(F.col("grade_level") * _STEPS_PER_GRADE))
-    offers = stepped.withColumnsRenamed(
-        {"book_id": "similar_book_id", "grade_level": "similar_grade_level", "weight": "offered"}
-    )
+    offers = stepped.withColumnsRenamed(_AS_OFFER)
 
     def leaders(rows: DataFrame, *more: str) -> DataFrame:
         # One more than is needed, since a book may lead a word itself.
@@ -121,10 +134,44 @@ def _nominees(keywords: DataFrame, per_word: int, per_book: int) -> DataFrame:
     shelves = leaders(in_reach, "end").drop("distance", "end")
     support = (
         salted_join(stepped, shelves, ["keyword", "step"], salt_by="book_id")
-        .where(F.col("book_id") != F.col("similar_book_id"))
-        .where(F.abs(F.col("grade_level") - F.col("similar_grade_level")) <= 1)
-        .groupBy("book_id", "similar_book_id")
+        .where(_may_be_suggested())
+        .groupBy(*_PAIR)
         .agg(F.round(F.sum(F.col("weight") * F.col("offered")), _DECIMALS).alias("support"))
     )
     strongest = top_per_key(support, ["book_id"], [F.desc("support"), "similar_book_id"], per_book)
-    return strongest.select("book_id", "similar_book_id")
+    return strongest.select(*_PAIR)
+
+
+def _contenders(keywords: DataFrame, partners: DataFrame, places: int) -> DataFrame:
+    """The pairs whose cosine may reach the ``bar`` that a book's last known partner sets.
+
+    A book's lightest words add at most their own norm to any cosine (Bayardo, Ma and Srikant, 2007). So a
+    contender shares one of its other words, and those must bring it within that much of the bar.
+    """
+    weight, offered, bar, norm = map(F.col, ("weight", "offered", "bar", "norm"))
+    bars = partners.where(F.col("place") == places).select("book_id", (F.col("similarity") - _SLACK).alias("bar"))
+    book, is_light = Window.partitionBy("book_id"), norm < _LIGHT_SHARE * bar
+    heavy = materialize(
+        keywords.join(bars, "book_id", "left")
+        .fillna(0, ["bar"])
+        .withColumn("norm", F.sqrt(F.sum(weight**2).over(book.orderBy("weight", "keyword"))))
+        .withColumn("light_norm", F.zeroifnull(F.max(F.when(is_light, norm)).over(book)))
+        .where(~is_light)
+    )
+    grade = F.floor("grade_level")
+    probes = heavy.withColumn("grade", F.explode(F.sequence(grade - 1, grade + 1)))
+    offers = keywords.withColumn("grade", grade).withColumnsRenamed(_AS_OFFER)
+    unmatched_norm = F.sqrt(1 + _SLACK - F.sum(offered**2))
+    return (
+        salted_join(probes, offers, ["keyword", "grade"], salt_by="book_id")
+        .where(_may_be_suggested())
+        .groupBy(*_PAIR, "bar", "light_norm")
+        .agg((F.sum(weight * offered) + F.col("light_norm") * unmatched_norm).alias("bound"))
+        .where(F.col("bound") >= bar)
+        .select(*_PAIR)
+    )
+
+
+def _may_be_suggested() -> Column:
+    is_other = F.col("book_id") != F.col("similar_book_id")
+    return is_other & (F.abs(F.col("grade_level") - F.col("similar_grade_level")) <= 1)

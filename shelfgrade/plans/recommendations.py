@@ -23,7 +23,7 @@ def reading_ladders(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def similar_books_at_level(
-    spark: SparkSession, input_root: str, places: int = 5, breadth: int = topics.DEFAULT_BREADTH
+    spark: SparkSession, input_root: str, places: int = 5, breadth: int = topics.DEFAULT_BREADTH, exact: bool = False
 ) -> DataFrame:
     """Suggest for each book others on a similar topic that are within one grade of it."""
-    return topics.similar_books(Corpus(spark, input_root).scored(topics.describe_texts), places, breadth)
+    return topics.similar_books(Corpus(spark, input_root).scored(topics.describe_texts), places, breadth, exact)

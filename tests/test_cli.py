@@ -21,3 +21,9 @@ def test_the_help_lists_every_job(capsys):
     shown = capsys.readouterr().out
     assert {"weekly_refresh", "stream_latest_scores"} < set(cli.find_jobs())
     assert all(name in shown for name in cli.find_jobs())
+
+
+def test_a_boolean_option_is_a_switch():
+    parser, job = cli.build_parser(), ["similar_books_at_level", "archive"]
+    chosen = [parser.parse_args([*job, *flags]).exact for flags in ([], ["--exact"], ["--no-exact"])]
+    assert chosen == [False, True, False]

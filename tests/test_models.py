@@ -232,6 +232,23 @@ def test_best_partners_are_those_of_comparing_all_pairs(spark, large_scale):
     assert_same_rows(found.select("book_id", "place", "similar_book_id", "similarity"), expected)
 
 
+def test_an_exact_search_finds_what_too_few_nominees_miss(spark, large_scale):
+    chance, keywords = np.random.default_rng(4), []
+    for book in range(150):
+        words = chance.choice(40, chance.integers(1, 25), replace=False)
+        weights, grade = chance.integers(1, 5, len(words)), int(chance.integers(-4, 12)) / 4
+        units = (weights / np.linalg.norm(weights)).round(9).tolist()
+        keywords += [(book, grade, str(word), unit) for word, unit in zip(words, units, strict=True)]
+    keywords += [(150, 30.0, "0", 1.0), (151, 31.0, "0", 1.0), (152, 50.0, "0", 1.0)]
+    frame, expected = spark.createDataFrame(keywords, KEYWORDS), nearest_of_all_pairs(keywords, 3)
+    quick, exact = (
+        topics.best_partners(frame, 3, breadth=3, exact=flag).select("book_id", "place", "similar_book_id").collect()
+        for flag in (False, True)
+    )
+    assert_same_rows(exact, [row[:3] for row in expected])
+    assert sorted(quick) != sorted(exact)
+
+
 def test_partners_reach_exactly_one_grade(spark):
     grades = enumerate([5.2, 6.0, 7.0, 8.01])
     keywords = spark.createDataFrame([(*book, "whale", 1.0) for book in grades], KEYWORDS)
