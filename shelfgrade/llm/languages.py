@@ -4,6 +4,7 @@ See Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing" (2016)
 """
 
 import hashlib
+import math
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
@@ -53,7 +54,7 @@ class Encoder:
         padding = " " * (self.gram_length - 1)
         texts = [padding + content.decode(errors="replace").lower() for content in contents.to_pylist()]
         alphabet, letters = _spell("".join([*texts, padding]))
-        grams, gram, group, counts = self._count(letters, groups[owners(offsets_of(list(map(len, texts))))], size)
+        grams, gram, group, counts = self._count(letters, groups[owners(offsets_of(list(map(len, texts))))])
 
         bits = np.array([self.letter_bits(letter) for letter in alphabet])
         rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in range(self.gram_length)]
@@ -69,15 +70,15 @@ class Encoder:
             negatives += weights @ np.unpackbits(bound, axis=1).astype(precision)
         return np.bincount(group, counts, size)[:, None] - 2 * negatives
 
-    def _count(self, letters: np.ndarray, group_at: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    def _count(self, letters: np.ndarray, group_at: np.ndarray) -> tuple[np.ndarray, ...]:
         """The distinct n-grams as rows of letters, and ``(gram, group, count)`` sorted by n-gram."""
-        shape = (int(letters.max(initial=0)) + 1,) * self.gram_length
         shifted = [letters[place : place + len(group_at)] for place in range(self.gram_length)]
-        keys, counts = np.unique(np.ravel_multi_index([*shifted, group_at], (*shape, size)), return_counts=True)
-        has_letter = keys >= size
-        codes, group = np.divmod(keys[has_letter], size)
-        codes, gram = np.unique(codes, return_inverse=True)
-        return np.column_stack(np.unravel_index(codes, shape)), gram, group, counts[has_letter]
+        columns, counts = _tally([*shifted, group_at])
+        # N-grams of nothing but spaces come first.
+        blank = np.count_nonzero(~columns[:-1].any(axis=0))
+        grams, group = columns[:-1, blank:], columns[-1, blank:]
+        is_new = np.diff(grams, prepend=-1).any(axis=0)
+        return grams[:, is_new].T, np.cumsum(is_new) - 1, group, counts[blank:]
 
 
 @dataclass(frozen=True)
@@ -145,6 +146,16 @@ def _spell(text: str) -> tuple[list[str], np.ndarray]:
     return [" ", *map(chr, letters)], places[points]
 
 
+def _tally(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Cut columns of whole numbers down to their distinct rows, in order, and count each."""
+    shape = [int(column.max(initial=0)) + 1 for column in columns]
+    if math.prod(shape) > np.iinfo(np.intp).max:
+        return np.unique(columns, axis=1, return_counts=True)
+    # A row that fits in one number sorts many times faster.
+    keys, counts = np.unique(np.ravel_multi_index(columns, shape), return_counts=True)
+    return np.array(np.unravel_index(keys, shape)), counts
+
+
 def _bundle_by_language(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(int)
     for batch in batches:

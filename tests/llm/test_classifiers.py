@@ -90,6 +90,13 @@ def test_a_vector_is_the_sum_of_its_bound_and_rotated_letters(gram_length):
     assert encoder.bundle(texts, np.arange(3), 3)[1:].tolist() == [expected.tolist(), [0] * 64]
 
 
+def test_long_grams_of_a_large_alphabet_leave_their_neighbours_unchanged():
+    encoder, plain = languages.Encoder(64, gram_length=5), b"plain words,      plain words"
+    ideographs = "".join(map(chr, range(0x4E00, 0x4E00 + 8000))).encode()
+    together = encoder.bundle(pa.array([ideographs, plain]), np.arange(2), 2)
+    assert together[0].any() and together[1:].tolist() == encoder.bundle(pa.array([plain]), np.arange(1), 1).tolist()
+
+
 def test_ties_go_to_the_first_language_and_nothing_learned_means_undetermined(spark):
     examples = spark.createDataFrame([("b", "same"), ("a", "same"), ("c", "123")], "lang string, text string")
     profiles = languages.learn_languages(examples)
