@@ -1,6 +1,7 @@
 """Exact deduplication by sorting the texts themselves, so that no hash decides what is equal."""
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -8,11 +9,12 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.llm.batches import MEGABYTE, small_batches
 from shelfgrade.llm.documents import doc_id, one_per_id, whole_text, without_ids
+from shelfgrade.scaling.joins import broadcast_if_small
 from shelfgrade.workspace import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -74,17 +76,12 @@ def _group(documents: DataFrame, normalize: Normalizer | None, keep: Keep) -> Da
     )
     runs = materialize(ordered.mapInArrow(_compare_neighbours, _RUN_SCHEMA))
 
-    same_text = Window.partitionBy("border_content")
-    # A range has two borders, which bounds both this window and the broadcast by the number of ranges.
-    stitched = runs.where(F.isnull("doc_id")).select(
-        "leader",
-        best("leader").over(same_text).alias("overall_leader"),
-        F.sum("run_size").over(same_text).alias("overall_size"),
-    )
+    # A leader stands for a run within one range, so no key of this join has more rows than a range.
+    stitched = broadcast_if_small(materialize(_stitch(runs.where(F.isnull("doc_id")), best)))
     keep_id = F.coalesce("overall_leader", "leader")
     return (
         runs.where(F.isnotnull("doc_id"))
-        .join(F.broadcast(stitched), "leader", "left")
+        .join(stitched, "leader", "left")
         .select(
             "doc_id",
             keep_id.alias("keep_id"),
@@ -95,6 +92,27 @@ def _group(documents: DataFrame, normalize: Normalizer | None, keep: Keep) -> Da
     )
 
 
+def _stitch(borders: DataFrame, best: Callable[[str], Column]) -> DataFrame:
+    """``(leader, overall_leader, overall_size)`` for the runs whose text also lies in another range.
+
+    A large group has a run in each of its ranges. They meet in two steps, so that a task receives no more
+    copies of their text than about the square root of the number of ranges.
+    """
+
+    def merged(shares: DataFrame, *salt: Column) -> DataFrame:
+        return shares.groupBy("border_content", *salt).agg(
+            best("leader").alias("leader"),
+            F.sum("run_size").alias("run_size"),
+            F.flatten(F.collect_list("leaders")).alias("leaders"),
+        )
+
+    salts = math.isqrt(int(borders.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shares = merged(borders.withColumn("leaders", F.array("leader")), F.pmod(F.xxhash64("leader"), F.lit(salts)))
+    groups = merged(shares).withColumnsRenamed({"leader": "overall_leader", "run_size": "overall_size"})
+    split = groups.where(F.size("leaders") > 1)
+    return split.select(F.explode("leaders").alias("leader"), "overall_leader", "overall_size")
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         row
