@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.scaling.joins import broadcast_if_small
+from shelfgrade.scaling.sizes import fits_broadcast, mask_limit
 from shelfgrade.workspace import materialize
 
+# A set of ids is kept in blocks of 64 consecutive ones, as one bit for each.
+BLOCK_BITS = 6
+BLOCK_SIZE = 1 << BLOCK_BITS
+
 
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text."""
@@ -22,6 +26,17 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def id_block(number: Column) -> Column:
+    """The block that holds an id."""
+    return F.shiftright(number.cast("long"), BLOCK_BITS)
+
+
+def id_bit(number: Column) -> Column:
+    """The bit that marks an id among the members of its block."""
+    place = F.pmod(number.cast("long"), F.lit(BLOCK_SIZE)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def one_per_id(documents: DataFrame) -> DataFrame:
     """Drop the rows without an id, and keep the row with the greatest text of those that share one.
 
@@ -37,6 +52,14 @@ def one_per_id(documents: DataFrame) -> DataFrame:
 
 
 def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``. They stay where they lie if that list is small."""
-    ids = broadcast_if_small(materialize(dropped.select(F.col("doc_id").alias("dropped_id"))))
-    return documents.join(ids, documents["doc_id"] == ids["dropped_id"], "left_anti")
+    """The documents whose id is not in ``dropped``.
+
+    The ids travel as a bit mask, so the texts stay where they lie for about 500 million consecutive ids,
+    however many of them go. If the mask exceeds its limit, the texts are shuffled once.
+    """
+    gone, own = F.col("doc_id"), documents["doc_id"]
+    mask = materialize(dropped.groupBy(id_block(gone).alias("block")).agg(F.bit_or(id_bit(gone)).alias("members")))
+    if fits_broadcast(mask, mask_limit(documents.sparkSession)):
+        mask = F.broadcast(mask)
+    is_marked = (mask["block"] == id_block(own)) & (mask["members"].bitwiseAND(id_bit(own)) != 0)
+    return documents.join(mask, is_marked, "left_anti")

@@ -10,11 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.llm.documents import doc_id, whole_text
+from shelfgrade.llm.documents import BLOCK_BITS, BLOCK_SIZE, doc_id, id_bit, id_block, whole_text
 from shelfgrade.llm.trigram_queries import BEYOND_ASCII, AllOf, Query, trigrams_in
 
-_BLOCK_BITS = 6
-_BLOCK_SIZE = 1 << _BLOCK_BITS
 _TRIGRAMS_PER_STRIP = 4096
 
 
@@ -28,10 +26,8 @@ def build_index(documents: DataFrame) -> DataFrame:
     # As the output of a generator, the folded text is computed once. Bytes can be cut in constant time.
     texts = documents.select(doc_id(), F.explode(F.array(folded)).alias("piece")).where(F.isnotnull("doc_id"))
     trigrams = _overlapping_pieces(_overlapping_pieces(texts, _TRIGRAMS_PER_STRIP), 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("doc_id", F.lit(_BLOCK_SIZE)).cast("int"))
-    return trigrams.groupBy(
-        F.col("piece").cast("string").alias("trigram"), F.shiftright("doc_id", _BLOCK_BITS).alias("block")
-    ).agg(F.bit_or(bit).alias("members"))
+    postings = trigrams.groupBy(F.col("piece").cast("string").alias("trigram"), id_block(doc_id()).alias("block"))
+    return postings.agg(F.bit_or(id_bit(doc_id())).alias("members"))
 
 
 def find_candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
@@ -48,8 +44,8 @@ def find_candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     )
     flags = F.array(*(F.getbit(F.col("found")[place], "bit") == 1 for place in range(len(queries))))
     return (
-        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_SIZE - 1))))
-        .select((F.shiftleft("block", _BLOCK_BITS) + F.col("bit")).alias("doc_id"), flags.alias("satisfies"))
+        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
+        .select((F.shiftleft("block", BLOCK_BITS) + F.col("bit")).alias("doc_id"), flags.alias("satisfies"))
         .where(F.array_contains("satisfies", True))
     )
 
