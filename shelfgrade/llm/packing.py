@@ -3,13 +3,15 @@
 See Pouransari et al., "Dataset Decomposition" (2024).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgrade.llm.batches import sending_small_batches
 from shelfgrade.llm.tokenizing import BYTES_PER_ID
+from shelfgrade.scaling.sizes import fits_broadcast, mask_limit
+from shelfgrade.scaling.windows import sliced_window, sum_before
 from shelfgrade.sources.storage import write_table
-from shelfgrade.workspace import scratch_folder
+from shelfgrade.workspace import materialize, scratch_folder
 
 # Spark's increasing ids keep the task's number above this many bits.
 _ROW_BITS = 33
@@ -21,7 +23,7 @@ def pack_by_powers_of_two(tokenized: DataFrame, max_length: int = 1024, folder:
     A document gives pieces of ``max_length`` and then one for each binary digit of the remainder. The
     pieces are written below ``folder``, which must be new, one bucket for each length. ``sequence_id``
     counts them from 0, bucket by bucket and longest first, so a batch of one length is a range of ids.
-    No token is shuffled.
+    No token is shuffled, unless there are so many tasks that their counts cannot be broadcast.
 
     Returns ``(doc_id, start, length, doc_tokens, sequence_id, token_ids)``. Repeated rows and rows without
     an id are packed like any other.
@@ -39,16 +41,23 @@ def pack_by_powers_of_two(tokenized: DataFrame, max_length: int = 1024, folder:
         pieces = write_table(numbered, folder, "length", mode="error")
     pieces = pieces.withColumn("task", F.shiftright("serial", _ROW_BITS))
 
-    # These have one row for each task and length, which bounds both the window and the broadcast.
-    shares = pieces.groupBy("length", "task").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    through = F.sum("size").over(Window.orderBy(F.desc("length"), "task"))
-    shifts = shares.select("length", "task", (through - F.col("size") - F.col("first")).alias("shift"))
+    shifts = materialize(_serial_shifts(pieces))
+    if fits_broadcast(shifts, mask_limit(tokenized.sparkSession)):
+        shifts = F.broadcast(shifts)
     sequence_id = (F.col("serial") + F.col("shift")).alias("sequence_id")
-    return pieces.join(F.broadcast(shifts), ["length", "task"]).select(
+    return pieces.join(shifts, ["length", "task"]).select(
         "doc_id", "start", "length", "doc_tokens", sequence_id, "token_ids"
     )
 
 
+def _serial_shifts(pieces: DataFrame) -> DataFrame:
+    """``(length, task, shift)``: what makes a task's serial numbers go on where the task before it stopped."""
+    shares = pieces.groupBy("length", "task").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    ordered = shares.withColumn("bucket", -F.col("length"))
+    counted = sliced_window(ordered, [], ["bucket", "task"], before=sum_before(F.col("size")))
+    return counted.select("length", "task", (F.col("before") - F.col("first")).alias("shift"))
+
+
 def _decompose(tokenized: DataFrame, max_length: int) -> DataFrame:
     """A document has a slot for each full piece and for each shorter length, which it may not use."""
     total, slot, length = F.col("doc_tokens"), F.col("slot"), F.col("length")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from shelfgrade.llm import jobs, packing, segmentation, tokenizing
 from shelfgrade.llm.lattice import SCORE_UNIT, Lattice, Vocabulary
 from tests.llm.corpora import ODD_ROWS, frame, prose, texts_of
-from tests.support.tables import assert_same_rows
+from tests.support.tables import HUGE_SCALE, assert_same_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +125,14 @@ def test_each_length_is_stored_in_its_own_bucket(spark, tmp_path):
         packing.pack_by_powers_of_two(tokenized, 1000)
 
 
+def test_sequence_ids_have_no_gaps_across_many_tasks_without_a_broadcast(spark):
+    ids = F.repeat(F.lit("four"), F.col("id").cast("int")).cast("binary")
+    tokenized = spark.range(1, 64, numPartitions=12).select(F.col("id").alias("doc_id"), ids.alias("token_ids"))
+    lengths = [length for length in (32, 16, 8, 4, 2, 1) for _ in range(32)]
+    with settings(spark, HUGE_SCALE):
+        assert_same_rows(packing.pack_by_powers_of_two(tokenized).select("sequence_id", "length"), enumerate(lengths))
+
+
 def test_packing_leaves_an_existing_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     tokenized = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(bytes(4)).alias("token_ids"))
