@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgrade.llm.batches import MEGABYTE, small_batches
+from shelfgrade.llm.batches import MEGABYTE, sending_small_batches, small_batches
 from shelfgrade.llm.documents import doc_id, one_per_id, whole_text, without_ids
 from shelfgrade.scaling.joins import broadcast_if_small
 from shelfgrade.workspace import materialize
@@ -74,7 +74,8 @@ def _group(documents: DataFrame, normalize: Normalizer | None, keep: Keep) -> Da
         .repartitionByRange(F.substring("content", 1, _SPLITTER_BYTES), "tag", "doc_id")
         .sortWithinPartitions("content", order("doc_id"))
     )
-    runs = materialize(ordered.mapInArrow(_compare_neighbours, _RUN_SCHEMA))
+    with sending_small_batches(documents.sparkSession):
+        runs = materialize(ordered.mapInArrow(_compare_neighbours, _RUN_SCHEMA))
 
     # A leader stands for a run within one range, so no key of this join has more rows than a range.
     stitched = broadcast_if_small(materialize(_stitch(runs.where(F.isnull("doc_id")), best)))
