@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgrade.functions.tallies import tally_tokens, tally_words
+from shelfgrade.functions.tallies import tally_tokens, tally_words, word_rows
 from shelfgrade.functions.text import split_words
 from shelfgrade.functions.weeks import week_start
 from shelfgrade.operators.syllables import SyllableCounter, explode_words
@@ -35,8 +35,7 @@ def token_vocabulary(texts: DataFrame) -> DataFrame:
 
 def word_vocabulary(texts: DataFrame) -> DataFrame:
     """``(word, occurrences)`` for each distinct run of letters, in lower case."""
-    tallies = texts.select(F.inline(tally_words("text")))
-    return tallies.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    return word_rows(texts).groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def word_frequencies(texts: DataFrame) -> DataFrame:
