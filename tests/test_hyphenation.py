@@ -16,6 +16,13 @@ def test_counting_many_books_takes_less_memory_than_their_texts():
     assert peak < texts.nbytes
 
 
+def test_the_total_of_one_long_book_takes_less_memory_than_its_text():
+    texts = pa.array(["table", "a table by the Ocean " * 2_000_000, None])
+    found, peak = with_peak_bytes(TRIE.count_texts, texts)
+    assert found == [2, 8 * 2_000_000 + 1, None]
+    assert peak < texts.nbytes
+
+
 @pytest.mark.parametrize("size", [1, 4, 9, 30])
 def test_portions_change_no_count(monkeypatch, size):
     texts = pa.array([None, "", " a  table ", "Été ocean table\ntable  ", None, "table" * 9, "a"])
