@@ -2,11 +2,15 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfgrade.functions.hyphenation import PatternTrie
+from shelfgrade.operators.syllables import Hyphenator
+from shelfgrade.sources.schemas import TABLES
 from tests.support.memory import with_peak_bytes
 
 TRIE = PatternTrie([("ab", 1, 1)], {"ocean": 3})
+MEGABYTE = 1 << 20
 
 
 def test_counting_many_books_takes_less_memory_than_their_texts():
@@ -29,3 +33,51 @@ def test_portions_change_no_count(monkeypatch, size):
     at_once = TRIE.count_texts(texts).to_pylist()
     monkeypatch.setattr("shelfgrade.functions.portions.PORTION_BYTES", size)
     assert all(TRIE.count_texts(texts[start:]).to_pylist() == at_once[start:] for start in range(len(texts) + 1))
+
+
+def test_a_book_without_spaces_takes_only_a_few_times_its_size():
+    texts = pa.array(["table\n" * 2_000_000])
+    found, peak = with_peak_bytes(TRIE.count_texts, texts)
+    assert found == [2_000_000 + 1]
+    assert peak < 10 * texts.nbytes
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 41])
+@pytest.mark.parametrize("short_patterns", [[], [("ab", 1, 1), ("table", 5, 3), ("blet", 0, 2), (".ta", 3, 5)]])
+@pytest.mark.parametrize("long_patterns", [[], [("table" * 8, 40, 7), ("ablet" * 7, 0, 1)]])
+def test_stretches_change_no_count(monkeypatch, size, short_patterns, long_patterns):
+    trie = PatternTrie(short_patterns + long_patterns, {"ocean": 3})
+    texts = pa.array([None, "", " a  table ", "İTÉ Ocean table\ntable  ", "table" * 30, "s" + "table" * 8])
+    at_once = trie.count_texts(texts).to_pylist()
+    monkeypatch.setattr("shelfgrade.functions.hyphenation._CHARACTERS_PER_STRETCH", size)
+    assert trie.count_texts(texts).to_pylist() == at_once
+
+
+def largest_batch(session, monkeypatch, shape: str) -> int:
+    """The most bytes of text that hyphenation gets at once, from a task with 30 MB of books."""
+
+    class BatchSizes(PatternTrie):
+        def count_texts(self, texts):
+            return pa.array([texts.nbytes] * len(texts))
+
+    monkeypatch.setattr("shelfgrade.operators.syllables.PatternTrie", BatchSizes)
+    hyphenator = Hyphenator(
+        session.createDataFrame([("ab", 1, 1)], TABLES["hyphen_patterns"]),
+        session.createDataFrame([], TABLES["hyphen_exceptions"]),
+    )
+    books = session.range(300, numPartitions=1).select(F.rpad("id", 100_000, " table").alias("word"))
+    if shape == "texts":
+        return hyphenator.count(books, "word", "size").agg(F.max("size")).first()[0]
+    counted = hyphenator.count_entries(books.select(F.array(F.struct("word")).alias("entries")), "entries")
+    return counted.agg(F.max(F.col("entries")[0]["syllables"])).first()[0]
+
+
+@pytest.mark.parametrize("shape", ["texts", "entries"])
+def test_books_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch, shape):
+    assert largest_batch(spark.newSession(), monkeypatch, shape) < 3 * MEGABYTE
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(10 * MEGABYTE))
+    assert 9 * MEGABYTE < largest_batch(session, monkeypatch, "texts") < 11 * MEGABYTE
