@@ -74,10 +74,11 @@ def obsolete_keys(stored: DataFrame, actions: DataFrame, raw: DataFrame) -> Data
     )
 
 
-def stale_texts(files: DataFrame, stored: DataFrame) -> DataFrame:
+def stale_texts(files: DataFrame, stored: DataFrame, *more: str) -> DataFrame:
     """Compare each stored text with its mirror file, if that was modified after the upload.
 
-    The ``outcome`` is ``same_text`` or ``replaced``. Only digests are shuffled, never the texts.
+    The ``outcome`` is ``same_text`` or ``replaced``. Only digests are shuffled, never the texts. Columns of
+    ``stored`` that are named in ``more`` are kept.
     """
     times = files.select(store_key("path").alias("object_key"), "modified")
     touched = materialize(
@@ -86,12 +87,12 @@ def stale_texts(files: DataFrame, stored: DataFrame) -> DataFrame:
         .select("object_key")
     )
     old, new = (
-        skip_unwanted(texts, touched, "object_key").select("object_key", once(text_digest("text")).alias(name))
-        for name, texts in (("old_sha256", stored), ("new_sha256", mirror_texts(files)))
+        skip_unwanted(texts, touched, "object_key").select("object_key", once(text_digest("text")).alias(name), *kept)
+        for name, texts, kept in (("old_sha256", stored, more), ("new_sha256", mirror_texts(files), ()))
     )
     compared = touched.join(old, "object_key").join(new.dropna(), "object_key")
     outcome = F.when(F.col("old_sha256") == F.col("new_sha256"), "same_text").otherwise("replaced")
-    return compared.select("object_key", outcome.alias("outcome"), "old_sha256", "new_sha256")
+    return compared.select("object_key", outcome.alias("outcome"), "old_sha256", "new_sha256", *more)
 
 
 def pack_by_language(raw: DataFrame, texts: DataFrame) -> DataFrame:

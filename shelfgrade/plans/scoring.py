@@ -18,7 +18,7 @@ from shelfgrade.operators.catalog import (
     mini_catalog,
 )
 from shelfgrade.operators.cataloguing import variant_only_texts
-from shelfgrade.operators.copies import catalog_copies, measure_books, missing_texts
+from shelfgrade.operators.copies import catalog_copies, measure_books, missing_texts, take_inventory
 from shelfgrade.operators.metadata import book_records
 from shelfgrade.operators.syllables import SyllableCounter, VowelGroups
 from shelfgrade.plans.corpus import Corpus
@@ -42,7 +42,8 @@ def write_results(
 ) -> DataFrame:
     """Overwrite the result tables and ``missing_texts``, seal them as ``writer``, and return the scores.
 
-    ``score`` turns the copies of the English books into one scored row for each book.
+    ``score`` turns the copies of the English books into one scored row for each book. ``texts`` are the
+    stored ones, or their inventory.
     """
 
     def write_scores() -> DataFrame:
@@ -125,8 +126,11 @@ def score_store(spark: SparkSession, store_root: str, output_root: str) -> DataF
     corpus = Corpus(spark, store_root)
     texts = corpus.own_store().read(addressed=True)
     measure = partial(passages.score_with_body, syllables=corpus.syllables)
-    books = materialize(measure_books(corpus.copies(), storage.spread(texts), measure))
-    write_results(corpus.read("raw_catalog"), texts, lambda _: books, output_root, "live store run")
+    # A store's catalog is tab-separated text, which every use would parse again.
+    corpus.english = materialize(corpus.english.drop("author_wiki", "weblink"))
+    inventory = take_inventory(texts)
+    books = materialize(measure_books(corpus.copies(), storage.spread(texts), measure, inventory))
+    write_results(corpus.english, inventory, lambda _: books, output_root, "live store run")
     return books.select(
         F.col("book_id").cast("string").alias("id"), "object_key", "origin", *SCORE_COLUMNS, "body_grade_level"
     )

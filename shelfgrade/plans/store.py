@@ -7,6 +7,7 @@ from shelfgrade.functions.encoding import text_digest
 from shelfgrade.operators import cataloguing, copies, publishing
 from shelfgrade.operators.metadata import book_records
 from shelfgrade.operators.mirror import diff_listings
+from shelfgrade.scaling.addresses import ADDRESS, select_addressed
 from shelfgrade.scaling.joins import skip_unwanted
 from shelfgrade.sources import tsv
 from shelfgrade.sources.archive import Archive
@@ -32,13 +33,17 @@ def publish_corpus(raw: DataFrame, files: DataFrame, store: TextStore) -> DataFr
 def replace_stale_texts(files: DataFrame, store: TextStore) -> DataFrame:
     """Replace the stored texts that differ from a newer mirror file, and return the comparison."""
     stored = store.read(addressed=True)
-    compared = materialize(publishing.stale_texts(files, stored))
-    changed = compared.where(F.col("outcome") == "replaced")
-    origins = stored.select("object_key", "id", "language").join(changed, "object_key", "left_semi")
+    carried = select_addressed(stored, "id", "language").columns
+    compared = materialize(publishing.stale_texts(files, stored, *carried))
+    # A repeated key is compared several times; by its address, each stored row still counts once.
+    keys = compared.groupBy("object_key").agg(
+        F.bool_or(F.col("outcome") == "replaced").alias("changed"), F.collect_set(F.struct(*carried)).alias("rows")
+    )
+    origins = keys.where(F.col("changed")).select("object_key", F.inline("rows")).drop(ADDRESS)
     texts = publishing.fetch_texts(origins, publishing.mirror_texts(files))
     # A mirror whose clock runs ahead must not make the new text look stale again.
     store.replace(texts.withColumn("uploaded_at", F.greatest(F.current_timestamp(), "modified")))
-    return compared
+    return compared.drop(*carried)
 
 
 def publish_texts(

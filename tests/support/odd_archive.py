@@ -289,3 +289,30 @@ TABLES = {
         (6, "Skipped.", None),
     ],
 }
+
+# A store that breaks its own rules, with repeated keys and one that is null.
+UNTIDY_STORE = {
+    "hyphen_patterns": PATTERNS,
+    "raw_catalog": [
+        *(("T", None, None, "en", None, n, _mirror(f"{n}.txt")) for n in (1, 1, 2, 3, 4, 5, None)),
+        ("T", None, None, "en", None, 2, _mirror("old/2.txt")),
+        ("T", None, None, "en", None, 6, None),
+        ("T", None, None, "en", None, 7, "corpus/data/books/1.txt"),
+    ],
+    "book_texts": [
+        _stored("1.txt", day(0), "One."),
+        *(_stored("2.txt", day(0), text) for text in ("Hidden by its null twin.", None)),
+        _stored("old/2.txt", day(0), "Two words."),
+        *[_stored("3.txt", day(0), None)] * 2,
+        *[_stored("4.txt", day(0), "It has four words.")] * 2,
+        (None, "6.txt", day(0), "No key."),
+    ],
+}
+UNTIDY_STORE_GAPS = [
+    ("2", "null_text"),
+    ("3", "null_text"),
+    ("5", "not_stored"),
+    (None, "not_stored"),
+    ("6", "no_store_key"),
+    ("7", "no_store_key"),
+]

@@ -9,8 +9,8 @@ from shelfgrade.sources.schemas import RAW_CATALOG_COLUMNS
 from shelfgrade.streaming.scores import stream_refresh_scores
 from tests.support.builders import language, rdf, record_path, title, write_files
 from tests.support.faults import stop_at_marker
-from tests.support.odd_archive import TABLES
-from tests.support.tables import assert_same_rows, day, rows_of, settings, write_archive
+from tests.support.odd_archive import TABLES, UNTIDY_STORE, UNTIDY_STORE_GAPS
+from tests.support.tables import SCALES, assert_same_rows, day, rows_of, settings, write_archive
 
 
 def test_empty_and_hidden_files_count_in_a_folder_as_they_do_in_a_table(spark, tmp_path):
@@ -59,6 +59,35 @@ def test_scoring_the_live_store_gives_the_same_rows_after_a_stop(spark, handmade
     assert {row.origin for row in again.collect()} == {"stored", "uploaded", "replaced"}
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_a_live_store_with_null_and_repeated_keys_is_scored_and_its_gaps_are_listed(spark, tmp_path, scale):
+    root = write_archive(tmp_path / "in", **UNTIDY_STORE, mirror_files=(), rdf_files=())
+    with settings(spark, SCALES[scale]):
+        books = scoring.score_live_store(spark, root, output_root=str(tmp_path / "out"))
+    assert_same_rows(books.select("id", "word_count"), [("1", 1), ("2", 2), ("4", 4), ("4", 4)])
+    missing = spark.read.parquet(f"{tmp_path}/out/missing_texts")
+    assert_same_rows(missing.select("book_id", "reason"), UNTIDY_STORE_GAPS)
+
+
+def test_an_empty_archive_gives_an_empty_live_store(spark, empty):
+    assert scoring.score_live_store(spark, empty).isEmpty()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_each_row_of_a_stale_key_is_replaced_and_keeps_its_id_and_language(spark, tmp_path, scale):
+    files = [(f"./{name}", name, 4, day(1), content) for name, content in (("a", b"New."), ("b", b"New."), ("c", None))]
+    archive = Archive(spark, write_archive(tmp_path / "in", mirror_files=files))
+    held = [("a", 1, "en", "Old."), ("a", 2, "fr", "New."), *[("b", None, None, None)] * 2, ("c", 3, "en", "Old.")]
+    rows = [(f"corpus/{name}", *values, day(0)) for name, *values in held]
+    texts = archive.store(str(tmp_path / "store"))
+    texts.add(spark.createDataFrame(rows, ["object_key", "id", "language", "text", "uploaded_at"]))
+    with settings(spark, SCALES[scale]):
+        compared = store.replace_stale_texts(archive.read("mirror_files", addressed=True), texts)
+    assert compared.columns == ["object_key", "outcome", "old_sha256", "new_sha256"]
+    expected = [(key, book, code, "Old." if book == 3 else "New.") for key, book, code, *_ in rows]
+    assert_same_rows(texts.read().select("object_key", "id", "language", "text"), expected)
+
+
 def test_pruning_records_its_reasons_and_removes_nothing_twice(spark, handmade, tmp_path):
     with stop_at_marker("removed/v"):
         store.prune_store(spark, handmade, str(tmp_path))

@@ -1,6 +1,7 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -117,6 +118,22 @@ def test_copying_and_merging_shuffle_no_text(handmade, plans_run, job, scale):
     assert not text_exchanges(plans_run(job, handmade, scale))
 
 
+def scans_of(nodes: list[str], table: str) -> list[str]:
+    return [node for node in nodes if node.startswith("Scan") and f"/{table}]" in node]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_scoring_a_live_store_parses_its_catalog_and_seeks_null_texts_once(handmade, plans_run, scale):
+    nodes = plans_run(scoring.score_live_store, handmade, scale)
+    assert len(scans_of(nodes, "catalog.tsv")) == len(scans_of(nodes, "catalog")) == 1
+    assert sum("IsNull(text)" in scan for scan in scans_of(nodes, "book_texts.parquet")) == 1
+
+
+def test_republishing_scans_the_store_once_for_times_and_once_for_digests(handmade, plans_run, tmp_path):
+    nodes = plans_run(partial(store.republish_changed_texts, store_root=str(tmp_path)), handmade, "small")
+    assert len(scans_of(nodes, "book_texts.parquet")) == 2
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_packing_shuffles_the_texts_once(handmade, plans_run, scale):
     assert len(text_exchanges(plans_run(store.pack_texts_by_language, handmade, scale))) == 1
