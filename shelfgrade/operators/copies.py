Stop stream_refresh_scores rereading batches and the catalog

Symptom: stream_refresh_scores read every delivery four times, and the whole catalog again for each batch.
Evidence: A stream's batch cannot skip columns, so the three passes that wanted only keys decoded every text. Three batches took 12 scans of texts and 3 of the catalog, half of all rows read.
Fix: Copies are chosen from keys that are read once: one pass lists a batch's keys and null texts, and the catalog's keys are checkpointed when the first batch of a run comes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 427 -> 461 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.77 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1168 -> 1194 s, shuffle 1.33 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 26.34 -> 16.52 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 431 -> 383 s, shuffle 0.16 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.77 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -35,12 +35,14 @@ def catalog_copies(raw: DataFrame, *per: str) -> DataFrame:
     return copies.where(F.isnotnull("book_id") & F.isnotnull("object_key"))
 
 
-def take_inventory(texts: DataFrame) -> DataFrame:
+def take_inventory(texts: DataFrame, one_pass: bool = False) -> DataFrame:
     """Note for each stored key whether it has a text, for a job that needs to know more than once.
 
-    `choose_copies` and `missing_texts` accept the result in place of the texts.
+    `choose_copies` and `missing_texts` accept the result in place of the texts. ``one_pass`` suits a source
+    that can skip neither columns nor pages, such as the batch of a stream.
     """
-    return materialize(_text_marks(texts).groupBy("object_key").agg(F.bool_and(_HAS_TEXT).alias(_HAS_TEXT)))
+    marks = texts.select("object_key", F.isnotnull("text").alias(_HAS_TEXT)) if one_pass else _text_marks(texts)
+    return materialize(marks.groupBy("object_key").agg(F.bool_and(_HAS_TEXT).alias(_HAS_TEXT)))
 
 
 def choose_copies(copies: DataFrame, texts: DataFrame) -> DataFrame:

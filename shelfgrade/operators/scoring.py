@@ -47,9 +47,11 @@ def score_texts(texts: DataFrame, syllables: SyllableCounter, column: str = "tex
     return add_scores(count_texts(texts, syllables, column))
 
 
-def score_books(copies: DataFrame, texts: DataFrame, syllables: SyllableCounter) -> DataFrame:
-    """Score the preferred copy of each book."""
-    return measure_books(copies, texts, lambda chosen: score_texts(chosen, syllables))
+def score_books(
+    copies: DataFrame, texts: DataFrame, syllables: SyllableCounter, inventory: DataFrame | None = None
+) -> DataFrame:
+    """Score the preferred copy of each book. It is chosen from the ``inventory`` of the texts, if given."""
+    return measure_books(copies, texts, lambda chosen: score_texts(chosen, syllables), inventory)
 
 
 def update_scores(

@@ -1,12 +1,13 @@
 """Keeping score tables up to date as texts arrive."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgrade.functions.paths import copy_preference
 from shelfgrade.operators.changes import failed_arrivals, is_change, latest_changes
+from shelfgrade.operators.copies import take_inventory
 from shelfgrade.operators.scoring import score_books, score_texts
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.plans.scoring import score_new_texts, write_results
@@ -50,9 +51,16 @@ def refresh_scores(texts: DataFrame, corpus: Corpus, output_root: str) -> DataFr
     preferred = partial(first_per_key, keys=["id"], order=[copy_preference("location")])
     table = MergedTable(spark, f"{folder}/scores", SCORE_ROWS, resolve=preferred)
 
+    @cache
+    def catalogued() -> DataFrame:
+        """Read once for all batches of this run, and not at all if nothing has arrived."""
+        return materialize(corpus.copies())
+
     def handle(arrived: DataFrame, batch: int) -> None:
-        copies = filter_rows(corpus.copies(), materialize(arrived.select("object_key")), "object_key")
-        table.upsert(score_rows(score_books(materialize(copies), spread(arrived), corpus.syllables)), batch)
+        # Every use of a batch reads its texts in full, even one that asks only for keys.
+        inventory = take_inventory(arrived, one_pass=True)
+        copies = materialize(filter_rows(catalogued(), inventory.select("object_key"), "object_key"))
+        table.upsert(score_rows(score_books(copies, spread(arrived), corpus.syllables, inventory)), batch)
 
     run_available(texts, folder, handle, table)
     books, writer = scored_books(table.merge()), f"score stream to batch {table.last_version()}"

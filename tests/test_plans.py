@@ -25,8 +25,11 @@ from shelfgrade.plans import (
 )
 from shelfgrade.plans.corpus import Corpus
 from shelfgrade.sources import folders, storage
+from shelfgrade.sources.archive import BATCH_BYTES_SETTING
+from shelfgrade.streaming.scores import stream_refresh_scores
 from shelfgrade.streaming.totals import stream_weekly_intake
-from tests.support.tables import SCALES, settings
+from tests.support.odd_archive import TABLES
+from tests.support.tables import SCALES, settings, write_archive
 
 
 @pytest.fixture
@@ -134,6 +137,21 @@ def test_republishing_scans_the_store_once_for_times_and_once_for_digests(handma
     assert len(scans_of(nodes, "book_texts.parquet")) == 2
 
 
+# A row mask takes one more pass, for the addresses.
+@pytest.mark.parametrize(("scale", "passes"), [("small", 2), ("large", 3)])
+def test_the_score_stream_reuses_its_catalog_and_the_keys_of_a_batch(spark, plans_run, tmp_path, scale, passes):
+    root = write_archive(tmp_path / "in", **{name: TABLES[name] for name in ("raw_catalog", "hyphen_patterns")})
+    for number in range(3):
+        write_archive(tmp_path / "in", book_texts=TABLES["book_texts"][number::3])
+    job = partial(stream_refresh_scores, output_root=str(tmp_path / "out"))
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        nodes = plans_run(job, root, scale)
+    assert sum(node.startswith("Scan ExistingRDD") and " text#" in node for node in nodes) == 3 * passes
+    # Once for the batches, and once for the result tables.
+    assert len(scans_of(nodes, "raw_catalog.parquet")) == 2
+    assert not scans_of(plans_run(job, root, scale), "raw_catalog.parquet")
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_packing_shuffles_the_texts_once(handmade, plans_run, scale):
     assert len(text_exchanges(plans_run(store.pack_texts_by_language, handmade, scale))) == 1

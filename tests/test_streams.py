@@ -11,8 +11,8 @@ from shelfgrade.sources.results import read_results
 from shelfgrade.sources.versioned import VersionedTable
 from shelfgrade.streaming import matching, metadata, publishing, results_sql, scores, totals
 from tests.support.faults import stop_at_marker
-from tests.support.odd_archive import TABLES
-from tests.support.tables import assert_same_rows, rows_of, run_sql, settings, write_archive
+from tests.support.odd_archive import TABLES, UNTIDY_STORE, UNTIDY_STORE_GAPS
+from tests.support.tables import SCALES, assert_same_rows, rows_of, run_sql, settings, write_archive
 
 # For each job: the tables that it follows, and a write of its second batch after which it is stopped.
 STREAMS = {
@@ -88,6 +88,18 @@ def test_reports_read_what_the_score_stream_wrote(spark, handmade, tmp_path):
     assert_same_rows(reports.book_report(spark, str(tmp_path)), run_sql(handmade, reports_sql.BOOK_REPORT))
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_a_delivery_with_null_and_repeated_keys_is_scored_after_an_empty_one(spark, tmp_path, scale):
+    root = write_archive(tmp_path / "in", **UNTIDY_STORE | {"book_texts": ()})
+    with settings(spark, SCALES[scale]):
+        assert scores.stream_refresh_scores(spark, root, str(tmp_path / "out")).isEmpty()
+        write_archive(tmp_path / "in", book_texts=UNTIDY_STORE["book_texts"])
+        books = scores.stream_refresh_scores(spark, root, str(tmp_path / "out"))
+    assert_same_rows(books.select("id", "word_count"), [("1", 1), ("2", 2), ("4", 4)])
+    missing = spark.read.parquet(f"{tmp_path}/out/missing_texts")
+    assert_same_rows(missing.select("book_id", "reason"), UNTIDY_STORE_GAPS)
+
+
 @pytest.mark.parametrize("lost", ["checkpoint", "file_scores"])
 def test_a_stream_that_lost_its_table_or_its_checkpoint_fails(spark, handmade, tmp_path, lost):
     scores.stream_latest_scores(spark, handmade, str(tmp_path / "whole"))
