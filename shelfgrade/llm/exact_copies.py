@@ -2,12 +2,12 @@
 
 import hashlib
 import math
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Literal
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +68,12 @@ def _group(documents: DataFrame, normalize: Normalizer | None, keep: Keep) -> Da
     """`group_exact_copies` for documents whose ids are known to be distinct."""
     order, best = {"smallest": (F.asc, F.min), "largest": (F.desc, F.max)}[keep]
     content = F.coalesce(normalize(whole_text()), F.lit("")) if normalize else whole_text()
+    # Such strings sort by their bytes. Spark compares them in place, but copies a binary value for each comparison.
+    bytewise = F.collate(content.cast("string"), "UTF8_BINARY")
     ordered = (
-        documents.select(doc_id(), content.cast("binary").alias("content"))
+        documents.select(doc_id(), bytewise.alias("content"))
         .withColumn("tag", F.xxhash64("content"))
-        .repartitionByRange(F.substring("content", 1, _SPLITTER_BYTES), "tag", "doc_id")
+        .repartitionByRange(F.substring(F.col("content").cast("binary"), 1, _SPLITTER_BYTES), "tag", "doc_id")
         .sortWithinPartitions("content", order("doc_id"))
     )
     with sending_small_batches(documents.sparkSession):
@@ -115,22 +117,25 @@ def _stitch(borders: DataFrame, best: Callable[[str], Column]) -> DataFrame:
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in small_batches(batches, 4 * MEGABYTE)
-        for row in zip(*batch.select(["content", "tag", "doc_id"]).to_pydict().values(), strict=True)
-    )
+    rows = chain.from_iterable(map(_rows, small_batches(batches, 4 * MEGABYTE)))
     for found in batched(_runs(rows), _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(found, _RUN_ROW))
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int]]:
+    """``(content, tag, doc_id)`` rows. NumPy converts a column at once, where Arrow would go value by value."""
+    columns = batch["content"].cast(pa.large_binary()), batch["tag"], batch["doc_id"]
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns), strict=True)
+
+
 def _runs(rows: Iterator[tuple[bytes, int, int]]) -> Iterator[tuple]:
     """A row for each document of one sorted range, then one without an id for each run at its borders."""
     borders: dict[tuple[bytes, int], list[tuple]] = {}
     for (content, tag), run in groupby(rows, itemgetter(0, 1)):
-        ids = np.fromiter(map(itemgetter(2), run), np.int64)
-        leader, digest = int(ids[0]), hashlib.sha256(content).digest()
-        yield from ((int(member), leader, len(ids), digest, None) for member in ids)
+        ids = array("q", map(itemgetter(2), run))
+        leader, digest = ids[0], hashlib.sha256(content).digest()
+        for member in ids:
+            yield member, leader, len(ids), digest, None
         borders.setdefault((content[:_SPLITTER_BYTES], tag), []).append((None, leader, len(ids), None, content))
         if len(borders) > 2:
             del borders[sorted(borders)[1]]

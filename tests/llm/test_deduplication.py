@@ -1,5 +1,6 @@
 """Exact copies, near copies and repeated passages are those that comparing everything finds."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfgrade.llm import exact_copies, jobs, jobs_sql, recompression, repeats, simhash
 from shelfgrade.llm.batches import split_words
@@ -41,6 +43,35 @@ def test_copies_are_compared_after_normalizing_but_kept_as_they_were(spark):
     assert_same_rows(kept, [(1, " A\u00a0b"), (2, "ab"), (4, " ")])
 
 
+def test_texts_are_sorted_as_strings_which_spark_compares_without_copying(spark, monkeypatch):
+    kind, sorted_types = type(spark.range(0)), []
+    sort = kind.sortWithinPartitions
+
+    def noting_type(table, key, *more):
+        sorted_types.append(table.select(key).dtypes[0][1])
+        return sort(table, key, *more)
+
+    monkeypatch.setattr(kind, "sortWithinPartitions", noting_type)
+    exact_copies.group_exact_copies(frame(spark, [(1, "a"), (2, "a")]))
+    assert sorted_types == ["string"]
+
+
+@pytest.mark.parametrize("collation", ["UTF8_BINARY", "UTF8_LCASE"])
+def test_bytes_alone_decide_what_is_a_copy_among_odd_rows(spark, large_scale, collation):
+    # The broken UTF-8 is made up for the test.
+    endings = [b"", b"a", b"A", b"a ", b"a\x00", b"\xff", b"\xfe", b"\xc3", "\ufffd".encode()]
+    contents = [None, *endings, *(("河" * 30).encode() + ending for ending in endings)] * 3
+    rows = [*enumerate(contents), (2, b"A"), (2, None), (3, b"A"), (None, b"a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    groups = exact_copies.group_exact_copies(documents, lambda text: F.collate(text, collation))
+    texts = [content or b"" for content in contents]
+    expected = [
+        (number, texts.index(text), texts.count(text), number == texts.index(text), hashlib.sha256(text).hexdigest())
+        for number, text in enumerate(texts)
+    ]
+    assert_same_rows(groups, expected)
+
+
 def test_near_copies_are_those_of_comparing_all_fingerprints(spark, corpus):
     prints = {number: plain_models.simhash(text) for number, text in texts_of(corpus).items()}
     roots = plain_models.components(prints)
